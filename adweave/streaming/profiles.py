@@ -1,0 +1,60 @@
+"""Daily tag profiles and the mapping from identifiers to persons."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adweave.functions.times import log_day
+from adweave.jobs.stores import COMPACT_AFTER, person_store
+from adweave.plans import families
+from adweave.plans.identity import identifier_links, person_changes, persons_of
+from adweave.plans.tagging import apply_dictionaries, propose_tags, sum_weights
+from adweave.sources import dictionaries
+from adweave.sources.ad_log import LOG_SCHEMA, identified
+from adweave.storage.commits import SumTable
+from adweave.streaming.runner import read_stream, run_stream
+
+
+def stream_daily_profiles(
+    spark: SparkSession,
+    log: str,
+    app_dictionary: str,
+    stop_words: str,
+    device_dictionary: str,
+    folder: str,
+) -> DataFrame:
+    """Add the tags of arriving log files to each user's profile of the day that they happened."""
+    keys = ["user_id", "log_day"]
+    table = SumTable(
+        spark,
+        f"{folder}/profiles",
+        "user_id string, log_day string, tag string, weight bigint",
+        [*keys, "tag"],
+        partition_by=["log_day"],
+        compact_after=COMPACT_AFTER,
+    )
+    chosen = families.built_in(
+        dictionaries.read_app_names(spark, app_dictionary),
+        dictionaries.read_device_codes(spark, device_dictionary),
+        dictionaries.read_stop_words(spark, stop_words),
+    )
+
+    def add_weights(proposals: DataFrame, label: str) -> None:
+        table.commit(sum_weights(apply_dictionaries(proposals, chosen, keys), keys), label)
+
+    rows = identified(read_stream(spark, log, LOG_SCHEMA))
+    dated = rows.selectExpr("*", f"{log_day('requestdate')} AS log_day")
+    run_stream(propose_tags(dated, chosen, keys), folder, add_weights)
+    return table.read()
+
+
+def stream_persons(spark: SparkSession, log: str, folder: str) -> DataFrame:
+    """Keep the person of every identifier current as log files arrive."""
+    table = person_store(spark, f"{folder}/persons")
+
+    def merge(links: DataFrame, label: str) -> None:
+        if not table.commits():
+            table.commit(persons_of(links), label)
+        elif not table.find(label):
+            table.commit(person_changes(table.read(), links), label)
+
+    run_stream(identifier_links(read_stream(spark, log, LOG_SCHEMA)), folder, merge)
+    return table.read()
