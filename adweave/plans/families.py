@@ -9,6 +9,8 @@ from adweave.functions.text import keyword_list, or_empty, prefixed
 from adweave.plans.areas import AREA_NAMES
 from adweave.plans.tagging import TagFamily, TagRule
 
+APP_PREFIX = "APP"
+
 # The device dictionary's entries for an unlisted system, network type and carrier.
 OTHER_SYSTEM = "4"
 OTHER_NETWORK = "NETWORKOTHER"
@@ -34,7 +36,7 @@ def app(app_names: DataFrame) -> TagFamily:
     """``APP`` and the app's dictionary name, or its logged name where it has no entry."""
 
     def tags(name: str) -> str:
-        return f"array(concat('APP', nullif({name}, '')))"
+        return f"array(concat('{APP_PREFIX}', nullif({name}, '')))"
 
     dictionary = app_names.selectExpr("appid AS key", f"{tags('app_name')} AS tags")
     return TagFamily("app", [TagRule(tags("appname"), key=or_empty("appid"))], dictionary)

@@ -129,21 +129,25 @@ def resolve_persons_guarded(log: DataFrame, max_neighbours: int = HUB_NEIGHBOURS
     )
 
 
-def resolve_persons_by_digest(log: DataFrame) -> DataFrame:
-    """Persons, with each plain identifier also linked to its logged MD5 and SHA-1 forms."""
-    links = materialize(identifier_links(log).distinct())
-    identifiers = links.select("dst").distinct().selectExpr(
-        "dst", f"{kind_of('dst')} AS kind", f"{value_of('dst')} AS value"
+def digest_links(identifiers: DataFrame) -> DataFrame:
+    """Links from each plain ``identifier`` to those that are its MD5 or SHA-1 digest, in any case."""
+    parts = identifiers.selectExpr(
+        "identifier", f"{kind_of('identifier')} AS kind", f"{value_of('identifier')} AS value"
     )
     is_plain = F.col("kind").isin(list(PLAIN_KINDS.values()))
     digests = ", ".join(
         f"struct(concat(kind, '{letter}') AS kind, {digest}(value) AS value)"
         for digest, letter in DIGEST_LETTERS.items()
     )
-    expected = identifiers.where(is_plain).selectExpr("dst AS src", f"inline(array({digests}))")
-    logged = identifiers.where(~is_plain).withColumn("value", F.lower("value"))
-    matches = expected.join(logged, ["kind", "value"]).select("src", "dst")
-    return persons_of(links.union(matches))
+    expected = parts.where(is_plain).selectExpr("identifier AS src", f"inline(array({digests}))")
+    logged = parts.where(~is_plain).selectExpr("identifier AS dst", "kind", "lower(value) AS value")
+    return expected.join(logged, ["kind", "value"]).select("src", "dst")
+
+
+def resolve_persons_by_digest(log: DataFrame) -> DataFrame:
+    """Persons, with each plain identifier also linked to its logged digests."""
+    links = materialize(identifier_links(log).distinct())
+    return persons_of(links.union(digest_links(links.selectExpr("dst AS identifier").distinct())))
 
 
 def person_changes(persons: DataFrame, links: DataFrame) -> DataFrame:

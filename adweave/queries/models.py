@@ -1 +1,40 @@
-"""Models."""
+"""The models, each fitted on the folder's log and saved to a scratch folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adweave.jobs import models as jobs
+from adweave.sources.dataset import Dataset
+from adweave.storage.scratch import new_folder
+
+FIRST_SCORED_DAY = "2024-06-15"
+SEED_AUDIENCE_APP = "QelmoTV"
+
+
+def _paths(spark: SparkSession, folder: str, *tables: str) -> list[str]:
+    return [*map(Dataset(spark, folder).path, tables), new_folder(spark, "model")]
+
+
+def click_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The click probability of the last days' shows, learned from the days before."""
+    return jobs.score_clicks(spark, *_paths(spark, folder, "ad_log"), FIRST_SCORED_DAY)
+
+
+def win_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted price of the last days' wins, learned from the days before."""
+    return jobs.predict_win_prices(spark, *_paths(spark, folder, "ad_log"), FIRST_SCORED_DAY)
+
+
+def user_interest_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Users in eight segments by the keywords of what they read."""
+    return jobs.segment_users(spark, *_paths(spark, folder, "ad_log", "stop_words"))
+
+
+def lookalike_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each user's reading resembles that of one app's users."""
+    paths = _paths(spark, folder, "ad_log", "app_dict_lines", "stop_words")
+    return jobs.find_lookalikes(spark, *paths, SEED_AUDIENCE_APP)
+
+
+def identity_probable_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of persons who share no identifier but, by their habits, are probably the same."""
+    return jobs.link_persons(spark, *_paths(spark, folder, "ad_log"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweave.sources.dataset import Dataset
 from adweave.storage.scratch import new_folder
-from adweave.streaming import clicks, events, metrics, profiles
+from adweave.streaming import clicks, events, metrics, users
 
 
 def _paths(spark: SparkSession, folder: str, *tables: str) -> list[str]:
@@ -19,12 +19,12 @@ def stream_hourly_kpi(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's tags per day."""
     paths = _paths(spark, folder, "ad_log", "app_dict_lines", "stop_words", "device_dict_lines")
-    return profiles.stream_daily_profiles(spark, *paths)
+    return users.stream_daily_profiles(spark, *paths)
 
 
 def stream_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each identifier's person."""
-    return profiles.stream_persons(spark, *_paths(spark, folder, "ad_log"))
+    return users.stream_persons(spark, *_paths(spark, folder, "ad_log"))
 
 
 def stream_event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
