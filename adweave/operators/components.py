@@ -22,6 +22,7 @@ from adweave.operators.joins import lookup
 from adweave.storage.scratch import materialize
 
 LINKS_PER_TASK = 500_000
+"""A task's share of a level. With cores to spare, shares shrink to as little as a tenth of it."""
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -30,13 +31,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links`` has the non-null columns ``src`` and ``dst``, both text or both integers. Direction
     and repeats do not matter, and a link from a node to itself keeps that node in the result.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     levels = []
     tasks = None
     while tasks != 0:
         level = _contract(links, len(levels), tasks, links_per_task)
         levels.append(level.where("is_first").selectExpr("node", "smallest AS component"))
         links = level.where("NOT is_first").selectExpr("smallest AS src", "name AS dst")
-        tasks = math.ceil(links.count() / links_per_task)
+        shares = links.count() / links_per_task
+        tasks = math.ceil(max(shares, min(10 * shares, cores)))
 
     components = levels.pop()
     for level in reversed(levels):
