@@ -51,6 +51,18 @@ def _spread_bits(number: str) -> str:
     return f"CAST(conv(bin({number}), 4, 10) AS BIGINT)"
 
 
+def cell_number(x: str, y: str) -> str:
+    """A grid cell as one integer, which is far cheaper to make and to join on than its geohash."""
+    return f"({x} * {_CELLS_PER_SIDE} + {y})"
+
+
+def cell_number_of(text: str) -> str:
+    """The :func:`cell_number` of an 8-character geohash; null for any other text."""
+    bits = f"lpad(conv(translate({text}, '{GEOHASH_DIGITS}', '{_BASE32_DIGITS}'), 32, 2), 40, '0')"
+    x, y = (f"bigint(conv(regexp_replace({bits}, '(.)(.)', '${i}'), 2, 10))" for i in (1, 2))
+    return rf"IF({text} RLIKE r'^[{GEOHASH_DIGITS}]{{8}}\z', {cell_number(x, y)}, NULL)"
+
+
 def center_longitude(x: str) -> str:
     return f"({x} - {_ORIGIN} + 0.5D) * {CELL_WIDTH!r}D"
 

@@ -62,7 +62,8 @@ def _contract(links: DataFrame, seed: int, tasks: int | None, links_per_task: in
     shares = links.repartitionByRange(tasks, *order) if tasks else links.repartitionByRange(*order)
 
     node_type = links.schema["src"].dataType.simpleString()
-    names = shares.mapInArrow(
+    # An overfull share is taken in pieces. Sorted, it is cut in the same places when it is retried.
+    names = shares.sortWithinPartitions(*order, "src").mapInArrow(
         _name_local_components(2 * links_per_task), f"node {node_type}, name {node_type}"
     )
     by_name = Window.partitionBy("node").orderBy("name")

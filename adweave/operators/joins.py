@@ -11,7 +11,9 @@ HOT_SHARE = 0.001
 """A key with more than this share of the rows is salted, so at most 1,000 keys are. Milder skew
 is left to adaptive execution."""
 
-SALTS = 512
+MIN_SALTS = 64
+"""A hot key is dealt into as many shares as there are shuffle partitions, and at least this many."""
+
 _SAMPLE_BYTES = 64 << 20
 
 
@@ -36,7 +38,7 @@ def lookup(
     dealt over many tasks and the table's row for such a key copied to each of them.
 
     Finding the hot keys takes a look at ``rows``, which are therefore materialized first unless
-    the caller says they are ``stored``. Equal rows share a task: aggregate copies beforehand.
+    the caller says they are ``stored``, that is, cheap to read again.
     """
     on = list(on)
     if fits_broadcast(table):
@@ -44,8 +46,11 @@ def lookup(
     if not stored:
         rows = materialize(rows)
     is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on))
-    one_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The partition spreads even equal rows, and unlike a random number it is the same on a retry.
+    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    one_salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     # The size estimate ignores the copies, so the hint keeps Spark from broadcasting on it.
     copies = table.withColumn("salt", F.explode(all_salts)).hint("merge")
     return rows.withColumn("salt", one_salt).join(copies, [*on, "salt"], how).drop("salt")
@@ -56,5 +61,5 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(stored_bytes(keys), 1)), seed=0)
     counts = sample.groupBy("key").count()
     total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") > F.greatest(total * HOT_SHARE, F.lit(SALTS)))
+    hot = counts.where(F.col("count") > F.greatest(total * HOT_SHARE, F.lit(MIN_SALTS)))
     return [row.key for row in hot.collect()]

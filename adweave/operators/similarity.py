@@ -1,114 +1,155 @@
-"""One similar partner per member, by MinHash, with a fixed number of comparisons each."""
+"""A similar partner for every member that has one, without listing the similar pairs.
 
-from pyspark.sql import DataFrame, Window
+With items ordered rarest first, two similar sets must agree early on (the prefix filter of
+Chaudhuri, Ganti and Kaushik, ICDE 2006). Each set is filed under signatures drawn from its first
+items, and only sets under one signature can be partners. Popular items come last and are seldom in
+a signature.
+
+One partner is enough, so every set is first compared with just the smallest set under each of its
+signatures. That is linear work, and it settles the copies and near copies that crowd a signature.
+Only the sets still alone are then compared with everything filed beside them, so none is missed.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.operators.grouping import with_parts
 from adweave.operators.joins import lookup
 from adweave.storage.scratch import materialize
 
-N_HASHES = 48
-NEIGHBOURS = 4
-MAX_BUCKET_ROWS = 100_000
-MAX_CARRIED_ITEMS = 2_000
+MAX_CARRIED_ITEMS = 500
+"""Sets up to this size travel as lists. Larger ones stay as rows and are compared by a join."""
 
-# A band is a run of the signature: the first hashes choose the bucket, the rest sort it.
-_BUCKET_HASHES = 2
-_SORT_HASHES = 4
+MAX_PAIRED_ITEMS = 16
+"""A set up to this size meets its partners under two items, which few strangers share. Larger
+ones would have too many such signatures, and meet under one."""
+
+SETS_PER_PART = 2_000
 
 
 def similar_partner(
     memberships: DataFrame,
     threshold: float,
     min_items: int,
+    *,
     max_carried_items: int = MAX_CARRIED_ITEMS,
+    sets_per_part: int = SETS_PER_PART,
 ) -> DataFrame:
-    """``member``, the best ``partner`` found, and the exact Jaccard ``similarity`` of their items.
+    """``member``, a ``partner`` and the Jaccard ``similarity`` of their items, at least ``threshold``.
 
     ``memberships`` is a stored table of distinct ``member`` and ``item``; members with fewer than
-    ``min_items`` take no part. No pair below ``threshold`` is returned, but a member whose only
-    partners are barely above it may be missed.
-
-    Each band sorts the members by a few MinHash values, which puts similar sets side by side, and
-    a member is compared with its neighbours only. A crowded bucket thus costs no more per member
-    than an empty one. Small sets travel with their member and are compared on the spot; the rare
-    huge ones stay as rows and are compared by a join.
+    ``min_items`` take no part. The partner need not be the most similar one.
     """
-    hashes = ", ".join(f"min(xxhash64({seed}, item))" for seed in range(N_HASHES))
-    signatures = materialize(
-        memberships.groupBy("member")
-        .agg(F.count("*").alias("n"), F.expr(f"array({hashes}) AS signature"))
-        .where(F.col("n") >= min_items)
-    )
-    small = signatures.where(F.col("n") <= max_carried_items).select("member")
-    sets = (
-        lookup(memberships, small, ["member"], "left_semi", stored=True)
-        .groupBy("member")
-        .agg(F.collect_list("item").alias("items"))
+    if not 0 < threshold <= 1 or threshold * min_items <= 1:
+        raise ValueError("the threshold must be at most 1 and make partners share two items")
+    sizes = memberships.groupBy("member").agg(F.count("*").alias("n"))
+    sizes = materialize(sizes.where(F.col("n") >= min_items))
+    carried = sizes.where(F.col("n") <= max_carried_items)
+    sets = materialize(_rarest_first(memberships, carried))
+    pairs = _search(_filed(sets, threshold, min_items), threshold, sets_per_part)
+    if not sizes.where(F.col("n") > max_carried_items).isEmpty():
+        pairs = pairs.union(_pairs_of_huge_sets(memberships, sizes, threshold, max_carried_items))
+    return _best_partners(pairs)
+
+
+def _rarest_first(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's ``items`` as 64-bit hashes, and a ``mask`` with one bit flipped for each."""
+    frequencies = materialize(memberships.groupBy("item").count())
+    ranked = lookup(memberships, frequencies, ["item"], "inner", stored=True)
+    return (
+        lookup(ranked, members, ["member"], "inner")
+        .withColumn("item", F.xxhash64("item"))
+        .groupBy("member", "n")
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
+            F.expr("bit_xor(shiftleft(1L, int(item & 63))) AS mask"),
+        )
     )
-    members = materialize(signatures.join(sets, "member", "left"))
 
-    similarity = F.col("shared") / (F.col("n") + F.col("partner_n") - F.col("shared"))
-    compared = materialize(
-        _compare_neighbours(members, threshold)
-        .where(F.col("shared").isNull() | (similarity >= threshold))
-        .distinct()
+
+def _filed(sets: DataFrame, threshold: float, min_items: int) -> DataFrame:
+    """A row per set and ``signature``. The whole set is a signature too, so that copies meet."""
+    smallest_partner = f"greatest({min_items}, {threshold} * n)"
+    must_share = f"ceil({threshold / (1 + threshold)}D * (n + {smallest_partner}) - 1e-9)"
+    pairs = """flatten(transform(
+        slice(items, 1, spare + 2),
+        (second, i) -> transform(slice(items, 1, i), first -> xxhash64(first, second))
+    ))"""
+    signatures = f"""concat(
+        array(xxhash64(n, items)),
+        IF({threshold} * n <= {MAX_PAIRED_ITEMS}, {pairs}, array()),
+        IF(n > {MAX_PAIRED_ITEMS}, slice(items, 1, spare + 1), array())
+    )"""
+    return sets.selectExpr("*", f"int(n - {must_share}) AS spare").selectExpr(
+        *sets.columns, f"explode_outer({signatures}) AS signature"
     )
-    pending = compared.where("shared IS NULL").drop("shared")
-    pairs = compared.where("shared IS NOT NULL")
-    if not pending.isEmpty():
-        pairs = pairs.unionByName(_count_shared(pending, memberships))
-    both_ways = "array((member, partner), (partner AS member, member AS partner))"
-    return (
-        pairs.withColumn("similarity", similarity)
-        .where(F.col("similarity") >= threshold)
-        .selectExpr(f"inline({both_ways})", "similarity")
-        .groupBy("member")
-        .agg(F.expr("max(struct(similarity, partner)) AS best"))
-        .select("member", "best.partner", "best.similarity")
+
+
+def _search(filed: DataFrame, threshold: float, sets_per_part: int) -> DataFrame:
+    described = "struct(n, member, mask, items)"
+    leaders = materialize(
+        filed.groupBy("signature")
+        .agg(F.count("*").alias("n_sets"), F.expr(f"min({described}) AS other"))
+        .where("n_sets > 1")
+        .selectExpr("signature", f"int(ceil(n_sets / {sets_per_part})) AS n_parts", "other")
     )
+    in_company = lookup(filed, leaders, ["signature"], "inner", stored=True)
+    settled = materialize(_best_partners(_similar(in_company, threshold)))
 
+    alone = lookup(in_company.drop("other"), settled.select("member"), ["member"], "left_anti")
+    copies = settled.where("similarity = 1 AND partner < member").select("member")
+    others = lookup(in_company.drop("other"), copies, ["member"], "left_anti").selectExpr(
+        "signature", "pmod(hash(member), n_parts) AS part", f"{described} AS other"
+    )
+    seekers = alone.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    beside = seekers.join(others.hint("merge"), ["signature", "part"])
+    return settled.union(_similar(beside, threshold))
 
-def _compare_neighbours(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that are neighbours in a band, with their ``shared`` items where both sets are there."""
 
-    def run(band: int, offsets: range) -> list[str]:
-        # Strides that differ between bands keep neighbouring bands from sharing their hashes.
-        stride = 1 + 2 * (band % 7)
-        return [f"signature[{(band + offset * stride) % N_HASHES}]" for offset in offsets]
+def _similar(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets that are similar to the ``other`` beside them.
 
-    bands = ", ".join(
-        f"struct(xxhash64({band}, {', '.join(run(band, range(_BUCKET_HASHES)))}) AS bucket, "
-        f"array({', '.join(run(band, range(_BUCKET_HASHES, _BUCKET_HASHES + _SORT_HASHES)))}) AS place)"
-        for band in range(N_HASHES)
+    Sizes and masks each give a least number of items in which two sets differ. That rules out most
+    strangers inside the join, before their items are looked at.
+    """
+    differing = "greatest(abs(n - other.n), bit_count(mask ^ other.mask))"
+    allowed = f"{(1 - threshold) / (1 + threshold)}D * (n + other.n) + 1e-9"
+    close = sets.where(f"{differing} <= {allowed} AND member != other.member").selectExpr(
+        "member",
+        "other.member AS partner",
+        "n + other.n AS total",
+        "size(array_intersect(items, other.items)) AS shared",
     )
-    banded = members.selectExpr("member", "n", "items", f"inline(array({bands}))")
-    in_bucket = Window.partitionBy("bucket", "part").orderBy("place", "member")
-    me = F.struct("member", "n", "items")
-    before = F.array(*(F.lag(me, step + 1).over(in_bucket) for step in range(NEIGHBOURS)))
-    return (
-        with_parts(banded, ["bucket"], F.col("member"), MAX_BUCKET_ROWS)
-        .select("member", "n", "items", before.alias("before"))
-        .selectExpr("member", "n", "items", "explode_outer(before) AS other")
-        .where(f"least(n, other.n) >= {threshold} * greatest(n, other.n) AND member != other.member")
-        .selectExpr(
-            "member",
-            "n",
-            "other.member AS partner",
-            "other.n AS partner_n",
-            "array_size(array_intersect(items, other.items)) AS shared",
-        )
+    return _at_least(close, threshold)
+
+
+def _pairs_of_huge_sets(
+    memberships: DataFrame, sizes: DataFrame, threshold: float, max_carried_items: int
+) -> DataFrame:
+    """Only a large set can be similar to a huge one, so few members take part in this join."""
+    large = sizes.where(F.col("n") >= threshold * max_carried_items)
+    items = lookup(memberships, large, ["member"], "inner", stored=True)
+    partners = items.selectExpr("item", "member AS partner", "n AS partner_n")
+    counted = (
+        items.where(F.col("n") > max_carried_items)
+        .join(partners, "item")
+        .where(f"member != partner AND partner_n BETWEEN {threshold} * n AND n")
+        .groupBy("member", "partner", F.expr("n + partner_n AS total"))
+        .agg(F.count("*").alias("shared"))
     )
+    return _at_least(counted, threshold)
+
+
+def _at_least(counted: DataFrame, threshold: float) -> DataFrame:
+    pairs = counted.selectExpr("member", "partner", "shared / (total - shared) AS similarity")
+    return pairs.where(F.col("similarity") >= threshold)
 
 
-def _count_shared(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """``shared`` for pairs with a huge set. The pairs are few, and their items spread by value."""
-    slices = 64
-    sliced = memberships.withColumn("slice", F.pmod(F.hash("item"), F.lit(slices)))
+def _best_partners(pairs: DataFrame) -> DataFrame:
+    """A pair serves both of its members. Each takes the most similar, then the smallest partner."""
+    both_ways = "array((member, partner), (partner AS member, member AS partner))"
     return (
-        pairs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-        .join(sliced, ["member", "slice"])
-        .join(memberships.toDF("partner", "item"), ["partner", "item"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared"))
+        pairs.selectExpr(f"inline({both_ways})", "-similarity AS distance")
+        .groupBy("member")
+        .agg(F.expr("min(struct(distance, partner)) AS best"))
+        .selectExpr("member", "best.partner", "-best.distance AS similarity")
     )

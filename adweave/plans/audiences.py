@@ -15,8 +15,8 @@ from adweave.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class AudienceRule:
-    """A person qualifies if the weights of ``scored`` add up to ``min_weight``, and they have every
-    tag of ``required`` and none of ``excluded``."""
+    """A person qualifies if the weights of ``scored`` add up to ``min_weight``, and they have
+    every tag of ``required`` and none of ``excluded``."""
 
     scored: Sequence[str] = ()
     min_weight: int = 0
@@ -67,7 +67,7 @@ def tag_affinity(user_tags: DataFrame, min_users: int = 3) -> DataFrame:
 
 
 def similar_users(user_tags: DataFrame, threshold: float = 0.5, min_tags: int = 5) -> DataFrame:
-    """For most users who have one, another user whose tags have this Jaccard similarity or more."""
+    """For each user who has one, another user whose tags have this Jaccard similarity or more."""
     memberships = materialize(user_tags.selectExpr("user_id AS member", "tag AS item"))
     partners = similar_partner(memberships, threshold, min_tags)
     return partners.toDF("user_id", "similar_user_id", "similarity")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.functions.geohash import cell_x, cell_y, geohash
+from adweave.functions.geohash import cell_number, cell_number_of, cell_x, cell_y
 from adweave.functions.numbers import or_zero
 from adweave.functions.text import keyword_list, or_empty, prefixed
 from adweave.plans.areas import AREA_NAMES
@@ -45,7 +45,7 @@ def app(app_names: DataFrame) -> TagFamily:
 def device(device_codes: DataFrame) -> TagFamily:
     """The dictionary's codes for the row's system, network type and carrier."""
     looked_up = {
-        OTHER_SYSTEM: or_zero("client"),
+        OTHER_SYSTEM: f"string({or_zero('client')})",
         OTHER_NETWORK: or_empty("networkmannername"),
         OTHER_CARRIER: or_empty("ispname"),
     }
@@ -61,15 +61,14 @@ def device(device_codes: DataFrame) -> TagFamily:
 def keywords(stop_words: DataFrame) -> TagFamily:
     """``K`` and each keyword of the content that is no stop word."""
     rule = TagRule(f"transform({keyword_list('keywords')}, word -> concat('K', word))")
-    silenced = stop_words.selectExpr("concat('K', word) AS key", "array(string(NULL)) AS tags")
-    return TagFamily("keywords", [rule], silenced)
+    return TagFamily("keywords", [rule], excluded=stop_words.selectExpr("concat('K', word) AS tag"))
 
 
 def business_area(known_areas: DataFrame) -> TagFamily:
     """The names of the business areas of the row's cell, from a stored table of known areas."""
-    rule = TagRule("array(NULL)", key=geohash(cell_x("`long`"), cell_y("lat")))
-    dictionary = known_areas.selectExpr("geohash AS key", f"{AREA_NAMES} AS tags")
-    return TagFamily("business_area", [rule], dictionary)
+    rule = TagRule("array()", key=cell_number(cell_x("`long`"), cell_y("lat")))
+    cells = known_areas.selectExpr(f"{cell_number_of('geohash')} AS key", f"{AREA_NAMES} AS tags")
+    return TagFamily("business_area", [rule], cells)
 
 
 def built_in(
@@ -79,8 +78,8 @@ def built_in(
     known_areas: DataFrame | None = None,
 ) -> list[TagFamily]:
     """All seven families, or without ``known_areas`` the six that need no geocoding."""
-    families = [AD_SLOT, app(app_names), CHANNEL, device(device_codes), keywords(stop_words), REGION]
-    return families if known_areas is None else [*families, business_area(known_areas)]
+    six = [AD_SLOT, app(app_names), CHANNEL, device(device_codes), keywords(stop_words), REGION]
+    return six if known_areas is None else [*six, business_area(known_areas)]
 
 
 def advertiser(click_weight: int = 5) -> TagFamily:

@@ -63,9 +63,10 @@ def resolve_persons(log: DataFrame) -> DataFrame:
     return persons_of(identifier_links(log))
 
 
-def with_person(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """Add ``person_id`` to rows that are already aggregated by ``user_id`` and other columns."""
-    return lookup(rows, persons.withColumnRenamed("identifier", "user_id"), ["user_id"], "inner")
+def with_person(rows: DataFrame, persons: DataFrame, *, stored: bool = False) -> DataFrame:
+    """Add ``person_id`` to rows that have a ``user_id``. ``stored`` is as for ``lookup``."""
+    users = persons.withColumnRenamed("identifier", "user_id")
+    return lookup(rows, users, ["user_id"], "inner", stored=stored)
 
 
 def person_summary(log: DataFrame, persons: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def person_summary(log: DataFrame, persons: DataFrame) -> DataFrame:
         identified(log)
         .selectExpr("user_id AS identifier", f"{read_seconds('requestdate')} AS seconds")
         .groupBy("identifier")
-        .agg(F.count("*").alias("n"), F.min("seconds").alias("first"), F.max("seconds").alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.min("seconds").alias("first"), F.max("seconds").alias("last")
+        )
     )
     return (
         persons.join(users, "identifier", "left")

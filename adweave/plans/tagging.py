@@ -1,18 +1,20 @@
 """Turn log rows into weighted tags, by families that a caller can choose and extend.
 
 A family's rules propose tags from a row's own columns, and its dictionary may replace them. All
-families share one pass over the log, one dictionary join and one shuffle. Only families whose
-dictionary is too large to broadcast take a second pass, in which they are summed before the join.
+families share one pass over the log, and a row is joined while it is still one row, not once for
+each of its dozen tags. Only families whose dictionary is too large to broadcast take a second
+pass, in which equal proposals are counted before the join.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.joins import fits_broadcast, lookup
+from adweave.plans.identity import with_person
 from adweave.sources.ad_log import identified
 
 
@@ -26,86 +28,114 @@ class TagRule:
     weight: Column | str = "1"
     """What each of the tags weighs. With a null weight the row gives none."""
 
-    key: Column | str = "NULL"
-    """What to look up in the family's dictionary. Without a key, each tag is looked up itself."""
+    key: Column | str | None = None
+    """What to look up in the family's dictionary, if anything."""
 
 
 @dataclass(frozen=True)
 class TagFamily:
+    """Rules with the tables that they need, which must be read from files."""
+
     name: str
     rules: Sequence[TagRule]
+
     dictionary: DataFrame | None = None
-    """A table read from files, with one row per ``key``. Its array ``tags``, which may be empty,
-    takes the place of the proposed tag."""
+    """One row per ``key``. Its array ``tags``, which may be empty, replaces the rule's own."""
+
+    excluded: DataFrame | None = None
+    """One row for each ``tag`` that the family never gives."""
+
+    @cached_property
+    def is_light(self) -> bool:
+        """Whether the family's tables can all be broadcast."""
+        tables = (self.dictionary, self.excluded)
+        return all(table is None or fits_broadcast(table) for table in tables)
+
 
+def tag_weights(log: DataFrame, families: Sequence[TagFamily]) -> DataFrame:
+    """The summed ``weight`` per ``user_id`` and ``tag``. Equal tags of different families merge."""
+    return sum_weights(given_tags(log, families), ["user_id"])
 
-def tag_weights(log: DataFrame, families: Sequence[TagFamily], *, by_family=False) -> DataFrame:
-    """One row per ``user_id`` and ``tag`` with its summed ``weight``.
 
-    Equal tags of different families merge, unless ``by_family`` adds the column ``family``.
+def given_tags(
+    log: DataFrame, families: Sequence[TagFamily], persons: DataFrame | None = None
+) -> DataFrame:
+    """``user_id``, ``family``, ``tag`` and ``weight`` of all that the log's rows give, not summed.
+
+    Given the log's ``persons``, ``person_id`` takes the place of ``user_id``.
     """
-    if len({family.name for family in families}) != len(families) or not families:
+    if not families or len({family.name for family in families}) != len(families):
         raise ValueError("give at least one tag family, and each a name of its own")
-    light, heavy = [], []
-    for family in families:
-        fits = family.dictionary is None or fits_broadcast(family.dictionary)
-        (light if fits else heavy).append(family)
-    rows = identified(log)
-    passes = [
-        apply_dictionaries(propose_tags(rows, group, ["user_id"]), group, ["user_id"])
-        for group in (light, heavy)
-        if group
-    ]
-    keys = ["user_id", "family"] if by_family else ["user_id"]
-    return sum_weights(reduce(DataFrame.union, passes), keys)
+    owner = "user_id" if persons is None else "person_id"
+
+    def one_pass(group: Sequence[TagFamily]) -> DataFrame:
+        proposals = propose_tags(identified(log), group, ["user_id"])
+        if persons is not None:
+            proposals = with_person(proposals, persons, stored=True)
+        return apply_dictionaries(proposals, group, [owner])
+
+    light = [family for family in families if family.is_light]
+    heavy = [family for family in families if not family.is_light]
+    return reduce(DataFrame.union, [one_pass(group) for group in (light, heavy) if group])
 
 
 def propose_tags(rows: DataFrame, families: Sequence[TagFamily], keys: Sequence[str]) -> DataFrame:
-    """What the rules give for each row. This keeps no state, so ``rows`` may be a stream."""
-    proposals = [
-        F.struct(
-            F.lit(family.name).alias("family"),
-            _typed(rule.key, "string").alias("key"),
-            _typed(rule.weight, "bigint").alias("weight"),
-            _typed(rule.tags, "array<string>").alias("tags"),
-        )
-        for family in families
-        for rule in family.rules
-    ]
-    # The plain generators would make Catalyst evaluate all rules again just to test for emptiness.
-    return (
-        rows.select(*keys, F.array(*proposals).alias("proposals"))
-        .selectExpr(*keys, "inline_outer(proposals)")
-        .selectExpr(*keys, "family", "key", "weight", "explode_outer(tags) AS tag")
-        .selectExpr(*keys, "family", "coalesce(key, tag) AS key", "tag", "weight")
-        .where("key IS NOT NULL AND weight IS NOT NULL")
-    )
+    """Each row's ``keys`` and what the rules make of it. ``rows`` may be a stream."""
+    columns = []
+    for i, (_, rule) in enumerate(_rules(families)):
+        columns.append(_column(rule.tags).cast("array<string>").alias(f"tags_{i}"))
+        columns.append(_column(rule.weight).cast("bigint").alias(f"weight_{i}"))
+        if rule.key is not None:
+            columns.append(_column(rule.key).alias(f"key_{i}"))
+    return rows.select(*keys, *columns)
 
 
 def apply_dictionaries(
     proposals: DataFrame, families: Sequence[TagFamily], keys: Sequence[str]
 ) -> DataFrame:
-    """The final tags: the dictionary's where it has the key, else the proposed one."""
-    entries = [
-        family.dictionary.select(F.lit(family.name).alias("family"), "key", "tags")
-        for family in families
-        if family.dictionary is not None
-    ]
-    if entries:
-        dictionary = reduce(DataFrame.union, entries)
-        if not fits_broadcast(dictionary):
-            proposals = sum_weights(proposals, [*keys, "family", "key"])
-        proposals = lookup(proposals, dictionary, ["family", "key"]).selectExpr(
-            *keys, "family", "weight", "explode(coalesce(tags, array(tag))) AS tag"
+    """The final tags, one row each with ``family`` and ``weight``, not summed yet."""
+    if all(family.is_light for family in families):
+        proposals = proposals.withColumn("count", F.lit(1))
+    else:
+        proposals = proposals.groupBy(proposals.columns).count()
+
+    outcomes = []
+    for i, (family, rule) in enumerate(_rules(families)):
+        tags = f"tags_{i}"
+        if rule.key is not None:
+            entries = family.dictionary.selectExpr(f"key AS key_{i}", f"tags AS listed_{i}")
+            proposals = lookup(proposals, entries, [f"key_{i}"])
+            tags = f"coalesce(listed_{i}, {tags})"
+        outcomes.append(
+            F.struct(
+                F.lit(family.name).alias("family"),
+                F.expr(f"weight_{i} * count AS weight"),
+                F.expr(f"{tags} AS tags"),
+            )
         )
-    return proposals.where("tag IS NOT NULL").select(*keys, "family", "tag", "weight")
+    # The plain generators would make Catalyst evaluate all rules again just to test for emptiness.
+    tagged = (
+        proposals.select(*keys, F.inline_outer(F.array(*outcomes)))
+        .selectExpr(*keys, "family", "weight", "explode_outer(tags) AS tag")
+        .where("tag IS NOT NULL AND weight IS NOT NULL")
+    )
+    return reduce(_without_excluded, families, tagged).select(*keys, "family", "tag", "weight")
 
 
 def sum_weights(tags: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tags.groupBy(*keys, "tag").agg(F.sum("weight").alias("weight"))
 
 
-def _typed(expression: Column | str, kind: str) -> Column:
-    if isinstance(expression, str):
-        return F.expr(f"CAST({expression} AS {kind})")
-    return expression.cast(kind)
+def _without_excluded(tags: DataFrame, family: TagFamily) -> DataFrame:
+    if family.excluded is None:
+        return tags
+    own = tags.withColumn("own_tag", F.when(F.col("family") == family.name, F.col("tag")))
+    return lookup(own, family.excluded.selectExpr("tag AS own_tag"), ["own_tag"], "left_anti")
+
+
+def _rules(families: Sequence[TagFamily]) -> list[tuple[TagFamily, TagRule]]:
+    return [(family, rule) for family in families for rule in family.rules]
+
+
+def _column(expression: Column | str) -> Column:
+    return F.expr(expression) if isinstance(expression, str) else expression

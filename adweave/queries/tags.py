@@ -63,8 +63,7 @@ def person_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     chosen = families.built_in(
         data.app_names(), data.device_codes(), data.stop_words(), _known_areas(data)
     )
-    user_tags = tag_weights(data.log(), chosen, by_family=True)
-    return profiles.top_tags(user_tags, resolve_persons(data.log()))
+    return profiles.top_tags(data.log(), chosen, resolve_persons(data.log()))
 
 
 def app_affinity(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,5 +72,5 @@ def app_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, folder: str) -> DataFrame:
-    """For users with five keywords or more, another who shares at least half of theirs combined."""
+    """For users with five keywords or more, another who shares half of their combined ones."""
     return audiences.similar_users(tag_keywords(spark, folder))
