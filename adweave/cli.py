@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adweave.jobs import geocoding, identity, loading, models, profiles, reach, reports
 from adweave.queries.index import named_queries
 from adweave.session import session_builder
+from adweave.sources.dataset import Dataset
 from adweave.storage import scratch
 from adweave.storage.outputs import replace_table
 from adweave.streaming import clicks, events, metrics, users
@@ -29,6 +30,12 @@ def query(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return queries[name](spark, folder)
 
 
+def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement with the tables of a folder as views."""
+    Dataset(spark, folder).register_views()
+    return spark.sql(statement)
+
+
 JOBS: Sequence[Callable] = (
     loading.log_to_parquet,
     loading.validate_log_files,
@@ -76,6 +83,7 @@ JOBS: Sequence[Callable] = (
     models.find_lookalikes,
     models.link_persons,
     query,
+    sql,
 )
 
 

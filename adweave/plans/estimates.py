@@ -1,5 +1,7 @@
 """Summaries of bounded size where exact answers would keep every value."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,6 @@ def frequent_keywords(log: DataFrame, stop_words: DataFrame, min_share: float =
     words = log.selectExpr(f"explode({keyword_list('keywords')}) AS word").groupBy("word").count()
     counts = materialize(lookup(words, stop_words, ["word"], "left_anti"))
     total = counts.agg(F.sum("count")).scalar()
-    # Half an occurrence of slack keeps rounding from losing a keyword exactly at the limit.
-    frequent = counts.where(F.col("count") + 0.5 > total * min_share)
+    # As a double, the share could round a keyword that is exactly at the limit away.
+    frequent = counts.where(F.col("count") >= total * Decimal(str(min_share)))
     return frequent.toDF("keyword", "approx_count")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adweave.sources import dictionaries
 from adweave.sources.ad_log import LOG_SCHEMA
 from adweave.sources.responses import RESPONSES_SCHEMA
+from adweave.storage import files
 
 SCHEMAS = {
     "ad_log": LOG_SCHEMA,
@@ -51,6 +52,7 @@ class Dataset:
         return dictionaries.read_stop_words(self.spark, self.path("stop_words"))
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
+        """Make the tables that the folder has available to ``spark.sql`` under their names."""
         for name in SCHEMAS:
-            self.table(name).createOrReplaceTempView(name)
+            if files.glob(self.spark, self.path(name)):
+                self.table(name).createOrReplaceTempView(name)

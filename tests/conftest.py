@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from adweave.session import session_builder
+from tests import awkward
 from tests.support import settings
 
 
@@ -33,6 +34,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the ways meant for large data: no broadcasts, and shuffles that stay spread out."""
