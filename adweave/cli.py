@@ -64,6 +64,8 @@ JOBS: Sequence[Callable] = (
     profiles.import_profile_cells,
     profiles.show_profile_store,
     profiles.read_profile_cells,
+    profiles.decay_profiles,
+    profiles.compare_profiles,
     profiles.export_audience,
     geocoding.import_area_cache,
     geocoding.update_area_cache,
@@ -142,8 +144,5 @@ def run(spark: SparkSession, command: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     command = parse(argv)
-    with session_builder(command.job.__name__).getOrCreate() as spark:
-        try:
-            run(spark, command)
-        finally:
-            scratch.discard(spark)
+    with session_builder(command.job.__name__).getOrCreate() as spark, scratch.workspace(spark):
+        run(spark, command)

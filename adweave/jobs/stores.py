@@ -40,9 +40,9 @@ def person_store(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def profile_store(spark: SparkSession, path: str) -> UpsertTable:
-    """Profile cells, divided by ``run_day``. A day is seldom written twice and is read by itself,
-    so the store is not compacted."""
-    return UpsertTable(spark, path, CELL_PARTS_SCHEMA, CELL_KEY, partition_by=["run_day"])
+    """Profile cells. A run's files hold its ``run_day`` only, so reading one day skips the others
+    without a folder per label, and compacting them would gain nothing."""
+    return UpsertTable(spark, path, CELL_PARTS_SCHEMA, CELL_KEY)
 
 
 def reach_store(spark: SparkSession, path: str) -> CommitTable:

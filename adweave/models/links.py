@@ -4,35 +4,42 @@ Exchanges send identifiers in different forms, so one device often ends up as se
 one of them has a plain identifier and the other its digest, the truth is known. Those pairs teach a
 model what being the same person looks like in addresses, places, device models, apps and hours, and
 the model then judges the pairs that no identifier can settle.
+
+A person's values of each trait are kept as a bit mask. Masks merge before a shuffle and stay the
+same size however much traffic a person has, so comparing two persons takes no join of their rows.
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.functions.geohash import cell_x, cell_y
+from adweave.functions.geohash import cell_number, cell_x, cell_y
 from adweave.functions.identifiers import IDENTIFIER_SLOTS, KINDS, PLAIN_KINDS, kind_of
-from adweave.functions.text import non_blank
-from adweave.functions.times import read_seconds
+from adweave.functions.text import has_text
+from adweave.functions.times import DAY, HOUR, read_seconds
 from adweave.models import learning
-from adweave.operators.grouping import with_group_size, with_parts
+from adweave.operators.columns import with_computed
 from adweave.operators.joins import lookup
 from adweave.plans import identity
 from adweave.storage.scratch import materialize
 
+# A number for each trait of a log row, or null. Four by eight cells are about 130 by 150 metres.
 TRAITS = {
-    "address": non_blank("ip"),
-    # Four by eight map cells are about 130 by 150 metres.
-    "place": f"""concat({cell_x("`long`")} DIV 4, '/', {cell_y("lat")} DIV 8)""",
-    "model": non_blank("device"),
-    "app": non_blank("appid"),
-    "hour": f"IF({read_seconds('requestdate')} IS NULL, NULL, substring(requestdate, 12, 2))",
+    "address": f"IF({has_text('ip')}, xxhash64(ip), NULL)",
+    "place": cell_number(f"({cell_x('`long`')} DIV 4)", f"({cell_y('lat')} DIV 8)"),
+    "model": f"IF({has_text('device')}, xxhash64(device), NULL)",
+    "app": f"IF({has_text('appid')}, xxhash64(appid), NULL)",
+    "hour": f"pmod({read_seconds('requestdate')}, {DAY}) DIV {HOUR}",
 }
-MEETING_POINTS = ("address", "place")
-FEATURES = [f"{measure}_{trait}" for trait in TRAITS for measure in ("overlap", "rarity")]
+# Where persons meet: they show the same values of these traits in some log row.
+MEETING_POINTS = (
+    ("address",),
+    ("place",),
+    ("address", "model"),
+    ("place", "model"),
+    ("address", "place", "model"),
+)
 
-NEIGHBOURS = 4
-MAX_BLOCK_ROWS = 100_000
 HELD_OUT_ONE_IN = 5
 PRIOR = 0.1
 
@@ -45,10 +52,9 @@ def probable_links(log: DataFrame, folder: str, min_probability: float = 0.5) ->
     (null) cannot be compared. The quality on held-out pairs is saved beside the model.
     """
     persons = identity.resolve_persons_guarded(log).where("NOT is_hub").drop("is_hub")
-    traits = _traits(log, persons)
-    described = _describe(persons, traits)
-    pairs = _compare(_candidates(traits, described), traits)
-    examples = materialize(pairs).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    sightings = _sightings(log, persons)
+    pairs = _compare(_candidates(sightings), _describe(persons, sightings))
+    examples = materialize(pairs).withColumn("features", array_to_vector("features"))
 
     settled = examples.where("digest_match IS NOT NULL")
     model = learning.fit_classifier(settled.where("NOT held_out"), "digest_match", folder, PRIOR)
@@ -62,84 +68,96 @@ def probable_links(log: DataFrame, folder: str, min_probability: float = 0.5) ->
     )
 
 
-def _traits(log: DataFrame, persons: DataFrame) -> DataFrame:
-    """Each person's distinct traits, with the number of persons that have each."""
-    shown = ", ".join(f"struct('{kind}' AS kind, {value} AS value)" for kind, value in TRAITS.items())
-    seen = (
-        log.selectExpr(f"{IDENTIFIER_SLOTS} AS identifiers", f"array({shown}) AS traits")
-        .selectExpr("explode_outer(identifiers) AS identifier", "traits")
+def _sightings(log: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per person, address, place and device model: the log rows and the masks of their traits."""
+    spot = ["address", "place", "model"]
+    bits = {trait: f"shiftleft(1L, hash({trait}) & 63)" for trait in TRAITS}
+    bits["hour"] = "shiftleft(1L, int(hour))"
+    by_identifier = (
+        with_computed(log, **TRAITS)
+        .selectExpr(f"explode_outer({IDENTIFIER_SLOTS}) AS identifier", *TRAITS)
         .where("identifier IS NOT NULL")
-        .selectExpr("identifier", "inline_outer(traits)")
-        .where("value IS NOT NULL")
-        .distinct()
+        .groupBy("identifier", *spot)
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.expr(f"bit_or(IF({t} IS NULL, 0, {bits[t]})) AS {t}_mask") for t in TRAITS),
+        )
+    )
+    return materialize(
+        lookup(by_identifier, persons, ["identifier"], "inner")
+        .groupBy("person_id", *spot)
+        .agg(F.max("n_rows").alias("n_rows"), *_merged_masks())
     )
-    traits = lookup(seen, persons, ["identifier"], "inner").drop("identifier").distinct()
-    return materialize(with_group_size(materialize(traits), ["kind", "value"], "n_persons"))
 
 
-def _describe(persons: DataFrame, traits: DataFrame) -> DataFrame:
-    """Per person: the number of traits of each kind, a device model, the kinds of identifier as a
-    bit mask, and as ``truth`` the larger person that matching digests put them in."""
+def _merged_masks() -> list:
+    return [F.bit_or(f"{trait}_mask").alias(f"{trait}_mask") for trait in TRAITS]
+
+
+def _describe(persons: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per person: the masks of their traits and of their ``kinds`` of identifier, and as ``truth``
+    the larger person that matching digests put them in."""
     kinds = ", ".join(map(repr, KINDS.values()))
     bit = f"shiftleft(1, int(array_position(array({kinds}), {kind_of('identifier')})) - 1)"
     matches = identity.digest_links(persons.select("identifier"))
-    merged = identity.persons_of(persons.toDF("src", "dst").union(matches)).toDF("person_id", "truth")
-    sizes = traits.groupBy("person_id").agg(
-        F.count("*").alias("n_traits"),
-        *(F.count_if(F.col("kind") == trait).alias(f"n_{trait}") for trait in TRAITS),
-        F.expr("min(IF(kind = 'model', hash(value), NULL)) AS model"),
-        F.expr("min(IF(kind = 'place', hash(value), NULL)) AS place"),
+    merged = identity.persons_of(persons.toDF("src", "dst").union(matches))
+    return materialize(
+        sightings.groupBy("person_id")
+        .agg(*_merged_masks())
+        .join(persons.groupBy("person_id").agg(F.expr(f"bit_or({bit}) AS kinds")), "person_id")
+        .join(merged.toDF("person_id", "truth"), "person_id")
     )
-    masks = persons.groupBy("person_id").agg(F.expr(f"bit_or({bit}) AS kinds"))
-    return materialize(sizes.join(masks, "person_id").join(merged, "person_id"))
 
 
-def _candidates(traits: DataFrame, described: DataFrame) -> DataFrame:
-    """Pairs of persons who meet at an address or place, the one with fewer traits as ``a``.
+def _candidates(sightings: DataFrame) -> DataFrame:
+    """Everyone seen at a meeting point, paired with its host, the person seen there most.
 
-    Those who meet are lined up by device model and paired with their next few neighbours, so a
-    carrier's gateway costs no more per person than a home router. Sameness is transitive, so a
-    chain of neighbours is enough to join a person's parts.
+    Sameness is transitive, so links to the host are enough to join the parts of the person whose
+    home it is, and a carrier's gateway costs one pair per person. A ``privacy`` is near 1 for a
+    point that few share, and 0 where the pair does not meet.
     """
-    block = ["kind", "value"]
-    meetings = traits.where(F.col("kind").isin(*MEETING_POINTS)).where("n_persons > 1")
-    parts = with_parts(meetings, block, F.col("person_id"), MAX_BLOCK_ROWS)
-    in_line = Window.partitionBy(*block, "part").orderBy("model", "place", "person_id")
-    person = F.struct("n_traits", *(name for name in described.columns if name != "n_traits"))
-    before = F.array(*(F.lag(person, step + 1).over(in_line) for step in range(NEIGHBOURS)))
+    points = ", ".join(
+        f"IF({' IS NULL OR '.join(traits)} IS NULL, NULL, xxhash64({', '.join(traits)}))"
+        for traits in MEETING_POINTS
+    )
+    visits = materialize(
+        sightings.selectExpr("person_id", "n_rows", f"posexplode(array({points})) AS (kind, point)")
+        .where("point IS NOT NULL")
+        .groupBy("kind", "point", "person_id")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    hosts = materialize(
+        visits.groupBy("kind", "point")
+        .agg(F.count("*").alias("crowd"), F.expr("max((n_rows, person_id)).person_id AS host"))
+        .where("crowd > 1")
+    )
+    privacy = [f"max(IF(kind = {kind}, 1 / log2(crowd), 0))" for kind in range(len(MEETING_POINTS))]
     return (
-        lookup(parts, described, ["person_id"], "inner")
-        .select(person.alias("person"), before.alias("before"))
-        .selectExpr("person", "explode_outer(before) AS other")
-        .where("other IS NOT NULL")
-        .selectExpr("least(person, other) AS a", "greatest(person, other) AS b")
-        .distinct()
+        lookup(visits, hosts, ["kind", "point"], "inner", stored=True)
+        .where("person_id != host")
+        .groupBy(
+            F.least("person_id", "host").alias("person_a"),
+            F.greatest("person_id", "host").alias("person_b"),
+        )
+        .agg(F.expr(f"array({', '.join(privacy)}) AS privacy"))
     )
 
 
-def _compare(candidates: DataFrame, traits: DataFrame) -> DataFrame:
-    """Per pair and kind of trait: the share in common, and how rare the rarest common one is."""
-    common = (
-        candidates.withColumns({"person_id": F.col("a.person_id"), "other": F.col("b.person_id")})
-        .join(traits, "person_id")
-        .join(traits.selectExpr("person_id AS other", "kind", "value"), ["other", "kind", "value"])
+def _compare(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Each pair's ``features``, and its label where digests give one."""
+    for side in "ab":
+        one = described.selectExpr(f"person_id AS person_{side}", f"struct(*) AS {side}")
+        pairs = lookup(pairs, one, [f"person_{side}"], "inner")
+    overlaps = ", ".join(
+        f"bit_count({a} & {b}) / greatest(least(bit_count({a}), bit_count({b})), 1)"
+        for a, b in ((f"a.{trait}_mask", f"b.{trait}_mask") for trait in TRAITS)
     )
-    measures = []
-    for trait in TRAITS:
-        smaller = f"greatest(least(a.n_{trait}, b.n_{trait}), 1)"
-        rarity = f"IF(kind = '{trait}', 1 / log2(n_persons), 0)"
-        measures.append(F.expr(f"count_if(kind = '{trait}') / {smaller} AS overlap_{trait}"))
-        measures.append(F.expr(f"max({rarity}) AS rarity_{trait}"))
-    return (
-        common.groupBy("a", "b")
-        .agg(*measures)
-        .selectExpr(
-            "least(a.person_id, b.person_id) AS person_a",
-            "greatest(a.person_id, b.person_id) AS person_b",
-            f"IF({_comparable('a.kinds', 'b.kinds')}, a.truth = b.truth, NULL) AS digest_match",
-            f"pmod(xxhash64(least(a.truth, b.truth)), {HELD_OUT_ONE_IN}) = 0 AS held_out",
-            *FEATURES,
-        )
+    return pairs.selectExpr(
+        "person_a",
+        "person_b",
+        f"IF({_comparable('a.kinds', 'b.kinds')}, a.truth = b.truth, NULL) AS digest_match",
+        f"pmod(xxhash64(least(a.truth, b.truth)), {HELD_OUT_ONE_IN}) = 0 AS held_out",
+        f"concat(array({overlaps}), privacy) AS features",
     )
 
 

@@ -14,7 +14,7 @@ is left to adaptive execution."""
 MIN_SALTS = 64
 """A hot key is dealt into as many shares as there are shuffle partitions, and at least this many."""
 
-_SAMPLE_BYTES = 64 << 20
+_SAMPLE_BYTES = 4 << 20
 
 
 def stored_bytes(table: DataFrame) -> int:

@@ -5,19 +5,20 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match ``pattern``."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 

@@ -6,19 +6,29 @@ iterative jobs, and have a measured size on which a broadcast can be decided.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adweave.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"adweave-{uuid.uuid4().hex}"
+
+def _unused_name() -> str:
+    return f"adweave-{uuid.uuid4().hex}"
+
+
+_workspace_name = ContextVar("workspace_name", default=_unused_name())
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -26,12 +36,12 @@ def _run_folder(spark: SparkSession) -> str:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="adweave-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return shared.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark)}/{_workspace_name.get()}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,7 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def discard(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that read from it end with it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(_run_folder(spark))
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new folder for its intermediate tables, and remove that folder at its end.
+
+    DataFrames made in the block may read from there, so use or save them before leaving it.
+    """
+    name = _unused_name()
+    file_system, own_folder = files.locate(spark, f"{_shared_folder(spark)}/{name}")
+    file_system.mkdirs(own_folder)
+    outer = _workspace_name.set(name)
+    try:
+        yield
+    finally:
+        _workspace_name.reset(outer)
+        file_system.delete(own_folder, True)

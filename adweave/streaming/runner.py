@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.storage import files
+from adweave.storage import files, scratch
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BATCH_BYTES_SETTING = "spark.adweave.stream.maxBytesPerBatch"
@@ -35,8 +35,13 @@ def run_stream(
     """
     spark = stream.sparkSession
     interval = spark.conf.get(INTERVAL_SETTING, None)
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch.workspace(spark):
+            handle(batch, f"batch-{number}")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))

@@ -149,6 +149,23 @@ def test_a_rerun_of_user_profiles_doubles_nothing(spark, log, word_files, geocod
     assert rows_of(cache.select("areas")) == [("Quay,[],Quay",)]
 
 
+def test_stored_runs_can_be_faded_and_compared(spark, tmp_path):
+    runs = [("u", "2024-06-02", "a,4,b,2"), ("u", "2024-06-16", "a,1")]
+    labels = [("v", f"trial {n}", "a,1") for n in range(200)]
+    cells = write_table("profile_cells", runs + labels, tmp_path / "cells.parquet")
+    store = tmp_path / "profiles"
+    profiles.import_profile_cells(spark, cells, str(store))
+    assert len(data_files(store)) == 1
+    assert rows_of(profiles.decay_profiles(spark, str(store), "2024-06-16")) == [
+        ("u", "a", 3.0, 2, "2024-06-16"),
+        ("u", "b", 1.0, 1, "2024-06-02"),
+    ]
+    assert rows_of(profiles.compare_profiles(spark, str(store), "2024-06-02", "2024-06-16")) == [
+        ("u", "a", 4, 1, "changed"),
+        ("u", "b", 2, None, "removed"),
+    ]
+
+
 def test_the_nightly_chain_resumes_where_it_stopped(spark, raw_log, word_files, geocoded, tmp_path):
     output, store = tmp_path / "nightly", str(tmp_path / "profiles")
 

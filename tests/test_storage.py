@@ -114,13 +114,15 @@ def test_a_database_must_be_configured(spark):
         ReportTable.configured(spark, "someTable")
 
 
-def test_scratch_lives_in_the_shared_folder_and_only_it_is_discarded(spark, tmp_path):
+def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_path):
     write_text(tmp_path / "other-job.txt", ["not ours"])
     shared = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         scratch.SHARED_FOLDER_SETTING: str(tmp_path),
     }
-    with settings(spark, shared):
-        assert str(tmp_path) in scratch.materialize(spark.range(3)).inputFiles()[0]
-        scratch.discard(spark)
+    with settings(spark, shared), scratch.workspace(spark):
+        outer = scratch.materialize(spark.range(3))
+        with scratch.workspace(spark):
+            assert str(tmp_path) in scratch.materialize(outer).inputFiles()[0]
+        assert outer.count() == 3
     assert [path.name for path in tmp_path.iterdir()] == ["other-job.txt"]
