@@ -70,6 +70,7 @@ JOBS: Sequence[Callable] = (
     geocoding.import_area_cache,
     geocoding.update_area_cache,
     geocoding.list_cells_to_fetch,
+    geocoding.fetch_responses,
     geocoding.build_point_catalog,
     geocoding.count_point_types,
     geocoding.count_points_by_area,
@@ -116,6 +117,7 @@ def _add_job(commands, job: Callable) -> None:
 
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The chosen job and its arguments. Wrong ones end the program before Spark starts."""
     parser = argparse.ArgumentParser(prog="adweave", description="Ad-log analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -124,6 +126,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, command: argparse.Namespace) -> None:
+    """Run a parsed command, taking the options that it lacks from the session."""
     arguments = {}
     for parameter in _parameters(command.job):
         value = getattr(command, parameter.name)
@@ -143,6 +146,7 @@ def run(spark: SparkSession, command: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own, and clear its intermediate tables afterwards."""
     command = parse(argv)
     with session_builder(command.job.__name__).getOrCreate() as spark, scratch.workspace(spark):
         run(spark, command)

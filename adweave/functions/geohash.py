@@ -64,8 +64,10 @@ def cell_number_of(text: str) -> str:
 
 
 def center_longitude(x: str) -> str:
+    """The middle of a grid column, in degrees."""
     return f"({x} - {_ORIGIN} + 0.5D) * {CELL_WIDTH!r}D"
 
 
 def center_latitude(y: str) -> str:
+    """The middle of a grid row, in degrees."""
     return f"({y} - {_ORIGIN} + 0.5D) * {CELL_HEIGHT!r}D"

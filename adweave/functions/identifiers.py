@@ -18,13 +18,15 @@ _CANDIDATES = ", ".join(prefixed(f"{kind}: ", column) for column, kind in KINDS.
 FIRST_IDENTIFIER = f"coalesce({_CANDIDATES})"
 """A log row's user key: the most preferred identifier it carries, or null."""
 
-IDENTIFIER_SLOTS = f"array({_CANDIDATES})"
-"""All identifiers of a log row in order of preference, with null for each that it lacks."""
+ALL_IDENTIFIERS = f"array_compact(array({_CANDIDATES}))"
+"""The identifiers that a log row carries, in order of preference."""
 
 
 def kind_of(identifier: str) -> str:
+    """The part before the colon, such as ``IMM``."""
     return f"substring_index({identifier}, ':', 1)"
 
 
 def value_of(identifier: str) -> str:
+    """The value as it was logged."""
     return f"substring({identifier}, instr({identifier}, ':') + 2)"

@@ -24,6 +24,7 @@ def finite(number: str) -> str:
 
 
 def or_zero(number: str) -> str:
+    """``number``, with null as 0."""
     return f"coalesce({number}, 0)"
 
 

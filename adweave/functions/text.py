@@ -4,6 +4,12 @@ MIN_KEYWORD_LENGTH = 3
 MAX_KEYWORD_LENGTH = 8
 
 
+def literal(text: str) -> str:
+    """A Python string as an SQL constant, whatever characters it holds."""
+    escaped = text.replace("\\", r"\\").replace("'", r"\'")
+    return f"'{escaped}'"
+
+
 def has_text(value: str) -> str:
     """Whether ``value`` holds anything but white space; null for null.
 
@@ -20,10 +26,11 @@ def non_blank(value: str) -> str:
 
 def prefixed(prefix: str, value: str) -> str:
     """``value`` behind a fixed prefix, or null where it is blank."""
-    return f"CASE WHEN {has_text(value)} THEN concat('{prefix}', {value}) END"
+    return f"CASE WHEN {has_text(value)} THEN concat({literal(prefix)}, {value}) END"
 
 
 def or_empty(value: str) -> str:
+    """``value``, with null as empty text."""
     return f"coalesce({value}, '')"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adweave.functions.times import log_day
 from adweave.jobs import stores
 from adweave.plans import quality
-from adweave.sources.ad_log import parse_log, read_log
+from adweave.sources.ad_log import parse_log, read_log, read_raw_log
 from adweave.sources.dictionaries import read_app_names
 from adweave.sources.lines import read_lines
 from adweave.storage.commits import COMMIT_NO, INITIAL
@@ -17,7 +17,7 @@ from adweave.storage.scratch import materialize
 
 def log_to_parquet(spark: SparkSession, raw_log: str, output: str) -> DataFrame:
     """Type the raw log's complete lines and store them as Parquet, replacing earlier output."""
-    return replace_table(parse_log(read_lines(spark, raw_log, numbered=False)), output)
+    return replace_table(read_raw_log(spark, raw_log), output)
 
 
 def validate_log_files(spark: SparkSession, raw_log: str, quarantine: str) -> DataFrame:

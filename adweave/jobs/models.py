@@ -21,11 +21,17 @@ def predict_win_prices(spark: SparkSession, log: str, output: str, first_day: st
 
 
 def _keyword_tags(spark: SparkSession, log: str, stop_words: str) -> DataFrame:
-    return tag_weights(read_log(spark, log), [families.keywords(read_stop_words(spark, stop_words))])
+    keywords = families.keywords(read_stop_words(spark, stop_words))
+    return tag_weights(read_log(spark, log), [keywords])
 
 
 def segment_users(
-    spark: SparkSession, log: str, stop_words: str, output: str, *, segments: int = interests.SEGMENTS
+    spark: SparkSession,
+    log: str,
+    stop_words: str,
+    output: str,
+    *,
+    segments: int = interests.SEGMENTS,
 ) -> DataFrame:
     """Group users into interest segments by their keywords."""
     return interests.segment_users(_keyword_tags(spark, log, stop_words), output, segments)
@@ -35,7 +41,8 @@ def find_lookalikes(
     spark: SparkSession, log: str, app_dictionary: str, stop_words: str, output: str, app: str
 ) -> DataFrame:
     """Score all users by how much their keywords resemble those of the users of ``app``."""
-    app_tags = tag_weights(read_log(spark, log), [families.app(read_app_names(spark, app_dictionary))])
+    apps = families.app(read_app_names(spark, app_dictionary))
+    app_tags = tag_weights(read_log(spark, log), [apps])
     audience = app_tags.where(F.col("tag") == families.APP_PREFIX + app)
     return interests.score_lookalikes(_keyword_tags(spark, log, stop_words), audience, output)
 

@@ -29,7 +29,7 @@ PRIOR = 5.0
 
 
 def shown_ads(log: DataFrame) -> DataFrame:
-    """One row per session with a show: its first show's time and features, and if it was clicked."""
+    """Per session with a show: its first show's time and features, and whether it was clicked."""
     events = timed(log.where(f"({SHOW} OR {CLICK}) AND {has_text('sessionid')}"))
     show = f"struct(seconds, {', '.join(FEATURES)})"
     return (

@@ -1,7 +1,5 @@
 """Segments and lookalikes, learned from what users read."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -16,9 +14,6 @@ DIMENSIONS = 1 << 15
 SEGMENTS = 8
 LOOKALIKE_PRIOR = 1.0
 
-_USERS_PER_TASK = 200_000
-_MIN_TASKS = 4
-
 
 def unit_vectors(user_tags: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """A stored table of each user's ``n_tags`` and tag weights as ``features`` of length 1.
@@ -44,7 +39,7 @@ def unit_vectors(user_tags: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
     spark = user_tags.sparkSession
     path = new_folder(spark, "vectors")
     entries.selectExpr("user_id", "n_tags", f"{sparse} AS features").write.parquet(path)
-    schema = StructType().add("user_id", "string").add("n_tags", "long").add("features", VectorUDT())
+    schema = StructType.fromDDL("user_id string, n_tags bigint").add("features", VectorUDT())
     return spark.read.schema(schema).parquet(path)
 
 
@@ -57,9 +52,11 @@ def segment_users(user_tags: DataFrame, folder: str, segments: int = SEGMENTS) -
         return users.select("user_id", "n_tags", F.lit(0).alias("segment"))
 
     # The first centres are drawn from the rows as they lie, so reruns must lay them out alike.
-    tasks = max(_MIN_TASKS, math.ceil(n_users / _USERS_PER_TASK))
+    tasks = learning.training_tasks(n_users)
     ordered = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=learning.MAX_ITERATIONS, tol=0.01, seed=1)
+    k_means = KMeans(
+        k=segments, predictionCol="segment", maxIter=learning.MAX_ITERATIONS, tol=0.01, seed=1
+    )
     assigned = k_means.fit(ordered).transform(users).select("user_id", "n_tags", "segment")
     assigned = materialize(assigned)
     _save_segments(user_tags, assigned, folder)
@@ -67,7 +64,7 @@ def segment_users(user_tags: DataFrame, folder: str, segments: int = SEGMENTS) -
 
 
 def _save_segments(user_tags: DataFrame, assigned: DataFrame, folder: str) -> None:
-    """The centres are worked out by tag and not by hashed dimension, so that people can read them."""
+    """The centres are given by tag and not by hashed dimension, so that people can read them."""
     assigned.groupBy("segment").agg(F.count("*").alias("n_users")).write.parquet(f"{folder}/sizes")
     sizes = assigned.sparkSession.read.parquet(f"{folder}/sizes")
     lengths = user_tags.groupBy("user_id").agg(F.expr("sqrt(sum(pow(weight, 2))) AS length"))
@@ -77,8 +74,10 @@ def _save_segments(user_tags: DataFrame, assigned: DataFrame, folder: str) -> No
         .groupBy("segment", "tag")
         .agg(F.expr("sum(weight / length) AS total"))
     )
-    centres = lookup(sums, sizes, ["segment"], "inner")
-    centres.selectExpr("segment", "tag", "total / n_users AS weight").write.parquet(f"{folder}/centres")
+    centres = lookup(sums, sizes, ["segment"], "inner").selectExpr(
+        "segment", "tag", "total / n_users AS weight"
+    )
+    centres.write.parquet(f"{folder}/centres")
 
 
 def score_lookalikes(user_tags: DataFrame, audience: DataFrame, folder: str) -> DataFrame:

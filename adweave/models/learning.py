@@ -1,5 +1,6 @@
 """What the models have in common: features, fitting and saving, and measures of quality."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 25
 _SCORE_BINS = 10_000
+_EXAMPLES_PER_TASK = 200_000
+_MIN_TASKS = 4
 
 
 def categories(expressions: Mapping[str, str]) -> list[str]:
@@ -27,6 +30,11 @@ def with_features(rows: DataFrame, columns: Sequence[str], width: int) -> DataFr
     return hasher.transform(rows)
 
 
+def training_tasks(n_examples: int) -> int:
+    """Every task sends a whole model's worth of sums in every iteration, so they are kept few."""
+    return max(_MIN_TASKS, math.ceil(n_examples / _EXAMPLES_PER_TASK))
+
+
 def fit_and_save(estimator: Estimator, rows: DataFrame, folder: str, prior: float) -> Model | None:
     """Fit a linear model, save it under ``folder`` and load it back; None without any examples.
 
@@ -37,12 +45,13 @@ def fit_and_save(estimator: Estimator, rows: DataFrame, folder: str, prior: floa
     if n_examples == 0:
         return None
     settings = {"regParam": prior / n_examples, "standardization": False, "maxIter": MAX_ITERATIONS}
-    model = estimator.setParams(**settings).fit(rows)
+    model = estimator.setParams(**settings).fit(rows.coalesce(training_tasks(n_examples)))
     model.save(f"{folder}/model")
     return type(model).load(f"{folder}/model")
 
 
 def fit_classifier(rows: DataFrame, label: str, folder: str, prior: float) -> Model | None:
+    """Logistic regression of ``label`` on ``features``, by way of :func:`fit_and_save`."""
     estimator = LogisticRegression(labelCol="label", family="binomial", tol=1e-4)
     labelled = rows.select("features", F.col(label).cast("double").alias("label"))
     return fit_and_save(estimator, labelled, folder, prior)
@@ -86,4 +95,5 @@ def classifier_quality(scored: DataFrame, label: Column, probability: Column) ->
 
 
 def save_quality(measures: DataFrame, folder: str) -> None:
+    """Write a row of measures as JSON beside the saved model."""
     measures.write.json(f"{folder}/quality")

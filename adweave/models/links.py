@@ -10,11 +10,11 @@ same size however much traffic a person has, so comparing two persons takes no j
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.geohash import cell_number, cell_x, cell_y
-from adweave.functions.identifiers import IDENTIFIER_SLOTS, KINDS, PLAIN_KINDS, kind_of
+from adweave.functions.identifiers import ALL_IDENTIFIERS, KINDS, PLAIN_KINDS, kind_of
 from adweave.functions.text import has_text
 from adweave.functions.times import DAY, HOUR, read_seconds
 from adweave.models import learning
@@ -75,7 +75,7 @@ def _sightings(log: DataFrame, persons: DataFrame) -> DataFrame:
     bits["hour"] = "shiftleft(1L, int(hour))"
     by_identifier = (
         with_computed(log, **TRAITS)
-        .selectExpr(f"explode_outer({IDENTIFIER_SLOTS}) AS identifier", *TRAITS)
+        .selectExpr(f"explode_outer({ALL_IDENTIFIERS}) AS identifier", *TRAITS)
         .where("identifier IS NOT NULL")
         .groupBy("identifier", *spot)
         .agg(
@@ -90,7 +90,7 @@ def _sightings(log: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
-def _merged_masks() -> list:
+def _merged_masks() -> list[Column]:
     return [F.bit_or(f"{trait}_mask").alias(f"{trait}_mask") for trait in TRAITS]
 
 

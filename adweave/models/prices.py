@@ -39,9 +39,10 @@ def won_auctions(log: DataFrame) -> DataFrame:
     """One row per won session: the time, price and features of its first and then cheapest win."""
     wins = timed(log.where(f"{WON} AND {finite('winprice')} > 0 AND {has_text('sessionid')}"))
     numbers = [f"{value} AS {name}" for name, value in NUMBERS.items()]
+    features = [*learning.categories(CATEGORIES), *numbers]
     win = F.struct("seconds", "winprice", *CATEGORIES, *NUMBERS)
     return (
-        wins.selectExpr("sessionid", "seconds", "winprice", *learning.categories(CATEGORIES), *numbers)
+        wins.selectExpr("sessionid", "seconds", "winprice", *features)
         .groupBy("sessionid")
         .agg(F.min(win).alias("win"))
         .selectExpr("sessionid", f"{time_text('win.seconds')} AS win_time", "win.*")
@@ -50,14 +51,18 @@ def won_auctions(log: DataFrame) -> DataFrame:
 
 def predict_prices(log: DataFrame, first_predicted_day: str, folder: str) -> DataFrame:
     """Learn from the wins before a day and give each later one its ``predicted_price``."""
-    examples = learning.with_features(materialize(won_auctions(log)), [*CATEGORIES, *NUMBERS], WIDTH)
+    auctions = materialize(won_auctions(log))
+    examples = learning.with_features(auctions, [*CATEGORIES, *NUMBERS], WIDTH)
     is_earlier = F.col("win_time") < first_predicted_day
     training = examples.where(is_earlier).select("features", F.log("winprice").alias("label"))
     model = learning.fit_and_save(LinearRegression(solver="l-bfgs"), training, folder, PRIOR)
 
     later = examples.where(~is_earlier)
-    # With nothing to learn from, the best guess is the floor.
-    later = model.transform(later) if model else later.withColumn("prediction", F.col("log_bidfloor"))
+    if model:
+        later = model.transform(later)
+    else:
+        # With nothing to learn from, the best guess is the floor.
+        later = later.withColumn("prediction", F.col("log_bidfloor"))
     predicted = later.selectExpr(
         "sessionid",
         "win_time",

@@ -2,7 +2,8 @@
 
 In each level, every task finds the components of its own share of the links and names each after
 its smallest node. A node that turns up under several names links those names, and these links
-are the next, smaller level. When none are left, the final names are handed back down the levels.
+are the next, smaller level. Once they are within one task's share, that task's names are final and
+are handed back down the levels.
 
 A task reports a node once, so grouping by node meets a hub only as often as there are tasks. A
 path loses about a third of its nodes per level whatever the order of their ids, and clustered
@@ -34,12 +35,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     cores = links.sparkSession.sparkContext.defaultParallelism
     levels = []
     tasks = None
-    while tasks != 0:
+    while tasks is None or tasks > 1:
         level = _contract(links, len(levels), tasks, links_per_task)
         levels.append(level.where("is_first").selectExpr("node", "smallest AS component"))
         links = level.where("NOT is_first").selectExpr("smallest AS src", "name AS dst")
         shares = links.count() / links_per_task
         tasks = math.ceil(max(shares, min(10 * shares, cores)))
+    if tasks == 1:
+        names = _local_names(links.repartition(tasks), links_per_task)
+        levels.append(materialize(names.toDF("node", "component")))
 
     components = levels.pop()
     for level in reversed(levels):
@@ -61,11 +65,8 @@ def _contract(links: DataFrame, seed: int, tasks: int | None, links_per_task: in
     links = links.select("src", "dst").distinct()
     shares = links.repartitionByRange(tasks, *order) if tasks else links.repartitionByRange(*order)
 
-    node_type = links.schema["src"].dataType.simpleString()
     # An overfull share is taken in pieces. Sorted, it is cut in the same places when it is retried.
-    names = shares.sortWithinPartitions(*order, "src").mapInArrow(
-        _name_local_components(2 * links_per_task), f"node {node_type}, name {node_type}"
-    )
+    names = _local_names(shares.sortWithinPartitions(*order, "src"), 2 * links_per_task)
     by_name = Window.partitionBy("node").orderBy("name")
     return materialize(
         names.withColumns(
@@ -77,8 +78,11 @@ def _contract(links: DataFrame, seed: int, tasks: int | None, links_per_task: in
     )
 
 
-def _name_local_components(max_links: int):
-    """The task function. It is self-contained, so executors need not have this package."""
+def _local_names(shares: DataFrame, max_links: int) -> DataFrame:
+    """Each ``node`` with the ``name`` of its component among a task's next ``max_links`` links.
+
+    The functions that run in the tasks are nested, so that executors need not have this package.
+    """
 
     def smallest_reachable(src: np.ndarray, dst: np.ndarray, n_nodes: int) -> np.ndarray:
         parent = np.arange(n_nodes, dtype=src.dtype)
@@ -108,4 +112,5 @@ def _name_local_components(max_links: int):
         if n_links:
             yield name(held)
 
-    return run
+    node_type = shares.schema["src"].dataType.simpleString()
+    return shares.mapInArrow(run, f"node {node_type}, name {node_type}")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.sizing import fits_broadcast, stored_bytes
 from adweave.storage.scratch import materialize
 
 HOT_SHARE = 0.001
@@ -12,22 +13,11 @@ HOT_SHARE = 0.001
 is left to adaptive execution."""
 
 MIN_SALTS = 64
-"""A hot key is dealt into as many shares as there are shuffle partitions, and at least this many."""
+"""A hot key is dealt into one share per shuffle partition, and at least this many."""
 
 _SAMPLE_BYTES = 4 << 20
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of a table that is read from files, scaled to the columns in use."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(table) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, stored: bool = False
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def similar_partner(
     max_carried_items: int = MAX_CARRIED_ITEMS,
     sets_per_part: int = SETS_PER_PART,
 ) -> DataFrame:
-    """``member``, a ``partner`` and the Jaccard ``similarity`` of their items, at least ``threshold``.
+    """``member``, a ``partner`` and their Jaccard ``similarity``, which is at least ``threshold``.
 
     ``memberships`` is a stored table of distinct ``member`` and ``item``; members with fewer than
     ``min_items`` take no part. The partner need not be the most similar one.
@@ -58,6 +58,7 @@ def _rarest_first(memberships: DataFrame, members: DataFrame) -> DataFrame:
     return (
         lookup(ranked, members, ["member"], "inner")
         .withColumn("item", F.xxhash64("item"))
+        .repartition("member")
         .groupBy("member", "n")
         .agg(
             F.expr("sort_array(collect_list(struct(count, item))).item AS items"),

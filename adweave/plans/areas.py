@@ -92,6 +92,30 @@ def fetch_list(log: DataFrame, known: DataFrame, responses: DataFrame) -> DataFr
     )
 
 
+def cache_conflicts(log: DataFrame, cache: DataFrame, responses: DataFrame) -> DataFrame:
+    """Cached cells whose latest response names other areas, with the log rows that they tag.
+
+    The order and repeats of names do not matter.
+    """
+    names = f"sort_array(array_distinct({AREA_NAMES}))"
+    cached = cache.where(_ANSWERED).selectExpr(
+        "geohash", "areas AS cached_areas", f"{names} AS cached_names"
+    )
+    latest = (
+        response_areas(responses)
+        .groupBy("geohash")
+        .agg(F.max_by("areas", "response_id").alias("areas"))
+    )
+    return (
+        cached.join(latest, "geohash")
+        .where(f"cached_names != {names}")
+        .join(_per_cell(log), "geohash", "left")
+        .selectExpr(
+            "geohash", "cached_areas", "areas AS latest_areas", "coalesce(n_rows, 0) AS n_rows"
+        )
+    )
+
+
 def fill_from_neighbours(log: DataFrame, known: DataFrame, cache: DataFrame) -> DataFrame:
     """Areas for unresolved cells from a touching cached cell, a side being better than a corner."""
     steps = ", ".join(

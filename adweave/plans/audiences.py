@@ -10,6 +10,7 @@ from adweave.operators.joins import lookup
 from adweave.operators.overlap import overlapping_items
 from adweave.operators.similarity import similar_partner
 from adweave.plans.identity import with_person
+from adweave.plans.tagging import TagFamily, given_tags, sum_weights
 from adweave.storage.scratch import materialize
 
 
@@ -51,6 +52,25 @@ def select_audience(user_tags: DataFrame, persons: DataFrame, rule: AudienceRule
     return audience.select("identifier", "person_id", "app_weight")
 
 
+def tag_reach(log: DataFrame, families: Sequence[TagFamily], persons: DataFrame) -> DataFrame:
+    """Per family and tag: the users and the persons who have it, and its weight over all of them.
+
+    The commonest tags belong to most users, so persons are told apart before tags are grouped.
+    """
+    by_user = sum_weights(given_tags(log, families), ["user_id", "family"])
+    return (
+        with_person(by_user, persons)
+        .groupBy("family", "tag", "person_id")
+        .agg(F.count("*").alias("n_users"), F.sum("weight").alias("weight"))
+        .groupBy("family", "tag")
+        .agg(
+            F.sum("n_users").alias("n_users"),
+            F.count("*").alias("n_persons"),
+            F.sum("weight").alias("weight"),
+        )
+    )
+
+
 def tag_affinity(user_tags: DataFrame, min_users: int = 3) -> DataFrame:
     """The pairs of tags that at least ``min_users`` users share, with their overlap and lift."""
     memberships = materialize(user_tags.selectExpr("user_id AS member", "tag AS item"))

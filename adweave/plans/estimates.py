@@ -24,7 +24,8 @@ def reach_sketches(log: DataFrame) -> DataFrame:
     """Per app and day: the rows, and a HyperLogLog sketch of the users."""
     return (
         identified(timed(log))
-        .groupBy(F.expr(f"{or_empty('appid')} AS appid"), F.expr("left(requestdate, 10) AS log_day"))
+        .selectExpr(f"{or_empty('appid')} AS appid", "left(requestdate, 10) AS log_day", "user_id")
+        .groupBy("appid", "log_day")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users"),

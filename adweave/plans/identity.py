@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.identifiers import (
+    ALL_IDENTIFIERS,
     DIGEST_LETTERS,
-    IDENTIFIER_SLOTS,
     PLAIN_KINDS,
     kind_of,
     value_of,
@@ -31,11 +31,15 @@ def identifier_links(log: DataFrame) -> DataFrame:
 
     The link of the first identifier to itself keeps lone identifiers in the graph.
     """
-    slots = identified(log).selectExpr("user_id AS src", f"explode({IDENTIFIER_SLOTS}) AS dst")
-    return slots.where("dst IS NOT NULL")
+    return (
+        log.selectExpr(f"{ALL_IDENTIFIERS} AS identifiers")
+        .selectExpr("get(identifiers, 0) AS src", "explode_outer(identifiers) AS dst")
+        .where("dst IS NOT NULL")
+    )
 
 
 def user_row_counts(log: DataFrame) -> DataFrame:
+    """The log rows of each user."""
     return identified(log).groupBy("user_id").agg(F.count("*").alias("n_rows"))
 
 
@@ -56,10 +60,12 @@ def edges(log: DataFrame) -> DataFrame:
 
 
 def persons_of(links: DataFrame) -> DataFrame:
+    """The person of every identifier in the links ``src`` to ``dst``."""
     return connected_components(links).toDF("identifier", "person_id")
 
 
 def resolve_persons(log: DataFrame) -> DataFrame:
+    """The person of every identifier in the log. Placeholder values link like any other."""
     return persons_of(identifier_links(log))
 
 
@@ -115,7 +121,7 @@ def resolve_persons_guarded(log: DataFrame, max_neighbours: int = HUB_NEIGHBOURS
     The other identifiers of a row stay linked to each other even if its first one is a hub.
     """
     combinations = materialize(
-        log.selectExpr(f"array_compact({IDENTIFIER_SLOTS}) AS identifiers")
+        log.selectExpr(f"{ALL_IDENTIFIERS} AS identifiers")
         .distinct()
         .withColumn("combination", F.monotonically_increasing_id())
     )
@@ -133,7 +139,7 @@ def resolve_persons_guarded(log: DataFrame, max_neighbours: int = HUB_NEIGHBOURS
 
 
 def digest_links(identifiers: DataFrame) -> DataFrame:
-    """Links from each plain ``identifier`` to those that are its MD5 or SHA-1 digest, in any case."""
+    """Links from each plain ``identifier`` to its logged MD5 and SHA-1 digests, in any case."""
     parts = identifiers.selectExpr(
         "identifier", f"{kind_of('identifier')} AS kind", f"{value_of('identifier')} AS value"
     )

@@ -54,8 +54,8 @@ def catalog(responses: DataFrame) -> DataFrame:
     attributes = ", ".join(
         f"{string_value(f'point.{field}')} AS {name}" for name, field in _ATTRIBUTES.items()
     )
-    points = objects_in(POINTS, fields)
-    mentions = f"transform({points}, point -> struct({string_value('point.id')} AS id, {attributes}))"
+    mention = f"struct({string_value('point.id')} AS id, {attributes})"
+    mentions = f"transform({objects_in(POINTS, fields)}, point -> {mention})"
     return (
         _usable(responses)
         .selectExpr("response_id", f"posexplode({mentions}) AS (position, mention)")

@@ -68,7 +68,8 @@ def number_fallbacks(lines: DataFrame) -> DataFrame:
         accepted_fields(lines)
         .agg(*counts)
         .selectExpr("n_lines", f"stack({len(readers)}, {rows}) AS (column_name, n_read, n_empty)")
-        .selectExpr("column_name", "n_read", "n_empty", "n_lines - n_read - n_empty AS n_unreadable")
+        .selectExpr("*", "n_lines - n_read - n_empty AS n_unreadable")
+        .drop("n_lines")
     )
 
 

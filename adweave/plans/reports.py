@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adweave.functions import metrics
 from adweave.functions.metrics import BILLED, CORE, METRICS, all_metrics, metric, metric_totals
 from adweave.functions.numbers import or_zero
-from adweave.functions.text import or_empty
+from adweave.functions.text import literal, or_empty
 from adweave.functions.times import UNKNOWN_DAY, log_day
 from adweave.operators.grouping import top_per_group
 from adweave.operators.joins import lookup
@@ -26,7 +26,8 @@ TERMINAL = ("os", "device_type", "networkmannername", "ispname")
 
 
 def labelled(column: str, labels: Mapping[int, str]) -> str:
-    cases = " ".join(f"WHEN {code} THEN '{label}'" for code, label in labels.items())
+    """The label of the code in ``column``, for a report dimension of your own."""
+    cases = " ".join(f"WHEN {code} THEN {literal(label)}" for code, label in labels.items())
     return f"CASE {column} {cases} ELSE '{OTHER_LABEL}' END"
 
 
@@ -63,6 +64,7 @@ def kpi_report(
 
 
 def location_counts(log: DataFrame) -> DataFrame:
+    """The log rows per province and city, as ``ct``."""
     return log.groupBy(*_keys(LOCATION)).agg(F.count("*").alias("ct")).select("ct", *LOCATION)
 
 
@@ -73,7 +75,9 @@ def _with_app_name(rows: DataFrame, app_names: DataFrame) -> DataFrame:
     )
 
 
-def app_report(log: DataFrame, app_names: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+def app_report(
+    log: DataFrame, app_names: DataFrame, only: Sequence[str] | None = None
+) -> DataFrame:
     """The nine metrics per app name, for all apps or ``only`` some. Packages of one name merge."""
     named = _with_app_name(kpi_report(log, ["appid", "appname"]), app_names)
     if only is not None:
@@ -183,7 +187,8 @@ def top_apps(log: DataFrame, app_names: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sum("count").alias("ad_num_show"))
     )
     totals = shows.groupBy("provincename").agg(F.sum("ad_num_show").alias("total"))
-    best = top_per_group(shows, ["provincename"], [F.desc("ad_num_show"), "app_name"], k, "app_rank")
+    most_shown = [F.desc("ad_num_show"), "app_name"]
+    best = top_per_group(shows, ["provincename"], most_shown, k, "app_rank")
     return best.join(totals, "provincename").selectExpr(
         "provincename", "app_rank", "app_name", "ad_num_show", "ad_num_show / total AS show_share"
     )

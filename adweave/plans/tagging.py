@@ -13,7 +13,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.operators.joins import fits_broadcast, lookup
+from adweave.operators.joins import lookup
+from adweave.operators.sizing import fits_broadcast
 from adweave.plans.identity import with_person
 from adweave.sources.ad_log import identified
 
@@ -123,6 +124,7 @@ def apply_dictionaries(
 
 
 def sum_weights(tags: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The total ``weight`` of each ``tag`` under each value of ``keys``."""
     return tags.groupBy(*keys, "tag").agg(F.sum("weight").alias("weight"))
 
 

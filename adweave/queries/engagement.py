@@ -33,7 +33,8 @@ def click_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_app_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per app, by day and overall, from stored sketches."""
-    return update_app_reach(spark, Dataset(spark, folder).path("ad_log"), new_folder(spark, "reach"))
+    log = Dataset(spark, folder).path("ad_log")
+    return update_app_reach(spark, log, new_folder(spark, "reach"))
 
 
 def approx_win_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,14 @@ def area_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def area_cache_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache entries that the latest response contradicts. No job overwrites them by itself."""
+    data = Dataset(spark, folder)
+    return areas.cache_conflicts(
+        data.log(), data.table("area_cache"), data.table("geocode_responses")
+    )
+
+
 def geocode_fetch_list(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that still need a call to the geocoding service."""
     data = Dataset(spark, folder)

@@ -12,6 +12,7 @@ _FOLDER = Path(__file__).parent / "sql"
 
 
 def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 

@@ -93,7 +93,7 @@ def raw_log_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics per day and province after the delivered lines are merged into the stored ones."""
+    """The stored metrics per day and province after the delivered lines are merged in."""
     data = Dataset(spark, folder)
     return jobs.merge_daily_metrics(
         spark, data.path("ad_log_lines"), new_folder(spark, "daily"), history=data.path("ad_log")

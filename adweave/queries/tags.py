@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweave.plans import areas, audiences, families, profiles
 from adweave.plans.identity import resolve_persons
-from adweave.plans.tagging import tag_weights
+from adweave.plans.tagging import TagFamily, tag_weights
 from adweave.sources.dataset import Dataset
 from adweave.storage.scratch import materialize
 
@@ -13,6 +13,12 @@ def _known_areas(data: Dataset) -> DataFrame:
     return materialize(areas.known_areas(data.table("area_cache"), data.table("geocode_responses")))
 
 
+def _all_families(data: Dataset) -> list[TagFamily]:
+    return families.built_in(
+        data.app_names(), data.device_codes(), data.stop_words(), _known_areas(data)
+    )
+
+
 def tag_ad_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Users tagged with the codes and names of the ad slots they meet."""
     return tag_weights(Dataset(spark, folder).log(), [families.AD_SLOT])
@@ -60,10 +66,13 @@ def tag_custom_family(spark: SparkSession, folder: str) -> DataFrame:
 def person_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's three heaviest tags in every family."""
     data = Dataset(spark, folder)
-    chosen = families.built_in(
-        data.app_names(), data.device_codes(), data.stop_words(), _known_areas(data)
-    )
-    return profiles.top_tags(data.log(), chosen, resolve_persons(data.log()))
+    return profiles.top_tags(data.log(), _all_families(data), resolve_persons(data.log()))
+
+
+def tag_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tag with the users and persons who have it, to size an audience before exporting it."""
+    data = Dataset(spark, folder)
+    return audiences.tag_reach(data.log(), _all_families(data), resolve_persons(data.log()))
 
 
 def app_affinity(spark: SparkSession, folder: str) -> DataFrame:

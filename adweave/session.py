@@ -14,4 +14,5 @@ SETTINGS = {
 
 
 def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with ``SETTINGS``, to which the caller may add more."""
     return SparkSession.builder.appName(f"adweave {name}").config(map=SETTINGS)

@@ -8,6 +8,7 @@ from adweave.functions.identifiers import FIRST_IDENTIFIER
 from adweave.functions.numbers import or_zero, read_double, read_int
 from adweave.functions.times import read_seconds
 from adweave.operators.columns import with_computed, with_required
+from adweave.sources.lines import read_lines
 
 # The 85 fields of a log line, in order.
 LOG_SCHEMA = """
@@ -35,9 +36,15 @@ NUMBER_READERS = {"int": read_int, "double": read_double}
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The typed log, from Parquet."""
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
+    """The typed log, from delivered text."""
+    return parse_log(read_lines(spark, path, numbered=False))
+
+
 def field_count(n_pieces: str) -> str:
     """The fields of a ``line`` that splits into ``n_pieces``.
 

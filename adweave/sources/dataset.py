@@ -30,6 +30,8 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of one folder, read with their known schemas, and its parsed dictionaries."""
+
     spark: SparkSession
     folder: str
 

@@ -27,10 +27,12 @@ def _last_wins(entries: DataFrame, key: str, value: str, name: str) -> DataFrame
 
 
 def read_app_names(spark: SparkSession, path: str) -> DataFrame:
+    """The app dictionary at ``path``. Of several lines for one package, the last counts."""
     return parse_app_names(read_lines(spark, path))
 
 
 def read_device_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The device dictionary at ``path``. Of several lines for one value, the last counts."""
     return parse_device_codes(read_lines(spark, path))
 
 

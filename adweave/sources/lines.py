@@ -8,6 +8,7 @@ from adweave.storage.scratch import materialize
 
 
 def is_table(path: str) -> bool:
+    """Whether ``path`` names lines captured as Parquet rather than text files."""
     return path.rstrip("/").endswith(".parquet")
 
 

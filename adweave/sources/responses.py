@@ -30,7 +30,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # The parser stops after the first value and would accept text behind it. Inside an array, and
     # followed by a seal that it cannot contain, the body has to be exactly one value.
     seal = "xxhash64(body)"
-    wrapped = with_computed(responses, sealed=f"try_parse_json(concat('[', body, ',', {seal}, ']'))")
+    sealed = f"try_parse_json(concat('[', body, ',', {seal}, ']'))"
+    wrapped = with_computed(responses, sealed=sealed)
     intact = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
     parsed = with_computed(wrapped, document=f"IF({intact}, variant_get(sealed, '$[0]'), NULL)")
     verdict = r"""

@@ -25,10 +25,12 @@ COMMIT_NO = "commit_no"
 INITIAL = "initial"
 """The label of the rows that a table starts with."""
 
-_COMPACTED = "compacted-"
+_COMPACTION_LABEL = re.compile(r"compacted-(\d+)-to-\d+")
 
 
 class Commit(NamedTuple):
+    """A finished write. Later ones have larger numbers."""
+
     number: int
     label: str
     folder: str
@@ -38,8 +40,8 @@ class CommitTable:
     """A table whose content is all rows of all its commits.
 
     ``partition_by`` names text columns that divide each commit into folders. With
-    ``compact_after``, that many commits are folded into one before the next is written, which
-    bounds the work of a read. Folders before the last compaction are no longer read.
+    ``compact_after``, a table of that many commits is compacted before the next is written, which
+    bounds the work of a read. The folders that a compaction took in are no longer read.
     """
 
     def __init__(
@@ -68,12 +70,16 @@ class CommitTable:
         return sorted(Commit(int(match[2]), unquote(match[3]), match[1]) for match in found)
 
     def live_commits(self) -> list[Commit]:
-        """The last compaction and everything after it."""
-        commits = self.commits()
-        starts = [i for i, commit in enumerate(commits) if commit.label.startswith(_COMPACTED)]
-        return commits[max(starts, default=0) :]
+        """The commits that no compaction has taken in, oldest first."""
+        live = []
+        for commit in self.commits():
+            if compaction := _COMPACTION_LABEL.fullmatch(commit.label):
+                live = [older for older in live if older.number < int(compaction[1])]
+            live.append(commit)
+        return live
 
     def find(self, label: str) -> Commit | None:
+        """The commit with this label, even if a compaction has taken it in since."""
         return next((commit for commit in self.commits() if commit.label == label), None)
 
     def commit(self, rows: DataFrame, label: str | None = None) -> Commit:
@@ -86,7 +92,18 @@ class CommitTable:
         return self._write(rows, label)
 
     def compact(self) -> None:
-        self._write(self.read(), _COMPACTED + uuid.uuid4().hex)
+        """Fold the newest commits into one.
+
+        An old commit is left alone while it is larger than all later ones together, so a row is
+        rewritten about as often as the table doubles, and not once for every few batches.
+        """
+        commits = self.live_commits()
+        sizes = [files.total_bytes(self.spark, commit.folder) for commit in commits]
+        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
+            commits, sizes = commits[1:], sizes[1:]
+        if len(commits) > 1:
+            label = f"compacted-{commits[0].number}-to-{commits[-1].number}"
+            self._write(self._fold(self.scan(commits), commits), label)
 
     def _write(self, rows: DataFrame, label: str) -> Commit:
         attempts = files.glob(self.spark, f"{self.path}/{COMMIT_NO}=*")
@@ -115,6 +132,7 @@ class CommitTable:
         )
 
     def history(self) -> DataFrame:
+        """The rows of the live commits before they are combined, with their ``commit_no``."""
         return self.scan(self.live_commits())
 
     def read(self, where: Column | None = None) -> DataFrame:

@@ -51,12 +51,15 @@ class ReportTable:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows as the database holds them."""
         return spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
         self._publish(rows, first=[f"DELETE FROM {self.name}"])
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to those already in the table."""
         self._publish(rows, first=[])
 
     def _publish(self, rows: DataFrame, first: Sequence[str]) -> None:

@@ -20,6 +20,7 @@ class Deliveries:
         self._notes = CommitTable(table.spark, f"{table.path}/loaded_files", "file_name string")
 
     def loaded_files(self) -> DataFrame:
+        """The ``file_name`` of every file whose rows the table holds."""
         labels = {commit.label for commit in self.table.commits()}
         notes = [note for note in self._notes.commits() if note.label in labels]
         return self._notes.scan(notes).drop(COMMIT_NO)

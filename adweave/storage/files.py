@@ -18,10 +18,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is no folder."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below ``folder``."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return is_file(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from adweave.functions.text import or_empty
 from adweave.storage import files
 
+# How the names of the files begin that Spark leaves in an output folder.
+_SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
 
 def write_lines(lines: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write the ``line`` column as UTF-8 text into a folder that must not exist yet.
@@ -31,9 +34,9 @@ def finish_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 
 
 def replace_json_folders(report: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write JSON lines into nested ``name=value`` folders, one file each, replacing earlier ones."""
+    """Write JSON lines to nested ``name=value`` folders, one file each, replacing earlier ones."""
     tasks = report.sparkSession.sparkContext.defaultParallelism
-    _replacing(report.repartition(tasks, *by), path).partitionBy(*by).json(path)
+    _replacing(report.repartition(tasks, *by), path, by).partitionBy(*by).json(path)
 
 
 def read_json_folders(spark: SparkSession, path: str, schema: str, by: Sequence[str]) -> DataFrame:
@@ -44,15 +47,11 @@ def read_json_folders(spark: SparkSession, path: str, schema: str, by: Sequence[
     )
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output, and refuses a path that holds anything else."""
+def _replacing(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces earlier output of the same layout, and refuses any other content."""
     spark = rows.sparkSession
+    expected = (*_SPARK_FILES, *(f"{name}=" for name in by))
     names = [entry.rpartition("/")[2] for entry in files.glob(spark, f"{path}/*")]
-    if files.is_file(spark, path) or not all(map(_is_spark_output, names)):
+    if files.is_file(spark, path) or not all(name.startswith(expected) for name in names):
         raise FileExistsError(f"{path} holds something other than an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
-def _is_spark_output(name: str) -> bool:
-    own_prefixes = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
-    return name.startswith(own_prefixes) or "=" in name

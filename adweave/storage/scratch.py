@@ -25,6 +25,7 @@ _workspace_name = ContextVar("workspace_name", default=_unused_name())
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own JVM, and so share its disk and memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -49,8 +49,11 @@ def stream_matches(spark: SparkSession, log: str, folder: str, *, within: int =
         )
         table.commit(matches, label)
 
-    rows = read_stream(spark, log, LOG_SCHEMA).where(f"({SHOW} OR {CLICK}) AND {has_text('sessionid')}")
-    events = timed(rows).selectExpr("sessionid", "requestmode = 2 AS is_show", "seconds")
+    events = (
+        timed(read_stream(spark, log, LOG_SCHEMA))
+        .where(f"({SHOW} OR {CLICK}) AND {has_text('sessionid')}")
+        .selectExpr("sessionid", "requestmode = 2 AS is_show", "seconds")
+    )
     run_stream(events, folder, rematch)
     return table.read()
 

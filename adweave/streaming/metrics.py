@@ -11,7 +11,7 @@ from adweave.storage.commits import UpsertTable
 from adweave.streaming.runner import read_stream, run_stream
 
 STATE_PARTITIONS = 4
-"""Tasks sum before they shuffle, and a year of hours and provinces is a few hundred thousand rows."""
+"""Tasks sum before they shuffle, and a year of hours and provinces is under a million rows."""
 
 
 def stream_hourly_metrics(spark: SparkSession, log: str, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pandas as pd
 def roc_area(labels: pd.Series, scores: pd.Series) -> float:
     positive = labels.astype(bool)
     n_positive, n_negative = positive.sum(), (~positive).sum()
-    return (scores.rank()[positive].sum() - n_positive * (n_positive + 1) / 2) / n_positive / n_negative
+    outranked = scores.rank()[positive].sum() - n_positive * (n_positive + 1) / 2
+    return outranked / n_positive / n_negative
 
 
 def tag_matrix(user_tags: pd.DataFrame) -> pd.DataFrame:

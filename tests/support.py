@@ -14,7 +14,12 @@ from adweave.queries.plain_sql import plain_sql
 from adweave.sources.ad_log import LOG_TYPES
 from adweave.sources.dataset import SCHEMAS
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+}
 _MISSING = {"string": "", "int": 0, "double": 0.0}
 
 WON = {"iseffective": 1, "isbilling": 1, "isbid": 1, "iswin": 1, "adorderid": 7}

@@ -34,7 +34,8 @@ def test_other_numbers_of_arguments_are_refused(job, n_arguments):
 def test_options_reach_the_job(spark, awkward_folder, tmp_path):
     inputs = (f"{awkward_folder}/{name}.parquet" for name in ("ad_log", "app_dict_lines"))
     run(spark, "app-report", *inputs, tmp_path / "out", "--apps", "old name", "no package")
-    assert [line.split(",")[0] for line in read_text(tmp_path / "out")] == ["no package", "old name"]
+    names = [line.split(",")[0] for line in read_text(tmp_path / "out")]
+    assert names == ["no package", "old name"]
 
 
 def test_a_missing_store_is_named(spark):

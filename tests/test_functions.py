@@ -5,7 +5,7 @@ import random
 import pytest
 
 from adweave.functions import geohash, metrics, numbers, text, times
-from adweave.functions.identifiers import FIRST_IDENTIFIER, IDENTIFIER_SLOTS, kind_of, value_of
+from adweave.functions.identifiers import ALL_IDENTIFIERS, FIRST_IDENTIFIER, kind_of, value_of
 from adweave.plans.reports import kpi_report
 from tests.support import WON, log_frame, rows_of
 
@@ -37,6 +37,10 @@ def test_no_break_space_is_not_blank(spark):
     check(spark, text.non_blank("value"), blank | {" ": " ", " a ": " a "})
 
 
+def test_a_prefix_may_hold_quotes_and_backslashes(spark):
+    check(spark, text.prefixed("it's\\", "value"), {"n": "it's\\n", " ": None})
+
+
 def test_keyword_length_counts_code_points(spark):
     expected = {
         "ab|abc|abcdefgh|abcdefghi|abc": ["abc", "abcdefgh", "abc"],
@@ -76,7 +80,8 @@ X, Y = geohash.cell_x("split(value, ',')[0]"), geohash.cell_y("split(value, ',')
 
 def test_geohash_agrees_with_halving(spark):
     draw = random.Random(0)
-    points = [(73, 3), (135, 54), *((draw.uniform(73, 135), draw.uniform(3, 54)) for _ in range(200))]
+    inside = [(draw.uniform(73, 135), draw.uniform(3, 54)) for _ in range(200)]
+    points = [(73, 3), (135, 54), *inside]
     expected = {f"{x},{y}": geohash_by_halving(x, y) for x, y in points}
     known = {"112.5,22.5": "ws000000", "116.310003,39.991957": "wx4ew8q6"}
     outside = dict.fromkeys(["72.99,30", "100,54.01", "abc,30", "30,100"])
@@ -92,16 +97,18 @@ def test_cell_number_of_a_geohash_is_that_of_its_position(spark):
 
 def test_identifiers_come_in_order_of_preference(spark):
     log = log_frame(spark, {"imei": " ", "idfa": "f", "mac": " 02:00", "idfasha1": "s"})
-    found = log.selectExpr(
-        f"array_compact({IDENTIFIER_SLOTS})", kind_of(FIRST_IDENTIFIER), value_of(FIRST_IDENTIFIER)
-    )
+    found = log.selectExpr(ALL_IDENTIFIERS, kind_of(FIRST_IDENTIFIER), value_of(FIRST_IDENTIFIER))
     assert tuple(found.first()) == (["MC:  02:00", "ID: f", "IDS: s"], "MC", " 02:00")
 
 
 @pytest.mark.parametrize(
     ("row", "core", "billed"),
     [
-        ({"requestmode": 1, "processnode": 4}, {}, {"request_num_total": 1, "request_num_valid": 1}),
+        (
+            {"requestmode": 1, "processnode": 4},
+            {},
+            {"request_num_total": 1, "request_num_valid": 1},
+        ),
         ({"requestmode": 2, "iseffective": 1}, {"ad_num_show": 1}, {}),
         (WON | {"isbid": 0, "winprice": 2000.0}, {}, {"bid_num_success": 1, "ad_cost": 2.0}),
         (

@@ -187,7 +187,8 @@ def test_the_nightly_chain_resumes_where_it_stopped(spark, raw_log, word_files,
 def test_an_audience_rule_applies_to_the_whole_person(spark, log, word_files, geocoded, tmp_path):
     def export(**rule):
         output = str(tmp_path / "audience")
-        return rows_of(profiles.export_audience(spark, log, *word_files, output, **geocoded, **rule))
+        audience = profiles.export_audience(spark, log, *word_files, output, **geocoded, **rule)
+        return rows_of(audience)
 
     both_devices = export(scored=["ZPP"], min_weight=2, required=["DV101", "Quay"])
     assert both_devices == [("IM: 1", "IM: 1", 2), ("MC: m", "IM: 1", 2)]

@@ -53,7 +53,8 @@ def test_prices_are_predicted_without_seeing_later_ones(sample, tmp_path):
 
     factor = F.when(F.col("sessionid").isin(list(found.sessionid)), 3).otherwise(1)
     outcomes = {name: F.col(name) * factor for name in ("winprice", "cnywinprice", "adpayment")}
-    other = prices.predict_prices(sample.log().withColumns(outcomes), FIRST_SCORED_DAY, str(tmp_path))
+    dearer = sample.log().withColumns(outcomes)
+    other = prices.predict_prices(dearer, FIRST_SCORED_DAY, str(tmp_path))
     assert np.allclose(other.orderBy("sessionid").toPandas().predicted_price, found.predicted_price)
 
 

@@ -48,7 +48,8 @@ def test_the_last_line_of_an_app_wins(spark, tmp_path):
 
 def test_a_device_key_without_code_is_skipped(spark, tmp_path):
     path = write_text(tmp_path / "devices.txt", ["1\ta", "1\tb\tc", "1\t\t", "2\t\tc", "3", "\tz"])
-    assert dict(dictionaries.read_device_codes(spark, path).collect()) == {"1": "b", "2": "", "": "z"}
+    codes = dictionaries.read_device_codes(spark, path)
+    assert dict(codes.collect()) == {"1": "b", "2": "", "": "z"}
 
 
 def test_response_verdicts(spark):

@@ -59,6 +59,16 @@ def test_compaction_keeps_content_and_labels(spark, tmp_path, frame, kind, expec
     assert rows_of(table.read()) == [("a", expected)]
 
 
+@pytest.mark.parametrize(("kind", "expected"), [(SumTable, 7 + 15), (UpsertTable, 5)])
+def test_compaction_leaves_a_large_old_commit_alone(spark, tmp_path, frame, kind, expected):
+    table = kind(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    large = table.commit(spark.range(5000).selectExpr("string(id) AS key", "id AS n"))
+    for n in range(1, 6):
+        table.commit(frame(**{"7": n}))
+    assert table.live_commits()[0] == large and len(table.live_commits()) == 3
+    assert dict(table.read().collect()) == {str(n): n for n in range(5000)} | {"7": expected}
+
+
 def test_partition_values_come_back_unchanged(spark, tmp_path, frame):
     rows = frame(**{key: 1 for key in ("", " ", "007", "a/b", "x=%41", "2024-06-16")})
     table = CommitTable(spark, str(tmp_path), SCHEMA, partition_by=["key"])
@@ -93,6 +103,16 @@ def test_outputs_replace_only_earlier_outputs(tmp_path, frame):
     assert notes.read_text() == "mine\n"
 
 
+def test_a_store_is_not_mistaken_for_an_earlier_output(spark, tmp_path, frame):
+    table = CommitTable(spark, str(tmp_path), SCHEMA)
+    table.commit(frame(a=1))
+    with pytest.raises(FileExistsError):
+        outputs.replace_table(frame(b=2), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        outputs.replace_json_folders(frame(b=2), str(tmp_path), ["key"])
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_database_tables_are_replaced_or_appended_to(spark, frame):
     table = ReportTable.configured_or_embedded(spark, "someTable")
     table.replace(frame(gone=1))
