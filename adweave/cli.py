@@ -8,6 +8,7 @@ may come from the Spark settings instead: ``--area-cache`` from ``spark.adweave.
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,12 @@ def query(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return queries[name](spark, folder)
 
 
+def list_queries(spark: SparkSession) -> DataFrame:
+    """List the named queries with what each returns."""
+    described = [(name, inspect.getdoc(function)) for name, function in named_queries().items()]
+    return spark.createDataFrame(described, "name string, result string")
+
+
 def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement with the tables of a folder as views."""
     Dataset(spark, folder).register_views()
@@ -67,6 +74,7 @@ JOBS: Sequence[Callable] = (
     profiles.decay_profiles,
     profiles.compare_profiles,
     profiles.export_audience,
+    profiles.export_stored_audience,
     geocoding.import_area_cache,
     geocoding.update_area_cache,
     geocoding.list_cells_to_fetch,
@@ -86,6 +94,7 @@ JOBS: Sequence[Callable] = (
     models.find_lookalikes,
     models.link_persons,
     query,
+    list_queries,
     sql,
 )
 
@@ -96,6 +105,12 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [p for p in parameters if p.kind is p.KEYWORD_ONLY or p.default is p.empty]
 
 
+def _value_type(parameter: inspect.Parameter) -> type:
+    """``T``, for a parameter of the type ``T``, ``T | None`` or ``Sequence[T]``."""
+    inner = get_args(parameter.annotation)
+    return inner[0] if inner else parameter.annotation
+
+
 def _add_job(commands, job: Callable) -> None:
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(
@@ -108,7 +123,7 @@ def _add_job(commands, job: Callable) -> None:
             continue
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type=int if isinstance(parameter.default, int) else str,
+            type=_value_type(parameter),
             nargs="+" if isinstance(parameter.default, tuple) else None,
             default=None if parameter.default is parameter.empty else parameter.default,
         )

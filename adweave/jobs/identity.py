@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.jobs import stores
+from adweave.jobs.stores import open_log
 from adweave.operators.grouping import collect_in_parts
 from adweave.plans import identity
-from adweave.sources.ad_log import read_log, read_raw_log
+from adweave.sources.ad_log import read_raw_log
 from adweave.sources.dataset import read_table
 from adweave.storage.commits import INITIAL, effect_of
 from adweave.storage.outputs import write_lines
@@ -21,7 +22,7 @@ def merge_identities(
     """
     table = stores.person_store(spark, store)
     if history and not table.commits():
-        table.commit(identity.resolve_persons(read_log(spark, history)), INITIAL)
+        table.commit(identity.resolve_persons(open_log(spark, history)), INITIAL)
     links = identity.identifier_links(read_raw_log(spark, raw_log))
     commit = table.commit(identity.person_changes(table.read(), links))
     return effect_of(commit, table.history(), table.keys).selectExpr(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from adweave.functions.times import log_day
 from adweave.jobs import stores
+from adweave.jobs.stores import open_log
 from adweave.plans import quality
-from adweave.sources.ad_log import parse_log, read_log, read_raw_log
+from adweave.sources.ad_log import parse_log, read_raw_log
 from adweave.sources.dictionaries import read_app_names
 from adweave.sources.lines import read_lines
 from adweave.storage.commits import COMMIT_NO, INITIAL
@@ -40,7 +41,7 @@ def load_log_files(
 
     table = stores.log_store(spark, store)
     if history:
-        table.commit(with_day(read_log(spark, history)), INITIAL)
+        table.commit(with_day(open_log(spark, history)), INITIAL)
     lines = read_lines(spark, raw_log, numbered=False)
     Deliveries(table).load(lines, lambda new_lines: with_day(parse_log(new_lines)))
 

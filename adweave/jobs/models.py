@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.jobs.stores import open_log
 from adweave.models import clicks, interests, links, prices
 from adweave.plans import families
 from adweave.plans.tagging import tag_weights
-from adweave.sources.ad_log import read_log
 from adweave.sources.dictionaries import read_app_names, read_stop_words
 
 
 def score_clicks(spark: SparkSession, log: str, output: str, first_day: str) -> DataFrame:
     """Learn from the shows before ``first_day`` how likely the later ones are to be clicked."""
-    return clicks.score_shows(read_log(spark, log), first_day, output)
+    return clicks.score_shows(open_log(spark, log), first_day, output)
 
 
 def predict_win_prices(spark: SparkSession, log: str, output: str, first_day: str) -> DataFrame:
     """Learn from the wins before ``first_day`` what the later ones cost."""
-    return prices.predict_prices(read_log(spark, log), first_day, output)
+    return prices.predict_prices(open_log(spark, log), first_day, output)
 
 
 def _keyword_tags(spark: SparkSession, log: str, stop_words: str) -> DataFrame:
     keywords = families.keywords(read_stop_words(spark, stop_words))
-    return tag_weights(read_log(spark, log), [keywords])
+    return tag_weights(open_log(spark, log), [keywords])
 
 
 def segment_users(
@@ -42,11 +42,11 @@ def find_lookalikes(
 ) -> DataFrame:
     """Score all users by how much their keywords resemble those of the users of ``app``."""
     apps = families.app(read_app_names(spark, app_dictionary))
-    app_tags = tag_weights(read_log(spark, log), [apps])
+    app_tags = tag_weights(open_log(spark, log), [apps])
     audience = app_tags.where(F.col("tag") == families.APP_PREFIX + app)
     return interests.score_lookalikes(_keyword_tags(spark, log, stop_words), audience, output)
 
 
 def link_persons(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Find the separately resolved persons who are probably the same."""
-    return links.probable_links(read_log(spark, log), output)
+    return links.probable_links(open_log(spark, log), output)

@@ -5,8 +5,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.jobs import stores
+from adweave.jobs.stores import open_log
 from adweave.plans import estimates
-from adweave.sources.ad_log import read_log
 
 
 def update_app_reach(spark: SparkSession, log: str, store: str) -> DataFrame:
@@ -15,5 +15,5 @@ def update_app_reach(spark: SparkSession, log: str, store: str) -> DataFrame:
     A log is known by its path, and one that was added before is not added again.
     """
     table = stores.reach_store(spark, store)
-    table.commit(estimates.reach_sketches(read_log(spark, log)), sha256(log.encode()).hexdigest())
+    table.commit(estimates.reach_sketches(open_log(spark, log)), sha256(log.encode()).hexdigest())
     return estimates.app_reach(table.read())

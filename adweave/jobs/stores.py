@@ -1,23 +1,43 @@
 """The tables that jobs keep up to date from run to run."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adweave.functions.metrics import METRICS_SCHEMA
 from adweave.plans.identity import PERSONS_SCHEMA
 from adweave.plans.profiles import CELL_KEY, CELL_PARTS_SCHEMA
-from adweave.sources.ad_log import LOG_SCHEMA
+from adweave.sources.ad_log import LOG_SCHEMA, read_log
 from adweave.sources.dataset import SCHEMAS
 from adweave.sources.dictionaries import APP_NAMES_SCHEMA
 from adweave.storage.commits import CommitTable, SumTable, UpsertTable
 
 COMPACT_AFTER = 32
 
+_DAYS_OF_STORE = re.compile(r"(?P<store>.+)@(?P<first>[\d-]{10})(\.\.(?P<last>[\d-]{10}))?")
+
 
 def log_store(spark: SparkSession, path: str) -> CommitTable:
     """The typed log, divided by ``log_day``."""
     return CommitTable(spark, path, f"{LOG_SCHEMA}, log_day string", partition_by=["log_day"])
 
 
+def open_log(spark: SparkSession, path: str) -> DataFrame:
+    """The typed log that a job is given: plain Parquet, a :func:`log_store`, or some days of one.
+
+    ``store@2024-06-16`` and ``store@2024-06-10..2024-06-16`` read only those days' folders.
+    """
+    days = _DAYS_OF_STORE.fullmatch(path)
+    store = log_store(spark, days["store"] if days else path)
+    if not store.commits():
+        return read_log(spark, path)
+    log = store.read()
+    if days:
+        log = log.where(F.col("log_day").between(days["first"], days["last"] or days["first"]))
+    return log.drop("log_day")
+
+
 def daily_metrics_store(spark: SparkSession, path: str) -> SumTable:
     """The nine metrics per day and province."""
     schema = f"log_day string, provincename string, {METRICS_SCHEMA}"

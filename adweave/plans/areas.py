@@ -7,7 +7,15 @@ answers are listed for a separate fetch.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.functions.geohash import cell_x, cell_y, center_latitude, center_longitude, geohash
+from adweave.functions.geohash import (
+    LATITUDES,
+    LONGITUDES,
+    cell_x,
+    cell_y,
+    center_latitude,
+    center_longitude,
+    geohash,
+)
 from adweave.functions.identifiers import FIRST_IDENTIFIER
 from adweave.functions.metrics import METRICS, all_metrics, metric_totals
 from adweave.functions.text import has_text
@@ -92,6 +100,22 @@ def fetch_list(log: DataFrame, known: DataFrame, responses: DataFrame) -> DataFr
     )
 
 
+def request_positions(cells: DataFrame) -> DataFrame:
+    """The ``req_long`` and ``req_lat`` to ask for, for each cell of a :func:`fetch_list`.
+
+    That is its centre, unless the region's border cuts the centre off. An answer for a position
+    outside would belong to no cell, so the nearest one on the border is taken.
+    """
+
+    def inside(degrees: str, bounds: tuple[int, int]) -> str:
+        return f"format_string('%.6f', greatest({bounds[0]}, least({bounds[1]}, {degrees})))"
+
+    return cells.selectExpr(
+        f"{inside('center_long', LONGITUDES)} AS req_long",
+        f"{inside('center_lat', LATITUDES)} AS req_lat",
+    )
+
+
 def cache_conflicts(log: DataFrame, cache: DataFrame, responses: DataFrame) -> DataFrame:
     """Cached cells whose latest response names other areas, with the log rows that they tag.
 

@@ -10,7 +10,7 @@ from adweave.operators.joins import lookup
 from adweave.operators.overlap import overlapping_items
 from adweave.operators.similarity import similar_partner
 from adweave.plans.identity import with_person
-from adweave.plans.tagging import TagFamily, given_tags, sum_weights
+from adweave.plans.tagging import TagFamily, given_tags, sum_weights, tag_weights
 from adweave.storage.scratch import materialize
 
 
@@ -28,9 +28,17 @@ class AudienceRule:
         if not (self.required or (self.scored and self.min_weight > 0)):
             raise ValueError("an audience rule must ask for at least one tag")
 
+    @property
+    def tags(self) -> list[str]:
+        """All tags that the rule looks at."""
+        return [*self.scored, *self.required, *self.excluded]
 
-def select_audience(user_tags: DataFrame, persons: DataFrame, rule: AudienceRule) -> DataFrame:
-    """All identifiers of the persons who meet ``rule``, with their ``scored`` weight."""
+
+def select_audience(person_tags: DataFrame, persons: DataFrame, rule: AudienceRule) -> DataFrame:
+    """All identifiers of the persons who meet ``rule``, with their ``scored`` weight.
+
+    ``person_tags`` has ``person_id``, ``tag`` and ``weight``, and need not be summed yet.
+    """
 
     def weight_of(tags: Sequence[str]) -> Column:
         return F.sum(F.when(F.col("tag").isin(list(tags)), F.col("weight")).otherwise(0))
@@ -41,9 +49,8 @@ def select_audience(user_tags: DataFrame, persons: DataFrame, rule: AudienceRule
     for tag in rule.excluded:
         qualifies &= weight_of([tag]) <= 0
 
-    relevant = user_tags.where(F.col("tag").isin([*rule.scored, *rule.required, *rule.excluded]))
     chosen = materialize(
-        with_person(relevant, persons)
+        person_tags.where(F.col("tag").isin(rule.tags))
         .groupBy("person_id")
         .agg(weight_of(rule.scored).alias("app_weight"), qualifies.alias("qualifies"))
         .where("qualifies")
@@ -52,6 +59,21 @@ def select_audience(user_tags: DataFrame, persons: DataFrame, rule: AudienceRule
     return audience.select("identifier", "person_id", "app_weight")
 
 
+def audience_of_log(
+    log: DataFrame, families: Sequence[TagFamily], persons: DataFrame, rule: AudienceRule
+) -> DataFrame:
+    """:func:`select_audience` straight from a log, making only the tags that ``rule`` looks at."""
+    needed = [family for family in families if family.may_give(rule.tags)]
+    user_tags = tag_weights(log, needed or families).where(F.col("tag").isin(rule.tags))
+    return select_audience(with_person(user_tags, persons), persons, rule)
+
+
+def audience_of_profiles(profiles: DataFrame, rule: AudienceRule) -> DataFrame:
+    """:func:`select_audience` from person profiles, whose tags of weight 0 are the identifiers."""
+    persons = profiles.where("weight = 0").selectExpr("tag AS identifier", "person_id")
+    return select_audience(profiles, persons, rule)
+
+
 def tag_reach(log: DataFrame, families: Sequence[TagFamily], persons: DataFrame) -> DataFrame:
     """Per family and tag: the users and the persons who have it, and its weight over all of them.
 

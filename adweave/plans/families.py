@@ -19,15 +19,19 @@ OTHER_CARRIER = "OPERATOROTHER"
 _SLOT_CODE = "IF(adspacetype > 0, concat(IF(adspacetype < 10, 'LC0', 'LC'), adspacetype), NULL)"
 
 AD_SLOT = TagFamily(
-    "ad_slot", [TagRule(f"array({_SLOT_CODE}, {prefixed('LN', 'adspacetypename')})")]
+    "ad_slot",
+    [TagRule(f"array({_SLOT_CODE}, {prefixed('LN', 'adspacetypename')})")],
+    prefixes=("LC", "LN"),
 )
 """``LC`` and the slot's code with at least two digits; ``LN`` and the slot's name."""
 
-CHANNEL = TagFamily("channel", [TagRule(f"array({prefixed('CN', 'channelid')})")])
+CHANNEL = TagFamily("channel", [TagRule(f"array({prefixed('CN', 'channelid')})")], prefixes=("CN",))
 """``CN`` and the channel."""
 
 REGION = TagFamily(
-    "region", [TagRule(f"array({prefixed('ZP', 'provincename')}, {prefixed('ZC', 'cityname')})")]
+    "region",
+    [TagRule(f"array({prefixed('ZP', 'provincename')}, {prefixed('ZC', 'cityname')})")],
+    prefixes=("ZP", "ZC"),
 )
 """``ZP`` and the province; ``ZC`` and the city."""
 
@@ -39,7 +43,8 @@ def app(app_names: DataFrame) -> TagFamily:
         return f"array(concat('{APP_PREFIX}', nullif({name}, '')))"
 
     dictionary = app_names.selectExpr("appid AS key", f"{tags('app_name')} AS tags")
-    return TagFamily("app", [TagRule(tags("appname"), key=or_empty("appid"))], dictionary)
+    rule = TagRule(tags("appname"), key=or_empty("appid"))
+    return TagFamily("app", [rule], dictionary, prefixes=(APP_PREFIX,))
 
 
 def device(device_codes: DataFrame) -> TagFamily:
@@ -61,7 +66,8 @@ def device(device_codes: DataFrame) -> TagFamily:
 def keywords(stop_words: DataFrame) -> TagFamily:
     """``K`` and each keyword of the content that is no stop word."""
     rule = TagRule(f"transform({keyword_list('keywords')}, word -> concat('K', word))")
-    return TagFamily("keywords", [rule], excluded=stop_words.selectExpr("concat('K', word) AS tag"))
+    excluded = stop_words.selectExpr("concat('K', word) AS tag")
+    return TagFamily("keywords", [rule], excluded=excluded, prefixes=("K",))
 
 
 def business_area(known_areas: DataFrame) -> TagFamily:
@@ -87,4 +93,4 @@ def advertiser(click_weight: int = 5) -> TagFamily:
     shows how a family with its own weights is put together."""
     tag = "IF(iseffective = 1 AND advertisersid > 0, concat('ADV', advertisersid), NULL)"
     weight = f"CASE requestmode WHEN 2 THEN 1 WHEN 3 THEN {click_weight} END"
-    return TagFamily("advertiser", [TagRule(f"array({tag})", weight)])
+    return TagFamily("advertiser", [TagRule(f"array({tag})", weight)], prefixes=("ADV",))

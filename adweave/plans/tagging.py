@@ -6,7 +6,7 @@ each of its dozen tags. Only families whose dictionary is too large to broadcast
 pass, in which equal proposals are counted before the join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -46,6 +46,13 @@ class TagFamily:
     excluded: DataFrame | None = None
     """One row for each ``tag`` that the family never gives."""
 
+    prefixes: tuple[str, ...] = ("",)
+    """Every tag of the family begins with one of these. Jobs that want other tags skip it."""
+
+    def may_give(self, tags: Iterable[str]) -> bool:
+        """Whether any of ``tags`` could come from this family."""
+        return any(tag.startswith(self.prefixes) for tag in tags)
+
     @cached_property
     def is_light(self) -> bool:
         """Whether the family's tables can all be broadcast."""

@@ -25,7 +25,8 @@ COMMIT_NO = "commit_no"
 INITIAL = "initial"
 """The label of the rows that a table starts with."""
 
-_COMPACTION_LABEL = re.compile(r"compacted-(\d+)-to-\d+")
+_MARKER_PATH = re.compile(rf"/{COMMIT_NO}=(?P<number>\d+)/commit_label=(?P<label>[^/]*)/[^/]*$")
+_COMPACTION_LABEL = re.compile(r"compacted-(?P<first>\d+)-to-\d+")
 
 
 class Commit(NamedTuple):
@@ -33,7 +34,6 @@ class Commit(NamedTuple):
 
     number: int
     label: str
-    folder: str
 
 
 class CommitTable:
@@ -63,18 +63,19 @@ class CommitTable:
     def commits(self) -> list[Commit]:
         """Every finished commit, oldest first."""
         pattern = f"{self.path}/{COMMIT_NO}=*/commit_label=*/{files.SUCCESS_MARKER}"
-        found = (
-            re.fullmatch(rf"(.*/{COMMIT_NO}=(\d+)/commit_label=([^/]*))/[^/]*", marker)
-            for marker in files.glob(self.spark, pattern)
-        )
-        return sorted(Commit(int(match[2]), unquote(match[3]), match[1]) for match in found)
+        found = map(_MARKER_PATH.search, files.glob(self.spark, pattern))
+        return sorted(Commit(int(match["number"]), unquote(match["label"])) for match in found)
+
+    def _folder(self, commit: Commit) -> str:
+        label = quote(commit.label, safe="")
+        return f"{self.path}/{COMMIT_NO}={commit.number}/commit_label={label}"
 
     def live_commits(self) -> list[Commit]:
         """The commits that no compaction has taken in, oldest first."""
         live = []
         for commit in self.commits():
             if compaction := _COMPACTION_LABEL.fullmatch(commit.label):
-                live = [older for older in live if older.number < int(compaction[1])]
+                live = [older for older in live if older.number < int(compaction["first"])]
             live.append(commit)
         return live
 
@@ -98,7 +99,7 @@ class CommitTable:
         rewritten about as often as the table doubles, and not once for every few batches.
         """
         commits = self.live_commits()
-        sizes = [files.total_bytes(self.spark, commit.folder) for commit in commits]
+        sizes = [files.total_bytes(self.spark, self._folder(commit)) for commit in commits]
         while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
             commits, sizes = commits[1:], sizes[1:]
         if len(commits) > 1:
@@ -108,20 +109,20 @@ class CommitTable:
     def _write(self, rows: DataFrame, label: str) -> Commit:
         attempts = files.glob(self.spark, f"{self.path}/{COMMIT_NO}=*")
         number = 1 + max((int(folder.rpartition("=")[2]) for folder in attempts), default=0)
-        folder = f"{self.path}/{COMMIT_NO}={number}/commit_label={quote(label, safe='')}"
+        commit = Commit(number, label)
         (
             rows.selectExpr(*(f"`{name}`" for name in self.columns))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder, partitionBy=self.partition_by or None)
+            .parquet(self._folder(commit), partitionBy=self.partition_by or None)
         )
-        return Commit(number, label, folder)
+        return commit
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of these commits as they were written, with their ``commit_no``."""
         reader = self.spark.read.schema(f"{self.schema}, {COMMIT_NO} int, commit_label string")
         if commits:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*(commit.folder for commit in commits))
+        rows = reader.parquet(*map(self._folder, commits))
         # Spark reads the folder of an empty partition value as null.
         return rows.selectExpr(
             *(

@@ -13,6 +13,8 @@ from adweave.storage.scratch import materialize, runs_in_one_process
 SETTING_PREFIX = "spark.adweave.jdbc."
 
 _TEXT_TYPE = "VARCHAR(4000)"
+# A large cluster must not open a connection from each of its cores.
+_WRITE_OPTIONS = {"numPartitions": "8", "batchsize": "5000"}
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ class ReportTable:
                 connection.commit()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        properties = dict(self.properties)
+        properties = {**_WRITE_OPTIONS, **self.properties}
         if text := [f"{name} {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string"]:
             properties["createTableColumnTypes"] = ", ".join(text)
         rows.write.jdbc(self.url, table, mode, properties)

@@ -11,13 +11,14 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={work}/derby.log"
     session = (
         session_builder("tests")
         .master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={work}/derby.log")
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(work / "warehouse"))
         # A zone with daylight saving, which no result may depend on.

@@ -38,6 +38,13 @@ def test_options_reach_the_job(spark, awkward_folder, tmp_path):
     assert names == ["no package", "old name"]
 
 
+def test_options_get_the_types_of_their_parameters():
+    options = ["--max-neighbours", "20", "--required", "007", "DV101"]
+    command = cli.parse(["export-audience", *["path"] * 5, *options])
+    assert (command.max_neighbours, command.required) == (20, ["007", "DV101"])
+    assert cli.parse(["decay-profiles", "a", "b", "--half-life-days", "3.5"]).half_life_days == 3.5
+
+
 def test_a_missing_store_is_named(spark):
     with pytest.raises(SystemExit, match="--profile-store or set spark.adweave.profile_store"):
         run(spark, "user-profiles", *["path"] * 5)
@@ -58,6 +65,12 @@ def test_a_named_query_can_be_saved(spark, awkward_folder, tmp_path):
     assert dict(spark.read.parquet(str(tmp_path / "codes")).collect())["1"] == "DV101"
 
 
+def test_every_named_query_is_listed_with_a_description(spark):
+    described = dict(cli.list_queries(spark).collect())
+    assert "per province and city" in described["location_kpi_report"]
+    assert all(described.values())
+
+
 def test_sql_runs_over_the_tables_of_a_folder(spark, awkward_folder, capsys):
     run(spark, "sql", awkward_folder, "SELECT max(age) AS oldest FROM graph_vertices", "--show", 1)
     assert "|30 " in capsys.readouterr().out

@@ -31,8 +31,9 @@ def test_a_cell_is_asked_for_until_it_is_answered_or_given_up(spark, service, tm
         answers = geocoding.fetch_responses(spark, *paths, geocoder_url=service, max_attempts=2)
         return rows_of(answers.selectExpr("req_long", "body IS NOT NULL"))
 
-    assert fetch() == [("112.500172", True), ("73.000088", False)]
-    assert fetch() == [("73.000088", False)]
+    # The centre of the second cell lies west of the service region.
+    assert fetch() == [("112.500172", True), ("73.000000", False)]
+    assert fetch() == [("73.000000", False)]
     assert fetch() == []
     assert read_responses(spark, paths[1]).select("response_id").distinct().count() == 3
     assert rows_of(geocoding.update_area_cache(spark, *paths)) == [("ws000000", "市场", "inserted")]

@@ -112,6 +112,20 @@ def test_late_rows_join_their_day_and_no_file_counts_twice(spark, log, raw_log,
     assert shows == [("2024-06-10", 3), ("unknown", 0)]
 
 
+def test_jobs_read_chosen_days_of_the_log_store(spark, raw_log, tmp_path):
+    store = str(tmp_path / "by-day")
+    later = ROWS[0] | {"requestdate": "2024-06-12 10:00:00"}
+    write_text(Path(raw_log) / "later.log", [log_line(**later)] * 4)
+    loading.load_log_files(spark, raw_log, store)
+
+    counts = {"": 6, "@2024-06-10": 1, "@2024-06-10..2024-06-12": 5, "@2024-06-11": 0}
+    assert {days: stores.open_log(spark, store + days).count() for days in counts} == counts
+    reports.location_report(spark, f"{store}@2024-06-10", str(tmp_path / "out"))
+    assert read_text(tmp_path / "out") == [f"(P,C),{FIRST_METRICS}"]
+    with pytest.raises(AnalysisException):
+        stores.open_log(spark, f"{tmp_path}/mistyped@2024-06-10")
+
+
 def test_a_newer_app_dictionary_amends_the_lookup_table(spark, word_files, tmp_path):
     store = str(tmp_path / "apps")
     first = dict(loading.load_app_dictionary(spark, word_files[0], store).collect())
@@ -195,6 +209,27 @@ def test_an_audience_rule_applies_to_the_whole_person(spark, log, word_files, ge
     assert export(required=["Quay"], excluded=["DV101"]) == []
 
 
+def test_stored_profiles_give_the_same_audience(spark, log, word_files, geocoded, tmp_path):
+    store, output = str(tmp_path / "profiles"), str(tmp_path / "audience")
+    rule = {"scored": ["ZPP"], "min_weight": 2, "required": ["DV101", "Quay"]}
+    with pytest.raises(FileNotFoundError):
+        profiles.export_stored_audience(spark, store, "day", output, **rule)
+
+    profiles.person_profiles(spark, log, *word_files, "day", profile_store=store, **geocoded)
+    audience = profiles.export_stored_audience(spark, store, "day", output, **rule)
+    assert rows_of(audience) == [("IM: 1", "IM: 1", 2), ("MC: m", "IM: 1", 2)]
+    assert profiles.export_stored_audience(spark, store, "other day", output, **rule).isEmpty()
+
+
+def test_a_placeholder_can_be_kept_from_merging_profiles(spark, word_files, geocoded, tmp_path):
+    rows = [log_row(imei=str(n), mac="02:00", channelid="9") for n in range(3)]
+    log = write_table("ad_log", rows, tmp_path / "log.parquet")
+    options = geocoded | {"profile_store": str(tmp_path / "profiles"), "max_neighbours": 2}
+    weights = profiles.person_profiles(spark, log, *word_files, "day", **options)
+    by_person = weights.where("tag = 'CN9'").select("person_id", "weight")
+    assert rows_of(by_person) == [("IM: 0", 1), ("IM: 1", 1), ("IM: 2", 1)]
+
+
 def test_malformed_cells_are_set_aside_unchanged(spark, awkward_folder, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     profiles.read_profile_cells(spark, f"{awkward_folder}/profile_cells.parquet", quarantine)

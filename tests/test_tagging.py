@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adweave.plans import families
 from adweave.plans.audiences import AudienceRule
 from adweave.plans.profiles import cell_tags, to_cell_parts, whole_cells
-from adweave.plans.tagging import TagFamily, TagRule, tag_weights
+from adweave.plans.tagging import TagFamily, TagRule, given_tags, tag_weights
 from adweave.sources.dataset import Dataset
 from adweave.storage.scratch import materialize
 from tests.support import log_frame, rows_of
@@ -34,6 +34,16 @@ def test_all_families_on_one_row(spark, awkward_folder):
     }
 
 
+def test_no_family_gives_a_tag_outside_its_prefixes(spark, awkward_folder):
+    data = Dataset(spark, awkward_folder)
+    tables = data.app_names(), data.device_codes(), data.stop_words(), data.table("area_cache")
+    chosen = {f.name: f for f in (*families.built_in(*tables), families.advertiser())}
+    given = rows_of(given_tags(data.log(), list(chosen.values())).select("family", "tag"))
+    assert {name for name, _ in given} == set(chosen)
+    assert all(chosen[name].may_give([tag]) for name, tag in given)
+    assert not chosen["keywords"].may_give(["APPvideo", "DV101"])
+
+
 def test_slot_codes_are_padded_but_not_cut(spark):
     rows = [{"adspacetype": code} for code in (None, -1, 0, 9, 10, 123)]
     assert tags_of(spark, [families.AD_SLOT], *rows) == {"LC09": 1, "LC10": 1, "LC123": 1}
@@ -73,3 +83,16 @@ def test_a_profile_survives_being_stored_in_parts(spark):
     assert parts.count() == 10
     for cells in (parts, whole_cells(parts)):
         assert rows_of(cell_tags(cells).drop("run_day")) == rows_of(profile)
+
+
+def test_commas_and_huge_weights_survive_being_stored(spark):
+    weights = [
+        *[("plain", "a", 1), ("plain", "", 0), ("plain", "\U0001f600\n", 999_999_999)],
+        *[("breaks the text", "APPa,b", 2), ("breaks the text", "c", 3)],
+        ("reads as two tags", "a,1,b", 2),
+        ("placeholder", "DV101", 10**12),
+    ]
+    profiles = materialize(spark.createDataFrame(weights, "person string, tag string, weight long"))
+    cells = to_cell_parts(profiles, "person", "day")
+    assert rows_of(cells.where("exact_pairs IS NULL").select("row_key")) == [("plain",)]
+    assert rows_of(cell_tags(cells).drop("run_day")) == rows_of(profiles)
