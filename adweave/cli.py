@@ -21,6 +21,7 @@ from adweave.storage.outputs import replace_table
 from adweave.streaming import clicks, events, metrics, users
 
 SETTING_PREFIX = "spark.adweave."
+SHOWN_ROWS = 100
 
 
 def query(spark: SparkSession, name: str, folder: str) -> DataFrame:
@@ -69,10 +70,7 @@ JOBS: Sequence[Callable] = (
     profiles.person_profiles,
     profiles.nightly_profiles,
     profiles.import_profile_cells,
-    profiles.show_profile_store,
     profiles.read_profile_cells,
-    profiles.decay_profiles,
-    profiles.compare_profiles,
     profiles.export_audience,
     profiles.export_stored_audience,
     geocoding.import_area_cache,
@@ -80,8 +78,6 @@ JOBS: Sequence[Callable] = (
     geocoding.list_cells_to_fetch,
     geocoding.fetch_responses,
     geocoding.build_point_catalog,
-    geocoding.count_point_types,
-    geocoding.count_points_by_area,
     metrics.stream_hourly_metrics,
     users.stream_daily_profiles,
     users.stream_persons,
@@ -93,6 +89,14 @@ JOBS: Sequence[Callable] = (
     models.segment_users,
     models.find_lookalikes,
     models.link_persons,
+)
+# These publish nothing, so they print their first rows unless told to save them.
+INSPECTIONS: Sequence[Callable] = (
+    profiles.show_profile_store,
+    profiles.decay_profiles,
+    profiles.compare_profiles,
+    geocoding.count_point_types,
+    geocoding.count_points_by_area,
     query,
     list_queries,
     sql,
@@ -135,7 +139,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen job and its arguments. Wrong ones end the program before Spark starts."""
     parser = argparse.ArgumentParser(prog="adweave", description="Ad-log analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in (*JOBS, *INSPECTIONS):
         _add_job(commands, job)
     return parser.parse_args(argv)
 
@@ -156,8 +160,8 @@ def run(spark: SparkSession, command: argparse.Namespace) -> None:
         return
     if command.save:
         result = replace_table(result, command.save)
-    if command.show:
-        result.show(command.show, truncate=False)
+    if command.show or (command.job in INSPECTIONS and not command.save):
+        result.show(command.show or SHOWN_ROWS, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -5,9 +5,16 @@ Chaudhuri, Ganti and Kaushik, ICDE 2006). Each set is filed under signatures dra
 items, and only sets under one signature can be partners. Popular items come last and are seldom in
 a signature.
 
-One partner is enough, so every set is first compared with just the smallest set under each of its
-signatures. That is linear work, and it settles the copies and near copies that crowd a signature.
-Only the sets still alone are then compared with everything filed beside them, so none is missed.
+A signature can still be crowded, in two ways, and both are cleared in linear work:
+
+* By copies and near copies. One partner is enough, so every set is first compared with just the
+  smallest set under each of its signatures, which settles them.
+* By sets whose common part is too small. A signature that comes late in a set leaves few items to
+  share (the positional filter of Xiao, Wang, Lin and Yu, WWW 2008). The set is taken off it if they
+  would not do even for the smallest set there, and two sets are kept apart if each would need a
+  partner smaller than itself.
+
+Only the sets still alone are then compared with what remains beside them, so none is missed.
 """
 
 from pyspark.sql import DataFrame
@@ -25,12 +32,16 @@ ones would have too many such signatures, and meet under one."""
 
 SETS_PER_PART = 2_000
 
+# A set as one value. The smallest set sorts first.
+_SET = "struct(n, member, mask, items)"
+
 
 def similar_partner(
     memberships: DataFrame,
     threshold: float,
     min_items: int,
     *,
+    exhaustive: bool = True,
     max_carried_items: int = MAX_CARRIED_ITEMS,
     sets_per_part: int = SETS_PER_PART,
 ) -> DataFrame:
@@ -38,6 +49,9 @@ def similar_partner(
 
     ``memberships`` is a stored table of distinct ``member`` and ``item``; members with fewer than
     ``min_items`` take no part. The partner need not be the most similar one.
+
+    Without ``exhaustive``, the sets that are still alone after the linear work stay so. Some
+    partners are then missed, but the cost grows no faster than the data.
     """
     if not 0 < threshold <= 1 or threshold * min_items <= 1:
         raise ValueError("the threshold must be at most 1 and make partners share two items")
@@ -45,9 +59,12 @@ def similar_partner(
     sizes = materialize(sizes.where(F.col("n") >= min_items))
     carried = sizes.where(F.col("n") <= max_carried_items)
     sets = materialize(_rarest_first(memberships, carried))
-    pairs = _search(_filed(sets, threshold, min_items), threshold, sets_per_part)
+    pairs = _search(_filed(sets, threshold, min_items), threshold, sets_per_part, exhaustive)
     if not sizes.where(F.col("n") > max_carried_items).isEmpty():
-        pairs = pairs.union(_pairs_of_huge_sets(memberships, sizes, threshold, max_carried_items))
+        # Only a large set can be similar to a huge one, so few members take part.
+        large = sizes.where(F.col("n") >= threshold * max_carried_items)
+        items = materialize(lookup(memberships, large, ["member"], "inner", stored=True))
+        pairs = pairs.union(_search_huge(items, threshold, max_carried_items, exhaustive))
     return _best_partners(pairs)
 
 
@@ -67,43 +84,67 @@ def _rarest_first(memberships: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _must_share(partner_size: str, threshold: float) -> str:
+    """The fewest items that a set of ``n`` has in common with a similar one of that size."""
+    return f"ceil({threshold / (1 + threshold)}D * (n + {partner_size}) - 1e-9)"
+
+
 def _filed(sets: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """A row per set and ``signature``. The whole set is a signature too, so that copies meet."""
-    smallest_partner = f"greatest({min_items}, {threshold} * n)"
-    must_share = f"ceil({threshold / (1 + threshold)}D * (n + {smallest_partner}) - 1e-9)"
+    """A row per set and ``signature``. The whole set is a signature too, so that copies meet.
+
+    ``most_shared`` counts the signature's items and those after it. A set shares no more than
+    these with a partner that it first agrees with there.
+    """
+    must_share = _must_share(f"greatest({min_items}, {threshold} * n)", threshold)
     pairs = """flatten(transform(
         slice(items, 1, spare + 2),
-        (second, i) -> transform(slice(items, 1, i), first -> xxhash64(first, second))
+        (second, i) -> transform(slice(items, 1, i), first -> (xxhash64(first, second), n - i + 1))
     ))"""
+    singles = "transform(slice(items, 1, spare + 1), (item, i) -> (xxhash64(item), n - i))"
     signatures = f"""concat(
-        array(xxhash64(n, items)),
+        array((xxhash64(n, items), bigint(size(items)))),
         IF({threshold} * n <= {MAX_PAIRED_ITEMS}, {pairs}, array()),
-        IF(n > {MAX_PAIRED_ITEMS}, slice(items, 1, spare + 1), array())
+        IF(n > {MAX_PAIRED_ITEMS}, {singles}, array())
     )"""
     return sets.selectExpr("*", f"int(n - {must_share}) AS spare").selectExpr(
-        *sets.columns, f"explode_outer({signatures}) AS signature"
+        *sets.columns, f"inline_outer({signatures}) AS (signature, most_shared)"
     )
 
 
-def _search(filed: DataFrame, threshold: float, sets_per_part: int) -> DataFrame:
-    described = "struct(n, member, mask, items)"
+def _search(filed: DataFrame, threshold: float, sets_per_part: int, exhaustive: bool) -> DataFrame:
+    """Similar pairs, at least one for every set that has a partner under some signature."""
     leaders = materialize(
         filed.groupBy("signature")
-        .agg(F.count("*").alias("n_sets"), F.expr(f"min({described}) AS other"))
+        .agg(F.count("*").alias("n_sets"), F.expr(f"min({_SET}) AS other"))
         .where("n_sets > 1")
         .selectExpr("signature", f"int(ceil(n_sets / {sets_per_part})) AS n_parts", "other")
     )
-    in_company = lookup(filed, leaders, ["signature"], "inner", stored=True)
+    in_company = lookup(filed, leaders, ["signature"], "inner", stored=True).where(
+        f"most_shared >= {_must_share('other.n', threshold)}"
+    )
     settled = materialize(_best_partners(_similar(in_company, threshold)))
+    if not exhaustive:
+        return settled
 
     alone = lookup(in_company.drop("other"), settled.select("member"), ["member"], "left_anti")
     copies = settled.where("similarity = 1 AND partner < member").select("member")
-    others = lookup(in_company.drop("other"), copies, ["member"], "left_anti").selectExpr(
-        "signature", "pmod(hash(member), n_parts) AS part", f"{described} AS other"
+    others = lookup(in_company.drop("other"), copies, ["member"], "left_anti")
+    return settled.union(_similar(_beside(alone, others, threshold), threshold))
+
+
+def _beside(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Each seeker with every ``other`` set of its signature, of which a task holds one ``part``.
+
+    Sets that need a smaller partner lie in the negative parts, which their like does not visit.
+    """
+    needs_smaller = f"most_shared < {_must_share('n', threshold)}"
+    lowest_part = f"IF({needs_smaller}, -n_parts, 0)"
+    dealt = others.selectExpr(
+        "signature", f"{lowest_part} + pmod(hash(member), n_parts) AS part", f"{_SET} AS other"
     )
-    seekers = alone.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-    beside = seekers.join(others.hint("merge"), ["signature", "part"])
-    return settled.union(_similar(beside, threshold))
+    visited = f"sequence(IF({needs_smaller}, 0, -n_parts), n_parts - 1)"
+    visits = seekers.selectExpr("*", f"explode({visited}) AS part")
+    return visits.join(dealt.hint("merge"), ["signature", "part"])
 
 
 def _similar(sets: DataFrame, threshold: float) -> DataFrame:
@@ -123,21 +164,33 @@ def _similar(sets: DataFrame, threshold: float) -> DataFrame:
     return _at_least(close, threshold)
 
 
-def _pairs_of_huge_sets(
-    memberships: DataFrame, sizes: DataFrame, threshold: float, max_carried_items: int
+def _search_huge(
+    items: DataFrame, threshold: float, max_carried_items: int, exhaustive: bool
 ) -> DataFrame:
-    """Only a large set can be similar to a huge one, so few members take part in this join."""
-    large = sizes.where(F.col("n") >= threshold * max_carried_items)
-    items = lookup(memberships, large, ["member"], "inner", stored=True)
+    """Like :func:`_search`, for stored rows of a ``member``, its size ``n`` and one ``item``.
+
+    Here a set's leader is the smallest one with the same MinHash. The huge sets that stay alone are
+    joined to the others item by item.
+    """
+    hashed = items.groupBy("member", "n").agg(F.min(F.xxhash64("item")).alias("min_hash"))
+    leaders = hashed.groupBy("min_hash").agg(F.expr("min((n, member)).member AS partner"))
+    led = hashed.join(leaders, "min_hash").where("member != partner").select("member", "partner")
     partners = items.selectExpr("item", "member AS partner", "n AS partner_n")
-    counted = (
-        items.where(F.col("n") > max_carried_items)
-        .join(partners, "item")
-        .where(f"member != partner AND partner_n BETWEEN {threshold} * n AND n")
-        .groupBy("member", "partner", F.expr("n + partner_n AS total"))
-        .agg(F.count("*").alias("shared"))
+
+    def similar(common_items: DataFrame) -> DataFrame:
+        counted = common_items.groupBy("member", "partner", F.expr("n + partner_n AS total"))
+        return _at_least(counted.agg(F.count("*").alias("shared")), threshold)
+
+    led_items = lookup(items, materialize(led), ["member"], "inner", stored=True)
+    settled = materialize(_best_partners(similar(led_items.join(partners, ["partner", "item"]))))
+    if not exhaustive:
+        return settled
+    alone = lookup(items, settled.select("member"), ["member"], "left_anti", stored=True)
+    with_others = alone.join(partners, "item").where(
+        f"member != partner AND greatest(n, partner_n) > {max_carried_items} "
+        f"AND least(n, partner_n) >= {threshold} * greatest(n, partner_n)"
     )
-    return _at_least(counted, threshold)
+    return settled.union(similar(with_others))
 
 
 def _at_least(counted: DataFrame, threshold: float) -> DataFrame:

@@ -108,8 +108,13 @@ def tag_affinity(user_tags: DataFrame, min_users: int = 3) -> DataFrame:
     )
 
 
-def similar_users(user_tags: DataFrame, threshold: float = 0.5, min_tags: int = 5) -> DataFrame:
-    """For each user who has one, another user whose tags have this Jaccard similarity or more."""
+def similar_users(
+    user_tags: DataFrame, threshold: float = 0.5, min_tags: int = 5, *, exhaustive: bool = True
+) -> DataFrame:
+    """For each user who has one, another user whose tags have this Jaccard similarity or more.
+
+    Turning ``exhaustive`` off misses some of those users, and keeps the work linear.
+    """
     memberships = materialize(user_tags.selectExpr("user_id AS member", "tag AS item"))
-    partners = similar_partner(memberships, threshold, min_tags)
+    partners = similar_partner(memberships, threshold, min_tags, exhaustive=exhaustive)
     return partners.toDF("user_id", "similar_user_id", "similarity")

@@ -71,6 +71,11 @@ def test_every_named_query_is_listed_with_a_description(spark):
     assert all(described.values())
 
 
+def test_a_command_that_publishes_nothing_prints_its_result(spark, awkward_folder, capsys):
+    run(spark, "count-points-by-area", f"{awkward_folder}/geocode_responses.parquet")
+    assert "|Quay " in capsys.readouterr().out
+
+
 def test_sql_runs_over_the_tables_of_a_folder(spark, awkward_folder, capsys):
     run(spark, "sql", awkward_folder, "SELECT max(age) AS oldest FROM graph_vertices", "--show", 1)
     assert "|30 " in capsys.readouterr().out

@@ -141,3 +141,21 @@ def test_every_member_with_a_similar_partner_gets_one(spark, threshold):
     for member, partner, value in found:
         assert partner != member and partner in eligible
         assert value == similarity(member, partner) >= threshold
+
+
+def test_a_crowd_around_too_small_a_core_yields_only_its_true_pair(spark):
+    own_items = "3 * id, 3 * id + 1, IF(id = 1, 0, 3 * id + 2)"
+    crowd = spark.range(20_000).selectExpr(
+        "id AS member", f"explode(array(-1, -2, -3, -4, {own_items})) AS item"
+    )
+    found = similar_partner(materialize(crowd), 0.5, 5)
+    assert rows_of(found) == [(0, 1, 5 / 9), (1, 0, 5 / 9)]
+
+
+def test_the_linear_search_alone_pairs_up_small_and_huge_copies(spark):
+    sets = dict(enumerate([*[range(6)] * 20, *[range(100, 160)] * 20, range(200, 260)]))
+    found = similar_partner(
+        memberships(spark, sets), 0.5, 5, exhaustive=False, max_carried_items=40
+    ).collect()
+    assert sorted(row.member for row in found) == list(range(40))
+    assert all(sets[member] == sets[partner] and member != partner for member, partner, _ in found)
