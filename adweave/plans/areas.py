@@ -48,7 +48,7 @@ def cell_counts(log: DataFrame) -> DataFrame:
 def response_areas(responses: DataFrame) -> DataFrame:
     """The cell and comma-joined area names of each usable response that names any."""
     usable = parse_responses(located(responses, "req_long", "req_lat")).where("verdict = 'ok'")
-    names = f"filter({objects_in(AREAS, 'name string')}.name, name -> name != '')"
+    names = f"filter({objects_in(AREAS, 'name')}.name, name -> name != '')"
     named = with_required(usable, areas=f"nullif(array_join({names}, ','), '')")
     return named.selectExpr("response_id", _GEOHASH, "areas")
 

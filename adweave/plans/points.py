@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adweave.functions.text import or_empty
 from adweave.operators.joins import lookup
-from adweave.sources.responses import AREAS, POINTS, objects_in, parse_responses, string_value
+from adweave.sources.responses import AREAS, POINTS, count_objects, objects_in, parse_responses
 from adweave.storage.scratch import materialize
 
 # The catalog's attributes and the fields of a point that they come from.
@@ -19,7 +19,7 @@ def _usable(responses: DataFrame) -> DataFrame:
 def response_verdicts(responses: DataFrame) -> DataFrame:
     """Each response's verdict, and the points and areas in it if it is usable."""
     counts = [
-        f"IF(verdict = 'ok', size({objects_in(path, 'id variant')}), 0) AS {name}"
+        f"IF(verdict = 'ok', {count_objects(path)}, 0) AS {name}"
         for name, path in (("n_pois", POINTS), ("n_areas", AREAS))
     ]
     return parse_responses(responses).selectExpr("response_id", "verdict", *counts)
@@ -29,7 +29,7 @@ def type_counts(responses: DataFrame) -> DataFrame:
     """How often each ``;``-separated word occurs in the types of the points of usable responses."""
     return (
         _usable(responses)
-        .selectExpr(f"inline({objects_in(POINTS, 'type string')})")
+        .selectExpr(f"inline({objects_in(POINTS, 'type')})")
         .selectExpr("explode(split(type, ';')) AS poi_type")
         .where("poi_type != ''")
         .groupBy("poi_type")
@@ -41,7 +41,7 @@ def business_area_counts(responses: DataFrame) -> DataFrame:
     """The points per business area in every readable response, whatever its status."""
     return (
         parse_responses(responses)
-        .selectExpr(f"inline({objects_in(POINTS, 'businessarea string')}) AS (business_area)")
+        .selectExpr(f"inline({objects_in(POINTS, 'businessarea')}) AS (business_area)")
         .where("business_area NOT IN ('', '[]')")
         .groupBy("business_area")
         .agg(F.count("*").alias("n"))
@@ -50,12 +50,8 @@ def business_area_counts(responses: DataFrame) -> DataFrame:
 
 def catalog(responses: DataFrame) -> DataFrame:
     """One row per point: its attributes as last mentioned, and the responses that mention it."""
-    fields = ", ".join(f"{field} variant" for field in ("id", *_ATTRIBUTES.values()))
-    attributes = ", ".join(
-        f"{string_value(f'point.{field}')} AS {name}" for name, field in _ATTRIBUTES.items()
-    )
-    mention = f"struct({string_value('point.id')} AS id, {attributes})"
-    mentions = f"transform({objects_in(POINTS, fields)}, point -> {mention})"
+    mentions = objects_in(POINTS, "id", *_ATTRIBUTES.values(), strings_only=True)
+    attributes = [f"latest.{field} AS {name}" for name, field in _ATTRIBUTES.items()]
     return (
         _usable(responses)
         .selectExpr("response_id", f"posexplode({mentions}) AS (position, mention)")
@@ -65,7 +61,7 @@ def catalog(responses: DataFrame) -> DataFrame:
             F.expr("max_by(mention, struct(response_id, position)) AS latest"),
             F.count_distinct("response_id").alias("n_responses"),
         )
-        .select("poi_id", *(f"latest.{name}" for name in _ATTRIBUTES), "n_responses")
+        .selectExpr("poi_id", *attributes, "n_responses")
     )
 
 

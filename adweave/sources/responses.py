@@ -1,9 +1,13 @@
 """Stored answers of the reverse-geocoding service.
 
 The bodies have no dependable schema: the service writes ``[]`` for a missing value, and arrays
-mix objects with other items. They are therefore read as variants, which keep each value's type.
+mix objects with other items. Their structure is therefore read from variants, which keep each
+value's type. Their text is not: Spark decodes a variant's strings in the JVM's default charset,
+which garbles Chinese names on a machine without a UTF-8 locale.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.operators.columns import with_computed
@@ -11,8 +15,8 @@ from adweave.sources.lines import read_lines
 
 RESPONSES_SCHEMA = "response_id bigint, req_long string, req_lat string, body string"
 
-POINTS = "$.regeocode.pois"
-AREAS = "$.regeocode.addressComponent.businessAreas"
+POINTS = "regeocode.pois"
+AREAS = "regeocode.addressComponent.businessAreas"
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -47,16 +51,41 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return with_computed(parsed.drop("sealed"), verdict=verdict)
 
 
-def objects_in(path: str, fields: str) -> str:
-    """The JSON objects directly in the array at ``path`` of ``document``, as structs of ``fields``.
+def count_objects(path: str) -> str:
+    """The number of JSON objects directly in the array at ``path`` of a parsed response."""
+    return f"size(coalesce(array_compact({_typed_items(path, ['id'])}), array()))"
+
 
-    Other items are left out. A ``string`` field that holds another type reads as compact JSON.
+def objects_in(path: str, *fields: str, strings_only: bool = False) -> str:
+    """The JSON objects directly in the array at ``path``, as structs of the text of ``fields``.
+
+    Other items are left out. A field that is no string reads as compact JSON; with
+    ``strings_only`` it reads as null, and so do the strings that stand for a missing value.
     """
-    items = f"try_variant_get(document, '{path}', 'array<struct<{fields}>>')"
-    return f"coalesce(array_compact({items}), array())"
+
+    def value(field: str) -> str:
+        is_said = f"schema_of_variant(typed.{field}) = 'STRING' AND text.{field} NOT IN ('', '[]')"
+        return f"IF({is_said}, text.{field}, NULL)" if strings_only else f"text.{field}"
+
+    values = ", ".join(f"{value(field)} AS {field}" for field in fields)
+    objects = f"""zip_with(
+        {_typed_items(path, fields)},
+        {_text_items(path, fields)},
+        (typed, text) -> IF(typed IS NULL, NULL, struct({values}))
+    )"""
+    return f"coalesce(array_compact({objects}), array())"
+
+
+def _typed_items(path: str, fields: Sequence[str]) -> str:
+    """The array's items with ``fields`` as variants. An item that is no object is null."""
+    item = ", ".join(f"{field} variant" for field in fields)
+    return f"try_variant_get(document, '$.{path}', 'array<struct<{item}>>')"
 
 
-def string_value(field: str) -> str:
-    """The text of a ``variant`` field if it is a JSON string that says something, else null."""
-    text = f"CAST({field} AS STRING)"
-    return f"IF(schema_of_variant({field}) = 'STRING' AND {text} NOT IN ('', '[]'), {text}, NULL)"
+def _text_items(path: str, fields: Sequence[str]) -> str:
+    """The same items with ``fields`` as text. Read one by one, an odd item spoils no other."""
+    schema = "array<string>"
+    for key in reversed(path.split(".")):
+        schema = f"struct<{key} {schema}>"
+    item = ", ".join(f"{field} string" for field in fields)
+    return f"transform(from_json(body, '{schema}').{path}, item -> from_json(item, '{item}'))"

@@ -1,10 +1,14 @@
 """The command line."""
 
+import os
+import subprocess
+import sys
+
 import pytest
 
 from adweave import cli
 from adweave.storage.database import ReportTable
-from tests.support import read_text, settings
+from tests.support import read_text, rows_of, settings, write_text
 
 
 def run(spark, *argv) -> None:
@@ -79,3 +83,17 @@ def test_a_command_that_publishes_nothing_prints_its_result(spark, awkward_folde
 def test_sql_runs_over_the_tables_of_a_folder(spark, awkward_folder, capsys):
     run(spark, "sql", awkward_folder, "SELECT max(age) AS oldest FROM graph_vertices", "--show", 1)
     assert "|30 " in capsys.readouterr().out
+
+
+def test_area_names_survive_a_jvm_without_a_utf8_locale(spark, tmp_path, pytestconfig):
+    body = '{"regeocode": {"pois": [{"businessarea": "市场"}, {"businessarea": "\\u5e02场"}]}}'
+    bodies, saved = write_text(tmp_path / "bodies.txt", [body]), str(tmp_path / "counts")
+    submit = "--driver-java-options -Dfile.encoding=US-ASCII --conf spark.ui.enabled=false"
+    subprocess.run(
+        [sys.executable, "-m", "adweave", "count-points-by-area", bodies, "--save", saved],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{submit} pyspark-shell"},
+        cwd=pytestconfig.rootpath,
+        check=True,
+        timeout=300,
+    )
+    assert rows_of(spark.read.parquet(saved)) == [("市场", 2)]

@@ -76,3 +76,10 @@ def test_points_are_counted_from_json_lines(spark, tmp_path):
     bodies = read_bodies(spark, write_text(tmp_path / "bodies.txt", ["{cut", *lines]))
     assert dict(points.type_counts(bodies).collect()) == {"a": 2, "b|c": 1, "[]": 1}
     assert dict(points.business_area_counts(bodies).collect()) == {"X": 2}
+
+
+def test_names_keep_their_characters_and_other_values_are_compact(spark, tmp_path):
+    items = '[{"type": "市场"}, {"type": "\\u5e02\\u573a;\\ud83d\\ude00"}, {"type": [ 1, "市" ]}]'
+    line = f'{{"status": 1, "regeocode": {{"pois": {items}}}}}'
+    counts = points.type_counts(read_bodies(spark, write_text(tmp_path / "bodies.txt", [line])))
+    assert dict(counts.collect()) == {"市场": 2, "\U0001f600": 1, '[1,"市"]': 1}
