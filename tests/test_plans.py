@@ -44,7 +44,7 @@ def test_flags_are_tested_in_the_scan(data, plan_of):
     assert "EqualTo(iswin,1)" in plan_of(reports.order_spend(data.log()))
 
 
-def test_a_line_is_split_and_a_body_parsed_only_once(data, plan_of):
+def test_a_filter_repeats_neither_the_split_of_a_line_nor_the_parse_of_a_body(data, plan_of):
     plan = plan_of(parse_log(data.table("ad_log_lines")).where("requestmode = 1 AND appid != ''"))
     assert plan.count("split(line") == 1 and count_nodes(plan, "Exchange") == 0
     plan = plan_of(parse_responses(data.table("geocode_responses")).where("verdict = 'ok'"))
