@@ -1,0 +1,53 @@
+"""Positions in a global order, found without sending the rows through one task."""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adweave.storage.scratch import materialize
+
+
+def with_running_total(rows: DataFrame, key: str, weight: str) -> tuple[DataFrame, int]:
+    """Add ``start``, the sum of ``weight`` over the rows with a smaller ``key``; and the total.
+
+    Keys must be distinct. Each range of keys is summed in a task of its own, and only one number
+    per range is gathered.
+    """
+    ranges = materialize(rows.repartitionByRange(key).withColumn("range", F.spark_partition_id()))
+    sums = dict(ranges.groupBy("range").agg(F.sum(weight)).collect())
+    in_order = (sums.get(number, 0) for number in range(max(sums, default=0) + 1))
+    *starts, total = accumulate(in_order, initial=0)
+    earlier_ranges = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("range")]
+    so_far = Window.partitionBy("range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    start = earlier_ranges + F.sum(weight).over(so_far) - F.col(weight)
+    return ranges.withColumn("start", start).drop("range"), total
+
+
+def quantile_number(rows: DataFrame, value: Column, parts: int, weight: Column) -> Column:
+    """An expression for the part, from 0, that a row's ``value`` falls into.
+
+    The parts are runs of ascending values with equal ``weight``, as nearly as is possible without
+    parting equal values. Null sorts first. The weights must be positive. All rows are counted now,
+    and the expression holds the first value of each part.
+    """
+    weights = rows.groupBy(value.alias("value")).agg(F.sum(weight).alias("weight"))
+    placed, total = with_running_total(materialize(weights), "value", "weight")
+    middle = f"CAST(2 * start + weight AS decimal(20)) * {parts} DIV {2 * max(total, 1)}"
+    firsts = placed.groupBy(F.expr(middle).cast("int").alias("part")).agg(
+        F.min("value").alias("first")
+    )
+    listed = firsts.agg(F.sort_array(F.collect_list(F.struct("part", "first"))).alias("cuts"))
+    # JSON carries values of any type into a constant.
+    (as_json,) = listed.select(F.to_json("cuts")).first()
+    cuts = F.from_json(F.lit(as_json), listed.schema["cuts"].dataType)
+
+    # A binary search. The value rides along in the state, so that it is computed once.
+    def halve(state: Column, step: Column) -> Column:
+        further = state["at"] + step
+        reached = F.get(cuts, further)["first"] <= state["value"]
+        return state.withField("at", F.when(reached, further).otherwise(state["at"]))
+
+    steps = [1 << power for power in reversed(range(parts.bit_length()))]
+    found = F.aggregate(F.lit(steps), F.struct(F.lit(0).alias("at"), value.alias("value")), halve)
+    return F.get(cuts, found["at"])["part"]
