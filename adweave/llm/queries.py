@@ -4,10 +4,22 @@ A query takes a session and the folder, and returns one row per document or page
 writes go to a new place in the shared scratch folder. Long outputs are returned as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.llm import bpe, exact_dedup, line_templates, sharding, token_files, url_filter
+from adweave.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    line_templates,
+    pii,
+    sharding,
+    token_files,
+    toxicity,
+    url_filter,
+)
+from adweave.llm.pii_examples import bootstrap_examples
 from adweave.llm.tables import read_table, tokenizer_file
 from adweave.storage.scratch import new_folder
 
@@ -35,6 +47,24 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and mark the third whose labels the model never saw."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder))
+    score = model.score("text")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from. The others are kept for measuring them."""
+    return read_table(spark, folder, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards with equal row counts, and tell where each one is stored."""
     path = new_folder(spark, "shards")
@@ -90,3 +120,35 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose texts differ only in white space, and name the one that stays."""
     copies = exact_dedup.find_copies(read_table(spark, folder, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.8 over 5-word shingles."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List the personal data in each document, with counts and a digest of what patterns found."""
+    docs = read_table(spark, folder, "documents")
+    tagger = pii.fit_tagger(bootstrap_examples(docs))
+    proven = F.filter("spans", lambda span: ~span["learned"])
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(items, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long")
+
+    return docs.select("doc_id", pii.find_spans("text", tagger).alias("spans")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each document whether it holds at least half of an item of the benchmark."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
