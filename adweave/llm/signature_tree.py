@@ -60,6 +60,9 @@ def similar_pairs(
     a, b = np.zeros(1, np.int64), np.zeros(1, np.int64)
     left_height, right_height = len(left) - 1, len(right) - 1
     while True:
+        if left is right:
+            once = a <= b if left_height else a < b
+            a, b = a[once], b[once]
         possible = _may_be_similar(left[left_height], a, right[right_height], b, percent)
         a, b = a[possible], b[possible]
         height = max(left_height, right_height)
@@ -71,9 +74,6 @@ def similar_pairs(
         if right_height == height:
             right_height -= 1
             b, a = _children(b, a, right[right_height])
-        if left is right:
-            once = a <= b if left_height else a < b
-            a, b = a[once], b[once]
 
 
 def _children(nodes: np.ndarray, partners: np.ndarray, below: Level) -> tuple[np.ndarray, ...]:
