@@ -12,7 +12,7 @@ the splitter is used, so that letters and digits are those of its version of Uni
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from adweave.llm.words import WordCoder, offsets_of, pack, runs, text_slices
+from adweave.llm.words import WordCoder, cut, is_ascii_space, offsets_of, pack, runs, text_slices
 
 SHORT_WORD = 64
 """The most bytes of a word that is merged by scanning."""
@@ -30,7 +30,6 @@ SHORT_WORD = 64
 _NO_MERGE = np.iinfo(np.int32).max
 _DECODED_IDS = 1 << 20
 
-_ASCII_SPACE = b" \t\n\v\f\r"
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -88,7 +87,7 @@ class Vocabulary:
         # One more id stands for no token: it ends every word, merges with nothing and has no text.
         self.no_token = max([*ids.values(), *self.special.values()]) + 1
 
-        signs = _byte_signs()
+        signs = byte_signs()
         self.sign_ids = np.zeros(max(signs) + 1, np.int32)
         self.sign_ids[signs] = [ids[chr(sign)] for sign in signs]
         to_bytes = dict(zip(signs, range(256)))
@@ -103,7 +102,7 @@ class Vocabulary:
         self.pairs = np.append(pairs[by_pair], np.iinfo(np.int64).max)
         self.pair_ranks = np.append(by_pair, _NO_MERGE).astype(np.int32)
 
-    def encoder(self) -> WordCoder:
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to lists of ids that remembers the words it has met."""
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         names = sorted(self.special, key=len, reverse=True)
@@ -126,7 +125,8 @@ class Vocabulary:
             ids, offsets = self.merge(parts, offsets, ranks)
             return pack(ids, offsets[ends])
 
-        return WordCoder(code, pa.int32(), self._stretches)
+        coder = WordCoder(code, pa.int32())
+        return lambda texts: coder.code_lists(cut(texts.cast(pa.string()), self._starts_word))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -211,24 +211,18 @@ class Vocabulary:
                 heapq.heappush(heap, boundary(at))
         return [part for part in parts if part != self.no_token]
 
-    def _stretches(self, texts: pa.Array) -> pa.ListArray:
-        """Cut texts where a word is sure to begin: at a space with visible text behind it."""
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
-        content = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-        is_space, is_visible = np.zeros(256, bool), np.arange(256) > ord(" ")
-        is_space[list(_ASCII_SPACE)] = True
+    def _starts_word(self, content: np.ndarray) -> np.ndarray:
+        """Bytes at which a word is sure to begin: white space with visible text behind it."""
+        is_visible = np.arange(256) > ord(" ")
         # White space before a special token ends its text, and is not parted like other runs.
         is_visible[[*_WIDE_SPACE_LEADS, *(name.encode()[0] for name in self.special)]] = False
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = is_space[content[:-1]] & is_visible[content[1:]]
-        is_cut[offsets - offsets[0]] = True
-        cuts = (np.flatnonzero(is_cut) + offsets[0]).astype(np.int32)
-        stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-        return pack(stretches, np.searchsorted(cuts, offsets))
+        starts = is_ascii_space(content)
+        spaces = np.flatnonzero(starts)
+        starts[spaces] = is_visible[content.take(spaces + 1, mode="clip")]
+        return starts
 
 
-def _byte_signs() -> list[int]:
+def byte_signs() -> list[int]:
     """The code point that stands for each byte: itself if it is visible, else one from 256 up."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     return [256 + hidden.index(byte) if byte in hidden else byte for byte in range(256)]

@@ -86,8 +86,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as compressed planes, and read each one's place and ids."""
     path = new_folder(spark, "tokens")
     docs = read_table(spark, folder, "documents")
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    token_files.write_token_files(docs, path, tokenizer, END_OF_DOCUMENT, by_word=True)
+    token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

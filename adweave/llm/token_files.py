@@ -14,20 +14,22 @@ A folder holds two Parquet tables, which serve as containers that every store ca
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from adweave.llm.ordering import with_running_total
 from adweave.llm.tables import identified_texts
-from adweave.llm.words import WordCoder, offsets_of, pack, row_slices, runs, unpack
+from adweave.llm.tokenizing import text_encoder
+from adweave.llm.words import offsets_of, row_slices, unpack
 from adweave.operators.sizing import stored_bytes
 
 CHUNK_IDS = 1 << 20
@@ -54,7 +56,6 @@ _CONTAINER_OPTIONS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_PROBE = "It's a probe,\tof  white\nspace 12 3 "
 
 
 def compress_block(ids: np.ndarray, plane_bits: int) -> list[bytes]:
@@ -86,15 +87,13 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     *,
-    by_word: bool = False,
     block_ids: int = 1 << 16,
     plane_bits: int = 8,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to a new folder.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library, whose truncation, padding and added
-    special tokens are not used. ``by_word`` is several times faster and gives the same ids, but is
-    only for tokenizers that drop white space and encode each word on its own.
+    special tokens are not used.
 
     A null or empty text is just ``end_id``, and a very long one makes its chunk longer. Rows with
     the same id are all written, in the order of their texts. A row without an id is left out, other
@@ -103,9 +102,6 @@ def write_token_files(
     if plane_bits not in (1, 8):
         raise ValueError("a plane holds 1 or 8 bits of each id")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    probe = pa.array([_PROBE])
-    if by_word and _encoder(definition, True)(probe) != _encoder(definition, False)(probe):
-        raise ValueError(f"{tokenizer_path} does not encode words on their own")
 
     def chunk(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         blocks = [
@@ -118,17 +114,18 @@ def write_token_files(
         return pa.record_batch([[value] for value in summary + content], schema=_CHUNK)
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition, by_word)
+        encode = text_encoder(definition)
         for rows in row_slices(batches):
             ids, offsets = unpack(encode(rows["text"]))
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-            offsets = offsets_of(lengths)
-            for run in runs(lengths, CHUNK_IDS):
-                own_ids = ids[offsets[run.start] : offsets[run.stop]]
-                yield chunk(rows["doc_id"][run].to_numpy(), lengths[run], own_ids)
-
-    texts = identified_texts(docs)
-    ranges = texts.repartitionByRange(_task_count(texts), "doc_id")
+            doc_ids, offsets = rows["doc_id"].to_numpy(), offsets_of(lengths)
+            # A chunk ends when it is full, and where the ids of another task may come between.
+            numbers = offsets[:-1] // CHUNK_IDS + np.searchsorted(range_starts, doc_ids, "right")
+            for first, end in pairwise([*np.unique(numbers, return_index=True)[1], len(doc_ids)]):
+                own_ids = ids[offsets[first] : offsets[end]]
+                yield chunk(doc_ids[first:end], lengths[first:end], own_ids)
+
+    ranges, range_starts = _in_ranges(identified_texts(docs))
     chunks = (
         ranges.sortWithinPartitions("doc_id", "text")
         .mapInArrow(to_chunks, from_arrow_schema(_CHUNK))
@@ -138,8 +135,9 @@ def write_token_files(
 
     written = docs.sparkSession.read.parquet(f"{path}/chunks")
     summaries = written.select("chunk", "first_doc_id", "last_doc_id", "n_ids", "n_bytes")
-    index, _ = with_running_total(summaries, "chunk", "n_ids")
-    index.write.parquet(f"{path}/index")
+    ordered = summaries.withColumn("order", F.struct("first_doc_id", "chunk"))
+    index, _ = with_running_total(ordered, "order", "n_ids")
+    index.drop("order").write.parquet(f"{path}/index")
 
 
 def read_token_files(
@@ -188,26 +186,29 @@ def _documents(chunk: dict) -> pa.RecordBatch:
     )
 
 
-def _task_count(texts: DataFrame) -> int:
-    """No more tasks than the input calls for: a longer task meets fewer new words per text."""
-    spark = texts.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(math.ceil(stored_bytes(texts) / _TASK_BYTES), cores)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _in_ranges(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The texts with every range of ids in one task, and where a task's separate ranges start.
 
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([np.array(each.ids, ID_TYPE) for each in encodings], pa.list_(pa.uint32()))
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pack(pa.array(encoding.ids, pa.uint32()), offsets)
-
-    return WordCoder(encode_words, pa.uint32()) if by_word else encode_texts
+    Files that are already laid out by id, as most corpora are, need no shuffle for that.
+    """
+    spark = texts.sparkSession
+    # No more tasks than the input calls for: a longer task meets fewer new words per text.
+    wanted = max(stored_bytes(texts) // _TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
+    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    splits = _id_ranges_of_splits(texts)
+    if splits and all(last < first for (_, last), (first, _) in pairwise(splits)):
+        return texts.coalesce(tasks), np.array([first for first, _ in splits])
+    return texts.repartitionByRange(tasks, "doc_id"), np.empty(0, np.int64)
+
+
+def _id_ranges_of_splits(texts: DataFrame) -> list[tuple[int, int]]:
+    """The first and last id of each input split, if the texts come straight from one table."""
+    split = (F.input_file_name().alias("file"), F.input_file_block_start().alias("offset"))
+    try:
+        located = texts.select("doc_id", *split)
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return []
+    ranges = located.groupBy("file", "offset").agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return sorted(row[2:] for row in ranges) if all(row.file for row in ranges) else []

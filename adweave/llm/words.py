@@ -9,13 +9,12 @@ import pyarrow.compute as pc
 import regex
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 """How much text a task works on at a time. A longer text is never cut: its slice is longer."""
 
 _ROW_BYTES = 16
-_CALL_WORDS = 8192
+_SLOTS_PER_WORD = 4
 _TERM = regex.compile(r"[\p{Han}\p{Hiragana}]|(?:(?![\p{Han}\p{Hiragana}])[\p{L}\p{M}\p{N}])+")
-_PLAIN_TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _FIRST_IDEOGRAPH = "\N{CJK RADICAL REPEAT}"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,8 +63,9 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 def terms(text: str) -> list[str]:
     """Runs of letters and digits without case. In scripts without spaces, a sign is a term."""
-    pattern = _PLAIN_TERM if max(text, default="") < _FIRST_IDEOGRAPH else _TERM
-    return pattern.findall(text.casefold())
+    folded = text.casefold().rstrip(".,")
+    is_one_term = folded.isalpha() and (folded.isascii() or max(folded) < _FIRST_IDEOGRAPH)
+    return [folded] if is_one_term else _TERM.findall(folded)
 
 
 def word_hash(word: str) -> int:
@@ -90,45 +90,69 @@ def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(width, offsets[-1] + width) <= ends)
 
 
+def cut(texts: pa.Array, starts_piece: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Each text in pieces, without a copy. ``starts_piece`` marks bytes of the texts' UTF-8."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    is_cut = np.append(starts_piece(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]), True)
+    is_cut[offsets - offsets[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32) + offsets[0]
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return pack(pieces, np.searchsorted(cuts, offsets))
+
+
 class WordCoder:
-    """Codes texts word by word, asking ``code`` about each distinct word only once.
+    """Codes texts word by word, and remembers the words instead of asking ``code`` again.
 
     ``code`` gives a list of numbers for each of a list of words, and a text becomes the numbers of
-    its words in order. Words are cut at ASCII white space unless ``split`` says otherwise, and may
-    be empty. Beyond ``max_words``, the words that were met last are forgotten and coded again.
+    its words in order. Beyond ``max_words``, the words that were met last are forgotten.
     """
 
     def __init__(
         self,
         code: Callable[[list[str]], Iterable[Sequence[int]]],
         number_type: pa.DataType,
-        split: Callable[[pa.Array], pa.ListArray] | None = None,
-        max_words: int = 1_000_000,
+        max_words: int = 600_000,
     ):
         self._code = code
-        self._split = split or pc.ascii_split_whitespace
         self._max_words = max_words
-        self._words = pa.array([], pa.string())
-        self._numbers = pa.array([], pa.list_(number_type))
+        self._words = pa.array([None], pa.string())
+        self._numbers = pa.array([[]], pa.list_(number_type))
+        # For each value of a hash, the place of the last word that had it. A dict would take ten
+        # times the memory.
+        self._places = np.zeros(_SLOTS_PER_WORD * max_words, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        by_text = self._split(texts.cast(pa.string()).fill_null(""))
-        places = self._learn(by_text.values)
-        by_word = self._numbers.take(places)
-        return pa.ListArray.from_arrays(by_word.offsets.take(by_text.offsets), by_word.values)
-
-    def _learn(self, words: pa.Array) -> pa.Array:
+        """Code the words between ASCII white space. Some of those may be empty."""
+        spaced = cut(texts.cast(pa.string()).fill_null(""), is_ascii_space)
+        return self.code_lists(spaced, pc.ascii_ltrim_whitespace)
+
+    def code_lists(self, lists: pa.ListArray, tidy: Callable | None = None) -> pa.ListArray:
+        """Code lists of words, after ``tidy`` has had the distinct ones."""
+        numbered = lists.values.dictionary_encode()
+        places = self._learn(tidy(numbered.dictionary) if tidy else numbered.dictionary)
+        by_word = self._numbers.take(places).take(numbered.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(lists.offsets), by_word.values)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """Code the words that are new, and return the place of each word among the known ones."""
         if len(self._words) > self._max_words:
-            kept = slice(self._max_words // 2)
-            self._words, self._numbers = self._words[kept], self._numbers[kept]
-        # Words are numbered as they first appear, so the known ones keep their places.
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = (
-            pa.array(self._code(self._words[at : at + _CALL_WORDS].to_pylist()), self._numbers.type)
-            for at in range(n_known, len(self._words), _CALL_WORDS)
-        )
-        self._numbers = pa.concat_arrays([self._numbers, *new])
-        return numbered.indices[n_known:]
+            kept = self._max_words // 2 + 1
+            self._words, self._numbers = self._words[:kept], self._numbers[:kept]
+            self._places[self._places >= kept] = 0
+        spelled = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(words)) % len(self._places)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).fill_null(True)
+        new = pc.indices_nonzero(is_new).to_numpy()
+        if len(new):
+            places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
+            numbers = pa.array(self._code(spelled[new].tolist()), self._numbers.type)
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._numbers = pa.concat_arrays([self._numbers, numbers])
+        return places
+
+
+def is_ascii_space(content: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, a tab or a line break."""
+    return (content == ord(" ")) | ((content >= ord("\t")) & (content <= ord("\r")))
