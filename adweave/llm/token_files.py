@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adweave.llm.ordering import with_running_total
 from adweave.llm.tables import identified_texts
 from adweave.llm.tokenizing import text_encoder
 from adweave.llm.words import offsets_of, row_slices, unpack
+from adweave.operators.ordering import with_running_total
 from adweave.operators.sizing import stored_bytes
 
 CHUNK_IDS = 1 << 20
@@ -135,9 +135,8 @@ def write_token_files(
 
     written = docs.sparkSession.read.parquet(f"{path}/chunks")
     summaries = written.select("chunk", "first_doc_id", "last_doc_id", "n_ids", "n_bytes")
-    ordered = summaries.withColumn("order", F.struct("first_doc_id", "chunk"))
-    index, _ = with_running_total(ordered, "order", "n_ids")
-    index.drop("order").write.parquet(f"{path}/index")
+    index, _ = with_running_total(summaries, ["first_doc_id", "chunk"], "n_ids")
+    index.write.parquet(f"{path}/index")
 
 
 def read_token_files(
