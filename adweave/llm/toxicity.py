@@ -106,4 +106,6 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> list[float]:
         gradient = inputs.T @ (expected - labels) + precision @ (curve - _PRIOR_MEAN)
         curvature = inputs.T * (expected * (1 - expected)) @ inputs + precision
         curve -= np.linalg.solve(curvature, gradient)
-    return curve.round(9).tolist()
+    intercept, slope = curve.round(9).tolist()
+    # However few or one-sided the examples are, lack of evidence must not condemn a text.
+    return [min(intercept, 0.0), max(slope, 0.0)]
