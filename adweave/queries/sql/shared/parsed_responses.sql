@@ -2,8 +2,10 @@ SELECT
     response_id,
     CASE
         WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-        WHEN coalesce(try_cast(regexp_extract(document ->> 'status', '^[+-]?\d+\z') AS DOUBLE), 0) = 0
-            THEN 'failed'
+        WHEN coalesce(try_cast(regexp_extract(
+            document ->> 'status',
+            if(json_type(document, 'status') = 'VARCHAR', '^[+-]?\d+\z', '^-?\d+(\.0+)?\z')
+        ) AS DOUBLE), 0) = 0 THEN 'failed'
         WHEN coalesce(len(json_keys(document, '$.regeocode')), 0) = 0 THEN 'empty'
         ELSE 'ok'
     END AS verdict,

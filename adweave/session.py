@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A response that repeats a key is still JSON. Its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -1,9 +1,10 @@
 """Stored answers of the reverse-geocoding service.
 
-The bodies have no dependable schema: the service writes ``[]`` for a missing value, and arrays
-mix objects with other items. Their structure is therefore read from variants, which keep each
-value's type. Their text is not: Spark decodes a variant's strings in the JVM's default charset,
-which garbles Chinese names on a machine without a UTF-8 locale.
+The bodies have no dependable schema: the service writes ``[]`` for a missing value, and arrays mix
+objects with other items. They are therefore read level by level, with every value as text. To tell
+a string from other JSON in that text, each string is given a leading mark before parsing. Unlike
+variants, this does not depend on the session's settings or the JVM's charset. Of a repeated key,
+the last value counts.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,13 @@ from adweave.sources.lines import read_lines
 
 RESPONSES_SCHEMA = "response_id bigint, req_long string, req_lat string, body string"
 
-POINTS = "regeocode.pois"
-AREAS = "regeocode.addressComponent.businessAreas"
+# The two arrays within a response's regeocode.
+POINTS = "pois"
+AREAS = "addressComponent.businessAreas"
+
+_MARK = "_"
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -31,20 +37,22 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and its ``verdict``: malformed, failed, empty or ok."""
+    marked = f"""regexp_replace(body, r'"{_REST_OF_STRING}', '"{_MARK}$1')"""
     # The parser stops after the first value and would accept text behind it. Inside an array, and
-    # followed by a seal that it cannot contain, the body has to be exactly one value.
-    seal = "xxhash64(body)"
-    sealed = f"try_parse_json(concat('[', body, ',', {seal}, ']'))"
+    # followed by an unmarked key that it cannot contain, the body has to be exactly one object.
+    schema = f"array<struct<{_as_text(['status', 'regeocode'])}, seal int>>"
+    sealed = f"""from_json(concat('[', {marked}, ',{{"seal":1}}]'), '{schema}', {_STRICT})"""
     wrapped = with_computed(responses, sealed=sealed)
-    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
-    parsed = with_computed(wrapped, document=f"IF({intact}, variant_get(sealed, '$[0]'), NULL)")
-    verdict = r"""
+    parsed = wrapped.selectExpr("*", "IF(get(sealed, 1).seal = 1, sealed[0], NULL) AS document")
+    status = f"document.{_MARK}status"
+    verdict = rf"""
         CASE
-            WHEN try_cast(document AS map<string, variant>) IS NULL THEN 'malformed'
-            WHEN (try_variant_get(document, '$.status', 'string')
-                  RLIKE r'^[+-]?0*[1-9][0-9]*\z') IS NOT TRUE THEN 'failed'
-            WHEN size(try_variant_get(document, '$.regeocode', 'map<string, variant>')) > 0
-                THEN 'ok'
+            WHEN document IS NULL THEN 'malformed'
+            WHEN CASE
+                WHEN {status} RLIKE '^[-0-9]' THEN double({status}) != 0 AND double({status}) % 1 = 0
+                ELSE {status} RLIKE r'^{_MARK}[+-]?0*[1-9][0-9]*\z'
+            END IS NOT TRUE THEN 'failed'
+            WHEN startswith(document.{_MARK}regeocode, '{{"') THEN 'ok'
             ELSE 'empty'
         END
     """
@@ -53,7 +61,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def count_objects(path: str) -> str:
     """The number of JSON objects directly in the array at ``path`` of a parsed response."""
-    return f"size(coalesce(array_compact({_typed_items(path, ['id'])}), array()))"
+    return f"size({_objects(path)})"
 
 
 def objects_in(path: str, *fields: str, strings_only: bool = False) -> str:
@@ -64,28 +72,27 @@ def objects_in(path: str, *fields: str, strings_only: bool = False) -> str:
     """
 
     def value(field: str) -> str:
-        is_said = f"schema_of_variant(typed.{field}) = 'STRING' AND text.{field} NOT IN ('', '[]')"
-        return f"IF({is_said}, text.{field}, NULL)" if strings_only else f"text.{field}"
-
+        text = f"item.{_MARK}{field}"
+        said = f"substring({text}, 2)"
+        if strings_only:
+            return f"IF(startswith({text}, '{_MARK}') AND {said} NOT IN ('', '[]'), {said}, NULL)"
+        unmarked = f"""regexp_replace({text}, r'"{_MARK}{_REST_OF_STRING}', '"$1')"""
+        return f"IF(startswith({text}, '{_MARK}'), {said}, {unmarked})"
+
+    items = f"transform({_objects(path)}, item -> from_json(item, '{_as_text(fields)}'))"
     values = ", ".join(f"{value(field)} AS {field}" for field in fields)
-    objects = f"""zip_with(
-        {_typed_items(path, fields)},
-        {_text_items(path, fields)},
-        (typed, text) -> IF(typed IS NULL, NULL, struct({values}))
-    )"""
-    return f"coalesce(array_compact({objects}), array())"
+    return f"transform({items}, item -> struct({values}))"
 
 
-def _typed_items(path: str, fields: Sequence[str]) -> str:
-    """The array's items with ``fields`` as variants. An item that is no object is null."""
-    item = ", ".join(f"{field} variant" for field in fields)
-    return f"try_variant_get(document, '$.{path}', 'array<struct<{item}>>')"
+def _as_text(fields: Sequence[str]) -> str:
+    return ", ".join(f"{_MARK}{field} string" for field in fields)
 
 
-def _text_items(path: str, fields: Sequence[str]) -> str:
-    """The same items with ``fields`` as text. Read one by one, an odd item spoils no other."""
+def _objects(path: str) -> str:
+    """The marked JSON of each object in the array at ``path``."""
+    keys = [_MARK + key for key in path.split(".")]
     schema = "array<string>"
-    for key in reversed(path.split(".")):
+    for key in reversed(keys):
         schema = f"struct<{key} {schema}>"
-    item = ", ".join(f"{field} string" for field in fields)
-    return f"transform(from_json(body, '{schema}').{path}, item -> from_json(item, '{item}'))"
+    items = f"from_json(document.{_MARK}regeocode, '{schema}').{'.'.join(keys)}"
+    return f"coalesce(filter({items}, item -> startswith(item, '{{')), array())"

@@ -48,7 +48,7 @@ def test_a_filter_repeats_neither_the_split_of_a_line_nor_the_parse_of_a_body(da
     plan = plan_of(parse_log(data.table("ad_log_lines")).where("requestmode = 1 AND appid != ''"))
     assert plan.count("split(line") == 1 and count_nodes(plan, "Exchange") == 0
     plan = plan_of(parse_responses(data.table("geocode_responses")).where("verdict = 'ok'"))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_all_tag_families_share_one_scan_and_stay_in_the_jvm(data, plan_of):

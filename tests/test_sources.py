@@ -3,6 +3,7 @@
 import gzip
 
 from adweave.plans import points
+from adweave.session import SETTINGS
 from adweave.sources import dictionaries
 from adweave.sources.ad_log import LOG_COLUMNS, parse_log
 from adweave.sources.lines import read_lines
@@ -60,13 +61,22 @@ def test_response_verdicts(spark):
         '{"status": 0, "status": 1, "regeocode": {"a": 1}}': "ok",
         '{"status": "0", "regeocode": {"a": 1}}': "failed",
         '{"status": true, "regeocode": {"a": 1}}': "failed",
+        **{usable.replace('"1"', status): "ok" for status in ("1.0", "1e0", "20e-1", '"+01"')},
+        **{usable.replace('"1"', status): "failed" for status in ("1.5", "0.0", '"1.0"', "[1]")},
+        '{"status": 1, "info": "a\\"", "info": "b\\\\", "regeocode": {"a": 1, "a": 2}}': "ok",
+        '{"status": 1, "regeocode": "{\\"a\\": 1}"}': "empty",
+        **dict.fromkeys([usable.replace('"', "'"), usable.replace("[]", "NaN")], "malformed"),
+        **dict.fromkeys([usable + ',{"seal": 1}', f"{usable},{usable}", '"{}"', "1"], "malformed"),
         "{}": "failed",
         '{"status": 1, "regeocode": []}': "empty",
         '{"status": 1, "regeocode": {}}': "empty",
         **dict.fromkeys([None, "", "null", f"[{usable}]", usable[:-1]], "malformed"),
         **dict.fromkeys([usable + "x", usable + ",1", usable + "]", usable * 2], "malformed"),
     }
-    bodies = spark.createDataFrame([(body,) for body in expected], "body string")
+    plain = spark.newSession()
+    for key in SETTINGS:
+        plain.conf.unset(key)
+    bodies = plain.createDataFrame([(body,) for body in expected], "body string")
     assert dict(parse_responses(bodies).select("body", "verdict").collect()) == expected
 
 
