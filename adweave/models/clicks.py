@@ -1,6 +1,6 @@
 """How likely a shown ad is to be clicked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.identifiers import FIRST_IDENTIFIER
@@ -8,6 +8,7 @@ from adweave.functions.metrics import CLICK, SHOW
 from adweave.functions.text import has_text
 from adweave.functions.times import time_text
 from adweave.models import learning
+from adweave.operators.joins import lookup
 from adweave.sources.ad_log import timed
 from adweave.storage.scratch import materialize
 
@@ -22,18 +23,21 @@ FEATURES = {
     "device_kind": "devicetype",
     "network": "networkmannername",
     "hour": "substring(requestdate, 12, 2)",
-    "user": FIRST_IDENTIFIER,
 }
 WIDTH = 1 << 15
 PRIOR = 5.0
 
+AVERAGE_SHOWS = 5
+"""A user's click rate starts out as if they had seen this many ads at the overall rate."""
+
 
 def shown_ads(log: DataFrame) -> DataFrame:
     """Per session with a show: its first show's time and features, and whether it was clicked."""
     events = timed(log.where(f"({SHOW} OR {CLICK}) AND {has_text('sessionid')}"))
-    show = f"struct(seconds, {', '.join(FEATURES)})"
+    described = learning.categories(FEATURES | {"user_id": FIRST_IDENTIFIER})
+    show = f"struct(seconds, {', '.join(FEATURES)}, user_id)"
     return (
-        events.selectExpr("sessionid", "requestmode", "seconds", *learning.categories(FEATURES))
+        events.selectExpr("sessionid", "requestmode", "seconds", *described)
         .groupBy("sessionid")
         .agg(
             F.expr(f"min(IF(requestmode = 2, {show}, NULL)) AS show"),
@@ -46,11 +50,29 @@ def shown_ads(log: DataFrame) -> DataFrame:
 
 def score_shows(log: DataFrame, first_scored_day: str, folder: str) -> DataFrame:
     """Learn from the shows before a day and give each later one its ``click_probability``."""
-    examples = learning.with_features(materialize(shown_ads(log)), list(FEATURES), WIDTH)
     is_earlier = F.col("show_time") < first_scored_day
+    shows = _with_user_lift(materialize(shown_ads(log)), is_earlier, folder)
+    examples = learning.with_features(materialize(shows), [*FEATURES, "user_lift"], WIDTH)
     model = learning.fit_classifier(examples.where(is_earlier), "clicked", folder, PRIOR)
     scored = learning.with_probability(model, examples.where(~is_earlier), "click_probability")
     scored = scored.select("sessionid", "show_time", "clicked", "click_probability")
     quality = learning.classifier_quality(scored, F.col("clicked") == 1, F.col("click_probability"))
     learning.save_quality(quality, folder)
     return scored
+
+
+def _with_user_lift(shows: DataFrame, is_earlier: Column, folder: str) -> DataFrame:
+    """Add the logarithm of how much more than average each show's user clicked on earlier shows.
+
+    The counts are saved as part of the model. A show that is learned from leaves itself out.
+    """
+    earlier = shows.where(is_earlier)
+    (overall,) = earlier.selectExpr("(count_if(clicked = 1) + 1) / (count(*) + 2)").first()
+    counts = F.count("*").alias("n_shows"), F.sum("clicked").alias("n_clicks")
+    earlier.where("user_id != ''").groupBy("user_id").agg(*counts).write.parquet(f"{folder}/users")
+    users = shows.sparkSession.read.parquet(f"{folder}/users")
+    own = is_earlier.cast("int")
+    clicks = F.col("n_clicks") - own * F.col("clicked") + AVERAGE_SHOWS * overall
+    lift = F.log(clicks / (F.col("n_shows") - own + AVERAGE_SHOWS) / overall)
+    joined = lookup(shows, users, ["user_id"], stored=True)
+    return joined.select(*shows.columns, F.coalesce(lift, F.lit(0)).alias("user_lift"))

@@ -8,35 +8,37 @@ from pyspark.sql.types import StructType
 
 from adweave.models import learning
 from adweave.operators.joins import lookup
+from adweave.operators.ordering import with_running_total
 from adweave.storage.scratch import materialize, new_folder
 
-DIMENSIONS = 1 << 15
 SEGMENTS = 8
 LOOKALIKE_PRIOR = 1.0
 
 
-def unit_vectors(user_tags: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """A stored table of each user's ``n_tags`` and tag weights as ``features`` of length 1.
+def unit_vectors(user_tags: DataFrame, folder: str) -> DataFrame:
+    """A stored table of each user's ``n_tags`` and stored tag weights as ``features`` of length 1.
 
-    Tags are hashed to dimensions, which bounds a vector however many tags its user has and needs no
-    vocabulary in one place.
+    Every tag has a dimension of its own, which the table ``vocabulary`` in ``folder`` records.
     """
+    spark = user_tags.sparkSession
+    numbered, n_distinct = with_running_total(user_tags.select("tag").distinct(), ["tag"])
+    numbered.selectExpr("tag", "int(start) AS index").write.parquet(f"{folder}/vocabulary")
+    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     entries = (
-        user_tags.groupBy("user_id", F.pmod(F.hash("tag"), F.lit(dimensions)).alias("index"))
-        .agg(F.sum("weight").cast("double").alias("weight"), F.count("*").alias("n_tags"))
+        lookup(user_tags, vocabulary, ["tag"], "inner", stored=True)
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(
-            F.sum("n_tags").alias("n_tags"),
-            F.expr("sqrt(sum(weight * weight)) AS length"),
+            F.count("*").alias("n_tags"),
+            F.expr("sqrt(sum(pow(weight, 2))) AS length"),
             F.expr("sort_array(collect_list(struct(index, weight))) AS entries"),
         )
     )
     # This struct is how Parquet holds a sparse vector, so it reads back as one without any Python.
     sparse = f"""struct(
-        0Y AS type, {dimensions} AS size, entries.index AS indices,
+        0Y AS type, {max(n_distinct, 1)} AS size, entries.index AS indices,
         transform(entries.weight, weight -> weight / length) AS values
     )"""
-    spark = user_tags.sparkSession
     path = new_folder(spark, "vectors")
     entries.selectExpr("user_id", "n_tags", f"{sparse} AS features").write.parquet(path)
     schema = StructType.fromDDL("user_id string, n_tags bigint").add("features", VectorUDT())
@@ -46,7 +48,7 @@ def unit_vectors(user_tags: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
 def segment_users(user_tags: DataFrame, folder: str, segments: int = SEGMENTS) -> DataFrame:
     """Put each user into a ``segment`` by k-means, and save each segment's size and centre."""
     user_tags = materialize(user_tags)
-    users = unit_vectors(user_tags)
+    users = unit_vectors(user_tags, folder)
     n_users = users.count()
     if n_users == 0:
         return users.select("user_id", "n_tags", F.lit(0).alias("segment"))
@@ -64,7 +66,7 @@ def segment_users(user_tags: DataFrame, folder: str, segments: int = SEGMENTS) -
 
 
 def _save_segments(user_tags: DataFrame, assigned: DataFrame, folder: str) -> None:
-    """The centres are given by tag and not by hashed dimension, so that people can read them."""
+    """The centres are given by tag and not by dimension, so that people can read them."""
     assigned.groupBy("segment").agg(F.count("*").alias("n_users")).write.parquet(f"{folder}/sizes")
     sizes = assigned.sparkSession.read.parquet(f"{folder}/sizes")
     lengths = user_tags.groupBy("user_id").agg(F.expr("sqrt(sum(pow(weight, 2))) AS length"))
@@ -86,7 +88,8 @@ def score_lookalikes(user_tags: DataFrame, audience: DataFrame, folder: str) ->
     The users outside the audience, who are the ones to reach, are also written to ``prospects``.
     """
     members = audience.select("user_id").distinct().withColumn("in_audience", F.lit(True))
-    users = materialize(unit_vectors(user_tags).join(members, "user_id", "left").fillna(False))
+    vectors = unit_vectors(materialize(user_tags), folder)
+    users = materialize(vectors.join(members, "user_id", "left").fillna(False))
     model = learning.fit_classifier(users, "in_audience", folder, LOOKALIKE_PRIOR)
     scored = learning.with_probability(model, users, "score")
     scored.where("NOT in_audience").select("user_id", "score").write.parquet(f"{folder}/prospects")

@@ -5,12 +5,13 @@ one of them has a plain identifier and the other its digest, the truth is known.
 model what being the same person looks like in addresses, places, device models, apps and hours, and
 the model then judges the pairs that no identifier can settle.
 
-A person's values of each trait are kept as a bit mask. Masks merge before a shuffle and stay the
-same size however much traffic a person has, so comparing two persons takes no join of their rows.
+A person's values of each trait are kept as a sketch: those with the smallest hashes. It is exact
+for nearly everybody, and for the busiest persons a fair sample that never fills up, so comparing
+two persons takes no join of their rows.
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.geohash import cell_number, cell_x, cell_y
@@ -19,7 +20,9 @@ from adweave.functions.text import has_text
 from adweave.functions.times import DAY, HOUR, read_seconds
 from adweave.models import learning
 from adweave.operators.columns import with_computed
+from adweave.operators.grouping import top_per_group
 from adweave.operators.joins import lookup
+from adweave.operators.ordering import neighbours
 from adweave.plans import identity
 from adweave.storage.scratch import materialize
 
@@ -40,6 +43,8 @@ MEETING_POINTS = (
     ("address", "place", "model"),
 )
 
+PARTNERS_PER_VISIT = 8
+SKETCH_SIZE = 64
 HELD_OUT_ONE_IN = 5
 PRIOR = 0.1
 
@@ -49,96 +54,97 @@ def probable_links(log: DataFrame, folder: str, min_probability: float = 0.5) ->
 
     Persons are those resolved without hubs, since a group of strangers shares something with
     everybody. ``digest_match`` tells whether their identifiers prove the link, disprove it, or
-    (null) cannot be compared. The quality on held-out pairs is saved beside the model.
+    (null) cannot be compared. Saved beside the model are the compared ``pairs``, the quality on the
+    held-out ones, and the recall over all pairs that digests prove, whether they ever meet or not.
     """
     persons = identity.resolve_persons_guarded(log).where("NOT is_hub").drop("is_hub")
     sightings = _sightings(log, persons)
-    pairs = _compare(_candidates(sightings), _describe(persons, sightings))
-    examples = materialize(pairs).withColumn("features", array_to_vector("features"))
-
-    settled = examples.where("digest_match IS NOT NULL")
-    model = learning.fit_classifier(settled.where("NOT held_out"), "digest_match", folder, PRIOR)
-    tested = learning.with_probability(model, settled.where("held_out"), "same")
-    quality = learning.classifier_quality(tested, F.col("digest_match"), F.col("same"))
-    learning.save_quality(quality, folder)
+    described = _describe(persons, sightings)
+    _compare(_candidates(sightings, described), described).write.parquet(f"{folder}/pairs")
+    pairs = log.sparkSession.read.parquet(f"{folder}/pairs")
+    examples = pairs.withColumn("features", array_to_vector("features"))
 
+    training = examples.where("digest_match IS NOT NULL AND NOT held_out")
+    model = learning.fit_classifier(training, "digest_match", folder, PRIOR)
     scored = learning.with_probability(model, examples, "same")
-    return scored.where(F.col("same") > min_probability).selectExpr(
+    links = scored.where(F.col("same") > min_probability)
+
+    tested = scored.where("digest_match IS NOT NULL AND held_out")
+    quality = learning.classifier_quality(tested, F.col("digest_match"), F.col("same"))
+    n_proven = described.groupBy("truth").count().selectExpr("sum(count * (count - 1) DIV 2)")
+    recalls = {
+        name: F.try_divide(found.selectExpr("count_if(digest_match)").scalar(), "n_proven_pairs")
+        for name, found in (("candidate_recall", pairs), ("recall", links))
+    }
+    learning.save_quality(
+        quality.withColumn("n_proven_pairs", n_proven.scalar()).withColumns(recalls), folder
+    )
+    return links.selectExpr(
         "person_a", "person_b", "same AS probability", "digest_match", "held_out"
     )
 
 
 def _sightings(log: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per person, address, place and device model: the log rows and the masks of their traits."""
-    spot = ["address", "place", "model"]
-    bits = {trait: f"shiftleft(1L, hash({trait}) & 63)" for trait in TRAITS}
-    bits["hour"] = "shiftleft(1L, int(hour))"
+    """The distinct combinations of traits that each person's log rows have."""
     by_identifier = (
         with_computed(log, **TRAITS)
         .selectExpr(f"explode_outer({ALL_IDENTIFIERS}) AS identifier", *TRAITS)
         .where("identifier IS NOT NULL")
-        .groupBy("identifier", *spot)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.expr(f"bit_or(IF({t} IS NULL, 0, {bits[t]})) AS {t}_mask") for t in TRAITS),
-        )
-    )
-    return materialize(
-        lookup(by_identifier, persons, ["identifier"], "inner")
-        .groupBy("person_id", *spot)
-        .agg(F.max("n_rows").alias("n_rows"), *_merged_masks())
+        .distinct()
     )
-
-
-def _merged_masks() -> list[Column]:
-    return [F.bit_or(f"{trait}_mask").alias(f"{trait}_mask") for trait in TRAITS]
+    by_person = lookup(by_identifier, persons, ["identifier"], "inner").drop("identifier")
+    return materialize(by_person.distinct())
 
 
 def _describe(persons: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per person: the masks of their traits and of their ``kinds`` of identifier, and as ``truth``
+    """Per person: a sketch of each trait, a mask of their ``kinds`` of identifier, and as ``truth``
     the larger person that matching digests put them in."""
+    hashes = ", ".join(f"IF({trait} IS NULL, NULL, xxhash64({trait}))" for trait in TRAITS)
+    values = sightings.selectExpr("person_id", f"posexplode(array({hashes})) AS (trait, value)")
+    smallest = top_per_group(
+        values.distinct(), ["person_id", "trait"], [F.asc_nulls_last("value")], SKETCH_SIZE, "rank"
+    )
+    sketches = smallest.groupBy("person_id").agg(
+        *(
+            F.expr(f"sort_array(collect_list(IF(trait = {number}, value, NULL))) AS {trait}")
+            for number, trait in enumerate(TRAITS)
+        )
+    )
     kinds = ", ".join(map(repr, KINDS.values()))
     bit = f"shiftleft(1, int(array_position(array({kinds}), {kind_of('identifier')})) - 1)"
+    masks = persons.groupBy("person_id").agg(F.expr(f"bit_or({bit}) AS kinds"))
     matches = identity.digest_links(persons.select("identifier"))
     merged = identity.persons_of(persons.toDF("src", "dst").union(matches))
     return materialize(
-        sightings.groupBy("person_id")
-        .agg(*_merged_masks())
-        .join(persons.groupBy("person_id").agg(F.expr(f"bit_or({bit}) AS kinds")), "person_id")
-        .join(merged.toDF("person_id", "truth"), "person_id")
+        sketches.join(masks, "person_id").join(merged.toDF("person_id", "truth"), "person_id")
     )
 
 
-def _candidates(sightings: DataFrame) -> DataFrame:
-    """Everyone seen at a meeting point, paired with its host, the person seen there most.
+def _candidates(sightings: DataFrame, described: DataFrame) -> DataFrame:
+    """Everyone seen at a meeting point, paired with the visitors there who are most like them.
 
-    Sameness is transitive, so links to the host are enough to join the parts of the person whose
-    home it is, and a carrier's gateway costs one pair per person. A ``privacy`` is near 1 for a
-    point that few share, and 0 where the pair does not meet.
+    A small crowd gives all its pairs, and a carrier's gateway a fixed number per person. A
+    ``privacy`` is near 1 for a point that few share, and 0 where the pair does not meet.
     """
     points = ", ".join(
-        f"IF({' IS NULL OR '.join(traits)} IS NULL, NULL, xxhash64({', '.join(traits)}))"
-        for traits in MEETING_POINTS
+        f"IF({' IS NULL OR '.join(traits)} IS NULL, NULL, xxhash64({kind}, {', '.join(traits)}))"
+        for kind, traits in enumerate(MEETING_POINTS)
     )
     visits = materialize(
-        sightings.selectExpr("person_id", "n_rows", f"posexplode(array({points})) AS (kind, point)")
-        .where("point IS NOT NULL")
-        .groupBy("kind", "point", "person_id")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-    hosts = materialize(
-        visits.groupBy("kind", "point")
-        .agg(F.count("*").alias("crowd"), F.expr("max((n_rows, person_id)).person_id AS host"))
-        .where("crowd > 1")
+        sightings.selectExpr("person_id AS member", f"posexplode(array({points})) AS (kind, block)")
+        .where("block IS NOT NULL")
+        .distinct()
     )
-    privacy = [f"max(IF(kind = {kind}, 1 / log2(crowd), 0))" for kind in range(len(MEETING_POINTS))]
+    crowds = materialize(visits.groupBy("kind", "block").count().where("count > 1"))
+    in_company = lookup(visits, crowds.select("block"), ["block"], "left_semi", stored=True)
+    # The first value of a sketch is a MinHash, so alike persons sort next to each other.
+    order = ["model", "place", "address", "app"]
+    looks = described.selectExpr("person_id AS member", *(f"get({t}, 0) AS {t}" for t in order))
+    met = neighbours(lookup(in_company, looks, ["member"], "inner"), order, PARTNERS_PER_VISIT)
+    privacy = [f"max(IF(kind = {kind}, 1 / log2(count), 0))" for kind in range(len(MEETING_POINTS))]
     return (
-        lookup(visits, hosts, ["kind", "point"], "inner", stored=True)
-        .where("person_id != host")
-        .groupBy(
-            F.least("person_id", "host").alias("person_a"),
-            F.greatest("person_id", "host").alias("person_b"),
-        )
+        lookup(met, crowds, ["block"], "inner")
+        .groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b"))
         .agg(F.expr(f"array({', '.join(privacy)}) AS privacy"))
     )
 
@@ -148,10 +154,7 @@ def _compare(pairs: DataFrame, described: DataFrame) -> DataFrame:
     for side in "ab":
         one = described.selectExpr(f"person_id AS person_{side}", f"struct(*) AS {side}")
         pairs = lookup(pairs, one, [f"person_{side}"], "inner")
-    overlaps = ", ".join(
-        f"bit_count({a} & {b}) / greatest(least(bit_count({a}), bit_count({b})), 1)"
-        for a, b in ((f"a.{trait}_mask", f"b.{trait}_mask") for trait in TRAITS)
-    )
+    overlaps = ", ".join(_overlap(f"a.{trait}", f"b.{trait}") for trait in TRAITS)
     return pairs.selectExpr(
         "person_a",
         "person_b",
@@ -161,6 +164,14 @@ def _compare(pairs: DataFrame, described: DataFrame) -> DataFrame:
     )
 
 
+def _overlap(a: str, b: str) -> str:
+    """The share of the smaller set that is in the other, over the hashes that both sketches span."""
+    last = SKETCH_SIZE - 1
+    beyond = f"value > least(get({a}, {last}), get({b}, {last}))"
+    sizes = ", ".join(f"size(filter({each}, value -> ({beyond}) IS NOT TRUE))" for each in (a, b))
+    return f"size(array_intersect({a}, {b})) / greatest(least({sizes}), 1)"
+
+
 def _comparable(a: str, b: str) -> str:
     """Whether two masks hold an identifier in a common form. A plain one gives both its digests."""
     n = len(PLAIN_KINDS)

@@ -36,16 +36,19 @@ _LOG_LIMIT = 700
 
 
 def won_auctions(log: DataFrame) -> DataFrame:
-    """One row per won session: the time, price and features of its first and then cheapest win."""
+    """One row per won session: the time and price of its first and then cheapest win.
+
+    The features are those of a first win too, but the price has no say in which of several.
+    """
     wins = timed(log.where(f"{WON} AND {finite('winprice')} > 0 AND {has_text('sessionid')}"))
     numbers = [f"{value} AS {name}" for name, value in NUMBERS.items()]
     features = [*learning.categories(CATEGORIES), *numbers]
-    win = F.struct("seconds", "winprice", *CATEGORIES, *NUMBERS)
+    outcome, auction = F.struct("seconds", "winprice"), F.struct("seconds", *CATEGORIES, *NUMBERS)
     return (
         wins.selectExpr("sessionid", "seconds", "winprice", *features)
         .groupBy("sessionid")
-        .agg(F.min(win).alias("win"))
-        .selectExpr("sessionid", f"{time_text('win.seconds')} AS win_time", "win.*")
+        .agg(F.min(outcome)["winprice"].alias("winprice"), F.min(auction).alias("win"))
+        .selectExpr("sessionid", f"{time_text('win.seconds')} AS win_time", "winprice", "win.*")
     )
 
 

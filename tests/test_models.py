@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave.jobs import models as jobs
-from adweave.models import clicks, prices
+from adweave.models import clicks, interests, links, prices
 from adweave.queries import models as queries
 from adweave.queries.models import FIRST_SCORED_DAY
 from adweave.queries.plain_sql import plain_sql
 from adweave.sources.dataset import Dataset
+from adweave.storage.scratch import materialize
 from tests.measures import cluster_fit, roc_area
-from tests.support import read_text, run_sql, write_dataset
+from tests.support import WON, log_frame, read_text, run_sql, write_dataset
 
 
 @pytest.fixture
@@ -58,6 +59,21 @@ def test_prices_are_predicted_without_seeing_later_ones(sample, tmp_path):
     assert np.allclose(other.orderBy("sessionid").toPandas().predicted_price, found.predicted_price)
 
 
+def test_swapping_tied_prices_changes_no_feature(spark):
+    def auction(*winprices: float):
+        win = WON | {"sessionid": "s", "requestdate": "2024-06-15 10:00:00"}
+        rows = [win | {"bidfloor": 9.0**n, "winprice": price} for n, price in enumerate(winprices)]
+        return prices.won_auctions(log_frame(spark, *rows)).collect()
+
+    assert auction(100.0, 200.0) == auction(200.0, 100.0)
+
+
+def test_distinct_keywords_have_distinct_dimensions(spark, tmp_path):
+    tags = spark.range(70_000).selectExpr("string(id % 7) user_id", "'K' || id tag", "1L weight")
+    vectors = interests.unit_vectors(materialize(tags), str(tmp_path)).collect()
+    assert sorted(n for row in vectors for n in row.features.indices) == list(range(70_000))
+
+
 def test_segments_are_tight_saved_and_repeatable(spark, sample, tmp_path):
     def segment(name: str):
         paths = sample.path("ad_log"), sample.path("stop_words"), str(tmp_path / name)
@@ -90,11 +106,26 @@ def test_without_an_audience_all_scores_are_equal(spark, awkward_folder, tmp_pat
 
 def test_probable_links_hold_on_pairs_kept_out_of_training(spark, data_root, tmp_path):
     log = Dataset(spark, str(data_root / "sf0.1")).path("ad_log")
-    links = jobs.link_persons(spark, log, str(tmp_path)).toPandas()
-    checked = links.digest_match[links.held_out].dropna()
+    found = jobs.link_persons(spark, log, str(tmp_path)).toPandas()
+    checked = found.digest_match[found.held_out].dropna()
     assert len(checked) >= 50 and checked.mean() >= 0.9
-    assert saved_quality(tmp_path)["roc_area"] >= 0.95
-    assert not links.duplicated(["person_a", "person_b"]).any()
+    quality = saved_quality(tmp_path)
+    assert quality["roc_area"] >= 0.95
+    assert quality["recall"] == found.digest_match.sum() / quality["n_proven_pairs"]
+    assert quality["recall"] <= quality["candidate_recall"] <= 1
+    assert not found.duplicated(["person_a", "person_b"]).any()
+
+
+def test_all_visitors_of_an_address_are_compared_and_busy_persons_stay_apart(spark, tmp_path):
+    rows = [{"imei": "stranger", "ip": "home"}] * 9 + [{"imei": "half", "ip": "home"}]
+    rows += [{"mac": "other half", "ip": "home"}]
+    rows += [{"imei": who, "ip": f"{who} {n}"} for who in "xy" for n in range(1000)]
+    rows += [{"imei": who, "ip": "gateway"} for who in "xy"]
+    links.probable_links(log_frame(spark, *rows), str(tmp_path))
+    compared = spark.read.parquet(str(tmp_path / "pairs")).collect()
+    address_overlaps = {(row.person_a, row.person_b): row.features[0] for row in compared}
+    assert address_overlaps["IM: half", "MC: other half"] == 1
+    assert address_overlaps["IM: x", "IM: y"] < 0.05
 
 
 OUTPUT_RANGES = [
