@@ -39,9 +39,10 @@ class Commit(NamedTuple):
 class CommitTable:
     """A table whose content is all rows of all its commits.
 
-    ``partition_by`` names text columns that divide each commit into folders. With
-    ``compact_after``, a table of that many commits is compacted before the next is written, which
-    bounds the work of a read. The folders that a compaction took in are no longer read.
+    ``partition_by`` names text columns that divide each commit into folders, and ``sort_by`` those
+    that order each file, so that a selection by them skips most pages. With ``compact_after``, a
+    table of that many commits is compacted before the next is written, which bounds the work of a
+    read. The folders that a compaction took in are no longer read.
     """
 
     def __init__(
@@ -51,6 +52,7 @@ class CommitTable:
         schema: str,
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         compact_after: int | None = None,
     ):
         self.spark = spark
@@ -58,6 +60,7 @@ class CommitTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self.compact_after = compact_after
 
     def commits(self) -> list[Commit]:
@@ -110,6 +113,8 @@ class CommitTable:
         attempts = files.glob(self.spark, f"{self.path}/{COMMIT_NO}=*")
         number = 1 + max((int(folder.rpartition("=")[2]) for folder in attempts), default=0)
         commit = Commit(number, label)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         (
             rows.selectExpr(*(f"`{name}`" for name in self.columns))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -136,9 +141,11 @@ class CommitTable:
         """The rows of the live commits before they are combined, with their ``commit_no``."""
         return self.scan(self.live_commits())
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table's content. ``where`` may narrow it by key or partition columns."""
-        commits = self.live_commits()
+    def read(
+        self, where: Column | None = None, commits: Sequence[Commit] | None = None
+    ) -> DataFrame:
+        """The content of all ``commits`` or some. ``where`` may test key or partition columns."""
+        commits = self.live_commits() if commits is None else commits
         history = self.scan(commits)
         if where is not None:
             history = history.where(where)

@@ -1,61 +1,93 @@
 """One event per ad chance and kind, out of redelivered lines and retried callbacks."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero, read_int
 from adweave.functions.text import has_text
 from adweave.jobs.stores import COMPACT_AFTER
-from adweave.sources.ad_log import LOG_SCHEMA, accepted_fields, parse_log, raw_field
+from adweave.operators.joins import lookup
+from adweave.sources.ad_log import LOG_COLUMNS, LOG_SCHEMA, accepted_fields, parse_log, raw_field
 from adweave.sources.dataset import SCHEMAS
-from adweave.storage.commits import Commit, CommitTable
+from adweave.storage.commits import CommitTable, UpsertTable
+from adweave.storage.scratch import materialize
 from adweave.streaming.runner import read_stream, run_stream
 
 # A line without a session is an event by itself.
-_EVENT_KEY = ("sessionid", "requestmode", f"IF({has_text('sessionid')}, NULL, line_no)")
+_EVENT = f"struct(sessionid, requestmode, IF({has_text('sessionid')}, 0, line_no) AS lone) AS event"
+
+
+class EventTable:
+    """Distinct events with all log columns.
 
+    An event's wide row is written once, and again only if an earlier line of it turns up. All else
+    that later batches learn is a narrow correction: a line's new ``n_copies``, or 0 if an earlier
+    line has replaced it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        counted = "line_no bigint, n_copies bigint"
+        self.rows = CommitTable(
+            spark, f"{folder}/events", f"{counted}, {LOG_SCHEMA}", compact_after=COMPACT_AFTER
+        )
+        self.corrections = UpsertTable(
+            spark, f"{folder}/corrections", counted, ["line_no"], compact_after=COMPACT_AFTER
+        )
 
-class EventTable(CommitTable):
-    """Events with all log columns. Of several commits of one event the first line stands, and the
-    copies add up."""
+    def read(self) -> DataFrame:
+        """Every event once. Only corrections too large to broadcast make it shuffle."""
+        return self._corrected(self.rows.read()).select("line_no", "n_copies", *LOG_COLUMNS)
+
+    def add(self, lines: DataFrame, label: str) -> None:
+        """Take in a batch of ``event``, ``line_no`` and ``line``, or finish one that was begun."""
+        if self.corrections.find(label):
+            return
+        # Copies are folded while they are still one text each; only the survivors are typed.
+        firsts = lines.groupBy("event").agg(
+            F.min("line_no").alias("line_no"),
+            F.count("*").alias("n_new"),
+            F.min_by("line", "line_no").alias("line"),
+        )
+        kept = ["line_no", "n_copies"]
+        earlier = [commit for commit in self.rows.live_commits() if commit.label != label]
+        if not earlier:
+            self.rows.commit(parse_log(firsts.withColumnRenamed("n_new", "n_copies"), kept), label)
+            return
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"line_no bigint, n_copies bigint, {LOG_SCHEMA}"
-        super().__init__(spark, path, schema, compact_after=COMPACT_AFTER)
+        firsts = materialize(firsts)
+        stored = self.rows.scan(earlier).selectExpr(_EVENT, *kept)
+        repeated = lookup(stored, firsts.select("event"), ["event"], "left_semi", stored=True)
+        known = self._corrected(materialize(repeated)).selectExpr(
+            "event", "line_no AS known_line", "n_copies AS n_known"
+        )
+        merged = firsts.join(known, "event", "left").selectExpr(
+            "*", "n_new + coalesce(n_known, 0) AS n_copies", "line_no < known_line AS replaces"
+        )
+        self.rows.commit(parse_log(merged.where("replaces IS NOT FALSE"), kept), label)
+        corrections = merged.where("known_line IS NOT NULL").selectExpr(
+            "known_line AS line_no", "IF(replaces, 0, n_copies) AS n_copies"
+        )
+        self.corrections.commit(corrections, label)
 
-    def _fold(self, history: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        # An event has at most one row per commit, so the window stays small.
-        event = Window.partitionBy(*map(F.expr, _EVENT_KEY))
+    def _corrected(self, rows: DataFrame) -> DataFrame:
+        if not self.corrections.commits():
+            return rows
+        latest = materialize(self.corrections.read().toDF("line_no", "corrected"))
         return (
-            history.withColumns(
-                {"n_copies": F.sum("n_copies").over(event), "first": F.min("line_no").over(event)}
-            )
-            .where("line_no = first")
-            .drop("first")
+            lookup(rows, latest, ["line_no"], stored=True)
+            .withColumn("n_copies", F.coalesce("corrected", "n_copies"))
+            .where("n_copies > 0")
         )
 
 
 def stream_distinct_events(spark: SparkSession, log_lines: str, folder: str) -> DataFrame:
     """Keep a table of distinct events as tables of raw lines, numbered across the feed, arrive."""
-    table = EventTable(spark, f"{folder}/events")
+    table = EventTable(spark, folder)
     lines = accepted_fields(read_stream(spark, log_lines, SCHEMAS["ad_log_lines"])).selectExpr(
         "line_no",
         "line",
         f"{raw_field('sessionid')} AS sessionid",
         f"{or_zero(read_int(raw_field('requestmode')))} AS requestmode",
     )
-
-    def add_events(batch: DataFrame, label: str) -> None:
-        # Copies are folded while they are still one text each; only the survivors are typed.
-        firsts = batch.groupBy(*map(F.expr, _EVENT_KEY)).agg(
-            F.min("line_no").alias("line_no"),
-            F.count("*").alias("n_copies"),
-            F.min_by("line", "line_no").alias("line"),
-        )
-        kept = ["line_no", "n_copies"]
-        table.commit(parse_log(firsts.select(*kept, "line"), kept), label)
-
-    run_stream(lines, folder, add_events)
+    run_stream(lines.selectExpr(_EVENT, "line_no", "line"), folder, table.add)
     return table.read()

@@ -1,34 +1,47 @@
 """Revisit time-bounded results when late events arrive."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import floor_div
-from adweave.functions.times import DAY
+from adweave.functions.times import DAY, HOUR
 from adweave.jobs.stores import COMPACT_AFTER
 from adweave.operators.joins import lookup
-from adweave.storage.commits import COMMIT_NO, CommitTable
+from adweave.storage.commits import CommitTable
 from adweave.storage.scratch import materialize
 
+KEY_BUCKETS = 256
+MAX_RANGES = 200
+"""The most ranges of cells in the filter of a scan. Beyond it, the closest ranges are joined."""
+
+_CELLS_PER_DAY = KEY_BUCKETS * DAY // HOUR
+
 
 class EventHistory:
     """All events so far, for results that depend on one key's events over ``span`` seconds.
 
     Time is cut into slots of ``span``. A result that starts in one slot needs the events of that
     slot and the next, so a new event puts the results of its own and the previous slot in doubt.
-    Events are stored by day, and a batch reads back only the days around its own.
+
+    Events are stored by day and sorted by ``cell``: their hour, and then a bucket of their key. A
+    batch asks only for the cells that are due, and Parquet skips the pages of the others, so a late
+    event costs a few pages and not its whole day.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, span: int):
         if span > DAY:
             raise ValueError("the span must not exceed a day")
         self.key = key
-        self.slot = floor_div("seconds", span)
+        self.span = span
         self.table = CommitTable(
             spark,
             path,
-            f"{schema}, seconds bigint, day string",
+            f"{schema}, seconds bigint, cell bigint, day string",
             partition_by=["day"],
+            sort_by=["cell"],
             compact_after=COMPACT_AFTER,
         )
 
@@ -38,13 +51,35 @@ class EventHistory:
         Each event comes with the ``slot`` whose results it is needed for, and ``starts_here``
         tells whether it lies in that slot itself.
         """
-        dated = batch.distinct().selectExpr("*", f"string({floor_div('seconds', DAY)}) AS day")
-        new = self.table.scan([self.table.commit(dated, label)]).drop(COMMIT_NO)
-        days = {int(row.day) for row in new.select("day").distinct().collect()}
-        around = [str(day + step) for day in days for step in (-1, 0, 1)]
-
-        slots = f"explode(array({self.slot} - 1, {self.slot})) AS slot"
+        placed = batch.distinct().selectExpr(
+            "*",
+            f"{self._cell(floor_div('seconds', HOUR))} AS cell",
+            f"string({floor_div('seconds', DAY)}) AS day",
+        )
+        new = self.table.scan([self.table.commit(placed, label)])
+        slot = floor_div("seconds", self.span)
+        slots = f"explode(array({slot} - 1, {slot})) AS slot"
         due = materialize(new.selectExpr(self.key, slots).distinct())
-        events = self.table.read(F.col("day").isin(around)).drop("day").selectExpr("*", slots)
+        events = self.around(due).selectExpr("*", slots)
         needed = lookup(events, due, [self.key, "slot"], "left_semi", stored=True)
-        return needed.selectExpr("*", f"slot = {self.slot} AS starts_here")
+        return needed.selectExpr("*", f"slot = {slot} AS starts_here")
+
+    def around(self, due: DataFrame) -> DataFrame:
+        """The stored events of all cells that the results of some keys and slots can depend on."""
+        first, last = (floor_div(f"(slot * {self.span} + {n})", HOUR) for n in (0, 2 * self.span - 1))
+        hours = due.selectExpr(self.key, f"explode(sequence({first}, {last})) AS hour")
+        cells = sorted(cell for (cell,) in hours.selectExpr(self._cell("hour")).distinct().collect())
+        in_days = F.col("day").isin([str(day) for day in {cell // _CELLS_PER_DAY for cell in cells}])
+        in_cells = " OR ".join(f"(cell >= {low} AND cell <= {high})" for low, high in _ranges(cells))
+        return self.table.read(in_days & F.expr(in_cells or "false")).drop("cell", "day")
+
+    def _cell(self, hour: str) -> str:
+        return f"{hour} * {KEY_BUCKETS} + pmod(xxhash64({self.key}), {KEY_BUCKETS})"
+
+
+def _ranges(cells: Sequence[int]) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that hold the sorted cells, parted at their widest gaps."""
+    gaps = [(before, after) for before, after in pairwise(cells) if after - before > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([*cells[:1], *(end for gap in widest for end in gap), *cells[-1:]])
+    return list(zip(ends[::2], ends[1::2]))
