@@ -1,19 +1,21 @@
 """Keep mergeable summaries of who used each app."""
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.jobs import stores
 from adweave.jobs.stores import open_log
 from adweave.plans import estimates
+from adweave.sources.lines import FILE_NAME
+from adweave.storage.deliveries import Deliveries
 
 
 def update_app_reach(spark: SparkSession, log: str, store: str) -> DataFrame:
     """Add a typed log's sketches to the store, and estimate each app's users from the store alone.
 
-    A log is known by its path, and one that was added before is not added again.
+    Each Parquet file of the log is added once, so a folder may grow and ranges of days may overlap.
+    A log that was written anew has new files, and would count again.
     """
     table = stores.reach_store(spark, store)
-    table.commit(estimates.reach_sketches(open_log(spark, log)), sha256(log.encode()).hexdigest())
+    rows = open_log(spark, log).selectExpr("*", FILE_NAME)
+    Deliveries(table).load(rows, estimates.reach_sketches)
     return estimates.app_reach(table.read())

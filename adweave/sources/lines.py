@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from adweave.operators.joins import lookup
 from adweave.storage.scratch import materialize
 
+FILE_NAME = "replace(_metadata.file_path, ':///', ':/') AS file_name"
+"""The file that a row was read from."""
+
 
 def is_table(path: str) -> bool:
     """Whether ``path`` names lines captured as Parquet rather than text files."""
@@ -18,7 +21,8 @@ def read_lines(
     """Read text files, or lines already captured in a table whose path ends in ``.parquet``.
 
     Lines of text files are numbered from 1 within their file. That takes a pass over the text, so
-    jobs that need no ``line_no`` turn ``numbered`` off.
+    jobs that need no ``line_no`` turn ``numbered`` off. A text file's ``file_name`` is its whole
+    path, spelled one way, since hourly files in daily folders repeat their names.
     """
     if is_table(path):
         schema = f"file_name string, line_no bigint, {column} string"
@@ -26,21 +30,22 @@ def read_lines(
         return lines if numbered else lines.drop("line_no")
     text = spark.read.text(path)
     if not numbered:
-        return text.selectExpr("_metadata.file_name", f"value AS {column}")
+        return text.selectExpr(FILE_NAME, f"value AS {column}")
     return _numbered(text).withColumnRenamed("value", column)
 
 
 def _numbered(text: DataFrame) -> DataFrame:
     """A line's number is its place in its split plus the lengths of the file's earlier splits."""
-    split = ["file_path", "file_block_start"]
+    split = ["file_name", "file_block_start"]
     lines = materialize(
         text.selectExpr(
-            *(f"_metadata.{name}" for name in ("file_name", *split)),
+            FILE_NAME,
+            "_metadata.file_block_start",
             "monotonically_increasing_id() AS position",
             "value",
         )
     )
-    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
+    up_to_here = Window.partitionBy("file_name").orderBy("file_block_start")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
