@@ -12,7 +12,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.jobs import geocoding, identity, loading, models, profiles, reach, reports
+from adweave.jobs import erasure, geocoding, identity, loading, models, profiles, reach, reports
 from adweave.queries.index import named_queries
 from adweave.session import session_builder
 from adweave.sources.dataset import Dataset
@@ -62,6 +62,7 @@ JOBS: Sequence[Callable] = (
     reports.app_report,
     reports.daily_reports,
     reports.merge_daily_metrics,
+    reports.sql_report,
     reach.update_app_reach,
     identity.merge_identities,
     identity.list_groups,
@@ -73,11 +74,13 @@ JOBS: Sequence[Callable] = (
     profiles.read_profile_cells,
     profiles.export_audience,
     profiles.export_stored_audience,
+    erasure.erase_persons,
     geocoding.import_area_cache,
     geocoding.update_area_cache,
     geocoding.list_cells_to_fetch,
     geocoding.fetch_responses,
     geocoding.build_point_catalog,
+    geocoding.point_footfall,
     metrics.stream_hourly_metrics,
     users.stream_daily_profiles,
     users.stream_persons,
@@ -93,6 +96,7 @@ JOBS: Sequence[Callable] = (
 # These publish nothing, so they print their first rows unless told to save them.
 INSPECTIONS: Sequence[Callable] = (
     profiles.show_profile_store,
+    profiles.look_up_profiles,
     profiles.decay_profiles,
     profiles.compare_profiles,
     geocoding.count_point_types,

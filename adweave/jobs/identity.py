@@ -1,16 +1,13 @@
 """Keep the mapping from identifiers to persons, and list the groups of a contact graph."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adweave.jobs import stores
 from adweave.jobs.stores import open_log
-from adweave.operators.grouping import collect_in_parts
 from adweave.plans import identity
 from adweave.sources.ad_log import read_raw_log
 from adweave.sources.dataset import read_table
 from adweave.storage.commits import INITIAL, effect_of
-from adweave.storage.outputs import write_lines
 
 
 def merge_identities(
@@ -31,16 +28,14 @@ def merge_identities(
 
 
 def list_groups(spark: SparkSession, vertices: str, edges: str, output: str) -> DataFrame:
-    """Write one JSON line per connected group of a graph: its label and its members.
+    """List each connected group of a graph as JSON lines, one per member, under the group's label.
 
-    A group too large for one line goes on in further lines with the same label.
+    In the order of the files, a group's lines are one unbroken run, and each tells the group's
+    size. A group of any size has this layout, and a large one is written by many tasks.
     """
     members = identity.group_members(
         read_table(spark, "graph_vertices", vertices), read_table(spark, "graph_edges", edges)
     )
-    lists = collect_in_parts(members, ["component_id"], F.struct("vertex_id", "full_name", "age"))
-    listing = F.to_json(
-        F.struct("component_id", F.col("items").alias("members")), {"ignoreNullFields": "false"}
-    )
-    write_lines(lists.select(listing.alias("line")), output)
+    listing = members.select("component_id", "n_members", "vertex_id", "full_name", "age")
+    listing.orderBy("component_id", "vertex_id").write.json(output, ignoreNullFields=False)
     return members

@@ -1,6 +1,7 @@
 """The tables that jobs keep up to date from run to run."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from adweave.plans.profiles import CELL_KEY, CELL_PARTS_SCHEMA
 from adweave.sources.ad_log import LOG_SCHEMA, read_log
 from adweave.sources.dataset import SCHEMAS
 from adweave.sources.dictionaries import APP_NAMES_SCHEMA
-from adweave.storage.commits import CommitTable, SumTable, UpsertTable
+from adweave.storage.commits import COMMIT_NO, Commit, CommitTable, SumTable, UpsertTable
 
 COMPACT_AFTER = 32
 
@@ -59,10 +60,32 @@ def person_store(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, PERSONS_SCHEMA, ["identifier"], compact_after=COMPACT_AFTER)
 
 
-def profile_store(spark: SparkSession, path: str) -> UpsertTable:
-    """Profile cells. A run's files hold its ``run_day`` only, so reading one day skips the others
-    without a folder per label, and compacting them would gain nothing."""
-    return UpsertTable(spark, path, CELL_PARTS_SCHEMA, CELL_KEY)
+class RunTable(UpsertTable):
+    """Upserts whose keys include a ``run_day``.
+
+    A run's files hold its day only, so reading one day skips the others without a folder per label,
+    and compacting them would gain nothing. Only days that were written twice need merging.
+    """
+
+    def _fold(self, history: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        days = history.groupBy("run_day").agg((F.min(COMMIT_NO) < F.max(COMMIT_NO)).alias("rerun"))
+        reruns = [day for day, _ in days.where("rerun").collect()]
+        is_rerun = F.col("run_day").isin(reruns)
+        written_once = history.where(~is_rerun).select(*self.columns)
+        if not reruns:
+            return written_once
+        return written_once.union(super()._fold(history.where(is_rerun), commits))
+
+
+def profile_store(spark: SparkSession, path: str) -> RunTable:
+    """Profile cells."""
+    return RunTable(spark, path, CELL_PARTS_SCHEMA, CELL_KEY, sort_by=["run_day", "row_key"])
+
+
+def profile_owners(spark: SparkSession, path: str) -> RunTable:
+    """Beside the person profiles at ``path``: whose each identifier was in each run."""
+    schema, keys = f"{PERSONS_SCHEMA}, run_day string", ["run_day", "identifier"]
+    return RunTable(spark, f"{path}/owners", schema, keys, sort_by=keys)
 
 
 def reach_store(spark: SparkSession, path: str) -> CommitTable:

@@ -19,23 +19,31 @@ _SAMPLE_BYTES = 4 << 20
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, stored: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    stored: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner, left, semi or anti.
+    """Join ``rows`` to a ``table`` with few rows per key; ``how`` is inner, left, semi or anti.
 
     The table must come from files, directly or through filters and aggregates, so that its size is
     known. If it is small it is broadcast. Otherwise the join shuffles, with the rows of hot keys
-    dealt over many tasks and the table's row for such a key copied to each of them.
+    dealt over many tasks and the table's rows for such a key copied to each of them.
 
     Finding the hot keys takes a look at ``rows``, which are therefore materialized first unless
-    the caller says they are ``stored``, that is, cheap to read again.
+    the caller says they are ``stored``, that is, cheap to read again, or has ``key_counts``: the
+    keys with the ``n_rows`` that have them, in any number of rows each.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    if not stored:
-        rows = materialize(rows)
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on))
+    if key_counts is None:
+        rows = rows if stored else materialize(rows)
+        key_counts = _sample(rows.select(*on)).withColumn("n_rows", F.lit(1))
+    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(key_counts, on))
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The partition spreads even equal rows, and unlike a random number it is the same on a retry.
     spread = F.hash(F.spark_partition_id(), *rows.columns)
@@ -46,10 +54,12 @@ def lookup(
     return rows.withColumn("salt", one_salt).join(copies, [*on, "salt"], how).drop("salt")
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    keys = rows.select(F.xxhash64(*on).alias("key"))
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(stored_bytes(keys), 1)), seed=0)
-    counts = sample.groupBy("key").count()
+def _sample(keys: DataFrame) -> DataFrame:
+    return keys.sample(min(1.0, _SAMPLE_BYTES / max(stored_bytes(keys), 1)), seed=0)
+
+
+def _hot_key_hashes(key_counts: DataFrame, on: Sequence[str]) -> list[int]:
+    counts = key_counts.groupBy(F.xxhash64(*on).alias("key")).agg(F.sum("n_rows").alias("count"))
     total = counts.agg(F.sum("count")).scalar()
     hot = counts.where(F.col("count") > F.greatest(total * HOT_SHARE, F.lit(MIN_SALTS)))
     return [row.key for row in hot.collect()]

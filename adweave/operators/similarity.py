@@ -1,209 +1,113 @@
-"""A similar partner for every member that has one, without listing the similar pairs.
+"""A similar partner for nearly every member that has one, in work linear in the members.
 
-With items ordered rarest first, two similar sets must agree early on (the prefix filter of
-Chaudhuri, Ganti and Kaushik, ICDE 2006). Each set is filed under signatures drawn from its first
-items, and only sets under one signature can be partners. Popular items come last and are seldom in
-a signature.
+Each set is summed up by MinHashes. In each of several bands, the sets are sorted by a few of them,
+as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005), so a set's neighbour is the one that agrees
+with it longest. Neighbours are the only candidates: at most one per set and band, however crowded a
+bucket is. Those whose MinHashes mostly differ are dropped, and the rest are compared exactly.
 
-A signature can still be crowded, in two ways, and both are cleared in linear work:
-
-* By copies and near copies. One partner is enough, so every set is first compared with just the
-  smallest set under each of its signatures, which settles them.
-* By sets whose common part is too small. A signature that comes late in a set leaves few items to
-  share (the positional filter of Xiao, Wang, Lin and Yu, WWW 2008). The set is taken off it if they
-  would not do even for the smallest set there, and two sets are kept apart if each would need a
-  partner smaller than itself.
-
-Only the sets still alone are then compared with what remains beside them, so none is missed.
+Sets of all sizes take this one route, and none is ever gathered into a list.
 """
 
+import math
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.joins import lookup
+from adweave.operators.ordering import neighbours
 from adweave.storage.scratch import materialize
 
-MAX_CARRIED_ITEMS = 500
-"""Sets up to this size travel as lists. Larger ones stay as rows and are compared by a join."""
-
-MAX_PAIRED_ITEMS = 16
-"""A set up to this size meets its partners under two items, which few strangers share. Larger
-ones would have too many such signatures, and meet under one."""
-
-SETS_PER_PART = 2_000
+N_HASHES = 64
+BANDS = 40
+"""With this many, a pair at a similarity of 0.5 shares a bucket in ten bands on average."""
 
-# A set as one value. The smallest set sorts first.
-_SET = "struct(n, member, mask, items)"
+_BUCKET_HASHES = 2
+_SORTING_HASHES = 4
+# A sketch holds the two lowest bits of every MinHash.
+_HASHES_PER_WORD = 32
+_SKETCH_WORDS = range(N_HASHES // _HASHES_PER_WORD)
+_EVEN_BITS = int("01" * _HASHES_PER_WORD, 2)
 
 
 def similar_partner(
-    memberships: DataFrame,
-    threshold: float,
-    min_items: int,
-    *,
-    exhaustive: bool = True,
-    max_carried_items: int = MAX_CARRIED_ITEMS,
-    sets_per_part: int = SETS_PER_PART,
+    memberships: DataFrame, threshold: float, min_items: int, bands: int = BANDS
 ) -> DataFrame:
     """``member``, a ``partner`` and their Jaccard ``similarity``, which is at least ``threshold``.
 
     ``memberships`` is a stored table of distinct ``member`` and ``item``; members with fewer than
-    ``min_items`` take no part. The partner need not be the most similar one.
-
-    Without ``exhaustive``, the sets that are still alone after the linear work stay so. Some
-    partners are then missed, but the cost grows no faster than the data.
-    """
-    if not 0 < threshold <= 1 or threshold * min_items <= 1:
-        raise ValueError("the threshold must be at most 1 and make partners share two items")
-    sizes = memberships.groupBy("member").agg(F.count("*").alias("n"))
-    sizes = materialize(sizes.where(F.col("n") >= min_items))
-    carried = sizes.where(F.col("n") <= max_carried_items)
-    sets = materialize(_rarest_first(memberships, carried))
-    pairs = _search(_filed(sets, threshold, min_items), threshold, sets_per_part, exhaustive)
-    if not sizes.where(F.col("n") > max_carried_items).isEmpty():
-        # Only a large set can be similar to a huge one, so few members take part.
-        large = sizes.where(F.col("n") >= threshold * max_carried_items)
-        items = materialize(lookup(memberships, large, ["member"], "inner", stored=True))
-        pairs = pairs.union(_search_huge(items, threshold, max_carried_items, exhaustive))
-    return _best_partners(pairs)
-
-
-def _rarest_first(memberships: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``items`` as 64-bit hashes, and a ``mask`` with one bit flipped for each."""
-    frequencies = materialize(memberships.groupBy("item").count())
-    ranked = lookup(memberships, frequencies, ["item"], "inner", stored=True)
-    return (
-        lookup(ranked, members, ["member"], "inner")
-        .withColumn("item", F.xxhash64("item"))
-        .repartition("member")
-        .groupBy("member", "n")
-        .agg(
-            F.expr("sort_array(collect_list(struct(count, item))).item AS items"),
-            F.expr("bit_xor(shiftleft(1L, int(item & 63))) AS mask"),
-        )
-    )
-
-
-def _must_share(partner_size: str, threshold: float) -> str:
-    """The fewest items that a set of ``n`` has in common with a similar one of that size."""
-    return f"ceil({threshold / (1 + threshold)}D * (n + {partner_size}) - 1e-9)"
-
-
-def _filed(sets: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """A row per set and ``signature``. The whole set is a signature too, so that copies meet.
-
-    ``most_shared`` counts the signature's items and those after it. A set shares no more than
-    these with a partner that it first agrees with there.
+    ``min_items`` take no part. The similarity is exact, but the partner need not be the most
+    similar one, and a few members in a hundred miss theirs. More ``bands`` miss fewer.
     """
-    must_share = _must_share(f"greatest({min_items}, {threshold} * n)", threshold)
-    pairs = """flatten(transform(
-        slice(items, 1, spare + 2),
-        (second, i) -> transform(slice(items, 1, i), first -> (xxhash64(first, second), n - i + 1))
-    ))"""
-    singles = "transform(slice(items, 1, spare + 1), (item, i) -> (xxhash64(item), n - i))"
-    signatures = f"""concat(
-        array((xxhash64(n, items), bigint(size(items)))),
-        IF({threshold} * n <= {MAX_PAIRED_ITEMS}, {pairs}, array()),
-        IF(n > {MAX_PAIRED_ITEMS}, {singles}, array())
-    )"""
-    return sets.selectExpr("*", f"int(n - {must_share}) AS spare").selectExpr(
-        *sets.columns, f"inline_outer({signatures}) AS (signature, most_shared)"
-    )
-
-
-def _search(filed: DataFrame, threshold: float, sets_per_part: int, exhaustive: bool) -> DataFrame:
-    """Similar pairs, at least one for every set that has a partner under some signature."""
-    leaders = materialize(
-        filed.groupBy("signature")
-        .agg(F.count("*").alias("n_sets"), F.expr(f"min({_SET}) AS other"))
-        .where("n_sets > 1")
-        .selectExpr("signature", f"int(ceil(n_sets / {sets_per_part})) AS n_parts", "other")
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    sets = summarise(memberships, min_items)
+    pairs = materialize(_plausible(candidates(sets, bands), sets, threshold))
+
+    # The items of one member go to the other, so no join is on an item alone.
+    items_a, items_b = (memberships.selectExpr(f"member AS {side}", "item") for side in "ab")
+    similar = (
+        lookup(items_a, pairs, ["a"], "inner", stored=True)
+        .join(items_b, ["b", "item"], "left_semi")
+        .groupBy("a", "b", "total")
+        .agg(F.expr("count(*) / (total - count(*)) AS similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    in_company = lookup(filed, leaders, ["signature"], "inner", stored=True).where(
-        f"most_shared >= {_must_share('other.n', threshold)}"
+    # A pair serves both of its members. Each takes the most similar, then the smallest partner.
+    both_ways = "array((a AS member, b AS partner), (b AS member, a AS partner))"
+    return (
+        similar.selectExpr(f"inline({both_ways})", "-similarity AS distance")
+        .groupBy("member")
+        .agg(F.expr("min(struct(distance, partner)) AS best"))
+        .selectExpr("member", "best.partner", "-best.distance AS similarity")
     )
-    settled = materialize(_best_partners(_similar(in_company, threshold)))
-    if not exhaustive:
-        return settled
-
-    alone = lookup(in_company.drop("other"), settled.select("member"), ["member"], "left_anti")
-    copies = settled.where("similarity = 1 AND partner < member").select("member")
-    others = lookup(in_company.drop("other"), copies, ["member"], "left_anti")
-    return settled.union(_similar(_beside(alone, others, threshold), threshold))
 
 
-def _beside(seekers: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Each seeker with every ``other`` set of its signature, of which a task holds one ``part``.
-
-    Sets that need a smaller partner lie in the negative parts, which their like does not visit.
-    """
-    needs_smaller = f"most_shared < {_must_share('n', threshold)}"
-    lowest_part = f"IF({needs_smaller}, -n_parts, 0)"
-    dealt = others.selectExpr(
-        "signature", f"{lowest_part} + pmod(hash(member), n_parts) AS part", f"{_SET} AS other"
+def summarise(memberships: DataFrame, min_items: int) -> DataFrame:
+    """A stored table of each ``member`` with its number ``n`` of items and its ``min_hashes``."""
+    min_hashes = ", ".join(f"min(hash({seed}, item))" for seed in range(N_HASHES))
+    return materialize(
+        memberships.select("member", F.xxhash64("item").alias("item"))
+        .repartition("member")
+        .groupBy("member")
+        .agg(F.count("*").alias("n"), F.expr(f"array({min_hashes}) AS min_hashes"))
+        .where(F.col("n") >= min_items)
     )
-    visited = f"sequence(IF({needs_smaller}, 0, -n_parts), n_parts - 1)"
-    visits = seekers.selectExpr("*", f"explode({visited}) AS part")
-    return visits.join(dealt.hint("merge"), ["signature", "part"])
 
 
-def _similar(sets: DataFrame, threshold: float) -> DataFrame:
-    """The sets that are similar to the ``other`` beside them.
+def candidates(sets: DataFrame, bands: int = BANDS) -> DataFrame:
+    """The distinct pairs ``a < b`` of summarised sets that are neighbours in some band."""
 
-    Sizes and masks each give a least number of items in which two sets differ. That rules out most
-    strangers inside the join, before their items are looked at.
-    """
-    differing = "greatest(abs(n - other.n), bit_count(mask ^ other.mask))"
-    allowed = f"{(1 - threshold) / (1 + threshold)}D * (n + other.n) + 1e-9"
-    close = sets.where(f"{differing} <= {allowed} AND member != other.member").selectExpr(
-        "member",
-        "other.member AS partner",
-        "n + other.n AS total",
-        "size(array_intersect(items, other.items)) AS shared",
-    )
-    return _at_least(close, threshold)
+    def band(number: int) -> str:
+        chosen = random.Random(number).sample(range(N_HASHES), _BUCKET_HASHES + _SORTING_HASHES)
+        hashes = [f"min_hashes[{place}]" for place in chosen]
+        bucket = f"xxhash64({number}, {', '.join(hashes[:_BUCKET_HASHES])})"
+        return f"struct({bucket} AS block, {_packed(hashes[_BUCKET_HASHES:], 16)} AS finer)"
 
+    filed = sets.selectExpr("member", f"inline(array({', '.join(map(band, range(bands)))}))")
+    return neighbours(filed, ["finer"], reach=1).select("a", "b").distinct()
 
-def _search_huge(
-    items: DataFrame, threshold: float, max_carried_items: int, exhaustive: bool
-) -> DataFrame:
-    """Like :func:`_search`, for stored rows of a ``member``, its size ``n`` and one ``item``.
 
-    Here a set's leader is the smallest one with the same MinHash. The huge sets that stay alone are
-    joined to the others item by item.
-    """
-    hashed = items.groupBy("member", "n").agg(F.min(F.xxhash64("item")).alias("min_hash"))
-    leaders = hashed.groupBy("min_hash").agg(F.expr("min((n, member)).member AS partner"))
-    led = hashed.join(leaders, "min_hash").where("member != partner").select("member", "partner")
-    partners = items.selectExpr("item", "member AS partner", "n AS partner_n")
-
-    def similar(common_items: DataFrame) -> DataFrame:
-        counted = common_items.groupBy("member", "partner", F.expr("n + partner_n AS total"))
-        return _at_least(counted.agg(F.count("*").alias("shared")), threshold)
-
-    led_items = lookup(items, materialize(led), ["member"], "inner", stored=True)
-    settled = materialize(_best_partners(similar(led_items.join(partners, ["partner", "item"]))))
-    if not exhaustive:
-        return settled
-    alone = lookup(items, settled.select("member"), ["member"], "left_anti", stored=True)
-    with_others = alone.join(partners, "item").where(
-        f"member != partner AND greatest(n, partner_n) > {max_carried_items} "
-        f"AND least(n, partner_n) >= {threshold} * greatest(n, partner_n)"
-    )
-    return settled.union(similar(with_others))
+def _packed(numbers: list[str], bits: int) -> str:
+    """The lowest ``bits`` of each number, side by side in one."""
+    mask = (1 << bits) - 1
+    return " | ".join(f"shiftleft({n} & {mask}L, {bits * at})" for at, n in enumerate(numbers))
 
 
-def _at_least(counted: DataFrame, threshold: float) -> DataFrame:
-    pairs = counted.selectExpr("member", "partner", "shared / (total - shared) AS similarity")
-    return pairs.where(F.col("similarity") >= threshold)
+def _plausible(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sizes and sketches allow the threshold, with the ``total`` of their sizes."""
+    hashes = [f"min_hashes[{place}]" for place in range(N_HASHES)]
+    words = (_packed(hashes[word :: len(_SKETCH_WORDS)], 2) for word in _SKETCH_WORDS)
+    sketches = materialize(sets.selectExpr("member", "n", f"array({', '.join(words)}) AS sketch"))
+    for side in "ab":
+        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
 
-
-def _best_partners(pairs: DataFrame) -> DataFrame:
-    """A pair serves both of its members. Each takes the most similar, then the smallest partner."""
-    both_ways = "array((member, partner), (partner AS member, member AS partner))"
+    flips = (f"(sketch_a[{word}] ^ sketch_b[{word}])" for word in _SKETCH_WORDS)
+    differing = " + ".join(f"bit_count(({x} | {x} >> 1) & {_EVEN_BITS}L)" for x in flips)
+    chance = (1 - threshold) * 3 / 4
+    three_deviations_up = N_HASHES * chance + 3 * math.sqrt(N_HASHES * chance * (1 - chance))
     return (
-        pairs.selectExpr(f"inline({both_ways})", "-similarity AS distance")
-        .groupBy("member")
-        .agg(F.expr("min(struct(distance, partner)) AS best"))
-        .selectExpr("member", "best.partner", "-best.distance AS similarity")
+        pairs.where(f"{differing} <= {three_deviations_up}")
+        .where(F.expr("least(n_a, n_b) / greatest(n_a, n_b)") >= threshold)
+        .selectExpr("a", "b", "n_a + n_b AS total")
     )

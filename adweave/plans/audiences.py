@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.functions.metrics import CLICK, SHOW
 from adweave.operators.joins import lookup
 from adweave.operators.overlap import overlapping_items
 from adweave.operators.similarity import similar_partner
 from adweave.plans.identity import with_person
 from adweave.plans.tagging import TagFamily, given_tags, sum_weights, tag_weights
+from adweave.sources.ad_log import identified
 from adweave.storage.scratch import materialize
 
 
@@ -108,13 +110,40 @@ def tag_affinity(user_tags: DataFrame, min_users: int = 3) -> DataFrame:
     )
 
 
-def similar_users(
-    user_tags: DataFrame, threshold: float = 0.5, min_tags: int = 5, *, exhaustive: bool = True
+def similar_users(user_tags: DataFrame, threshold: float = 0.5, min_tags: int = 5) -> DataFrame:
+    """For nearly each user who has one, another whose tags have this Jaccard similarity or more."""
+    memberships = materialize(user_tags.selectExpr("user_id AS member", "tag AS item"))
+    partners = similar_partner(memberships, threshold, min_tags)
+    return partners.toDF("user_id", "similar_user_id", "similarity")
+
+
+def tag_lift(
+    log: DataFrame, persons: DataFrame, profiles: DataFrame, min_persons: int = 10
 ) -> DataFrame:
-    """For each user who has one, another user whose tags have this Jaccard similarity or more.
+    """Per advertiser and tag: the persons reached, those who clicked, and the lift over all reached.
 
-    Turning ``exhaustive`` off misses some of those users, and keeps the work linear.
+    A click counts on any device of a person who was shown one of the advertiser's ads. Tags that
+    fewer than ``min_persons`` of them have are left out. Without clickers the lift is null.
     """
-    memberships = materialize(user_tags.selectExpr("user_id AS member", "tag AS item"))
-    partners = similar_partner(memberships, threshold, min_tags, exhaustive=exhaustive)
-    return partners.toDF("user_id", "similar_user_id", "similarity")
+    by_user = (
+        identified(log.where(f"({SHOW} OR {CLICK}) AND advertisersid != 0"))
+        .groupBy("advertisersid", "user_id")
+        .agg(F.expr(f"bool_or({SHOW}) AS shown"), F.expr(f"bool_or({CLICK}) AS clicked"))
+    )
+    reached = materialize(
+        with_person(by_user, persons)
+        .groupBy("advertisersid", "person_id")
+        .agg(F.bool_or("shown").alias("shown"), F.bool_or("clicked").alias("clicked"))
+        .where("shown")
+    )
+    overall = reached.groupBy("advertisersid").agg(F.expr("avg(int(clicked)) AS overall_share"))
+    by_tag = (
+        lookup(profiles.where("weight > 0").drop("weight"), reached, ["person_id"], "inner")
+        .groupBy("advertisersid", "tag")
+        .agg(F.count("*").alias("n_reached"), F.count_if("clicked").alias("n_clickers"))
+        .where(F.col("n_reached") >= min_persons)
+        .selectExpr("*", "n_clickers / n_reached AS click_share")
+    )
+    return lookup(by_tag, materialize(overall), ["advertisersid"], "inner").selectExpr(
+        *by_tag.columns, "try_divide(click_share, overall_share) AS lift"
+    )

@@ -26,13 +26,19 @@ PERSONS_SCHEMA = "identifier string, person_id string"
 HUB_NEIGHBOURS = 20
 
 
+def identifier_lists(log: DataFrame) -> DataFrame:
+    """The ``identifiers`` of each row of a log, or of a summary of one that lists them already."""
+    listed = "identifiers" if "identifiers" in log.columns else ALL_IDENTIFIERS
+    return log.selectExpr(f"{listed} AS identifiers")
+
+
 def identifier_links(log: DataFrame) -> DataFrame:
     """For each log row, its first identifier ``src`` with each identifier ``dst`` it carries.
 
     The link of the first identifier to itself keeps lone identifiers in the graph.
     """
     return (
-        log.selectExpr(f"{ALL_IDENTIFIERS} AS identifiers")
+        identifier_lists(log)
         .selectExpr("get(identifiers, 0) AS src", "explode_outer(identifiers) AS dst")
         .where("dst IS NOT NULL")
     )
@@ -69,10 +75,10 @@ def resolve_persons(log: DataFrame) -> DataFrame:
     return persons_of(identifier_links(log))
 
 
-def with_person(rows: DataFrame, persons: DataFrame, *, stored: bool = False) -> DataFrame:
-    """Add ``person_id`` to rows that have a ``user_id``. ``stored`` is as for ``lookup``."""
+def with_person(rows: DataFrame, persons: DataFrame, **options) -> DataFrame:
+    """Add ``person_id`` to rows that have a ``user_id``. The options are those of ``lookup``."""
     users = persons.withColumnRenamed("identifier", "user_id")
-    return lookup(rows, users, ["user_id"], "inner", stored=stored)
+    return lookup(rows, users, ["user_id"], "inner", **options)
 
 
 def person_summary(log: DataFrame, persons: DataFrame) -> DataFrame:
@@ -121,9 +127,7 @@ def resolve_persons_guarded(log: DataFrame, max_neighbours: int = HUB_NEIGHBOURS
     The other identifiers of a row stay linked to each other even if its first one is a hub.
     """
     combinations = materialize(
-        log.selectExpr(f"{ALL_IDENTIFIERS} AS identifiers")
-        .distinct()
-        .withColumn("combination", F.monotonically_increasing_id())
+        identifier_lists(log).distinct().withColumn("combination", F.monotonically_increasing_id())
     )
     links = combinations.selectExpr(
         "combination", "get(identifiers, 0) AS src", "explode(identifiers) AS dst"
@@ -163,7 +167,8 @@ def person_changes(persons: DataFrame, links: DataFrame) -> DataFrame:
     """The rows to upsert into ``persons`` so that it also reflects new ``links``.
 
     A known identifier stands in for its whole person by one link to it, so components are computed
-    over a graph the size of the new links and not of everything seen before.
+    over a graph the size of the new links and not of everything seen before. The stored mapping is
+    only scanned: once for the known identifiers, and once more if any stored person was merged.
     """
     links = materialize(links.distinct())
     known = materialize(
@@ -171,9 +176,16 @@ def person_changes(persons: DataFrame, links: DataFrame) -> DataFrame:
     )
     merged = persons_of(links.union(known))
     old = known.selectExpr("explode(array(identifier, person_id)) AS identifier").distinct()
-    renamed = merged.where("identifier != person_id").toDF("person_id", "merged_into")
-    moved = lookup(persons, renamed, ["person_id"], "inner").select("identifier", "merged_into")
-    return merged.join(old, "identifier", "left_anti").union(moved)
+    added = merged.join(old, "identifier", "left_anti")
+    renamed = materialize(
+        merged.where("identifier != person_id")
+        .toDF("person_id", "merged_into")
+        .join(known.select("person_id").distinct(), "person_id", "left_semi")
+    )
+    if renamed.isEmpty():
+        return added
+    moved = lookup(persons, renamed, ["person_id"], "inner", stored=True)
+    return added.union(moved.select("identifier", "merged_into"))
 
 
 def group_members(vertices: DataFrame, graph_edges: DataFrame) -> DataFrame:

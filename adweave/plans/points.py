@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.functions.geohash import LATITUDES, LONGITUDES
+from adweave.functions.identifiers import FIRST_IDENTIFIER
+from adweave.functions.numbers import read_double
 from adweave.functions.text import or_empty
+from adweave.operators.columns import with_required
 from adweave.operators.joins import lookup
+from adweave.operators.proximity import nearest_site
 from adweave.sources.responses import AREAS, POINTS, count_objects, objects_in, parse_responses
 from adweave.storage.scratch import materialize
 
@@ -48,9 +53,9 @@ def business_area_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def catalog(responses: DataFrame) -> DataFrame:
+def catalog(responses: DataFrame, *more_fields: str) -> DataFrame:
     """One row per point: its attributes as last mentioned, and the responses that mention it."""
-    mentions = objects_in(POINTS, "id", *_ATTRIBUTES.values(), strings_only=True)
+    mentions = objects_in(POINTS, "id", *_ATTRIBUTES.values(), *more_fields, strings_only=True)
     attributes = [f"latest.{field} AS {name}" for name, field in _ATTRIBUTES.items()]
     return (
         _usable(responses)
@@ -61,10 +66,52 @@ def catalog(responses: DataFrame) -> DataFrame:
             F.expr("max_by(mention, struct(response_id, position)) AS latest"),
             F.count_distinct("response_id").alias("n_responses"),
         )
-        .selectExpr("poi_id", *attributes, "n_responses")
+        .selectExpr("poi_id", *attributes, "n_responses", *(f"latest.{f}" for f in more_fields))
     )
 
 
+def located_points(responses: DataFrame) -> DataFrame:
+    """The catalog's points whose latest mention puts them inside the service region."""
+    points = catalog(responses, "location").where("regexp_count(location, ',') = 1")
+    return _positioned(points, "split_part(location, ',', 1)", "split_part(location, ',', 2)")
+
+
+def visits(log: DataFrame, points: DataFrame, within: float) -> DataFrame:
+    """Per stored point and ``user_id``, which may be null: the ``n_rows`` and summed ``metres``.
+
+    A log row belongs to the nearest of all ``points``, if that is at most ``within`` metres away.
+    """
+    place = ["longitude", "latitude"]
+    seen = materialize(
+        _positioned(log, "`long`", "lat")
+        .groupBy(*place, F.expr(f"{FIRST_IDENTIFIER} AS user_id"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    positions = materialize(seen.select(*place).distinct())
+    sites = points.selectExpr("poi_id AS site", *place)
+    nearest = nearest_site(positions, sites, within, max(LATITUDES))
+    return (
+        lookup(seen, nearest, place, "inner", stored=True)
+        .groupBy(F.col("site").alias("poi_id"), "user_id")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr("sum(n_rows * metres) AS metres"))
+    )
+
+
+def footfall(point_visits: DataFrame, points: DataFrame) -> DataFrame:
+    """Each visited point with its log rows, its users and their rows' mean distance."""
+    totals = point_visits.groupBy("poi_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("user_id").alias("n_users"),
+        F.expr("sum(metres) / sum(n_rows) AS mean_distance"),
+    )
+    return points.select("poi_id", "poi_name", "poi_type").join(totals, "poi_id")
+
+
+def _positioned(rows: DataFrame, longitude: str, latitude: str) -> DataFrame:
+    read = with_required(rows, longitude=read_double(longitude), latitude=read_double(latitude))
+    return read.where(read.longitude.between(*LONGITUDES) & read.latitude.between(*LATITUDES))
+
+
 def area_mix(points: DataFrame, area_tags: DataFrame) -> DataFrame:
     """Each business area's points by broad category, and the users tagged with that area.
 

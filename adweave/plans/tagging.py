@@ -66,11 +66,15 @@ def tag_weights(log: DataFrame, families: Sequence[TagFamily]) -> DataFrame:
 
 
 def given_tags(
-    log: DataFrame, families: Sequence[TagFamily], persons: DataFrame | None = None
+    log: DataFrame,
+    families: Sequence[TagFamily],
+    persons: DataFrame | None = None,
+    user_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``user_id``, ``family``, ``tag`` and ``weight`` of all that the log's rows give, not summed.
 
-    Given the log's ``persons``, ``person_id`` takes the place of ``user_id``.
+    Given the log's ``persons``, ``person_id`` takes the place of ``user_id``. Rows of ``user_id``
+    and ``n_rows`` as ``user_counts`` then spare the pass that would look for hot users.
     """
     if not families or len({family.name for family in families}) != len(families):
         raise ValueError("give at least one tag family, and each a name of its own")
@@ -79,7 +83,7 @@ def given_tags(
     def one_pass(group: Sequence[TagFamily]) -> DataFrame:
         proposals = propose_tags(identified(log), group, ["user_id"])
         if persons is not None:
-            proposals = with_person(proposals, persons, stored=True)
+            proposals = with_person(proposals, persons, stored=True, key_counts=user_counts)
         return apply_dictionaries(proposals, group, [owner])
 
     light = [family for family in families if family.is_light]

@@ -95,3 +95,11 @@ def area_poi_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each business area's mix of points of interest, and the users seen there."""
     catalog = points.catalog(Dataset(spark, folder).table("geocode_responses"))
     return points.area_mix(catalog, tag_business_area(spark, folder))
+
+
+def poi_footfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's log rows and users, of those to which it is the nearest within a kilometre."""
+    data = Dataset(spark, folder)
+    return jobs.point_footfall(
+        spark, data.path("ad_log"), data.path("geocode_responses"), new_folder(spark, "visitors")
+    )

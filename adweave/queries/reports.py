@@ -8,6 +8,31 @@ from adweave.sources.dataset import Dataset
 from adweave.storage.database import ReportTable
 from adweave.storage.scratch import new_folder
 
+# The log is summed before it meets the dictionary, so a popular app is no hot key.
+SPEND_BY_APP = """
+    WITH billed AS (
+        SELECT
+            coalesce(advertisersid, 0) AS advertisersid,
+            coalesce(appid, '') AS appid,
+            coalesce(appname, '') AS appname,
+            count(*) AS n,
+            sum(IF(abs(winprice) < double('inf'), winprice, 0)) AS cost,
+            sum(IF(abs(adpayment) < double('inf'), adpayment, 0)) AS payment
+        FROM ad
+        WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1
+        GROUP BY 1, 2, 3
+    )
+    SELECT
+        advertisersid,
+        coalesce(app_name, appname) AS app_name,
+        sum(n) AS n_billed,
+        sum(n) / sum(sum(n)) OVER (PARTITION BY advertisersid) AS billed_share,
+        sum(cost) / 1000 AS ad_cost,
+        sum(payment) / 1000 AS ad_payment
+    FROM billed LEFT JOIN app_dict USING (appid)
+    GROUP BY 1, 2
+"""
+
 
 def _log_and_output(spark: SparkSession, folder: str) -> tuple[str, str]:
     return Dataset(spark, folder).path("ad_log"), new_folder(spark, "report")
@@ -124,3 +149,10 @@ def top_apps_per_province(spark: SparkSession, folder: str) -> DataFrame:
     """The ten apps that show the most ads in each province."""
     data = Dataset(spark, folder)
     return reports.top_apps(data.log(), data.app_names())
+
+
+def sql_view_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The apps in which each advertiser's money goes, from an SQL statement over named views."""
+    log, output = _log_and_output(spark, folder)
+    apps = Dataset(spark, folder).path("app_dict_lines")
+    return jobs.sql_report(spark, log, apps, SPEND_BY_APP, output)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweave.plans import areas, audiences, families, profiles
 from adweave.plans.identity import resolve_persons
+from adweave.plans.sightings import sightings_of
 from adweave.plans.tagging import TagFamily, tag_weights
 from adweave.sources.dataset import Dataset
 from adweave.storage.scratch import materialize
@@ -19,6 +20,13 @@ def _all_families(data: Dataset) -> list[TagFamily]:
     )
 
 
+def _persons_and_tags(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    seen = sightings_of(data.log())
+    persons = resolve_persons(seen)
+    six = families.built_in(data.app_names(), data.device_codes(), data.stop_words())
+    return persons, profiles.profile_tags(data.log(), seen, six, _known_areas(data), persons)
+
+
 def tag_ad_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Users tagged with the codes and names of the ad slots they meet."""
     return tag_weights(Dataset(spark, folder).log(), [families.AD_SLOT])
@@ -65,8 +73,15 @@ def tag_custom_family(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's three heaviest tags in every family."""
+    _, tags = _persons_and_tags(Dataset(spark, folder))
+    return profiles.top_tags(tags)
+
+
+def advertiser_tag_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """For each advertiser, how much more often the reached persons who have a tag click."""
     data = Dataset(spark, folder)
-    return profiles.top_tags(data.log(), _all_families(data), resolve_persons(data.log()))
+    persons, tags = _persons_and_tags(data)
+    return audiences.tag_lift(data.log(), persons, profiles.person_profiles(tags, persons))
 
 
 def tag_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_identifiers(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct values, other than null, of the column ``identifier`` of a Parquet table."""
+    return spark.read.parquet(path).select("identifier").dropna().distinct()
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The tables of one folder, read with their known schemas, and its parsed dictionaries."""

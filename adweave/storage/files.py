@@ -32,3 +32,10 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return is_file(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new name in the same store."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

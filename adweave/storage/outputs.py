@@ -1,14 +1,19 @@
 """Output folders for people and downstream systems: text, JSON and Parquet."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from adweave.functions.text import or_empty
 from adweave.storage import files
 
 # How the names of the files begin that Spark leaves in an output folder.
 _SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+# monotonically_increasing_id() counts the rows of a task below this.
+_ROWS_PER_TASK = 1 << 33
 
 
 def write_lines(lines: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -20,9 +25,26 @@ def write_lines(lines: DataFrame, path: str, *, single_file: bool = False) -> No
     (lines.repartition(1) if single_file else lines).write.text(path)
 
 
+def write_pair_lines(pairs: DataFrame, path: str) -> None:
+    """Write one line ``key->(name,value)<tab>(name,value)`` per key, into a new folder.
+
+    A line is streamed pair by pair, so it may be longer than any task could hold. For that, each
+    pair is a record that its bracket closes, and line breaks stand only between a file's lines.
+    """
+    opens_line = F.row_number().over(Window.partitionBy("key").orderBy("name")) == 1
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    head = F.concat(F.when(opens_file, "").otherwise("\n"), "key", F.lit("->("))
+    opening = F.when(F.col("opens_line"), head).otherwise("\t(")
+    records = pairs.withColumn("opens_line", opens_line).select(
+        F.concat(opening, "name", F.lit(","), "value")
+    )
+    records.write.option("maxRecordsPerFile", 0).text(path, lineSep=")")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Snappy Parquet table in place of an earlier one, and return it as stored."""
-    _replacing(rows, path).parquet(path, compression="snappy")
+    with _replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -36,7 +58,8 @@ def finish_table(spark: SparkSession, path: str, build: Callable[[], DataFrame])
 def replace_json_folders(report: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write JSON lines to nested ``name=value`` folders, one file each, replacing earlier ones."""
     tasks = report.sparkSession.sparkContext.defaultParallelism
-    _replacing(report.repartition(tasks, *by), path, by).partitionBy(*by).json(path)
+    with _replacing(report.sparkSession, path, by) as target:
+        report.repartition(tasks, *by).write.partitionBy(*by).json(target)
 
 
 def read_json_folders(spark: SparkSession, path: str, schema: str, by: Sequence[str]) -> DataFrame:
@@ -47,11 +70,25 @@ def read_json_folders(spark: SparkSession, path: str, schema: str, by: Sequence[
     )
 
 
-def _replacing(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces earlier output of the same layout, and refuses any other content."""
-    spark = rows.sparkSession
+@contextmanager
+def _replacing(spark: SparkSession, path: str, by: Sequence[str] = ()) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` once it is complete.
+
+    A stop while writing leaves the earlier output in place, and the swap keeps it beside the new
+    one under a hidden name. Content that is no earlier output of the same layout is refused.
+    """
+    file_system, current = files.locate(spark, path)
+    if not file_system.exists(current):
+        yield path
+        return
     expected = (*_SPARK_FILES, *(f"{name}=" for name in by))
     names = [entry.rpartition("/")[2] for entry in files.glob(spark, f"{path}/*")]
     if files.is_file(spark, path) or not all(name.startswith(expected) for name in names):
         raise FileExistsError(f"{path} holds something other than an earlier output")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+    parent, _, name = file_system.makeQualified(current).toString().rpartition("/")
+    run = uuid.uuid4().hex[:12]
+    new, replaced = (f"{parent}/.{name}.{state}-{run}" for state in ("new", "replaced"))
+    yield new
+    files.rename(spark, path, replaced)
+    files.rename(spark, new, path)

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from adweave.jobs.loading import load_log_files
 from adweave.jobs.reach import update_app_reach
+from adweave.operators import similarity
 from adweave.queries import engagement, tags
 from adweave.queries.plain_sql import plain_sql
 from tests.measures import jaccard_matrix
-from tests.support import log_row, rows_of, run_sql, write_table
+from tests.support import log_row, rows_of, run_sql, write_table, write_text
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -36,6 +38,22 @@ def test_reach_sketches_of_several_logs_merge(spark, tmp_path):
     assert rows_of(reach) == [("", "2024-06-10", 4, 3), ("", "all", 4, 3)]
 
 
+def test_reach_counts_every_file_once_as_a_log_grows(spark, tmp_path):
+    def n_rows(log: str, store: str) -> int:
+        return update_app_reach(spark, log, str(tmp_path / store)).where("log_day = 'all'").first()[2]
+
+    folder, by_day = tmp_path / "log", str(tmp_path / "by-day")
+    for n_days, day in enumerate((10, 11, 12), 1):
+        row = log_row(imei="a", requestdate=f"2024-06-{day} 10:00:00")
+        write_table("ad_log", [row], folder / f"{day}.parquet")
+        assert n_rows(str(folder), "of folder") == n_days
+    assert n_rows(f"{folder.as_uri()}/", "of folder") == 3
+
+    load_log_files(spark, write_text(tmp_path / "none.log", []), by_day, history=str(folder))
+    assert n_rows(f"{by_day}@2024-06-10..2024-06-11", "of days") == 2
+    assert n_rows(f"{by_day}@2024-06-11..2024-06-12", "of days") == 3
+
+
 def test_quantiles_are_within_one_percent_by_rank(spark, folder):
     exact = f"""
         SELECT coalesce(adplatformproviderid, 0), coalesce(adspacetype, 0), list(winprice)
@@ -65,9 +83,17 @@ def test_frequent_keywords_are_all_found(spark, folder):
     assert rows_of(found) == rows_of(run_sql(folder, exact))
 
 
-def test_every_user_with_a_similar_one_gets_one(spark, folder):
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "awkward"])
+def test_nearly_every_user_with_a_similar_one_gets_one(spark, data_root, awkward_folder, name):
+    folder = awkward_folder if name == "awkward" else str(data_root / name)
     exact = jaccard_matrix(run_sql(folder, plain_sql("tag_keywords")).to_pandas(), min_tags=5)
     found = tags.approx_similar_users(spark, folder).collect()
-    assert sorted(row.user_id for row in found) == sorted(exact.index[exact.max(axis=1) >= 0.5])
-    for user, partner, similarity in found:
-        assert similarity == pytest.approx(exact.loc[user, partner]) and similarity >= 0.5
+    assert len(found) == len({row.user_id for row in found})
+    assert len(found) >= 0.95 * (exact.max(axis=1) >= 0.5).sum()
+    for user, partner, value in found:
+        assert value == pytest.approx(exact.loc[user, partner]) and value >= 0.5
+
+
+def test_a_crowd_of_copies_has_one_candidate_per_member(spark):
+    copies = spark.range(3000).selectExpr("id AS member", "explode(sequence(1, 6)) AS item")
+    assert similarity.candidates(similarity.summarise(copies, 5)).count() == 2999

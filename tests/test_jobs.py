@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from adweave.jobs import geocoding, identity, loading, profiles, reports, stores
+from adweave.jobs import erasure, geocoding, identity, loading, profiles, reports, stores
 from adweave.plans.profiles import cell_tags
 from adweave.plans.reports import DAILY_REPORTS, LOCATION
 from adweave.sources.dataset import Dataset
 from adweave.storage.outputs import read_json_folders
+from adweave.storage.scratch import materialize
 from tests import awkward
 from tests.support import (
     SHOW,
     WON,
+    arrow_table,
     log_line,
     log_row,
     read_text,
@@ -96,7 +98,18 @@ def test_json_folders_replace_earlier_ones_and_keep_odd_names(spark, log, awkwar
 def test_rejected_lines_are_set_aside_unchanged(spark, raw_log, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     loading.validate_log_files(spark, raw_log, quarantine)
-    assert rows_of(spark.read.parquet(quarantine)) == [("first.log", 1, "cut,line", 2)]
+    rejected = [(f"file:{raw_log}/first.log", 1, "cut,line", 2)]
+    assert rows_of(spark.read.parquet(quarantine)) == rejected
+
+
+def test_a_file_is_known_by_its_path_however_that_is_spelled(spark, tmp_path):
+    for day in ("16", "17"):
+        write_text(tmp_path / "raw" / day / "00.log", [log_line(**ROWS[0])])
+    raw = tmp_path / "raw"
+    for path in (f"{raw}/16", f"{raw}/17", f"{raw.as_uri()}/17/../16/"):
+        days = loading.load_log_files(spark, path, str(tmp_path / "by-day"))
+        metrics = reports.merge_daily_metrics(spark, path, str(tmp_path / "daily"))
+    assert days.first().n_after == metrics.first().ad_num_show == 2
 
 
 def test_late_rows_join_their_day_and_no_file_counts_twice(spark, log, raw_log, tmp_path):
@@ -142,7 +155,8 @@ def test_restarted_daily_reports_write_only_what_is_missing(spark, raw_log, word
     before = data_files(output)
     (output / "os" / "_SUCCESS").unlink()
     assert rows_of(reports.daily_reports(spark, raw_log, word_files[0], str(output))) == first
-    assert {path.parent.name for path in before ^ data_files(output)} == {"os"}
+    changed = {path.parent.name.split("-")[0] for path in before ^ data_files(output)}
+    assert changed == {"os", ".os.replaced"}
 
 
 def test_a_rerun_of_user_profiles_doubles_nothing(spark, log, word_files, geocoded, tmp_path):
@@ -271,8 +285,85 @@ def test_one_new_row_merges_stored_persons_once(spark, tmp_path):
 def test_each_group_of_a_graph_is_listed(spark, awkward_folder, tmp_path):
     tables = (f"{awkward_folder}/graph_{name}.parquet" for name in ("vertices", "edges"))
     identity.list_groups(spark, *tables, str(tmp_path / "out"))
-    listed = {
-        group["component_id"]: [(member["full_name"], member["age"]) for member in group["members"]]
-        for group in map(json.loads, read_text(tmp_path / "out"))
-    }
-    assert listed == {-4: [("Ann", 30), (None, None)], 3: [("", -1), ("Far", 5)], 9: [("Ann", 0)]}
+    assert [(m["component_id"], m["full_name"], m["age"]) for m in listing(tmp_path / "out")] == [
+        *[(-4, "Ann", 30), (-4, None, None)],
+        *[(3, "", -1), (3, "Far", 5)],
+        (9, "Ann", 0),
+    ]
+
+
+def lines_in_order(folder: Path) -> list[str]:
+    texts = (part.read_text(encoding="utf-8") for part in sorted(data_files(folder)))
+    return [line for text in texts for line in text.splitlines()]
+
+
+def listing(folder: Path) -> list[dict]:
+    return list(map(json.loads, lines_in_order(folder)))
+
+
+def test_a_group_of_fifty_thousand_is_one_listing(spark, tmp_path, as_if_large):
+    paths = [str(tmp_path / name) for name in ("vertices", "edges", "out")]
+    spark.range(50_002).selectExpr("id AS vertex_id").write.parquet(paths[0])
+    spark.range(2, 50_001).selectExpr("0L AS src_id", "id AS dst_id").write.parquet(paths[1])
+    identity.list_groups(spark, *paths)
+    labels = [(member["component_id"], member["n_members"]) for member in listing(tmp_path / "out")]
+    assert labels == [*[(0, 50_000)] * 50_000, (1, 1), (50_001, 1)]
+
+
+def test_a_user_with_fifty_thousand_tags_is_one_line(spark, word_files, tmp_path, as_if_large):
+    words = [f"w{n:05}" for n in range(50_000)]
+    rows = [log_row(imei="many", appid="x", keywords="|".join(words))]
+    rows += [log_row(imei=str(n), appid="x", keywords="one|two|two") for n in range(30)]
+    log = write_table("ad_log", rows, tmp_path / "log.parquet")
+    places = {"app_store": str(tmp_path / "apps"), "output": str(tmp_path / "out")}
+    profiles.user_profile_lines(spark, log, *word_files, **places)
+    expected = [f"IM: {n}->(Kone,1)\t(Ktwo,2)" for n in range(30)]
+    expected.append("IM: many->" + "\t".join(f"(K{word},1)" for word in words))
+    assert sorted(lines_in_order(tmp_path / "out")) == sorted(expected)
+
+
+def test_profiles_are_found_by_any_identifier_without_the_log(
+    spark, log, word_files, geocoded, tmp_path
+):
+    store, requests = str(tmp_path / "profiles"), str(tmp_path / "requests")
+    stored = profiles.person_profiles(spark, log, *word_files, "day", profile_store=store, **geocoded)
+    expected = [(*row, row.tag == "MC: m") for row in stored.collect()]
+    Path(log).unlink()
+    asked = [("MC: m",), ("MC: m",), ("MC: M",), (None,)]
+    spark.createDataFrame(asked, "identifier string").write.parquet(requests)
+    found = profiles.look_up_profiles(spark, store, "day", requests)
+    assert sorted(found.collect()) == [("", "day", "MC: M", None, True), *sorted(expected)]
+    assert profiles.look_up_profiles(spark, store, "eve", requests).dropna().isEmpty()
+
+
+def test_an_erasure_removes_whole_persons_and_survives_a_stop(spark, tmp_path):
+    crowd = [log_row(imei="000", mac=str(n)) for n in range(21)]
+    gone = [crowd.pop(7), *[log_row(mac="7", idfa="a")] * 2, log_row(idfa="a")]
+    staying = [*crowd, log_row(title="nobody's"), log_row(imei="000")]
+    cells = [("MC: 7", "day", "a,1"), ("MC: 7", "eve", "broken"), ("IM: old", "day", "a,1")]
+    other_cells = [("IM: 000", "day", "a,1"), ("MC: 8", "day", "a,,")]
+    inputs = [
+        write_table("ad_log", gone + staying, tmp_path / "log.parquet"),
+        write_table("profile_cells", cells + other_cells, tmp_path / "cells.parquet"),
+    ]
+    output = tmp_path / "out"
+
+    def erase(*identifiers: str) -> list[tuple]:
+        requests = materialize(spark.createDataFrame(zip(identifiers), ["identifier"]).coalesce(1))
+        return rows_of(erasure.erase_persons(spark, *inputs, *requests.inputFiles(), str(output)))
+
+    first = erase("ID: a", "IM: 000", "IM: old")
+    written_log = data_files(output / "log")
+    for stage in ("profile_cells", "receipts"):
+        (output / stage / "_SUCCESS").unlink()
+    assert erase("ID: a", "IM: 000", "IM: old") == first
+    assert first == [
+        ("ID: a", "erased", "ID: a", 2, 4, 2),
+        ("IM: 000", "refused", None, 0, 0, 0),
+        ("IM: old", "erased", "IM: old", 1, 0, 1),
+    ]
+    assert data_files(output / "log") == written_log
+    assert rows_of(spark.read.parquet(str(output / "log"))) == rows_of(arrow_table("ad_log", staying))
+    assert rows_of(spark.read.parquet(str(output / "profile_cells"))) == other_cells
+    with pytest.raises(FileExistsError):
+        erase("MC: 8")

@@ -1,5 +1,6 @@
 """The distributed building blocks, against brute force."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
@@ -11,7 +12,9 @@ from adweave.operators.components import connected_components
 from adweave.operators.grouping import collect_in_parts, top_per_group, with_group_size
 from adweave.operators.joins import lookup
 from adweave.operators.nearest import nearest_event
+from adweave.operators.ordering import neighbours, with_running_total
 from adweave.operators.overlap import overlapping_items
+from adweave.operators.proximity import EARTH_RADIUS, nearest_site
 from adweave.operators.similarity import similar_partner
 from adweave.storage.scratch import materialize
 from tests.support import rows_of
@@ -120,7 +123,7 @@ def test_overlaps_count_the_busiest_members_too(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
-def test_every_member_with_a_similar_partner_gets_one(spark, threshold):
+def test_nearly_every_member_with_a_similar_partner_gets_one(spark, threshold):
     draw = random.Random(3)
     drawn = [set(draw.sample(range(22), draw.randrange(1, 12))) for _ in range(120)]
     for size in [*range(6, 70), *range(6, 70)]:
@@ -134,10 +137,8 @@ def test_every_member_with_a_similar_partner_gets_one(spark, threshold):
 
     eligible = [member for member, items in sets.items() if len(items) >= 5]
     pairs = [pair for pair in combinations(eligible, 2) if similarity(*pair) >= threshold]
-    found = similar_partner(
-        memberships(spark, sets), threshold, 5, max_carried_items=40, sets_per_part=3
-    ).collect()
-    assert sorted(row.member for row in found) == sorted({m for pair in pairs for m in pair})
+    found = similar_partner(memberships(spark, sets), threshold, 5).collect()
+    assert len({row.member for row in found}) >= 0.95 * len({m for pair in pairs for m in pair})
     for member, partner, value in found:
         assert partner != member and partner in eligible
         assert value == similarity(member, partner) >= threshold
@@ -152,10 +153,43 @@ def test_a_crowd_around_too_small_a_core_yields_only_its_true_pair(spark):
     assert rows_of(found) == [(0, 1, 5 / 9), (1, 0, 5 / 9)]
 
 
-def test_the_linear_search_alone_pairs_up_small_and_huge_copies(spark):
-    sets = dict(enumerate([*[range(6)] * 20, *[range(100, 160)] * 20, range(200, 260)]))
-    found = similar_partner(
-        memberships(spark, sets), 0.5, 5, exhaustive=False, max_carried_items=40
-    ).collect()
+def test_small_and_huge_copies_are_all_paired_up(spark, as_if_large):
+    sets = dict(enumerate([*[range(6)] * 20, *[range(1000, 3000)] * 20, range(200, 260)]))
+    found = similar_partner(memberships(spark, sets), 0.5, 5).collect()
     assert sorted(row.member for row in found) == list(range(40))
     assert all(sets[member] == sets[partner] and member != partner for member, partner, _ in found)
+
+
+def test_running_totals_and_neighbours_reach_across_tasks(spark, as_if_large):
+    rows = spark.range(200).selectExpr("id AS member", "IF(id < 3, 0, 1) AS block")
+    placed, total = with_running_total(rows, ["member"], "member")
+    assert sorted(placed.select("member", "start").collect()) == [
+        (n, sum(range(n))) for n in range(200)
+    ]
+    assert total == sum(range(200))
+    close = [(1, a, b) for a, b in combinations(range(3, 200), 2) if b - a <= 2]
+    assert sorted(neighbours(rows, [], 2).collect()) == [(0, 0, 1), (0, 0, 2), (0, 1, 2), *close]
+
+
+def test_the_nearest_site_is_that_of_brute_force(spark):
+    draw = random.Random(4)
+
+    def scattered(n: int) -> list[tuple[float, float]]:
+        spreads = draw.choices([0.001, 0.01, 0.05], k=n)
+        return [(draw.gauss(120, spread), draw.gauss(53.5, spread)) for spread in spreads]
+
+    def in_space(longitude: float, latitude: float) -> list[float]:
+        east, north = math.radians(longitude), math.radians(latitude)
+        return [math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)]
+
+    positions, places = scattered(400), scattered(60) * 2
+    expected = {}
+    for position in positions:
+        chords = ((math.dist(in_space(*position), in_space(*p)), n) for n, p in enumerate(places))
+        chord, site = min(chords)
+        if (metres := 2 * EARTH_RADIUS * math.asin(chord / 2)) <= 1000:
+            expected[position] = (site, pytest.approx(metres))
+    schema = "longitude double, latitude double"
+    sites = stored(spark, [(*place, n) for n, place in enumerate(places)], f"{schema}, site int")
+    found = nearest_site(stored(spark, positions, schema), sites, 1000, 54).collect()
+    assert len(found) < 400 and {row[:2]: row[2:] for row in found} == expected

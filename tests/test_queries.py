@@ -10,13 +10,16 @@ QUERIES = named_queries()
 
 # These have joins that are salted when their table is too large to broadcast.
 WITH_LARGE_JOINS = [
+    "advertiser_tag_lift",
     "app_affinity",
     "app_dict_gaps",
     "daily_kpi_merge",
     "graph_component_members",
     "identity_components_guarded",
     "identity_incremental_merge",
+    "person_erasure",
     "person_profile_job",
+    "poi_footfall",
     "top_apps_per_province",
 ]
 # These store and read back what they compute, which is where having no rows can go wrong.
@@ -26,7 +29,10 @@ WITH_STORED_STAGES = [
     "kpi_location_rollup",
     "location_kpi_billed_json",
     "log_incremental_load",
+    "person_erasure",
     "person_profile_job",
+    "person_profile_lookup",
+    "poi_footfall",
     "stream_show_click_match",
 ]
 

@@ -103,6 +103,14 @@ def test_outputs_replace_only_earlier_outputs(tmp_path, frame):
     assert notes.read_text() == "mine\n"
 
 
+def test_a_stopped_replacement_keeps_the_earlier_output(spark, tmp_path, frame):
+    path = str(tmp_path / "table")
+    outputs.replace_table(frame(a=1), path)
+    with pytest.raises(JOB_FAILURE):
+        outputs.replace_table(stopping(frame(b=2)), path)
+    assert rows_of(spark.read.parquet(path)) == [("a", 1)]
+
+
 def test_a_store_is_not_mistaken_for_an_earlier_output(spark, tmp_path, frame):
     table = CommitTable(spark, str(tmp_path), SCHEMA)
     table.commit(frame(a=1))
