@@ -14,6 +14,7 @@ SLICE_BYTES = 2 << 20
 
 _ROW_BYTES = 16
 _SLOTS_PER_WORD = 4
+_MAX_KNOWN_BYTES = 16 << 20
 _TERM = regex.compile(r"[\p{Han}\p{Hiragana}]|(?:(?![\p{Han}\p{Hiragana}])[\p{L}\p{M}\p{N}])+")
 _FIRST_IDEOGRAPH = "\N{CJK RADICAL REPEAT}"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -105,7 +106,7 @@ class WordCoder:
     """Codes texts word by word, and remembers the words instead of asking ``code`` again.
 
     ``code`` gives a list of numbers for each of a list of words, and a text becomes the numbers of
-    its words in order. Beyond ``max_words``, the words that were met last are forgotten.
+    its words in order. Beyond ``max_words`` or 16 MB of them, the latest are forgotten.
     """
 
     def __init__(
@@ -136,8 +137,8 @@ class WordCoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Code the words that are new, and return the place of each word among the known ones."""
-        if len(self._words) > self._max_words:
-            kept = self._max_words // 2 + 1
+        while len(self._words) > self._max_words or self._words.nbytes > _MAX_KNOWN_BYTES:
+            kept = (len(self._words) + 1) // 2
             self._words, self._numbers = self._words[:kept], self._numbers[:kept]
             self._places[self._places >= kept] = 0
         spelled = words.to_numpy(zero_copy_only=False)
