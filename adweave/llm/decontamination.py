@@ -117,7 +117,7 @@ def _word_coder() -> WordCoder:
 
 
 def _items(benchmark: DataFrame, min_tile: int) -> DataFrame:
-    """Each distinct ``item`` with its ``item_id``, its ``item_words`` and its ``seeds`` in order."""
+    """Each distinct ``item`` with its ``item_id``, ``item_words`` and ``seeds`` in order."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_words = _word_coder()

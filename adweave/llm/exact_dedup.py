@@ -63,7 +63,7 @@ def find_copies(
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
-    """Merge stored entries, numbered by ``run``, into each text's ``keep_id`` and ``group_size``."""
+    """Merge the stored entries of each ``run`` into each text's ``keep_id`` and ``group_size``."""
     if fan_in < 2:
         raise ValueError("a round must merge at least two runs")
     (last_run,) = entries.agg(F.coalesce(F.max("run"), F.lit(0))).first()

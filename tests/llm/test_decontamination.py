@@ -1,5 +1,7 @@
 """Greedy string tiling against its definition, and leaks in documents."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,7 +50,8 @@ def test_reordered_and_restyled_passages_are_caught(spark, as_if_large):
         [*item[16:], *item[12:16], *item[8:12], *item[4:8], *item[:4]],
         *[item] * 100,
     ]
-    docs, benchmark = docs_of(spark, map(" ".join, texts)), benchmark_of(spark, [" ".join(item)] * 2)
+    docs = docs_of(spark, map(" ".join, texts))
+    benchmark = benchmark_of(spark, [" ".join(item)] * 2)
     assert sorted(tile_matches(docs, benchmark).collect()) == [
         (0, 0, 1.0, [(0, 15, 6), (6, 9, 6), (12, 0, 8)]),
         (1, 0, 1.0, [(0, 0, 20)]),
@@ -57,12 +60,13 @@ def test_reordered_and_restyled_passages_are_caught(spark, as_if_large):
     ]
 
 
-@pytest.mark.parametrize(("own_words", "matched"), [(11, [(1, 2)]), (10, "all")])
+@pytest.mark.parametrize(
+    ("own_words", "matched"), [(11, [(1, 2)]), (10, list(product(range(2), range(3))))]
+)
 def test_a_stock_phrase_counts_only_where_it_covers_enough(spark, own_words, matched):
     items = [f"{prose(0, 10)} {prose(n, own_words)}" for n in range(1, 4)]
     found = tile_matches(docs_of(spark, [prose(0, 10), items[2]]), benchmark_of(spark, items))
-    everything = [(doc, item) for doc in range(2) for item in range(3)]
-    assert sorted(row[:2] for row in found.collect()) == (everything if matched == "all" else matched)
+    assert sorted(row[:2] for row in found.collect()) == matched
 
 
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):

@@ -14,7 +14,8 @@ def test_the_sample_corpus(spark, sample):
 
 def test_the_longest_and_then_the_first_copy_stays(spark, as_if_large):
     texts = ["ab", "a b", "a\tb", "Ab", "a\xa0b", *["hot"] * 200]
-    found = sorted(exact_dedup.find_copies(docs_of(spark, texts), fan_in=2).drop("digest").collect())
+    copies = exact_dedup.find_copies(docs_of(spark, texts), fan_in=2)
+    found = sorted(copies.drop("digest").collect())
     assert found[:3] == [(0, 1, 3, False), (1, 1, 3, True), (2, 1, 3, False)]
     assert found[3:5] == [(3, 3, 1, True), (4, 4, 1, True)]
     assert found[5:] == [(n, 5, 200, n == 5) for n in range(5, 205)]

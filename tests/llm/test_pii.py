@@ -102,7 +102,7 @@ def test_learned_spans_are_added_and_redacted(spark, tagger):
     cases = {
         "😀 call (030) 555-0199 now or a@b.org": "😀 call <phone> now or <email>",
         "ask Dr. Nora Vell or write to nora at site dot org": "ask <name> or write to <email>",
-        "version 2.0. came out at noon on 2024-06-10": "version 2.0. came out at noon on 2024-06-10",
+        "version 2.0. came at noon on 2024-06-10": "version 2.0. came at noon on 2024-06-10",
         f"{LONG_TEXT} id 000-12-3456": f"{LONG_TEXT} id <national_id>",
     }
     redacted = docs_of(spark, cases).select(pii.redact("text", pii.find_spans("text", tagger)))

@@ -63,9 +63,9 @@ def test_the_models_are_those_of_the_formula_and_pruning_keeps_their_mass(spark)
 
 def test_a_text_is_judged_to_its_end_and_new_forms_of_a_word_count(spark):
     # "zorblax" is a made-up insult.
-    vocabulary = prose(0, 50).split()
+    words = prose(0, 50).split()
     chance = np.random.default_rng(0)
-    texts = [" ".join(chance.choice(vocabulary + ["zorblax"] * 5 * (n % 2), 60)) for n in range(200)]
+    texts = [" ".join(chance.choice(words + ["zorblax"] * 5 * (n % 2), 60)) for n in range(200)]
     labels = spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS)
     model = toxicity.fit_toxicity(docs_of(spark, texts), labels)
     cases = docs_of(spark, [texts[0], f"{texts[0]} " * 200 + "ZORBLING! " * 2000, None])

@@ -67,7 +67,8 @@ def test_blocks_reach_aliases_but_never_an_allowed_url(spark, as_if_large):
 def test_repeated_rows_null_ids_other_columns_and_no_rows(spark):
     pages = with_clashes(spark.createDataFrame([(None, "http://b.net/es/", "")] * 2, PAGES))
     rules = spark.createDataFrame(queries.URL_RULES, RULES)
-    assert judge_pages(pages, rules).collect() == [(None, "b.net", "/es/", "net/es/", "block", None)] * 2
+    blocked = (None, "b.net", "/es/", "net/es/", "block", None)
+    assert judge_pages(pages, rules).collect() == [blocked] * 2
     assert judge(spark, [], rules=[]) == []
 
 
