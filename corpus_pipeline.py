@@ -10,12 +10,15 @@ scored for toxicity and encoded, but not compared with others. Ties go to the sm
 texts are used whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.llm import decontamination, exact_dedup, jaccard_join, toxicity
 from adweave.llm.queries import token_digests, training_labels
 from adweave.llm.tables import read_table
-from adweave.storage.scratch import materialize
+from adweave.session import session_builder
+from adweave.storage.scratch import materialize, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    with session_builder("corpus pipeline").getOrCreate() as spark, workspace(spark):
+        run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
