@@ -1,5 +1,7 @@
 """Erase persons who opt out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.jobs import stores
@@ -19,8 +21,12 @@ def erase_persons(
     ``profile_cells`` to put in their place and, once those are checked, ``receipts``. A request for
     a placeholder identifier is refused. Run again, the job finishes the same erasure.
     """
+
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return finish_table(spark, f"{output}/{name}", build)
+
     asked = read_identifiers(spark, identifiers)
-    requests = finish_table(spark, f"{output}/requests", lambda: asked)
+    requests = stage("requests", lambda: asked)
     if not asked.subtract(requests).union(requests.subtract(asked)).isEmpty():
         raise FileExistsError(f"{output} holds an erasure of other requests")
 
@@ -36,15 +42,9 @@ def erase_persons(
     erased = materialize(erasure.erased_identifiers(resolved, persons))
     combinations = materialize(erasure.erased_combinations(rows, erased))
 
-    new_log = finish_table(spark, f"{output}/log", lambda: erasure.remaining_log(rows, combinations))
-    new_cells = finish_table(
-        spark,
-        f"{output}/profile_cells",
-        lambda: erasure.cells_by_erasure(cells, erased, "left_anti"),
-    )
+    new_log = stage("log", lambda: erasure.remaining_log(rows, combinations))
+    new_cells = stage("profile_cells", lambda: erasure.cells_by_erasure(cells, erased, "left_anti"))
     written = identity.identifier_links(new_log).select("dst").union(new_cells.select("row_key"))
     if not written.intersect(erased.select("identifier")).isEmpty():
         raise RuntimeError(f"{output} still holds an erased identifier")
-    return finish_table(
-        spark, f"{output}/receipts", lambda: erasure.receipts(resolved, erased, combinations, cells)
-    )
+    return stage("receipts", lambda: erasure.receipts(resolved, erased, combinations, cells))

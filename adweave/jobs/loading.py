@@ -23,9 +23,9 @@ def log_to_parquet(spark: SparkSession, raw_log: str, output: str) -> DataFrame:
 
 def validate_log_files(spark: SparkSession, raw_log: str, quarantine: str) -> DataFrame:
     """Report on each delivered file, and set aside the lines that the load would drop."""
-    lines = read_lines(spark, raw_log)
-    replace_table(quality.rejected_lines(lines), quarantine)
-    return quality.file_validation(lines)
+    rejected = read_lines(spark, raw_log, where=quality.TOO_SHORT)
+    replace_table(quality.with_field_count(rejected), quarantine)
+    return quality.file_validation(read_lines(spark, raw_log, numbered=False))
 
 
 def load_log_files(

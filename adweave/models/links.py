@@ -165,7 +165,7 @@ def _compare(pairs: DataFrame, described: DataFrame) -> DataFrame:
 
 
 def _overlap(a: str, b: str) -> str:
-    """The share of the smaller set that is in the other, over the hashes that both sketches span."""
+    """The share of the smaller set that is in the other, as far as both sketches reach."""
     last = SKETCH_SIZE - 1
     beyond = f"value > least(get({a}, {last}), get({b}, {last}))"
     sizes = ", ".join(f"size(filter({each}, value -> ({beyond}) IS NOT TRUE))" for each in (a, b))

@@ -22,7 +22,7 @@ _METRES = f"""2 * {EARTH_RADIUS} * asin(sqrt(
 def nearest_site(
     positions: DataFrame, sites: DataFrame, within: float, max_latitude: float
 ) -> DataFrame:
-    """Each position that has a site ``within`` metres, with the nearest ``site`` and its ``metres``.
+    """Each position with its nearest ``site`` and the ``metres`` to it, if at most ``within``.
 
     Both tables are stored and have ``longitude`` and ``latitude``, which stay clear of the date
     line and within ``max_latitude`` of the equator. Positions are distinct. Distance is along a

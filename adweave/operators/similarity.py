@@ -1,9 +1,9 @@
 """A similar partner for nearly every member that has one, in work linear in the members.
 
 Each set is summed up by MinHashes. In each of several bands, the sets are sorted by a few of them,
-as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005), so a set's neighbour is the one that agrees
-with it longest. Neighbours are the only candidates: at most one per set and band, however crowded a
-bucket is. Those whose MinHashes mostly differ are dropped, and the rest are compared exactly.
+as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005), so a set's neighbour is the one that
+agrees with it longest. Neighbours are the only candidates: at most one per set and band, however
+crowded a bucket is. Those whose MinHashes mostly differ are dropped, and the rest compared exactly.
 
 Sets of all sizes take this one route, and none is ever gathered into a list.
 """

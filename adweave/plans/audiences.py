@@ -120,7 +120,7 @@ def similar_users(user_tags: DataFrame, threshold: float = 0.5, min_tags: int =
 def tag_lift(
     log: DataFrame, persons: DataFrame, profiles: DataFrame, min_persons: int = 10
 ) -> DataFrame:
-    """Per advertiser and tag: the persons reached, those who clicked, and the lift over all reached.
+    """Per advertiser and tag: the persons reached, those who clicked, and their lift over all.
 
     A click counts on any device of a person who was shown one of the advertiser's ads. Tags that
     fewer than ``min_persons`` of them have are left out. Without clickers the lift is null.

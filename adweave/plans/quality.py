@@ -7,7 +7,6 @@ from adweave.functions.identifiers import DIGEST_LETTERS, PLAIN_KINDS
 from adweave.functions.numbers import or_zero
 from adweave.functions.text import has_text, non_blank
 from adweave.functions.times import read_seconds
-from adweave.operators.columns import with_computed
 from adweave.operators.joins import lookup
 from adweave.sources.ad_log import (
     LOG_COLUMNS,
@@ -21,11 +20,13 @@ from adweave.sources.ad_log import (
 _N_FIELDS = field_count("octet_length(line) - octet_length(replace(line, ',')) + 1")
 _ACCEPTED = f"n_fields >= {len(LOG_COLUMNS)}"
 
+TOO_SHORT = f"{_N_FIELDS} < {len(LOG_COLUMNS)}"
+"""Whether a ``line`` has too few fields to load."""
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are too short to load, unchanged, with their number of fields."""
-    counted = with_computed(lines, n_fields=_N_FIELDS)
-    return counted.where(f"NOT {_ACCEPTED}").select("file_name", "line_no", "line", "n_fields")
+
+def with_field_count(lines: DataFrame) -> DataFrame:
+    """Numbered lines, unchanged, with their number of fields."""
+    return lines.selectExpr("file_name", "line_no", "line", f"{_N_FIELDS} AS n_fields")
 
 
 def file_validation(lines: DataFrame) -> DataFrame:

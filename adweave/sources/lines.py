@@ -9,6 +9,8 @@ from adweave.storage.scratch import materialize
 FILE_NAME = "replace(_metadata.file_path, ':///', ':/') AS file_name"
 """The file that a row was read from."""
 
+_SPLIT_START = "_metadata.file_block_start AS split_start"
+
 
 def is_table(path: str) -> bool:
     """Whether ``path`` names lines captured as Parquet rather than text files."""
@@ -16,41 +18,45 @@ def is_table(path: str) -> bool:
 
 
 def read_lines(
-    spark: SparkSession, path: str, column: str = "line", *, numbered: bool = True
+    spark: SparkSession,
+    path: str,
+    column: str = "line",
+    *,
+    numbered: bool = True,
+    where: str = "true",
 ) -> DataFrame:
     """Read text files, or lines already captured in a table whose path ends in ``.parquet``.
 
-    Lines of text files are numbered from 1 within their file. That takes a pass over the text, so
-    jobs that need no ``line_no`` turn ``numbered`` off. A text file's ``file_name`` is its whole
-    path, spelled one way, since hourly files in daily folders repeat their names.
+    Lines of text files are numbered from 1 within their file. That stores the lines that meet
+    ``where``, so jobs that need no ``line_no`` turn ``numbered`` off. A text file's ``file_name``
+    is its whole path, spelled one way, since hourly files in daily folders repeat their names.
     """
     if is_table(path):
         schema = f"file_name string, line_no bigint, {column} string"
-        lines = spark.read.schema(schema).parquet(path)
+        lines = spark.read.schema(schema).parquet(path).where(where)
         return lines if numbered else lines.drop("line_no")
-    text = spark.read.text(path)
-    if not numbered:
-        return text.selectExpr(FILE_NAME, f"value AS {column}")
-    return _numbered(text).withColumnRenamed("value", column)
+    text = spark.read.text(path).selectExpr(FILE_NAME, _SPLIT_START, f"value AS {column}")
+    return _numbered(text, column, where) if numbered else text.drop("split_start").where(where)
 
 
-def _numbered(text: DataFrame) -> DataFrame:
+def _numbered(text: DataFrame, column: str, where: str) -> DataFrame:
     """A line's number is its place in its split plus the lengths of the file's earlier splits."""
-    split = ["file_name", "file_block_start"]
+    split = ["file_name", "split_start"]
+    # The unwanted lines of a split fold into one row that only counts them.
     lines = materialize(
         text.selectExpr(
-            FILE_NAME,
-            "_metadata.file_block_start",
-            "monotonically_increasing_id() AS position",
-            "value",
+            *split, f"IF({where}, {column}, NULL) AS kept", "monotonically_increasing_id() AS at"
         )
+        .groupBy(*split, "kept", F.expr("IF(kept IS NULL, NULL, at) AS position"))
+        .agg(F.count("*").alias("n_lines"), F.max("at").alias("last"))
     )
-    up_to_here = Window.partitionBy("file_name").orderBy("file_block_start")
+    up_to_here = Window.partitionBy("file_name").orderBy("split_start")
     shifts = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.max("last").alias("last"))
         .select(*split, (F.sum("n_lines").over(up_to_here) - F.col("last")).alias("shift"))
     )
-    return lookup(lines, materialize(shifts), split, "inner", stored=True).selectExpr(
-        "file_name", "position + shift AS line_no", "value"
+    wanted = lines.where("kept IS NOT NULL")
+    return lookup(wanted, materialize(shifts), split, "inner", stored=True).selectExpr(
+        "file_name", "position + shift AS line_no", f"kept AS {column}"
     )

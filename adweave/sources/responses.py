@@ -49,7 +49,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         CASE
             WHEN document IS NULL THEN 'malformed'
             WHEN CASE
-                WHEN {status} RLIKE '^[-0-9]' THEN double({status}) != 0 AND double({status}) % 1 = 0
+                WHEN {status} RLIKE '^[-0-9]' THEN nullif(double({status}), 0) % 1 = 0
                 ELSE {status} RLIKE r'^{_MARK}[+-]?0*[1-9][0-9]*\z'
             END IS NOT TRUE THEN 'failed'
             WHEN startswith(document.{_MARK}regeocode, '{{"') THEN 'ok'

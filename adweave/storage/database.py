@@ -12,7 +12,8 @@ from adweave.storage.scratch import materialize, runs_in_one_process
 
 SETTING_PREFIX = "spark.adweave.jdbc."
 
-_TEXT_TYPE = "VARCHAR(4000)"
+# Text columns get Spark's unbounded type, but for databases in which that cannot be compared.
+_LONGEST_VARCHAR = {"derby": 32672, "db2": 32672, "oracle": 4000}
 # A large cluster must not open a connection from each of its cores.
 _WRITE_OPTIONS = {"numPartitions": "8", "batchsize": "5000"}
 
@@ -89,7 +90,9 @@ class ReportTable:
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         properties = {**_WRITE_OPTIONS, **self.properties}
-        if text := [f"{name} {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string"]:
+        longest = _LONGEST_VARCHAR.get(self.url.split(":")[1])
+        text = [f"{name} VARCHAR({longest})" for name, kind in rows.dtypes if kind == "string"]
+        if longest and text:
             properties["createTableColumnTypes"] = ", ".join(text)
         rows.write.jdbc(self.url, table, mode, properties)
 

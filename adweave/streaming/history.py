@@ -66,11 +66,12 @@ class EventHistory:
 
     def around(self, due: DataFrame) -> DataFrame:
         """The stored events of all cells that the results of some keys and slots can depend on."""
-        first, last = (floor_div(f"(slot * {self.span} + {n})", HOUR) for n in (0, 2 * self.span - 1))
+        start = f"slot * {self.span}"
+        first, last = (floor_div(f"({start} + {n})", HOUR) for n in (0, 2 * self.span - 1))
         hours = due.selectExpr(self.key, f"explode(sequence({first}, {last})) AS hour")
-        cells = sorted(cell for (cell,) in hours.selectExpr(self._cell("hour")).distinct().collect())
-        in_days = F.col("day").isin([str(day) for day in {cell // _CELLS_PER_DAY for cell in cells}])
-        in_cells = " OR ".join(f"(cell >= {low} AND cell <= {high})" for low, high in _ranges(cells))
+        cells = sorted(row[0] for row in hours.selectExpr(self._cell("hour")).distinct().collect())
+        in_days = F.col("day").isin({str(cell // _CELLS_PER_DAY) for cell in cells})
+        in_cells = " OR ".join(f"cell >= {low} AND cell <= {high}" for low, high in _ranges(cells))
         return self.table.read(in_days & F.expr(in_cells or "false")).drop("cell", "day")
 
     def _cell(self, hour: str) -> str:

@@ -59,7 +59,8 @@ def test_person_profiles_scan_the_log_twice_if_only_the_dictionaries_are_small(s
 
 
 def test_one_new_link_rewrites_no_unrelated_row(spark):
-    persons = materialize(spark.range(20_000).selectExpr("string(id) identifier", "string(id) person_id"))
+    loners = spark.range(20_000).selectExpr("string(id) AS identifier", "string(id) AS person_id")
+    persons = materialize(loners)
     link = spark.createDataFrame([("1", "1"), ("1", "2")], "src string, dst string")
     with measured(spark) as work:
         assert rows_of(person_changes(persons, link)) == [("2", "1")]
@@ -83,8 +84,8 @@ def test_a_redelivered_event_adds_no_second_wide_row(spark, tmp_path):
 def test_showing_a_store_shuffles_no_other_run_day(spark, tmp_path):
     store = stores.profile_store(spark, str(tmp_path))
     for day, n_cells in (("first", 5000), ("second", 5000), ("today", 3), ("today", 2)):
-        cells = spark.range(n_cells).selectExpr("string(id) row_key", f"'{day}' run_day", "'' tag_text")
-        store.commit(as_single_parts(cells))
+        keys = spark.range(n_cells).selectExpr("string(id) AS row_key", f"'{day}' AS run_day")
+        store.commit(as_single_parts(keys.selectExpr("*", "'' AS tag_text")))
     with measured(spark) as work:
         shown = profiles.show_profile_store(spark, str(tmp_path)).collect()
     assert Counter(row.merge_action for row in shown) == {"kept": 10_001, "replaced": 2}
@@ -93,7 +94,8 @@ def test_showing_a_store_shuffles_no_other_run_day(spark, tmp_path):
 
 def test_a_late_event_reads_only_the_history_around_it(spark, tmp_path):
     history = EventHistory(spark, str(tmp_path), "key bigint", "key", 60)
-    history.add(spark.range(3_000_000).selectExpr("id % 997 AS key", "id % 86400 AS seconds"), "day")
+    busy_day = spark.range(3_000_000).selectExpr("id % 997 AS key", "id % 86400 AS seconds")
+    history.add(busy_day, "day")
     late = spark.createDataFrame([(5, 40_000)], "key long, seconds long")
     with measured(spark) as work:
         due = history.add(late, "late").select("key", "seconds").distinct().collect()

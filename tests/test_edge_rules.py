@@ -41,7 +41,7 @@ def test_a_funnel_step_counts_only_after_all_earlier_ones(answer):
 
 
 def test_a_pause_of_exactly_half_an_hour_continues_a_visit(answer):
-    times = ["2024-06-10 23:45:00", "2024-06-11 00:15:00", "2024-06-11 00:45:01", "2024-06-11 24:00"]
+    times = ["2024-06-10 23:45:00", "2024-06-11 00:15:00", "2024-06-11 00:45:01", "no time"]
     log = [{"imei": "1", "requestdate": time} for time in times]
     log += [log[1] | CLICK | {"appid": None}, log[1] | {"appid": "other"}]
     assert answer("user_visits", *log) == [
@@ -92,9 +92,11 @@ def test_a_side_across_a_prefix_beats_a_smaller_corner(answer):
 
 @pytest.mark.parametrize(("latest", "conflicts"), [("BAB", []), ("A", [("A,B", "A", 2)])])
 def test_only_other_names_in_the_latest_answer_contradict_the_cache(answer, latest, conflicts):
-    responses = [response(1, areas="X"), response(2, areas=latest), response(3, areas="Y", status=0)]
+    failed = response(3, areas="Y", status=0)
+    responses = [response(1, areas="X"), response(2, areas=latest), failed]
     tables = {"area_cache": [("ws000000", "A,B")], "geocode_responses": responses}
-    assert [row[1:] for row in answer("area_cache_conflicts", CORNER, CORNER, **tables)] == conflicts
+    found = answer("area_cache_conflicts", CORNER, CORNER, **tables)
+    assert [row[1:] for row in found] == conflicts
 
 
 def test_the_last_mention_of_a_point_stands_even_where_it_is_empty(answer):
@@ -112,7 +114,7 @@ def test_footfall_goes_to_the_smallest_of_the_nearest_points(answer):
     locations = {"b": "112.5,22.5", "a": "112.5,22.5", "0": "112.5,22.5,1", "far": "112.5,22.4"}
     points = [{"id": name, "location": location} for name, location in locations.items()]
     # A degree of latitude is 111,194.9 metres, so these lie 0, 990 and 1,001 metres north.
-    log = [CORNER, CORNER | {"lat": "22.5089", "imei": "1"}, CORNER | {"lat": "22.509", "imei": "2"}]
+    log = [CORNER, *(CORNER | {"lat": north, "imei": north} for north in ("22.5089", "22.509"))]
     found = answer("poi_footfall", *log, geocode_responses=[response(1, points=points)])
     assert found == [("a", None, None, 2, 1, pytest.approx(0.0089 * 111_194.9 / 2))]
 
@@ -133,7 +135,8 @@ def test_a_click_lifts_a_tag_only_for_persons_who_were_reached(answer):
 
 def test_a_digest_matches_in_any_case_but_only_within_its_kind(answer):
     upper, lower = md5(b"aB").hexdigest().upper(), sha1(b"aB").hexdigest()
-    log = [{"imei": "aB"}, {"imeimd5": upper}, {"imeisha1": lower}, {"macmd5": upper}, {"imei": "ab"}]
+    log = [{"imei": "aB"}, {"imeimd5": upper}, {"imeisha1": lower}]
+    log += [{"macmd5": upper}, {"imei": "ab"}]
     assert dict(answer("identity_digest_components", *log)) == {
         **dict.fromkeys(["IM: aB", f"IMM: {upper}", f"IMS: {lower}"], "IM: aB"),
         **{alone: alone for alone in (f"MCM: {upper}", "IM: ab")},

@@ -40,7 +40,8 @@ def test_reach_sketches_of_several_logs_merge(spark, tmp_path):
 
 def test_reach_counts_every_file_once_as_a_log_grows(spark, tmp_path):
     def n_rows(log: str, store: str) -> int:
-        return update_app_reach(spark, log, str(tmp_path / store)).where("log_day = 'all'").first()[2]
+        reach = update_app_reach(spark, log, str(tmp_path / store))
+        return reach.where("log_day = 'all'").first().n_rows
 
     folder, by_day = tmp_path / "log", str(tmp_path / "by-day")
     for n_days, day in enumerate((10, 11, 12), 1):

@@ -33,9 +33,12 @@ def test_a_cell_is_asked_for_until_it_is_answered_or_given_up(spark, service, tm
 
     # The centre of the second cell lies west of the service region.
     assert fetch() == [("112.500172", True), ("73.000000", False)]
-    assert fetch() == [("73.000000", False)]
+    assert fetch() == fetch() == [("73.000000", False)]
+    (latitude,) = read_responses(spark, paths[1]).where("body IS NULL").select("req_lat").first()
+    write_text(tmp_path / "service" / f"73.000000,{latitude}", ["{}"])
+    assert fetch() == fetch() == [("73.000000", True)]
     assert fetch() == []
-    assert read_responses(spark, paths[1]).select("response_id").distinct().count() == 3
+    assert read_responses(spark, paths[1]).select("response_id").distinct().count() == 6
     assert rows_of(geocoding.update_area_cache(spark, *paths)) == [("ws000000", "市场", "inserted")]
 
 

@@ -17,6 +17,7 @@ from tests.support import (
     SHOW,
     WON,
     arrow_table,
+    assert_same,
     log_line,
     log_row,
     read_text,
@@ -326,7 +327,8 @@ def test_profiles_are_found_by_any_identifier_without_the_log(
     spark, log, word_files, geocoded, tmp_path
 ):
     store, requests = str(tmp_path / "profiles"), str(tmp_path / "requests")
-    stored = profiles.person_profiles(spark, log, *word_files, "day", profile_store=store, **geocoded)
+    options = geocoded | {"profile_store": store}
+    stored = profiles.person_profiles(spark, log, *word_files, "day", **options)
     expected = [(*row, row.tag == "MC: m") for row in stored.collect()]
     Path(log).unlink()
     asked = [("MC: m",), ("MC: m",), ("MC: M",), (None,)]
@@ -363,7 +365,7 @@ def test_an_erasure_removes_whole_persons_and_survives_a_stop(spark, tmp_path):
         ("IM: old", "erased", "IM: old", 1, 0, 1),
     ]
     assert data_files(output / "log") == written_log
-    assert rows_of(spark.read.parquet(str(output / "log"))) == rows_of(arrow_table("ad_log", staying))
+    assert_same(spark.read.parquet(str(output / "log")), arrow_table("ad_log", staying))
     assert rows_of(spark.read.parquet(str(output / "profile_cells"))) == other_cells
     with pytest.raises(FileExistsError):
         erase("MC: 8")

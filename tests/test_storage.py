@@ -129,6 +129,12 @@ def test_database_tables_are_replaced_or_appended_to(spark, frame):
     assert sorted(table.read(spark).collect()) == [("a", 1), ("a", 1), ("a", 1), ("a ", 1)]
 
 
+def test_a_long_name_fits_a_database_table(spark, frame):
+    table = ReportTable.configured_or_embedded(spark, "someTable")
+    table.replace(frame(**{"市" * 10_000: 1}))
+    assert rows_of(table.read(spark)) == [("市" * 10_000, 1)]
+
+
 def test_a_failed_replacement_keeps_the_earlier_report(spark, frame):
     table = ReportTable.configured_or_embedded(spark, "someTable")
     table.replace(frame(a=1))
