@@ -30,12 +30,10 @@ from adweave.llm.tables import identified_texts
 from adweave.llm.tokenizing import text_encoder
 from adweave.llm.words import offsets_of, row_slices, unpack
 from adweave.operators.ordering import with_running_total
-from adweave.operators.sizing import stored_bytes
 
 CHUNK_IDS = 1 << 20
 ID_TYPE = np.dtype("<u4")
 
-_TASK_BYTES = 96 << 20
 _CHUNK = pa.schema(
     {
         "first_doc_id": pa.int64(),
@@ -190,14 +188,10 @@ def _in_ranges(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     Files that are already laid out by id, as most corpora are, need no shuffle for that.
     """
-    spark = texts.sparkSession
-    # No more tasks than the input calls for: a longer task meets fewer new words per text.
-    wanted = max(stored_bytes(texts) // _TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
-    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     splits = _id_ranges_of_splits(texts)
     if splits and all(last < first for (_, last), (first, _) in pairwise(splits)):
-        return texts.coalesce(tasks), np.array([first for first, _ in splits])
-    return texts.repartitionByRange(tasks, "doc_id"), np.empty(0, np.int64)
+        return texts, np.array([first for first, _ in splits])
+    return texts.repartitionByRange("doc_id"), np.empty(0, np.int64)
 
 
 def _id_ranges_of_splits(texts: DataFrame) -> list[tuple[int, int]]:
