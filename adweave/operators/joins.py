@@ -15,6 +15,9 @@ is left to adaptive execution."""
 MIN_SALTS = 64
 """A hot key is dealt into one share per shuffle partition, and at least this many."""
 
+FEW_KEYS = 1000
+"""Up to this many keys are looked for by a filter that reaches the files."""
+
 _SAMPLE_BYTES = 4 << 20
 
 
@@ -54,6 +57,18 @@ def lookup(
     return rows.withColumn("salt", one_salt).join(copies, [*on, "salt"], how).drop("salt")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored ``rows`` that have one of the distinct, stored ``keys`` in their column.
+
+    A few keys cost no shuffle, and in files that are sorted by them, only a few pages.
+    """
+    (name,) = keys.columns
+    listed = [key for (key,) in keys.head(FEW_KEYS + 1)]
+    if len(listed) <= FEW_KEYS:
+        return rows.where(F.col(name).isin(listed))
+    return lookup(rows, keys, [name], "left_semi", stored=True).select(rows.columns)
+
+
 def _sample(keys: DataFrame) -> DataFrame:
     return keys.sample(min(1.0, _SAMPLE_BYTES / max(stored_bytes(keys), 1)), seed=0)
 

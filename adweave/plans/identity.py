@@ -18,7 +18,7 @@ from adweave.functions.identifiers import (
 from adweave.functions.times import read_seconds, time_text
 from adweave.operators.components import connected_components
 from adweave.operators.grouping import with_group_size
-from adweave.operators.joins import lookup
+from adweave.operators.joins import having_keys, lookup
 from adweave.sources.ad_log import identified
 from adweave.storage.scratch import materialize
 
@@ -171,9 +171,8 @@ def person_changes(persons: DataFrame, links: DataFrame) -> DataFrame:
     only scanned: once for the known identifiers, and once more if any stored person was merged.
     """
     links = materialize(links.distinct())
-    known = materialize(
-        persons.join(links.selectExpr("dst AS identifier").distinct(), "identifier", "left_semi")
-    )
+    delivered = materialize(links.selectExpr("dst AS identifier").distinct())
+    known = materialize(having_keys(persons, delivered))
     merged = persons_of(links.union(known))
     old = known.selectExpr("explode(array(identifier, person_id)) AS identifier").distinct()
     added = merged.join(old, "identifier", "left_anti")
@@ -182,9 +181,8 @@ def person_changes(persons: DataFrame, links: DataFrame) -> DataFrame:
         .toDF("person_id", "merged_into")
         .join(known.select("person_id").distinct(), "person_id", "left_semi")
     )
-    if renamed.isEmpty():
-        return added
-    moved = lookup(persons, renamed, ["person_id"], "inner", stored=True)
+    members = having_keys(persons, renamed.select("person_id"))
+    moved = lookup(members, renamed, ["person_id"], "inner")
     return added.union(moved.select("identifier", "merged_into"))
 
 

@@ -58,13 +58,13 @@ def test_person_profiles_scan_the_log_twice_if_only_the_dictionaries_are_small(s
     assert work["log scans"] == 2
 
 
-def test_one_new_link_rewrites_no_unrelated_row(spark):
+def test_one_new_link_rewrites_or_shuffles_no_unrelated_row(spark):
     loners = spark.range(20_000).selectExpr("string(id) AS identifier", "string(id) AS person_id")
     persons = materialize(loners)
     link = spark.createDataFrame([("1", "1"), ("1", "2")], "src string, dst string")
     with measured(spark) as work:
         assert rows_of(person_changes(persons, link)) == [("2", "1")]
-    assert 0 < work["written"] < 20
+    assert 0 < work["written"] < 20 and work["shuffled"] < 100
 
 
 def test_a_redelivered_event_adds_no_second_wide_row(spark, tmp_path):
