@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.llm.shingles import fingerprints, shared_shingles
@@ -32,6 +32,8 @@ TREE_TEXTS = 256
 TREE_SHINGLES = 1 << 17
 """The most texts and shingles of a tree. A text with more shingles is a tree of its own."""
 
+GUESTS_PER_SITTING = 16
+
 _LEAF = ("text_id", "copies", "n_shingles", "shared")
 _TREE = (
     "tree long, weight long,"
@@ -150,14 +152,16 @@ def _traverse(trees: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for is_guest, row in zip(batch["is_guest"].to_pylist(), batch["leaves"]):
-                leaves = row.values
+            for row in batch.to_struct_array():
+                is_guest, leaves = row["is_guest"].as_py(), row["leaves"].values
                 shingles, offsets = unpack(leaves.field("shared"))
                 if not is_guest:
                     universe = np.unique(shingles)
                 tree = build(shingles, offsets, leaves.field("n_shingles").to_numpy(), universe)
                 if not is_guest:
                     host_leaves, host = leaves, tree
+                    if row["sitting"].as_py() > 0:
+                        continue
                 at_home, away = similar_pairs(host, tree, percent)
                 if len(at_home):
                     away = away + is_guest * len(host_leaves)
@@ -165,14 +169,17 @@ def _traverse(trees: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
             if found:
                 yield pa.concat_batches(found)
 
-    # A host travels once, and its guests file past it.
-    hosts = trees.selectExpr("tree AS host", "false AS is_guest", "leaves")
-    guests = meetings.join(trees, "tree").selectExpr("host", "true AS is_guest", "leaves")
+    # A host travels once to each of its sittings, where a bounded number of guests file past it.
+    seat = F.row_number().over(Window.partitionBy("host").orderBy("tree"))
+    guests = meetings.withColumn("sitting", F.floor(seat / GUESTS_PER_SITTING))
+    sittings = guests.select("host", "sitting").union(trees.selectExpr("tree", "0L")).distinct()
     tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        hosts.union(guests)
-        .repartition(tasks, "host")
-        .sortWithinPartitions("host", "is_guest")
+        guests.unionByName(sittings.withColumn("tree", F.col("host")))
+        .join(trees, "tree")
+        .selectExpr("host", "sitting", "tree != host AS is_guest", "leaves")
+        .repartition(tasks, "host", "sitting")
+        .sortWithinPartitions("host", "sitting", "is_guest")
         .mapInArrow(meet, "text_id long, linked_to long, n_links long")
     )
 
