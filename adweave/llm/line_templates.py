@@ -27,6 +27,7 @@ WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
+_IRREGULAR_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 @dataclass(frozen=True)
@@ -74,14 +75,13 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         .select("n_texts", "example.*")
     )
     texts = docs.select(_text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
-    tokens = _tokens(F.split("text", "\n")[F.col("line_no")])
-    parsed = examples.join(texts, "text_key").select("n_texts", "constants", tokens.alias("tokens"))
+    line = F.split("text", "\n")[F.col("line_no")].alias("line")
+    parsed = _parsed(examples.join(texts, "text_key").select("n_texts", "constants", line), tree)
 
     def shown(field: Column, number: Column) -> Column:
-        is_constant = F.array_contains("constants", number + 1)
-        return F.when(is_constant, F.array_join(field, " ")).otherwise(WILDCARD)
+        return F.when(F.array_contains("constants", number + 1), F.rtrim(field)).otherwise(WILDCARD)
 
-    template = F.array_join(F.transform(_fields(F.col("tokens"), tree), shown), " ")
+    template = F.array_join(F.transform("fields", shown), " ")
     return parsed.select(template.alias("template"), "n_texts")
 
 
@@ -89,22 +89,22 @@ def _text_key() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _tokens(line: Column) -> Column:
+def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Replace each non-blank ``line`` by its ``leaf`` and its ``fields`` as text."""
+    line, spaced = F.col("line"), F.col("spaced")
     # A line of nothing but numbers has no wording that could recur, so it is taken literally.
     has_both = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
     masked = F.when(has_both, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
-    return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
-
-
-def _fields(tokens: Column, tree: TemplateTree) -> Column:
-    n_tokens = F.size(tokens).cast("long")
-    n_fields = F.least(F.size(tokens), F.lit(tree.max_fields))
-
-    def field(number: Column) -> Column:
-        start, end = ((n * n_tokens / n_fields).cast("int") for n in (number, number + 1))
-        return F.slice(tokens, start + 1, end - start)
-
-    return F.transform(F.sequence(F.lit(0), n_fields - 1), field)
+    # With single spaces between them, tokens can be counted without being split off.
+    n_tokens = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
+    field = F.format_string("(?:[^ ]++ ?){1,%d}+", F.ceil(F.col("n_tokens") / tree.max_fields))
+    leaf = F.xxhash64("n_tokens", F.substring_index(spaced, " ", tree.leading_tokens))
+    others = [name for name in lines.columns if name != "line"]
+    return (
+        lines.withColumn("spaced", F.trim(F.regexp_replace(masked, _IRREGULAR_SPACE, " ")))
+        .withColumn("n_tokens", n_tokens)
+        .select(*others, leaf.alias("leaf"), F.regexp_extract_all(spaced, field, 0).alias("fields"))
+    )
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -123,19 +123,13 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The parsed lines, without those whose leaf has too few lines for any template to recur."""
-    tokens = F.col("tokens")
-    lines = materialize(
+    lines = (
         docs.select(_text_key().alias("text_key"), "text")
-        .select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select("text_key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .select("text_key", "line_no", _tokens(F.col("line")).alias("tokens"))
-        .select(
-            "text_key",
-            "line_no",
-            F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
-            F.transform(_fields(tokens, tree), lambda field: F.hash(field)).alias("fields"),
-        )
     )
+    hashed = F.transform("fields", lambda field: F.hash(field))
+    lines = materialize(_parsed(lines, tree).withColumn("fields", hashed))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
     crowded = lookup(lines, materialize(busy), ["leaf"], "semi", stored=True)
     return materialize(crowded.withColumn("wording", F.xxhash64("leaf", "fields")))
@@ -152,7 +146,8 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
         F.posexplode(F.array_prepend("fields", 0)).alias("position", "value"),
     ).withColumn("field", F.xxhash64("leaf", "position", "value"))
     votes = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
-    supported = materialize(votes.where(F.col("support") >= tree.min_texts))
+    # With less support, a field is neither in a recurring template nor in most of a busy leaf.
+    supported = materialize(votes.where(2 * F.col("support") > tree.min_texts))
     ballots = fields.select("wording", "n_constants", "position", "field")
     by_support = F.sort_array(F.collect_list(F.struct("support", "position", "field")), asc=False)
     ranked = (
