@@ -13,6 +13,9 @@ import numpy as np
 REACH = 3
 """How many symbols a position sees on either side."""
 
+HEAD_START = 4.0
+"""Added to every score of tag 0, so that symbols unlike any example get that tag."""
+
 _DECODED_AT_ONCE = 1 << 18
 _TRAINED_AT_ONCE = 1 << 12
 _LEARNING_RATE = 0.3
@@ -72,6 +75,7 @@ class ChainCrf:
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each step of each column of ``symbols``."""
         scores = np.zeros((*symbols.shape, len(self.transitions)), np.float32)
+        scores[..., 0] = HEAD_START
         for feature in self._features(symbols):
             scores += self.weights.take(feature, axis=0)
         scores[symbols == 0] = [0] + [-np.inf] * (len(self.transitions) - 1)

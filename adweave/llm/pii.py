@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from adweave.llm.crf import ChainCrf
 from adweave.llm.pii_patterns import is_card, pattern_spans
+from adweave.llm.tables import bounded_sample
 from adweave.llm.words import WordCoder, text_slices, unpack
+from adweave.storage.scratch import materialize
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "national_id", "name", "address")
@@ -60,7 +62,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 10_000) -> ChainCrf:
         lambda span: span["kind"].isin(*KINDS) & (span["start"] < span["end"]),
     )
     usable = examples.where(F.col("text").isNotNull()).select("text", spans.alias("spans"))
-    sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    draw = F.xxhash64("text", "spans")
+    sample = bounded_sample(materialize(usable), draw, max_examples).toArrow()
     symbols, line_offsets, _ = _symbols(sample["text"].combine_chunks(), _shaper())
     tags = [
         max((_tag(s["kind"]) for s in row["spans"] if s["start"] <= at < s["end"]), default=0)

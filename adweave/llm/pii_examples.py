@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from adweave.llm.pii import CUE_WORDS
 from adweave.llm.pii_patterns import is_card
+from adweave.llm.tables import bounded_sample
 
 # Ways of writing each kind of value. A # is a digit, and a name in braces is filled in by _fill.
 FORMATS = {
@@ -49,44 +50,53 @@ LOOK_ALIKES = (
     *("####-##-##", "##.##.####", "##/##/####", "##:##", "##:##:##", "###-#-##-######-#"),
     *("{Word} #.#.", "{word} #.", "{WORD}-{WORD} #.#.", "### {word} {word}", "## {Word} {Word}"),
     *("{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}", '{word} = "{hex}{hex}{hex}{hex}{hex}{hex}"'),
+    *("{key}", "{KEY}", "{word}={key}", "{word}={hex}{hex}{hex}{hex}"),
     *("https://www.{word}.{domain}/{word}", "{word}.{domain}", "{word}*** {word}***", "@{word}"),
     *("at", "dot", "{domain}", "{street}", "{title}", "{Title}", "{Title}. {Word} {word}"),
 )
+# Runs of these, as in headings, menus and spam, resemble names and spelled-out addresses.
+PLAIN_WORDS = (
+    *("{word}", "{word}.", "{Word}", "{Word}.", "{Word},", "{WORD}", "{Word}{Word}"),
+    *("A", "a", "at", "|", "{word}.{word}", "{Word}.{word}", "{word}-{word}", "{word}***"),
+)
 PASSAGE_LENGTH = 120
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _EXAMPLE = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
-def bootstrap_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 0) -> DataFrame:
-    """``n_examples`` rows of ``text`` and ``spans``, half of them with personal data.
+def bootstrap_examples(docs: DataFrame, n_examples: int = 10_000, seed: int = 0) -> DataFrame:
+    """Up to ``n_examples`` rows of ``text`` and ``spans``, half of them with personal data.
 
-    Passages come from documents chosen by a hash, and only those without digits or an @ are taken.
-    If the corpus has too few, the other values stand between made-up words.
+    Half stand in passages of documents that a hash of ``doc_id`` chooses, and the others between
+    made-up words. A passage with digits or an @ might hold real data, and is not used.
     """
-    draw = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE_LENGTH, F.lit(1))).cast("int") + 1
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    start = F.pmod(F.hash(draw), F.greatest(F.length("text") - PASSAGE_LENGTH, F.lit(1))) + 1
     passage = F.substring("text", start, PASSAGE_LENGTH)
-    found = docs.select(draw.alias("draw"), passage.alias("passage")).where(
-        ~F.col("passage").rlike("[0-9@]")
-    )
-    fillers = docs.sparkSession.range(n_examples, numPartitions=1).select(
-        F.xxhash64(F.lit(seed), "id"), F.lit(None)
+    passages = docs.select(
+        draw.alias("draw"), F.when(~passage.rlike("[0-9@]"), passage).alias("passage")
     )
+    chosen = bounded_sample(passages, F.col("draw"), n_examples // 2)
+    numbers = docs.sparkSession.range(n_examples // 2, numPartitions=1)
+    others = numbers.select(F.xxhash64("id", F.lit(seed)), F.lit(None))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([_example(**r) for r in batch.to_pylist()], _EXAMPLE)
 
-    chosen = found.union(fillers).orderBy(F.isnull("passage"), "draw").limit(n_examples)
-    return chosen.mapInArrow(label, from_arrow_schema(_EXAMPLE))
+    return chosen.union(others).mapInArrow(label, from_arrow_schema(_EXAMPLE))
 
 
 def _example(draw: int, passage: str | None) -> dict:
     chance = random.Random(draw)
     words = (passage or _fill("{Word} {word} {word}, {word}. {Word} {word}", chance)).split(" ")
     kind = chance.choice(list(FORMATS)) if chance.random() < 0.5 else None
-    value = _fill(chance.choice(FORMATS.get(kind, LOOK_ALIKES)), chance)
+    form = chance.choice(FORMATS.get(kind, LOOK_ALIKES))
+    if not kind and chance.random() < 0.5:
+        runs = ([word] * chance.choice([1, 1, 2, 6]) for word in chance.choices(PLAIN_WORDS, k=6))
+        form = " ".join(word for run in runs for word in run)
+    value = _fill(form, chance)
     at = chance.randint(0, len(words))
     before = "".join(f"{word} " for word in words[:at])
     after = chance.choice(["", "", "", ".", ",", "!"]) + "".join(f" {word}" for word in words[at:])
@@ -103,6 +113,8 @@ def _fill(form: str, chance: random.Random) -> str:
             return some(string.ascii_lowercase, chance.randint(2, 9))
         if name == "hex":
             return some("0123456789abcdef", 4)
+        if name == "key":
+            return some(string.ascii_lowercase + string.digits, 20)
         if name == "octet":
             return str(chance.randrange(256))
         if name == "card":

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.storage.scratch import materialize
@@ -25,6 +25,16 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def bounded_sample(rows: DataFrame, draw: Column, n_rows: int) -> DataFrame:
+    """All rows if there are at most ``n_rows``, and otherwise about that many, never more.
+
+    ``draw`` is a hash that tells rows apart. Each task decides for its own rows, so only the sample
+    ever comes together.
+    """
+    chosen = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < n_rows)
+    return chosen.orderBy(draw).limit(n_rows)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among the ``rejected``. Null ids stay.
 
