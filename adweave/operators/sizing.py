@@ -12,3 +12,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return stored_bytes(table) <= limit
+
+
+def fits_one_split(table: DataFrame) -> bool:
+    """Whether a stored table is so small that one task may be left to read all of it."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return stored_bytes(table) <= limit

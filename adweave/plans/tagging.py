@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.joins import lookup
-from adweave.operators.sizing import fits_broadcast
+from adweave.operators.sizing import fits_broadcast, fits_one_split
 from adweave.plans.identity import with_person
 from adweave.sources.ad_log import identified
 
@@ -79,9 +79,13 @@ def given_tags(
     if not families or len({family.name for family in families}) != len(families):
         raise ValueError("give at least one tag family, and each a name of its own")
     owner = "user_id" if persons is None else "person_id"
+    rows = identified(log)
+    if fits_one_split(log):
+        # Making tags costs far more than reading, so a single row group is dealt to all cores.
+        rows = rows.repartition(log.sparkSession.sparkContext.defaultParallelism, "user_id")
 
     def one_pass(group: Sequence[TagFamily]) -> DataFrame:
-        proposals = propose_tags(identified(log), group, ["user_id"])
+        proposals = propose_tags(rows, group, ["user_id"])
         if persons is not None:
             proposals = with_person(proposals, persons, stored=True, key_counts=user_counts)
         return apply_dictionaries(proposals, group, [owner])

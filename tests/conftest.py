@@ -11,7 +11,9 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={work}/derby.log"
+    # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+    quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = f"{quick_start} -Dderby.stream.error.file={work}/derby.log"
     session = (
         session_builder("tests")
         .master("local[*]")
