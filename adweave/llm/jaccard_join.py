@@ -2,15 +2,17 @@
 
 1. Documents with the same words are one text. A text that shares too few of its shingles with the
    rest of the corpus can have no partner, and is set aside (``shingles``).
-2. The others are sorted so that similar texts are neighbours, and cut into trees of bounded size.
+2. Texts that differ only in shingles that nobody else has, such as the pages of one template, have
+   the same outline and are one leaf. Leaves are sorted so that similar ones are neighbours, and cut
+   into trees of bounded size.
 3. Two trees meet only if they share one of their texts' rarest shingles, early enough in both for
    the sizes to fit. Every similar pair does, so nothing is lost.
 4. Each tree is descended against itself and the trees it meets (``signature_tree``). A meeting
-   reports one row per linked text, with its number of links, and never the pairs.
+   reports one row per linked leaf, with its number of links, and never the pairs.
 5. Connected components over those rows give the groups.
 
-Every text is in one tree, so every pair is decided once. A large group of near copies is many
-trees, and their meetings are spread over tasks. Shingles are compared by 64-bit hashes.
+Every leaf is in one tree, so every pair is decided once. A large group of varied near copies is
+many trees, and their meetings are spread over tasks. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,21 +30,21 @@ from adweave.operators.components import connected_components
 from adweave.operators.joins import lookup
 from adweave.storage.scratch import materialize
 
-TREE_TEXTS = 256
+TREE_LEAVES = 256
 TREE_SHINGLES = 1 << 17
-"""The most texts and shingles of a tree. A text with more shingles is a tree of its own."""
+"""The most leaves and shingles of a tree. A leaf with more shingles is a tree of its own."""
 
 GUESTS_PER_SITTING = 16
 
-_LEAF = ("text_id", "copies", "n_shingles", "shared")
+_LEAF = ("leaf_id", "n_docs", "n_shingles", "shared")
 _TREE = (
     "tree long, weight long,"
-    " leaves array<struct<text_id: long, copies: long, n_shingles: long, shared: array<long>>>"
+    " leaves array<struct<leaf_id: long, n_docs: long, n_shingles: long, shared: array<long>>>"
 )
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, tree_texts: int = TREE_TEXTS
+    docs: DataFrame, width: int = 5, percent: int = 80, tree_leaves: int = TREE_LEAVES
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and its ``n_links``.
 
@@ -62,22 +64,21 @@ def near_duplicates(
     copies = members.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
     )
-    texts = sets.join(copies, "digest")
-
-    trees = materialize(_plant(texts.where(F.size("shared") > 0), percent, tree_texts))
-    links = materialize(_traverse(trees, _meetings(trees, percent), percent))
-    components = connected_components(links.selectExpr("text_id AS src", "linked_to AS dst"))
-    partners = links.groupBy("text_id").agg(F.sum("n_links").alias("n_partners"))
-    outcomes = materialize(
-        texts.drop("shared")
-        .join(components.toDF("text_id", "component"), "text_id", "left")
-        .join(partners, "text_id", "left")
+    texts = materialize(sets.drop("shared").join(copies, "digest"))
+    outlines = _join_outlines(texts, sets, percent, tree_leaves)
+    # Texts with one outline share exactly its shingles.
+    are_twins = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared)"
+    by_text = lookup(texts, outlines, ["outline"], stored=True).selectExpr(
+        "digest",
+        "n_shingles",
+        f"coalesce(component, IF({are_twins}, leaf_id, text_id)) AS component_id",
+        f"IF({are_twins}, n_docs, copies) - 1 + coalesce(n_partners, 0) AS n_links",
     )
-    return lookup(members.drop("n_bytes"), outcomes, ["digest"], stored=True).selectExpr(
+    return lookup(members, materialize(by_text), ["digest"], stored=True).selectExpr(
         "doc_id",
         "coalesce(n_shingles, 0) AS n_shingles",
-        "coalesce(component, text_id, doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(n_partners, 0) AS n_links",
+        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
     )
 
 
@@ -86,8 +87,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return without(docs, near_duplicates(docs, width, percent).where("doc_id != component_id"))
 
 
-def _plant(texts: DataFrame, percent: int, tree_texts: int) -> DataFrame:
-    """Cut texts into trees: rows of ``leaves``, named after the first and weighed in shingles."""
+def _join_outlines(texts: DataFrame, sets: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
+    """Each ``outline`` with its ``leaf_id`` and ``n_docs``, and if it has links to other outlines,
+    its ``component`` and the number ``n_partners`` of their documents."""
+    outlines = (
+        texts.where("outline IS NOT NULL")
+        .groupBy("outline")
+        .agg(F.min("text_id").alias("leaf_id"), F.sum("copies").alias("n_docs"))
+    )
+    leaves = sets.drop("digest").dropDuplicates(["outline"]).join(outlines, "outline")
+    trees = materialize(_plant(leaves, percent, tree_leaves))
+    links = materialize(_traverse(trees, _meetings(trees, percent), percent))
+    components = connected_components(links.selectExpr("leaf_id AS src", "linked_to AS dst"))
+    partners = links.groupBy("leaf_id").agg(F.sum("n_links").alias("n_partners"))
+    linked = components.toDF("leaf_id", "component").join(partners, "leaf_id")
+    return materialize(outlines.join(linked, "leaf_id", "left"))
+
+
+def _plant(texts: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
+    """Cut leaves into trees: rows of ``leaves``, named after the first and weighed in shingles."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,22 +115,22 @@ def _plant(texts: DataFrame, percent: int, tree_texts: int) -> DataFrame:
                 if (
                     at == 0
                     or anchors[at] != anchors[at - 1]
-                    or at - firsts[-1] == tree_texts
+                    or at - firsts[-1] == tree_leaves
                     or weights[-1] + size > TREE_SHINGLES
                 ):
                     firsts.append(at)
                     weights.append(0)
                 weights[-1] += size
             leaves = pack(batch.select(_LEAF).to_struct_array(), [*firsts, batch.num_rows])
-            names = batch["text_id"].take(firsts)
+            names = batch["leaf_id"].take(firsts)
             yield pa.record_batch({"tree": names, "weight": weights, "leaves": leaves})
 
     # The smallest hash among a text's commoner shingles. Edits are rare ones, and do not move it.
     n_common = F.expr(f"CAST((n_shingles * {percent} + 99) DIV 100 AS int)")
     anchor = F.array_min(F.slice("shared", -n_common, n_common))
-    order = ["anchor", "n_shared", "text_id"]
+    order = ["anchor", "n_shared", "leaf_id"]
     return (
-        texts.select(*_LEAF, anchor.alias("anchor"), F.size("shared").alias("n_shared"))
+        texts.select(*_LEAF, "n_shared", anchor.alias("anchor"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(cut, _TREE)
@@ -147,7 +165,7 @@ def _meetings(trees: DataFrame, percent: int) -> DataFrame:
 
 
 def _traverse(trees: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
-    """Per meeting, each linked ``text_id``, a text it is connected to, and its ``n_links``."""
+    """Per meeting, each linked ``leaf_id``, a leaf it is connected to, and its ``n_links``."""
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +198,7 @@ def _traverse(trees: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
         .selectExpr("host", "sitting", "tree != host AS is_guest", "leaves")
         .repartition(tasks, "host", "sitting")
         .sortWithinPartitions("host", "sitting", "is_guest")
-        .mapInArrow(meet, "text_id long, linked_to long, n_links long")
+        .mapInArrow(meet, "leaf_id long, linked_to long, n_links long")
     )
 
 
@@ -188,14 +206,14 @@ def _summary(
     host: pa.StructArray, guest: pa.StructArray, a: np.ndarray, b: np.ndarray
 ) -> pa.RecordBatch:
     """Reduce links between leaves, numbered through both trees, to one row per linked leaf."""
-    ids, copies = (np.append(host.field(name), guest.field(name)) for name in ("text_id", "copies"))
+    ids, n_docs = (np.append(host.field(name), guest.field(name)) for name in ("leaf_id", "n_docs"))
     ends, others = np.append(a, b), np.append(b, a)
     label = np.arange(len(ids))
     while (label[a] != label[b]).any():
         np.minimum.at(label, ends, label[others])
         label = label[label]
-    n_links = np.bincount(ends, copies[others]).astype(np.int64)
+    n_links = np.bincount(ends, n_docs[others]).astype(np.int64)
     linked = np.flatnonzero(n_links)
     return pa.record_batch(
-        {"text_id": ids[linked], "linked_to": ids[label[linked]], "n_links": n_links[linked]}
+        {"leaf_id": ids[linked], "linked_to": ids[label[linked]], "n_links": n_links[linked]}
     )

@@ -8,6 +8,7 @@ than once. However frequent a shingle is, it is one entry per chunk.
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,10 @@ def shared_shingles(texts: DataFrame, n_bytes: int, width: int, percent: int) ->
 
     ``shared`` lists the shingles that another text has too, rarest first and then by hash, which is
     one order for all texts. It is empty unless they are ``percent`` of the text's shingles. Buckets
-    count by half of the hash, so it may hold a few too many but never lacks one. ``n_bytes`` is the
-    size of all texts. Those without words are left out.
+    count by half of the hash, so it may hold a few too many but never lacks one. ``n_shared`` is
+    its length, and unless that is 0, ``outline`` is a digest of the list and the text's size.
+
+    ``n_bytes`` is the size of all texts. Those without words are left out.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_chunks = max(math.ceil(n_bytes / CHUNK_BYTES), cores)
@@ -80,8 +83,20 @@ def shared_shingles(texts: DataFrame, n_bytes: int, width: int, percent: int) ->
         listed = is_shared & has_enough[texts]
         texts, places = texts[listed], places[listed]
         in_order = distinct[places[np.lexsort((frequency[places], texts))]].view(np.int64)
-        shared = pack(in_order, offsets_of(n_shared * has_enough))
-        return pa.table({"digest": chunk["digest"], "n_shingles": sizes, "shared": shared})
+        offsets = offsets_of(n_shared * has_enough)
+        outlines = [
+            xxh3_128_digest(in_order[start:end].tobytes(), size) if start < end else None
+            for (start, end), size in zip(pairwise(offsets), sizes.tolist())
+        ]
+        return pa.table(
+            {
+                "digest": chunk["digest"],
+                "n_shingles": sizes,
+                "shared": pack(in_order, offsets),
+                "n_shared": np.diff(offsets),
+                "outline": pa.array(outlines, pa.binary()),
+            }
+        )
 
     # Both uses of the chunks read the same shuffle.
     chunks = (
@@ -97,11 +112,9 @@ def shared_shingles(texts: DataFrame, n_bytes: int, width: int, percent: int) ->
     answers = questions.groupBy("bucket").applyInArrow(
         _answer, "chunk long, places array<int>, totals array<int>"
     )
-    return (
-        chunks.groupBy("chunk")
-        .cogroup(answers.groupBy("chunk"))
-        .applyInArrow(collect_answers, "digest binary, n_shingles long, shared array<long>")
-    )
+    schema = "digest binary, n_shingles long, shared array<long>, n_shared long, outline binary"
+    answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return answered.applyInArrow(collect_answers, schema)
 
 
 def _wordings(texts: pa.Array) -> list[bytes]:

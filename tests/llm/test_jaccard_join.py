@@ -46,14 +46,28 @@ def test_the_sample_corpus(spark, sample):
     assert_same(queries.near_copies(spark, sample), run_sql(sample, NEAR_COPIES_SQL))
 
 
-@pytest.mark.parametrize(("width", "percent", "tree_texts"), [(5, 80, 7), (2, 50, 256)])
-def test_crowds_chains_and_shared_passages(spark, as_if_large, width, percent, tree_texts):
+@pytest.mark.parametrize(("width", "percent", "tree_leaves"), [(5, 80, 7), (2, 50, 256)])
+def test_crowds_chains_and_shared_passages(spark, as_if_large, width, percent, tree_leaves):
     texts = [*variants(1, 100, 300), *variants(2, 30, 60), *variants(3, 6, 40)]
     texts += [f"{prose(4, 40)} {prose(100 + n, n % 12)}" for n in range(60)] + texts[:1] * 100
-    found = jaccard_join.near_duplicates(docs_of(spark, texts), width, percent, tree_texts)
+    found = jaccard_join.near_duplicates(docs_of(spark, texts), width, percent, tree_leaves)
     assert sorted(found.collect()) == all_pairs(texts, width, percent)
 
 
+def test_the_pages_of_a_template_are_one_leaf_whether_they_link_or_not(spark):
+    # Each of the distant pages is similar to its bare template, but not to the other pages.
+    forms = [f"{prose(1, 60)} #", f"{prose(2, 20)} # a b c", f"{prose(3, 20)} # a b c"]
+    n = 20_000
+    texts = [form.replace("#", str(page)) for form in forms for page in range(n)]
+    found = jaccard_join.near_duplicates(docs_of(spark, [*texts, prose(3, 20)])).orderBy("doc_id")
+    assert [row[2:] for row in found.collect()] == [
+        *[(0, n - 1)] * n,
+        *[(doc_id, 0) for doc_id in range(n, 2 * n)],
+        *[(2 * n, 1)] * n,
+        (2 * n, n),
+    ]
+
+
 def test_the_threshold_is_included_and_only_ascii_is_folded(spark):
     texts = [prose(1, 8), prose(1, 9), prose(2, 7), prose(2, 8), "A\vB", "a b", "É", "é", "a\xa0b"]
     found = sorted(jaccard_join.near_duplicates(docs_of(spark, texts)).collect())
