@@ -9,8 +9,11 @@ A folder holds two Parquet tables, which serve as containers that every store ca
     frame: plane *p* holds byte *p* of every id, or bit *p* if ``plane_bits`` is 1. High bytes that
     are zero throughout a block have no planes.
 ``index``
-    For each ``chunk``, its first and last ``doc_id``, its ``n_ids`` and ``n_bytes``, and its
-    ``start`` in the stream of all ids. It is written last, so a folder that has one is complete.
+    For each chunk, its first and last ``doc_id``, its ``n_ids`` and ``n_bytes``, and its ``start``
+    in the stream of all ids. It is written last, so a folder that has one is complete.
+
+The consecutive chunks of one task are a ``segment``, and each knows its ``offset`` there. A reader
+therefore needs only one number per segment from the index to place them.
 """
 
 import math
@@ -30,6 +33,7 @@ from adweave.llm.tables import identified_texts
 from adweave.llm.tokenizing import text_encoder
 from adweave.llm.words import offsets_of, row_slices, unpack
 from adweave.operators.ordering import with_running_total
+from adweave.storage.scratch import materialize
 
 CHUNK_IDS = 1 << 20
 ID_TYPE = np.dtype("<u4")
@@ -38,6 +42,8 @@ _CHUNK = pa.schema(
     {
         "first_doc_id": pa.int64(),
         "last_doc_id": pa.int64(),
+        "segment": pa.int64(),
+        "offset": pa.int64(),
         "n_ids": pa.int64(),
         "n_bytes": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
@@ -101,39 +107,51 @@ def write_token_files(
         raise ValueError("a plane holds 1 or 8 bits of each id")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def chunk(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    def chunk(doc_ids: np.ndarray, ids: np.ndarray, **fields) -> pa.RecordBatch:
         blocks = [
             compress_block(ids[start : start + block_ids], plane_bits)
             for start in range(0, len(ids), block_ids)
         ]
-        n_bytes = sum(len(frame) for block in blocks for frame in block)
-        summary = [doc_ids[0], doc_ids[-1], len(ids), n_bytes]
-        content = [doc_ids, lengths, block_ids, plane_bits, blocks]
-        return pa.record_batch([[value] for value in summary + content], schema=_CHUNK)
+        fields |= {
+            "first_doc_id": doc_ids[0],
+            "last_doc_id": doc_ids[-1],
+            "n_ids": len(ids),
+            "n_bytes": sum(len(frame) for block in blocks for frame in block),
+            "doc_ids": doc_ids,
+            "block_ids": block_ids,
+            "plane_bits": plane_bits,
+            "blocks": blocks,
+        }
+        return pa.RecordBatch.from_pylist([fields], _CHUNK)
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(definition)
+        current_range = None
         for rows in row_slices(batches):
             ids, offsets = unpack(encode(rows["text"]))
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             doc_ids, offsets = rows["doc_id"].to_numpy(), offsets_of(lengths)
             # A chunk ends when it is full, and where the ids of another task may come between.
-            numbers = offsets[:-1] // CHUNK_IDS + np.searchsorted(range_starts, doc_ids, "right")
-            for first, end in pairwise([*np.unique(numbers, return_index=True)[1], len(doc_ids)]):
+            in_range = np.searchsorted(range_starts, doc_ids, "right")
+            _, firsts = np.unique(offsets[:-1] // CHUNK_IDS + in_range, return_index=True)
+            for first, end in pairwise([*firsts, len(doc_ids)]):
+                if in_range[first] != current_range:
+                    current_range, place = in_range[first], {"segment": doc_ids[first], "offset": 0}
                 own_ids = ids[offsets[first] : offsets[end]]
-                yield chunk(doc_ids[first:end], lengths[first:end], own_ids)
+                yield chunk(doc_ids[first:end], own_ids, lengths=lengths[first:end], **place)
+                place["offset"] += len(own_ids)
 
     ranges, range_starts = _in_ranges(identified_texts(docs))
-    chunks = (
-        ranges.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(to_chunks, from_arrow_schema(_CHUNK))
-        .withColumn("chunk", F.monotonically_increasing_id())
-    )
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
+    chunks = in_order.mapInArrow(to_chunks, from_arrow_schema(_CHUNK))
     chunks.write.options(**_CONTAINER_OPTIONS).parquet(f"{path}/chunks")
 
     written = docs.sparkSession.read.parquet(f"{path}/chunks")
-    summaries = written.select("chunk", "first_doc_id", "last_doc_id", "n_ids", "n_bytes")
-    index, _ = with_running_total(summaries, ["first_doc_id", "chunk"], "n_ids")
+    sizes = written.groupBy("segment").agg(F.sum("n_ids").alias("size"))
+    segments, _ = with_running_total(sizes, ["segment"], "size")
+    index = written.join(segments, "segment").selectExpr(
+        "first_doc_id", "last_doc_id", "segment", "n_ids", "n_bytes", "start + offset AS start"
+    )
     index.write.parquet(f"{path}/index")
 
 
@@ -157,9 +175,10 @@ def read_token_files(
         chunk_wanted = (F.col("last_doc_id") >= first) & (F.col("first_doc_id") <= last)
         document_wanted = F.col("doc_id").between(first, last)
     chunks = spark.read.parquet(f"{path}/chunks").where(chunk_wanted)
-    starts = spark.read.parquet(f"{path}/index").where(chunk_wanted).select("chunk", "start")
+    index = spark.read.parquet(f"{path}/index")
+    starts = materialize(index.groupBy("segment").agg(F.min("start").alias("segment_start")))
     return (
-        chunks.join(starts, "chunk")
+        chunks.join(starts, "segment")
         .mapInArrow(to_documents, "doc_id long, start long, n_tokens long, ids binary")
         .where(document_wanted)
     )
@@ -176,7 +195,7 @@ def _documents(chunk: dict) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": chunk["doc_ids"],
-            "start": chunk["start"] + offsets[:-1],
+            "start": chunk["segment_start"] + chunk["offset"] + offsets[:-1],
             "n_tokens": chunk["lengths"],
             "ids": [own.tobytes() for own in ids],
         }

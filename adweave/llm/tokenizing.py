@@ -4,7 +4,6 @@ import json
 import re
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
