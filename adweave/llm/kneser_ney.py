@@ -118,7 +118,7 @@ class ClassModels:
         others goes to the backoff, so the probabilities still add up to 1.
         """
         counts = ngrams.select("key", "order", f"`{scope}`.*")
-        all_tokens = counts.where("order = 1")
+        all_tokens = counts.where("order = 1").drop("order")
         sums = (f"coalesce(sum({name}), 0)" for name in ("contexts", "contexts_0", "contexts_1"))
         n_tokens, n_contexts, *class_contexts = all_tokens.selectExpr("count(*)", *sums).first()
         if not all(class_contexts):
@@ -176,8 +176,9 @@ def _most_frequent(counts: DataFrame, min_count: int, max_entries: int) -> dict[
     histogram = sorted(counts.groupBy(total).count().collect(), reverse=True)
     at_least = offsets_of([n_rows for _, n_rows in histogram])[1:]
     too_common = [count for (count, _), n_rows in zip(histogram, at_least) if n_rows > max_entries]
-    table = counts.where(total > max([min_count - 1, *too_common])).toArrow().sort_by("key")
+    table = counts.where(total > max([min_count - 1, *too_common])).toArrow()
+    by_key = np.argsort(table["key"])
     return {
-        name: np.append(table[name].to_numpy(), _BEYOND if name == "key" else 0)
+        name: np.append(table[name].to_numpy()[by_key], _BEYOND if name == "key" else 0)
         for name in table.column_names
     }

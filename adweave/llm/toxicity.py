@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.llm.kneser_ney import ClassModels, count_ngrams, tokenizer
-from adweave.llm.tables import identified_texts
+from adweave.llm.tables import bounded_sample, identified_texts
 from adweave.llm.words import text_slices
 
 THRESHOLD = 0.7
@@ -61,13 +61,9 @@ def fit_toxicity(
     Labels with a null are ignored, and a document with several is toxic if any says so. A document
     that repeats counts each time. Without examples of both classes, all texts score alike.
     """
-    marks = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    by_document = usable.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    marks = bounded_sample(by_document, F.xxhash64("doc_id"), max_examples)
     # Split by text, so that no copy of a spare example is among the others.
     is_spare = F.pmod(F.xxhash64("text"), F.lit(_SPARE_ONE_IN)) == 0
     examples = identified_texts(docs).join(F.broadcast(marks), "doc_id")
