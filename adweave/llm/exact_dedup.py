@@ -88,6 +88,19 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
 def drop_copies(
     docs: DataFrame, normalise: Callable[[Column], Column] = without_white_space
 ) -> DataFrame:
-    """The rows that :func:`find_copies` keeps, each once, with all their columns."""
-    copies = find_copies(docs, normalise).where("NOT kept")
-    return without(docs, copies).dropDuplicates(["doc_id", "text"])
+    """The rows that :func:`find_copies` keeps, each once, with all their columns.
+
+    Only rows whose id repeats or is null are shuffled to find their repeats.
+    """
+    doubtful = materialize(
+        find_copies(docs, normalise)
+        .where("group_size > 1")
+        .groupBy("doc_id")
+        .agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where("NOT kept OR n_rows > 1")
+    )
+    has_id = F.col("doc_id").isNotNull()
+    staying = doubtful.where("kept").select("doc_id")
+    repeated = docs.join(staying, docs["doc_id"] == staying["doc_id"], "left_semi")
+    once_each = repeated.union(docs.where(~has_id)).dropDuplicates(["doc_id", "text"])
+    return without(docs.where(has_id), doubtful).union(once_each)

@@ -33,6 +33,12 @@ def test_runs_merge_by_sorting_and_a_digest_alone_proves_nothing(spark, fan_in,
     assert rows_of(merged.select("keep_id", "group_size")) == [(0, 9), (1, 9)]
 
 
+def test_a_repeated_row_stays_once_or_goes_with_all_its_repeats(spark, as_if_large):
+    rows = [(1, "a b"), (2, "ab"), (3, "c"), (None, "c"), (None, "d")] * 3 + [(4, "c"), (5, "e")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(kept) == [(1, "a b"), (3, "c"), (5, "e"), (None, "c"), (None, "d")]
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = exact_dedup.find_copies(odd_docs).select("doc_id", "keep_id", "group_size")
     empty, repeated = [(n, 3, 3) for n in (1, 2, 3)], [(4, 4, 2)] * 2
