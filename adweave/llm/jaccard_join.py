@@ -11,15 +11,18 @@
    reports one row per linked leaf, with its number of links, and never the pairs.
 5. Connected components over those rows give the groups.
 
-Every leaf is in one tree, so every pair is decided once. A large group of varied near copies is
-many trees, and their meetings are spread over tasks. Shingles are compared by 64-bit hashes.
+Every leaf is in one tree, so every pair is decided once. Shingles are compared by 64-bit hashes.
+
+A large group of varied near copies is a crowd of trees. To count its links they must all meet,
+spread over tasks. To find only the groups, each first meets one hub of the crowd. The leaves that
+this connects are a family, whose trees then meet all strangers but not one another.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.llm.shingles import fingerprints, shared_shingles
@@ -36,22 +39,32 @@ TREE_SHINGLES = 1 << 17
 
 GUESTS_PER_SITTING = 16
 
+CROWD_TREES = 8
+"""More trees than this with one shingle are a crowd, which is met in blocks of about this many."""
+
+_NO_FAMILY = ""
 _LEAF = ("leaf_id", "n_docs", "n_shingles", "shared")
 _TREE = (
-    "tree long, weight long,"
+    "tree long, family string, anchor long, most_shared int, weight long,"
     " leaves array<struct<leaf_id: long, n_docs: long, n_shingles: long, shared: array<long>>>"
 )
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, tree_leaves: int = TREE_LEAVES
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    tree_leaves: int = TREE_LEAVES,
+    *,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and its ``n_links``.
 
     Words are cut at ASCII white space, with A-Z in lower case. A document's set is its distinct
     runs of ``width`` words; with fewer words, their whole sequence. Two documents link if their
     Jaccard similarity is at least ``percent``, ties included. A component is named after the
-    smallest id that links reach.
+    smallest id that links reach. Without ``count_links`` there is no ``n_links``; the components
+    are the same, and a large group of near copies costs linear work however they differ.
 
     A text that is null or has no words links to nothing. Texts of any length are used whole. A row
     that repeats is answered each time and links to its repeats. A row without an id is left out,
@@ -65,7 +78,7 @@ def near_duplicates(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
     )
     texts = materialize(sets.drop("shared").join(copies, "digest"))
-    outlines = _join_outlines(texts, sets, percent, tree_leaves)
+    outlines = _join_outlines(texts, sets, percent, tree_leaves, count_links)
     # Texts with one outline share exactly its shingles.
     are_twins = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared)"
     by_text = lookup(texts, outlines, ["outline"], stored=True).selectExpr(
@@ -78,16 +91,19 @@ def near_duplicates(
         "doc_id",
         "coalesce(n_shingles, 0) AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with only the smallest id of each component of near duplicates."""
-    return without(docs, near_duplicates(docs, width, percent).where("doc_id != component_id"))
+    groups = near_duplicates(docs, width, percent, count_links=False)
+    return without(docs, groups.where("doc_id != component_id"))
 
 
-def _join_outlines(texts: DataFrame, sets: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
+def _join_outlines(
+    texts: DataFrame, sets: DataFrame, percent: int, tree_leaves: int, count_links: bool
+) -> DataFrame:
     """Each ``outline`` with its ``leaf_id`` and ``n_docs``, and if it has links to other outlines,
     its ``component`` and the number ``n_partners`` of their documents."""
     outlines = (
@@ -96,25 +112,60 @@ def _join_outlines(texts: DataFrame, sets: DataFrame, percent: int, tree_leaves:
         .agg(F.min("text_id").alias("leaf_id"), F.sum("copies").alias("n_docs"))
     )
     leaves = sets.drop("digest").dropDuplicates(["outline"]).join(outlines, "outline")
-    trees = materialize(_plant(leaves, percent, tree_leaves))
-    links = materialize(_traverse(trees, _meetings(trees, percent), percent))
-    components = connected_components(links.selectExpr("leaf_id AS src", "linked_to AS dst"))
+    trees = _plant(leaves.withColumn("family", F.lit(_NO_FAMILY)), percent, tree_leaves)
+    links = _links(trees, percent) if count_links else _spanning_links(trees, percent, tree_leaves)
     partners = links.groupBy("leaf_id").agg(F.sum("n_links").alias("n_partners"))
-    linked = components.toDF("leaf_id", "component").join(partners, "leaf_id")
+    linked = _components(links).join(partners, "leaf_id")
     return materialize(outlines.join(linked, "leaf_id", "left"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("leaf_id AS src", "linked_to AS dst")
+    return connected_components(edges).toDF("leaf_id", "component")
+
+
+def _links(trees: DataFrame, percent: int) -> DataFrame:
+    return _traverse(trees, _meetings(trees, percent), percent)
+
+
+def _spanning_links(trees: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
+    """Enough of the links to connect whatever all of them would."""
+    # The text that shares the most is the likeliest original of the others.
+    hub = F.max_by("tree", F.struct("most_shared", "weight", "tree")).alias("host")
+    by_anchor = trees.groupBy("anchor").agg(hub, F.count("*").alias("n_trees"))
+    hubs = materialize(by_anchor.where(F.col("n_trees") > CROWD_TREES).drop("n_trees"))
+    if hubs.isEmpty():
+        return _links(trees, percent)
+    crowds = lookup(trees, hubs, ["anchor"], "inner", stored=True)
+    spokes = crowds.where("tree != host").select("host", "tree")
+    among_hubs = _meetings(crowds.where("tree = host"), percent)
+    early = _traverse(crowds.drop("host"), spokes.union(among_hubs), percent)
+
+    members = _components(early)
+    sizes = members.groupBy("component").count()
+    large = materialize(sizes.where(F.col("count") > tree_leaves))
+    kin = lookup(members, large, ["component"], "semi", stored=True)
+    family = F.coalesce(F.col("component").cast("string"), F.lit(_NO_FAMILY))
+    leaves = crowds.select(F.inline("leaves")).join(kin, "leaf_id", "left")
+    replanted = _plant(leaves.withColumn("family", family), percent, tree_leaves)
+    others = lookup(trees, hubs, ["anchor"], "anti", stored=True)
+    return early.union(_links(replanted.unionByName(others), percent))
+
+
 def _plant(texts: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
-    """Cut leaves into trees: rows of ``leaves``, named after the first and weighed in shingles."""
+    """Cut leaves into trees: rows of ``leaves``, named after the first and weighed in shingles.
+
+    All leaves of a tree have its ``family`` and its ``anchor``, a shingle that near copies share.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors = batch["anchor"].to_pylist()
+            groves = list(zip(batch["family"].to_pylist(), batch["anchor"].to_pylist()))
             firsts, weights = [], []
-            for at, size in enumerate(batch["shared"].value_lengths().to_pylist()):
+            for at, size in enumerate(batch["n_shared"].to_pylist()):
                 if (
                     at == 0
-                    or anchors[at] != anchors[at - 1]
+                    or groves[at] != groves[at - 1]
                     or at - firsts[-1] == tree_leaves
                     or weights[-1] + size > TREE_SHINGLES
                 ):
@@ -122,15 +173,16 @@ def _plant(texts: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
                     weights.append(0)
                 weights[-1] += size
             leaves = pack(batch.select(_LEAF).to_struct_array(), [*firsts, batch.num_rows])
-            names = batch["leaf_id"].take(firsts)
-            yield pa.record_batch({"tree": names, "weight": weights, "leaves": leaves})
+            heads = batch.select(["leaf_id", "family", "anchor", "n_shared"]).take(firsts)
+            names = ["tree", "family", "anchor", "most_shared", "weight", "leaves"]
+            yield pa.record_batch([*heads.columns, weights, leaves], names)
 
     # The smallest hash among a text's commoner shingles. Edits are rare ones, and do not move it.
     n_common = F.expr(f"CAST((n_shingles * {percent} + 99) DIV 100 AS int)")
     anchor = F.array_min(F.slice("shared", -n_common, n_common))
-    order = ["anchor", "n_shared", "leaf_id"]
-    return (
-        texts.select(*_LEAF, "n_shared", anchor.alias("anchor"))
+    order = ["family", "anchor", F.desc("n_shared"), "leaf_id"]
+    return materialize(
+        texts.select(*_LEAF, "family", anchor.alias("anchor"), F.size("shared").alias("n_shared"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(cut, _TREE)
@@ -138,32 +190,58 @@ def _plant(texts: DataFrame, percent: int, tree_leaves: int) -> DataFrame:
 
 
 def _meetings(trees: DataFrame, percent: int) -> DataFrame:
-    """The pairs of different trees that may hold a similar pair. The heavier is the ``host``."""
+    """The pairs of unrelated trees that may hold a similar pair. The heavier is the ``host``."""
     # If a shingle is the first that two texts share, they share at most those from there on. That
     # bounds the size of a partner: the text's reach. Past its prefix it reaches nobody.
     prefix_length = f"size(shared) - (n_shingles * {percent} + 99) DIV 100 + 1"
     reach = f"(size - position) * {100 + percent}L DIV {percent} - n_shingles"
     prefixes = materialize(
-        trees.selectExpr("struct(weight, tree) AS tree", "inline(leaves)")
+        trees.selectExpr("struct(weight, tree) AS tree", "family", "inline(leaves)")
         .selectExpr(
             "tree",
+            "family",
             "n_shingles",
             "size(shared) AS size",
             f"posexplode(slice(shared, 1, CAST({prefix_length} AS int))) AS (position, shingle)",
         )
-        .groupBy("shingle", "tree")
+        .groupBy("shingle", "family", "tree")
         .agg(F.min("n_shingles").alias("smallest"), F.max(F.expr(reach)).alias("reach"))
     )
+    visitors, residents = _in_blocks(prefixes)
     # The smaller text of a pair must reach at least its own size.
-    small = prefixes.where("reach >= smallest").alias("a")
+    small = visitors.where("reach >= smallest").alias("a")
     return (
-        small.join(prefixes.alias("b"), "shingle")
+        small.join(residents.alias("b"), ["shingle", "block"])
+        .where(_are_strangers("a.family", "b.family"))
         .where("a.tree != b.tree AND a.smallest <= b.reach AND b.smallest <= a.reach")
         .selectExpr("greatest(a.tree, b.tree).tree AS host", "least(a.tree, b.tree).tree AS tree")
         .distinct()
     )
 
 
+def _in_blocks(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trees of each shingle with every ``block`` that they visit, and with the one they are in.
+
+    Crowds are dealt into blocks, family by family. All other trees of a shingle are its block 0.
+    """
+    n_blocks = F.ceil(F.count("*") / CROWD_TREES).alias("n_blocks")
+    crowds = materialize(prefixes.groupBy("shingle", "family").agg(n_blocks).where("n_blocks > 1"))
+    home = "IF(n_blocks IS NULL, 0, xxhash64(family, pmod(xxhash64(tree), n_blocks))) AS block"
+    residents = lookup(prefixes, crowds, ["shingle", "family"], stored=True).selectExpr("*", home)
+    visited = crowds.withColumnRenamed("family", "visited")
+    away = (
+        lookup(prefixes, visited, ["shingle"], "inner", stored=True)
+        .where(_are_strangers("family", "visited"))
+        .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS number")
+        .selectExpr(*prefixes.columns, "xxhash64(visited, number) AS block")
+    )
+    return prefixes.selectExpr("*", "0L AS block").union(away), residents
+
+
+def _are_strangers(family: str, other: str) -> Column:
+    return (F.col(family) != F.col(other)) | (F.col(family) == _NO_FAMILY)
+
+
 def _traverse(trees: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
     """Per meeting, each linked ``leaf_id``, a leaf it is connected to, and its ``n_links``."""
 
@@ -192,7 +270,7 @@ def _traverse(trees: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
     guests = meetings.withColumn("sitting", F.floor(seat / GUESTS_PER_SITTING))
     sittings = guests.select("host", "sitting").union(trees.selectExpr("tree", "0L")).distinct()
     tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    return materialize(
         guests.unionByName(sittings.withColumn("tree", F.col("host")))
         .join(trees, "tree")
         .selectExpr("host", "sitting", "tree != host AS is_guest", "leaves")

@@ -54,6 +54,29 @@ def test_crowds_chains_and_shared_passages(spark, as_if_large, width, percent, t
     assert sorted(found.collect()) == all_pairs(texts, width, percent)
 
 
+def test_the_groups_are_the_same_when_links_are_not_counted(spark, as_if_large):
+    texts = [*variants(1, 100, 300), *variants(2, 30, 150), *variants(3, 6, 40)]
+    found = jaccard_join.near_duplicates(docs_of(spark, texts), tree_leaves=3, count_links=False)
+    assert sorted(found.collect()) == [row[:3] for row in all_pairs(texts, 5, 80)]
+
+
+def test_a_crowd_of_varied_copies_is_grouped_in_few_meetings(spark, monkeypatch):
+    chance, original, texts = random.Random(0), prose(1, 200).split(), []
+    for copy in range(3000):
+        edits = chance.sample(range(len(original)), chance.randint(1, 3))
+        texts.append(" ".join(f"x{copy}" if at in edits else w for at, w in enumerate(original)))
+    traverse, counts = jaccard_join._traverse, []
+
+    def counting(trees, meetings, percent):
+        counts.append((trees.count(), meetings.count()))
+        return traverse(trees, meetings, percent)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counting)
+    found = jaccard_join.near_duplicates(docs_of(spark, texts), tree_leaves=4, count_links=False)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert all(n_trees > 400 and n_meetings < 30 * n_trees for n_trees, n_meetings in counts)
+
+
 def test_the_pages_of_a_template_are_one_leaf_whether_they_link_or_not(spark):
     # Each of the distant pages is similar to its bare template, but not to the other pages.
     forms = [f"{prose(1, 60)} #", f"{prose(2, 20)} # a b c", f"{prose(3, 20)} # a b c"]
