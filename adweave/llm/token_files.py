@@ -18,6 +18,7 @@ therefore needs only one number per segment from the index to place them.
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -141,10 +142,11 @@ def write_token_files(
                 yield chunk(doc_ids[first:end], own_ids, lengths=lengths[first:end], **place)
                 place["offset"] += len(own_ids)
 
-    ranges, range_starts = _in_ranges(identified_texts(docs))
-    in_order = ranges.sortWithinPartitions("doc_id", "text")
-    chunks = in_order.mapInArrow(to_chunks, from_arrow_schema(_CHUNK))
-    chunks.write.options(**_CONTAINER_OPTIONS).parquet(f"{path}/chunks")
+    with _steady_splits(docs.sparkSession):
+        ranges, range_starts = _in_ranges(identified_texts(docs))
+        in_order = ranges.sortWithinPartitions("doc_id", "text")
+        chunks = in_order.mapInArrow(to_chunks, from_arrow_schema(_CHUNK))
+        chunks.write.options(**_CONTAINER_OPTIONS).parquet(f"{path}/chunks")
 
     written = docs.sparkSession.read.parquet(f"{path}/chunks")
     sizes = written.groupBy("segment").agg(F.sum("n_ids").alias("size"))
@@ -202,6 +204,24 @@ def _documents(chunk: dict) -> pa.RecordBatch:
     )
 
 
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every scan in the block split its files alike, even if executors come or go.
+
+    Left to itself, Spark sizes the splits by the number of cores that it has at the moment.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    spark.conf.set(setting, cores or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _in_ranges(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """The texts with every range of ids in one task, and where a task's separate ranges start.
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from adweave.llm import queries, token_files
 from adweave.llm.tables import tokenizer_file
 from adweave.llm.tokenizing import text_encoder
+from tests import support
 from tests.llm.corpus import ODD_ROWS, frame, prose, texts_of
 
 END = 2
@@ -101,3 +103,21 @@ def test_the_stream_is_in_id_order_however_the_input_lies(spark, tmp_path, layou
 def test_the_sample_corpus(spark, sample, path):
     expected = [(*row, zlib.crc32(ids)) for *row, ids in stream_of(texts_of(sample).items(), path)]
     assert sorted(queries.stored_token_ids(spark, sample).collect()) == expected
+
+
+def test_executors_that_arrive_midway_do_not_change_the_order(spark, path, tmp_path, monkeypatch):
+    rows = [(n * 37 % 400, prose(n, 20)) for n in range(400)]
+    table = pa.table(list(map(list, zip(*rows))), names=["doc_id", "text"])
+    pq.write_table(table, tmp_path / "docs.parquet", row_group_size=50)
+    cores, measure = "spark.sql.leafNodeDefaultParallelism", token_files._id_ranges_of_splits
+
+    def measure_and_grow(texts):
+        ranges = measure(texts)
+        spark.conf.set(cores, "8")
+        return ranges
+
+    monkeypatch.setattr(token_files, "_id_ranges_of_splits", measure_and_grow)
+    with support.settings(spark, {cores: "1", "spark.sql.files.openCostInBytes": "1"}):
+        docs = spark.read.parquet(str(tmp_path / "docs.parquet"))
+        token_files.write_token_files(docs, str(tmp_path / "tokens"), path, END)
+    assert read(spark, tmp_path / "tokens") == stream_of(rows, path)
