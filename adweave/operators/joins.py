@@ -49,7 +49,7 @@ def lookup(
     is_hot = F.xxhash64(*on).isin(_hot_key_hashes(key_counts, on))
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The partition spreads even equal rows, and unlike a random number it is the same on a retry.
-    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    spread = F.hash(F.spark_partition_id(), *_hashable_columns(rows))
     one_salt = F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     # The size estimate ignores the copies, so the hint keeps Spark from broadcasting on it.
@@ -69,6 +69,12 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, [name], "left_semi", stored=True).select(rows.columns)
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of all columns without maps and variants, which Spark refuses to hash."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def _sample(keys: DataFrame) -> DataFrame:
     return keys.sample(min(1.0, _SAMPLE_BYTES / max(stored_bytes(keys), 1)), seed=0)
 

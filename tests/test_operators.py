@@ -67,6 +67,14 @@ def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
     assert max(loads) < 6_000
 
 
+def test_salted_lookup_passes_on_columns_of_any_type_and_name(spark, as_if_large):
+    others = ["map(id, 1) AS notes", "array(parse_json('1')) AS bodies", "id AS `a.b``c`"]
+    rows = spark.range(3).selectExpr("id AS key", *others)
+    joined = lookup(rows, materialize(spark.range(2).toDF("key")), ["key"], "inner")
+    assert joined.columns == rows.columns
+    assert {row.key: row.notes for row in joined.collect()} == {0: {0: 1}, 1: {1: 1}}
+
+
 def test_a_long_list_comes_in_parts_and_loses_nothing(spark):
     rows = stored(spark, [("small", 1), *(("large", n) for n in range(1000))], "key string, n int")
     parts = collect_in_parts(rows, ["key"], F.col("n"), max_items=100).collect()
