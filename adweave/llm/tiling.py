@@ -1,9 +1,9 @@
 """Greedy string tiling of two sequences, by running Karp-Rabin matching (Wise, 1993)."""
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate
 from typing import NamedTuple
 
 _MODULUS = (1 << 61) - 1
@@ -22,46 +22,44 @@ def greedy_tiles(
     """Repeatedly take the longest common run that overlaps no earlier one, down to ``min_length``.
 
     Of equally long runs, the first in the pattern and then in the text is taken. None matches
-    nothing. The search length halves from scan to scan, so long runs are out of the way before
-    their many short pieces are looked for.
+    nothing. The longest length left is found by bisection, and one scan lays all tiles of that
+    length. A scan takes linear time and memory, however repetitive the sequences are.
     """
     pattern, text = list(pattern), list(text)
+
+    def is_too_long(length: int) -> bool:
+        return not any(_first_matches(pattern, text, length))
+
     tiles = []
-    search = max(len(pattern), min_length)
-    while search >= min_length:
-        queue = sorted(_maximal_matches(pattern, text, search))
-        while queue:
-            shortness, p, t = heapq.heappop(queue)
-            length = -shortness
-            is_free = [None not in (pattern[p + n], text[t + n]) for n in range(length)]
-            if all(is_free):
-                tiles.append(Tile(p, t, length))
-                pattern[p : p + length] = text[t : t + length] = [None] * length
-                continue
-            for free, places in groupby(range(length), is_free.__getitem__):
-                if free and len(rest := list(places)) >= search:
-                    heapq.heappush(queue, (-len(rest), p + rest[0], t + rest[0]))
-        search = max(search // 2, min_length) if search > min_length else 0
+    lengths = range(min_length, min(len(pattern), len(text)) + 1)
+    while lengths:
+        for p, t, length in _first_matches(pattern, text, lengths[-1]):
+            tiles.append(Tile(p, t, length))
+            pattern[p : p + length] = text[t : t + length] = [None] * length
+        lengths = lengths[: bisect_left(lengths[:-1], True, key=is_too_long)]
     return tiles
 
 
-def _maximal_matches(pattern: list, text: list, search: int) -> Iterator[tuple[int, int, int]]:
-    """The negated length and both starts of every common run of at least ``search`` values."""
-    starts = defaultdict(list)
-    for p, digest in _window_hashes(pattern, search):
-        starts[digest].append(p)
+def _first_matches(pattern: list, text: list, length: int) -> Iterator[Tile]:
+    """Each run of the pattern with the first equal one of the text, which the caller may mark."""
+    runs = list(_window_hashes(pattern, length))
+    starts = {digest: deque() for _, digest in runs}
+    for t, digest in _window_hashes(text, length) if runs else ():
+        if digest in starts:
+            starts[digest].append(t)
 
-    def agree(p: int, t: int) -> bool:
-        inside = 0 <= p < len(pattern) and 0 <= t < len(text)
-        return inside and pattern[p] is not None and pattern[p] == text[t]
+    # A tile that overlaps a run of its own length covers one of that run's ends.
+    def is_marked(values: list, start: int) -> bool:
+        return None in (values[start], values[start + length - 1])
 
-    for t, digest in _window_hashes(text, search) if starts else ():
-        for p in starts.get(digest, ()):
-            if not agree(p - 1, t - 1) and pattern[p : p + search] == text[t : t + search]:
-                length = search
-                while agree(p + length, t + length):
-                    length += 1
-                yield -length, p, t
+    for p, digest in runs:
+        places = starts[digest]
+        while places and is_marked(text, places[0]):
+            places.popleft()
+        for t in () if is_marked(pattern, p) else places:
+            if pattern[p : p + length] == text[t : t + length]:
+                yield Tile(p, t, length)
+                break
 
 
 def _window_hashes(values: list, width: int) -> Iterator[tuple[int, int]]:

@@ -40,6 +40,12 @@ def test_tiles_are_those_of_the_definition(pattern, text, min_length):
     assert greedy_tiles(pattern, text, min_length) == tiles_by_definition(pattern, text, min_length)
 
 
+def test_long_repetitive_texts_are_tiled():
+    assert greedy_tiles([1] * 3000, [1] * 200_000, 5) == [(0, 0, 3000)]
+    in_pieces = greedy_tiles([1] * 3000, [1, 1, 1, 1, 1, 2] * 30_000, 5)
+    assert in_pieces == [(5 * n, 6 * n, 5) for n in range(600)]
+
+
 def test_reordered_and_restyled_passages_are_caught(spark, as_if_large):
     item = prose(1, 20).split()
     texts = [
