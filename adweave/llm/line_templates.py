@@ -63,7 +63,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         .withField("text", F.when(F.col("lost").isNull(), F.col("row.text")).otherwise(shortened))
         .withField("dropped_lines", F.coalesce("lost", F.array()))
     )
-    return joined.select(F.inline(F.array(row)))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 from adweave.llm import queries
 from adweave.llm.line_templates import drop_template_lines, recurring_templates
+from adweave.storage.scratch import materialize
 from tests.llm.corpus import docs_of, prose, texts_of
 from tests.support import rows_of
 
@@ -54,3 +55,15 @@ def test_the_sample_corpus_loses_its_repeated_lines_and_few_others(spark, sample
     assert not [line for line in left if spread[line] >= 5 and line.strip()]
     unique = {line for line, n_texts in spread.items() if n_texts == 1}
     assert len(unique - left) < 0.005 * len(unique)
+
+
+def test_a_map_of_metadata_is_passed_on(spark, as_if_large):
+    docs = docs_of(spark, [f"{prose(n, 9)}\nShare this page" for n in range(6)])
+    cleaned = drop_template_lines(docs.selectExpr("*", "map('n', doc_id) AS meta"))
+    assert sorted(cleaned.collect()) == [(n, prose(n, 9), {"n": n}, [1]) for n in range(6)]
+
+
+def test_an_earlier_list_of_dropped_lines_is_replaced(spark, as_if_large):
+    docs = docs_of(spark, [f"{prose(n, 9)}\nShare this page" for n in range(6)])
+    cleaned = drop_template_lines(materialize(docs.selectExpr("*", "2 AS Dropped_Lines")))
+    assert sorted(cleaned.collect()) == [(n, prose(n, 9), [1]) for n in range(6)]
