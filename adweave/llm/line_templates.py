@@ -5,14 +5,16 @@ are masked, and a line descends by its number of tokens and then by its leading
 Drain clusters a leaf's lines one after another. Here they vote, so no order matters and a crowded
 leaf is as parallel as any other:
 
-1. Each field of a line is supported by the texts that have it at that position in that leaf.
+1. Each token of a line, however long the line is, is a field. It is supported by the texts that
+   have it at that position in that leaf.
 2. The line's best-supported fields, ``similarity`` of them, are constant; the others are variables.
 3. Lines with the same constants have one template. So have all lines whose constants are those of
    most of their leaf.
 4. A template that ``min_texts`` different texts have is boilerplate, wherever it occurs.
 
 Lines travel as hashes, counts are summed before they are shuffled, and joins on a frequent line
-are salted. Texts are shuffled at most once, to meet the numbers of the lines that they lose.
+are salted. Only the wordings of busy leaves are split into tokens, each once. Texts are shuffled at
+most twice: to spell out those wordings, and to meet the numbers of the lines that they lose.
 """
 
 from dataclasses import dataclass
@@ -38,8 +40,6 @@ class TemplateTree:
     leading_tokens: int = 2
     similarity: float = 0.7
     """The least share of a line's fields that are constant."""
-    max_fields: int = 16
-    """A field is one token. A line with more tokens than this has equal runs of them as fields."""
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -71,49 +71,55 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     examples = (
         _recurring_lines(docs, tree)
         .groupBy("template", "n_texts")
-        .agg(F.min(F.struct("text_key", "line_no", "constants")).alias("example"))
+        .agg(F.min(F.struct("text_key", "line_no", "variables")).alias("example"))
         .select("n_texts", "example.*")
     )
-    texts = docs.select(_text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
-    line = F.split("text", "\n")[F.col("line_no")].alias("line")
-    parsed = _parsed(examples.join(texts, "text_key").select("n_texts", "constants", line), tree)
 
-    def shown(field: Column, number: Column) -> Column:
-        return F.when(F.array_contains("constants", number + 1), F.rtrim(field)).otherwise(WILDCARD)
+    def shown(token: Column, number: Column) -> Column:
+        return F.when(F.array_contains("variables", number + 1), WILDCARD).otherwise(token)
 
-    template = F.array_join(F.transform("fields", shown), " ")
-    return parsed.select(template.alias("template"), "n_texts")
+    template = F.array_join(F.transform("tokens", shown), " ")
+    return _with_tokens(examples, docs).select(template.alias("template"), "n_texts")
 
 
 def _text_key() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _parsed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Replace each non-blank ``line`` by its ``leaf`` and its ``fields`` as text."""
-    line, spaced = F.col("line"), F.col("spaced")
+def _masked(line: Column) -> Column:
+    """The line with its numbers masked, and with single spaces between its tokens."""
     # A line of nothing but numbers has no wording that could recur, so it is taken literally.
     has_both = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
     masked = F.when(has_both, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
-    # With single spaces between them, tokens can be counted without being split off.
-    n_tokens = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
-    field = F.format_string("(?:[^ ]++ ?){1,%d}+", F.ceil(F.col("n_tokens") / tree.max_fields))
-    leaf = F.xxhash64("n_tokens", F.substring_index(spaced, " ", tree.leading_tokens))
-    others = [name for name in lines.columns if name != "line"]
+    return F.trim(F.regexp_replace(masked, _IRREGULAR_SPACE, " "))
+
+
+def _with_tokens(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to distinct ``places`` the ``tokens`` of the line at ``text_key`` and ``line_no``."""
+    wanted = places.groupBy("text_key").agg(F.collect_list(F.struct("*")).alias("places"))
+    texts = docs.select(_text_key().alias("text_key"), "text")
+
+    def with_line(place: Column) -> Column:
+        return place.withField("line", F.col("lines")[place["line_no"]])
+
     return (
-        lines.withColumn("spaced", F.trim(F.regexp_replace(masked, _IRREGULAR_SPACE, " ")))
-        .withColumn("n_tokens", n_tokens)
-        .select(*others, leaf.alias("leaf"), F.regexp_extract_all(spaced, field, 0).alias("fields"))
+        lookup(texts, materialize(wanted), ["text_key"], "inner", stored=True)
+        .select("places", F.split("text", "\n").alias("lines"))
+        .select(F.inline(F.transform("places", with_line)))
+        .distinct()
+        .select(*places.columns, F.split(_masked(F.col("line")), " ").alias("tokens"))
     )
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``text_key`` and ``line_no`` of each line whose ``template`` recurs."""
     lines = _lines_of_busy_leaves(docs, tree)
-    wordings = lines.groupBy("wording", "leaf", "fields").agg(
-        F.count_distinct("text_key").alias("n_texts")
+    wordings = lines.groupBy("wording", "leaf").agg(
+        F.count_distinct("text_key").alias("n_texts"),
+        F.min(F.struct("text_key", "line_no")).alias("example"),
     )
-    templates = materialize(_templates(materialize(wordings), tree))
+    spelled = _with_tokens(wordings.select("*", "example.*").drop("example"), docs)
+    templates = materialize(_templates(materialize(spelled), tree))
     places = lines.select("text_key", "line_no", "wording")
     matched = materialize(lookup(places, templates, ["wording"], "inner", stored=True))
     spread = matched.groupBy("template").agg(F.count_distinct("text_key").alias("n_texts"))
@@ -122,46 +128,47 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The parsed lines, without those whose leaf has too few lines for any template to recur."""
-    lines = (
+    """The ``leaf`` and ``wording`` of each line whose leaf has enough lines for one to recur."""
+    masked = F.col("masked")
+    # With single spaces between them, tokens can be counted without being split off.
+    n_tokens = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
+    leaf = F.xxhash64(n_tokens, F.substring_index(masked, " ", tree.leading_tokens))
+    lines = materialize(
         docs.select(_text_key().alias("text_key"), "text")
         .select("text_key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
+        .withColumn("masked", _masked(F.col("line")))
+        .select("text_key", "line_no", leaf.alias("leaf"), F.xxhash64(masked).alias("wording"))
     )
-    hashed = F.transform("fields", lambda field: F.hash(field))
-    lines = materialize(_parsed(lines, tree).withColumn("fields", hashed))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
-    crowded = lookup(lines, materialize(busy), ["leaf"], "semi", stored=True)
-    return materialize(crowded.withColumn("wording", F.xxhash64("leaf", "fields")))
+    return materialize(lookup(lines, materialize(busy), ["leaf"], "semi", stored=True))
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each wording that has one, and the positions of its ``constants``."""
+    """The ``template`` of each wording that has one, and the positions of its ``variables``."""
     # Position 0 is the same in every line, so its support is that of the whole leaf.
-    fields = wordings.select(
-        "wording",
-        "leaf",
-        "n_texts",
-        F.ceil(F.round(F.size("fields") * tree.similarity, 9)).cast("int").alias("n_constants"),
-        F.posexplode(F.array_prepend("fields", 0)).alias("position", "value"),
-    ).withColumn("field", F.xxhash64("leaf", "position", "value"))
+    fields = (
+        wordings.withColumn("n_tokens", F.size("tokens"))
+        .select("*", F.posexplode(F.array_prepend("tokens", "")).alias("position", "token"))
+        .withColumn("field", F.xxhash64("leaf", "position", "token"))
+    )
     votes = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
     # With less support, a field is neither in a recurring template nor in most of a busy leaf.
     supported = materialize(votes.where(2 * F.col("support") > tree.min_texts))
-    ballots = fields.select("wording", "n_constants", "position", "field")
+    ballots = fields.select("wording", "n_tokens", "position", "field")
+    n_constants = F.ceil(F.round(F.col("n_tokens") * tree.similarity, 9)).cast("int")
     by_support = F.sort_array(F.collect_list(F.struct("support", "position", "field")), asc=False)
     ranked = (
         lookup(ballots, supported, ["field"], "inner", stored=True)
-        .groupBy("wording", "n_constants")
+        .groupBy("wording", "n_tokens")
         .agg(by_support.alias("ranked"))
-        .where(F.size("ranked") > F.col("n_constants"))
+        .where(F.size("ranked") > n_constants)
     )
-    weakest = F.col("ranked")[F.col("n_constants")]["support"]
+    weakest = F.col("ranked")[n_constants]["support"]
     whole_leaf = F.col("ranked")[0]
     constants = F.filter("ranked", lambda field: field["support"] >= weakest)
     template = F.when(2 * weakest > whole_leaf["support"], whole_leaf["field"]).otherwise(
         F.xxhash64(constants["field"])
     )
-    return ranked.select(
-        "wording", template.alias("template"), constants["position"].alias("constants")
-    )
+    variables = F.array_except(F.sequence(F.lit(1), "n_tokens"), constants["position"])
+    return ranked.select("wording", template.alias("template"), variables.alias("variables"))

@@ -41,6 +41,24 @@ def test_only_templates_of_enough_different_texts_are_dropped(spark, as_if_large
     assert [row.dropped_lines for row in rows[:3]] == [[0, 4], [0, 1], []]
 
 
+def test_long_lines_are_compared_token_by_token(spark, as_if_large):
+    def notice(n_words: int, places: range, name: str) -> str:
+        words = prose(n_words, n_words).split()
+        return " ".join(name if place in places else word for place, word in enumerate(words))
+
+    # The last of these is exactly 70% constant, and the line that stays is one word short of that.
+    shapes = [(160, range(5, 160, 20)), (17, range(2, 17, 3)), (100, range(10, 100, 3))]
+    kept = [notice(100, range(7, 100, 3), name).upper() for name in NAMES]
+    texts = [
+        "\n".join([*(notice(*shape, name) for shape in shapes), line])
+        for name, line in zip(NAMES, kept)
+    ]
+    docs = docs_of(spark, texts * 2)
+    assert [row.text for row in sorted(drop_template_lines(docs).collect())] == kept * 2
+    expected = [(notice(*shape, "<*>"), len(NAMES)) for shape in shapes]
+    assert sorted(recurring_templates(docs).collect()) == sorted(expected)
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert rows_of(drop_template_lines(odd_docs).drop("dropped_lines")) == rows_of(odd_docs)
     assert drop_template_lines(no_docs).isEmpty()
