@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.llm.words import WordCoder, offsets_of, owners, row_slices, terms, unpack, word_hash
+from adweave.llm.words import WordCoder, owners, row_slices, terms, unpack, word_hash
 from adweave.storage.scratch import materialize
 
 DISCOUNT = 0.75
@@ -111,35 +111,35 @@ class ClassModels:
     discounted: np.ndarray
 
     @classmethod
-    def estimate(cls, ngrams: DataFrame, scope: str, max_entries: int) -> "ClassModels":
+    def estimate(cls, ngrams: DataFrame, scope: str) -> "ClassModels":
         """The models of ``all`` or ``most`` of :func:`count_ngrams`.
 
-        They list the most frequent ``max_entries`` tokens and as many bigrams. The mass of the
-        others goes to the backoff, so the probabilities still add up to 1.
+        They list every token of those examples, and every bigram seen ``MIN_BIGRAM_COUNT`` times.
+        The mass of rarer bigrams goes to the backoff, so the probabilities still add up to 1.
         """
         counts = ngrams.select("key", "order", f"`{scope}`.*")
         all_tokens = counts.where("order = 1").drop("order")
         sums = (f"coalesce(sum({name}), 0)" for name in ("contexts", "contexts_0", "contexts_1"))
         n_tokens, n_contexts, *class_contexts = all_tokens.selectExpr("count(*)", *sums).first()
-        if not all(class_contexts):
-            max_entries = 0
-        tokens = _most_frequent(all_tokens, 1, max_entries)
         all_bigrams = counts.where("order = 2").select("key", "count_0", "count_1")
-        bigrams = _most_frequent(all_bigrams, MIN_BIGRAM_COUNT, max_entries)
+        has_both_classes = F.lit(all(class_contexts))
+        tokens = _sorted_columns(all_tokens.where(has_both_classes), 1)
 
+        # Counts are let go as they are used, since they take more memory than the models.
         def by_class(table: dict[str, np.ndarray], name: str) -> np.ndarray:
-            return np.stack([table[f"{name}_0"], table[f"{name}_1"]])
+            return np.stack([table.pop(f"{name}_0"), table.pop(f"{name}_1")])
 
-        shared = (tokens["contexts"] / max(n_contexts, 1) + 1 / (n_tokens + 1)) / 2
+        shared = (tokens.pop("contexts") / max(n_contexts, 1) + 1 / (n_tokens + 1)) / 2
         own = (by_class(tokens, "contexts") - DISCOUNT).clip(0) / np.c_[class_contexts].clip(1)
-        unigram = own + (1 - own.sum(axis=1, keepdims=True)) * shared
+        unigram = np.float32(own + (1 - own.sum(axis=1, keepdims=True)) * shared)
+        del own, shared
 
+        bigrams = _sorted_columns(all_bigrams.where(has_both_classes), MIN_BIGRAM_COUNT)
         contexts = _find(tokens["key"], bigrams["key"] >> _TOKEN_BITS)
         totals = by_class(tokens, "count")[:, contexts]
         discounted = (by_class(bigrams, "count") - DISCOUNT).clip(0) * (totals > 0) / totals.clip(1)
-        rest = [1 - np.bincount(contexts, mass, len(shared)) for mass in discounted]
-        unigram, rest, discounted = (np.float32(table) for table in (unigram, rest, discounted))
-        return cls(tokens["key"], unigram, rest, bigrams["key"], discounted)
+        rest = [1 - np.bincount(contexts, mass, len(tokens["key"])) for mass in discounted]
+        return cls(tokens["key"], unigram, np.float32(rest), bigrams["key"], np.float32(discounted))
 
     def probabilities(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each class's probability of each bigram's second token, and whether that is listed."""
@@ -151,7 +151,7 @@ class ClassModels:
     def log_ratios(self, texts: pa.ListArray, share: float) -> np.ndarray:
         """How much likelier each tokenized text is with a ``share`` of class 1 than in class 0.
 
-        A token that the models do not list says nothing either way.
+        A token that was in no example says nothing either way.
         """
         tokens, offsets = unpack(texts)
         tokens = tokens.astype(np.int64)
@@ -170,15 +170,14 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[places] == wanted, places, len(keys) - 1)
 
 
-def _most_frequent(counts: DataFrame, min_count: int, max_entries: int) -> dict[str, np.ndarray]:
-    """The columns of the rows above the lowest cut-off that leaves at most ``max_entries``."""
-    total = F.col("count_0") + F.col("count_1")
-    histogram = sorted(counts.groupBy(total).count().collect(), reverse=True)
-    at_least = offsets_of([n_rows for _, n_rows in histogram])[1:]
-    too_common = [count for (count, _), n_rows in zip(histogram, at_least) if n_rows > max_entries]
-    table = counts.where(total > max([min_count - 1, *too_common])).toArrow()
+def _sorted_columns(counts: DataFrame, min_count: int) -> dict[str, np.ndarray]:
+    """The columns of the rows seen at least ``min_count`` times, by key, and a last empty row."""
+    table = counts.where(F.col("count_0") + F.col("count_1") >= min_count).toArrow()
     by_key = np.argsort(table["key"])
-    return {
+    columns = {
         name: np.append(table[name].to_numpy()[by_key], _BEYOND if name == "key" else 0)
         for name in table.column_names
     }
+    del table
+    pa.default_memory_pool().release_unused()
+    return columns

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.llm.kneser_ney import ClassModels, count_ngrams, tokenizer
@@ -51,12 +51,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000, max_entries: int = 500_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 1_000_000
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their ids, and the models list at
-    most ``max_entries`` tokens and as many bigrams. These two bound all that is broadcast.
+    At most ``max_examples`` labels are used, chosen by a hash of their ids, and that alone bounds
+    what is broadcast: the models list every token of those documents, however rare.
 
     Labels with a null are ignored, and a document with several is toxic if any says so. A document
     that repeats counts each time. Without examples of both classes, all texts score alike.
@@ -69,10 +69,10 @@ def fit_toxicity(
     examples = identified_texts(docs).join(F.broadcast(marks), "doc_id")
     ngrams = count_ngrams(examples.withColumn("is_spare", is_spare))
 
-    unseen = _evidence("text", ClassModels.estimate(ngrams, "most", max_entries))
+    unseen = _evidence("text", ClassModels.estimate(ngrams, "most"))
     spare = examples.where(is_spare).select(unseen.alias("evidence"), "label").toArrow()
     curve = _fit_curve(spare["evidence"].to_numpy(), spare["label"].to_numpy())
-    return ToxicityModel(ClassModels.estimate(ngrams, "all", max_entries), *curve)
+    return ToxicityModel(ClassModels.estimate(ngrams, "all"), *curve)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -82,12 +82,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _evidence(text: Column | str, models: ClassModels) -> Column:
     """The log-likelihood ratio per token, on a scale that keeps extreme texts from dominating."""
+    # Inside the function, the models would be copied several times on their way to each task.
+    shared = SparkSession.active().sparkContext.broadcast(models)
 
     @F.arrow_udf("double")
     def log_likelihood_ratio(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for tokens in map(tokenizer(), text_slices(columns)):
             lengths = tokens.value_lengths().to_numpy() + EXTRA_TOKENS
-            yield pa.array(models.log_ratios(tokens, TOXIC_SHARE) / lengths)
+            yield pa.array(shared.value.log_ratios(tokens, TOXIC_SHARE) / lengths)
 
     return F.asinh(log_likelihood_ratio(text) / TOXIC_SHARE)
 

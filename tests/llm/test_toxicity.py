@@ -45,7 +45,7 @@ def test_the_models_are_those_of_the_formula_and_pruning_keeps_their_mass(spark)
 
     contexts = Counter(token for _, token in pooled)
     shared = (np.array([contexts[token] for token in tokens]) / len(pooled) + 1 / 9) / 2
-    models = kneser_ney.ClassModels.estimate(ngrams, "all", 1000)
+    models = kneser_ney.ClassModels.estimate(ngrams, "all")
     for label, own in enumerate(counts):
         unigram = interpolated(Counter(token for _, token in own), len(own), shared)
         for before in tokens:
@@ -55,10 +55,29 @@ def test_the_models_are_those_of_the_formula_and_pruning_keeps_their_mass(spark)
             found, _ = models.probabilities(before << 31 | np.array(tokens))
             assert found[label] == pytest.approx(expected, rel=1e-5)
 
-    pruned = kneser_ney.ClassModels.estimate(ngrams, "all", len(tokens))
+    cut_off = sorted(pooled.values(), reverse=True)[len(tokens)]
+    frequent = ngrams.where(f"order = 1 OR `all`.count_0 + `all`.count_1 > {cut_off}")
+    pruned = kneser_ney.ClassModels.estimate(frequent, "all")
     assert len(pruned.bigrams) - 1 <= len(tokens) < len(models.bigrams)
     with_an_unseen_one = np.array([*tokens, 1])
     assert pruned.probabilities(with_an_unseen_one)[0].sum(axis=1) == pytest.approx([1, 1])
+    assert models.probabilities(with_an_unseen_one)[0].sum(axis=1) == pytest.approx([1, 1])
+
+
+def test_a_rare_toxic_word_counts_however_large_the_vocabulary_is(spark):
+    # All words are made up, and "zorblax" stands for an insult.
+    n_words = 510_000
+    ordinary = [" ".join(f"w{n}" for n in range(start, n_words, 100)) for start in range(100)]
+    texts = ["w1 zorblax w2 zorblax", *ordinary * 3]
+    labels = spark.createDataFrame([(n, int(n == 0)) for n in range(len(texts))], LABELS)
+    models = toxicity.fit_toxicity(docs_of(spark, texts), labels).models
+    cases = kneser_ney.tokenizer()(pa.array(["zorblax", "unheard"]))
+    rare, unseen = models.log_ratios(cases, toxicity.TOXIC_SHARE)
+    assert rare > unseen == 0
+    coded = [[0, *tokens, 0] for tokens in kneser_ney.tokenizer()(pa.array(texts)).to_pylist()]
+    bigrams = Counter(pair for tokens in coded for pair in pairwise(tokens))
+    assert len(models.tokens) - 1 == len({token for _, token in bigrams})
+    assert len(models.bigrams) - 1 == sum(n >= 3 for n in bigrams.values())
 
 
 def test_a_text_is_judged_to_its_end_and_new_forms_of_a_word_count(spark):
