@@ -11,6 +11,8 @@ leaf is as parallel as any other:
 3. Lines with the same constants have one template. So have all lines whose constants are those of
    most of their leaf.
 4. A template that ``min_texts`` different texts have is boilerplate, wherever it occurs.
+5. So is a passage, a line too long to coincide by chance, that ``min_passage_texts`` different
+   texts have word for word, whatever else is in its leaf.
 
 Lines travel as hashes, counts are summed before they are shuffled, and joins on a frequent line
 are salted. Only the wordings of busy leaves are split into tokens, each once. Texts are shuffled at
@@ -40,17 +42,21 @@ class TemplateTree:
     leading_tokens: int = 2
     similarity: float = 0.7
     """The least share of a line's fields that are constant."""
+    passage_tokens: int = 50
+    """A line with more tokens than this is a passage."""
+    min_passage_texts: int = 2
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """``docs`` with the lines of recurring templates taken out of ``text``.
+    """``docs`` with the lines of recurring templates and repeated passages taken out of ``text``.
 
     ``dropped_lines`` lists their numbers, from 0, and replaces a column of that name. Lines end at
     a line feed, and blank ones stay. Identical texts count as one, so copies and repeated rows do
     not make their own lines recur; nor do repeats within a text. Every row is returned with its
     other columns, ids are not needed, a null text stays null, and long texts are parsed whole.
     """
-    marked = _recurring_lines(docs, tree)
+    lines = _hashed_lines(docs, tree)
+    marked = _template_lines(lines, docs, tree).unionByName(_repeated_passages(lines, tree))
     losses = marked.groupBy("text_key").agg(F.sort_array(F.collect_set("line_no")).alias("lost"))
     keyed = docs.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
     joined = lookup(keyed, materialize(losses), ["text_key"], stored=True).select(
@@ -68,18 +74,24 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What :func:`drop_template_lines` takes out: each ``template`` as text, with ``n_texts``."""
-    examples = (
-        _recurring_lines(docs, tree)
-        .groupBy("template", "n_texts")
-        .agg(F.min(F.struct("text_key", "line_no", "variables")).alias("example"))
-        .select("n_texts", "example.*")
-    )
+
+    def one_of_each(marked: DataFrame) -> DataFrame:
+        first = F.min(F.struct("text_key", "line_no", "variables")).alias("example")
+        return marked.groupBy("template", "n_texts").agg(first).select("n_texts", "example.*")
+
+    lines = _hashed_lines(docs, tree)
+    templated = _template_lines(lines, docs, tree)
+    passages = one_of_each(_repeated_passages(lines, tree))
+    others = passages.join(templated, ["text_key", "line_no"], "anti")
+    examples = one_of_each(templated).unionByName(others)
+    line = F.col("line")
 
     def shown(token: Column, number: Column) -> Column:
         return F.when(F.array_contains("variables", number + 1), WILDCARD).otherwise(token)
 
-    template = F.array_join(F.transform("tokens", shown), " ")
-    return _with_tokens(examples, docs).select(template.alias("template"), "n_texts")
+    generalised = F.array_join(F.transform(_tokens(line), shown), " ")
+    template = F.when(F.col("variables").isNull(), _spaced(line)).otherwise(generalised)
+    return _with_lines(examples, docs).select(template.alias("template"), "n_texts")
 
 
 def _text_key() -> Column:
@@ -91,11 +103,19 @@ def _masked(line: Column) -> Column:
     # A line of nothing but numbers has no wording that could recur, so it is taken literally.
     has_both = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
     masked = F.when(has_both, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
-    return F.trim(F.regexp_replace(masked, _IRREGULAR_SPACE, " "))
+    return _spaced(masked)
+
 
+def _spaced(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, _IRREGULAR_SPACE, " "))
 
-def _with_tokens(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add to distinct ``places`` the ``tokens`` of the line at ``text_key`` and ``line_no``."""
+
+def _tokens(line: Column) -> Column:
+    return F.split(_masked(line), " ")
+
+
+def _with_lines(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to distinct ``places`` the ``line`` at their ``text_key`` and ``line_no``."""
     wanted = places.groupBy("text_key").agg(F.collect_list(F.struct("*")).alias("places"))
     texts = docs.select(_text_key().alias("text_key"), "text")
 
@@ -107,39 +127,62 @@ def _with_tokens(places: DataFrame, docs: DataFrame) -> DataFrame:
         .select("places", F.split("text", "\n").alias("lines"))
         .select(F.inline(F.transform("places", with_line)))
         .distinct()
-        .select(*places.columns, F.split(_masked(F.col("line")), " ").alias("tokens"))
     )
 
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+def _template_lines(lines: DataFrame, docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``text_key`` and ``line_no`` of each line whose ``template`` recurs."""
-    lines = _lines_of_busy_leaves(docs, tree)
+    lines = _lines_of_busy_leaves(lines.drop("passage"), tree)
     wordings = lines.groupBy("wording", "leaf").agg(
         F.count_distinct("text_key").alias("n_texts"),
         F.min(F.struct("text_key", "line_no")).alias("example"),
     )
-    spelled = _with_tokens(wordings.select("*", "example.*").drop("example"), docs)
+    spelled = _with_lines(wordings.select("wording", "leaf", "n_texts", "example.*"), docs).select(
+        "wording", "leaf", "n_texts", _tokens(F.col("line")).alias("tokens")
+    )
     templates = materialize(_templates(materialize(spelled), tree))
     places = lines.select("text_key", "line_no", "wording")
     matched = materialize(lookup(places, templates, ["wording"], "inner", stored=True))
+    return _recurring(matched, tree.min_texts)
+
+
+def _repeated_passages(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The passages that recur word for word, each as a ``template`` with null ``variables``."""
+    no_variables = F.lit(None).cast("array<int>").alias("variables")
+    passages = lines.where(F.col("passage").isNotNull()).select(
+        "text_key", "line_no", "wording", F.col("passage").alias("template"), no_variables
+    )
+    return _recurring(passages, tree.min_passage_texts)
+
+
+def _recurring(matched: DataFrame, min_texts: int) -> DataFrame:
+    """The stored lines whose ``template`` enough different texts have, with their ``n_texts``."""
     spread = matched.groupBy("template").agg(F.count_distinct("text_key").alias("n_texts"))
-    recurring = materialize(spread.where(F.col("n_texts") >= tree.min_texts))
+    recurring = materialize(spread.where(F.col("n_texts") >= min_texts))
     return lookup(matched, recurring, ["template"], "inner", stored=True)
 
 
-def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``leaf`` and ``wording`` of each line whose leaf has enough lines for one to recur."""
-    masked = F.col("masked")
+def _hashed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each non-blank line's ``leaf``, masked ``wording`` and, if it is one, literal ``passage``."""
+    line, masked = F.col("line"), F.col("masked")
     # With single spaces between them, tokens can be counted without being split off.
     n_tokens = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
-    leaf = F.xxhash64(n_tokens, F.substring_index(masked, " ", tree.leading_tokens))
-    lines = materialize(
+    leaf = F.xxhash64("n_tokens", F.substring_index(masked, " ", tree.leading_tokens))
+    literal = F.when(masked.contains(WILDCARD), _spaced(line)).otherwise(masked)
+    passage = F.when(F.col("n_tokens") > tree.passage_tokens, F.xxhash64(literal))
+    hashes = leaf.alias("leaf"), F.xxhash64(masked).alias("wording"), passage.alias("passage")
+    return materialize(
         docs.select(_text_key().alias("text_key"), "text")
         .select("text_key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("masked", _masked(F.col("line")))
-        .select("text_key", "line_no", leaf.alias("leaf"), F.xxhash64(masked).alias("wording"))
+        .where(line.rlike(r"\S"))
+        .withColumn("masked", _masked(line))
+        .withColumn("n_tokens", n_tokens)
+        .select("text_key", "line_no", *hashes)
     )
+
+
+def _lines_of_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines, without those whose leaf has too few lines for any template to recur."""
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
     return materialize(lookup(lines, materialize(busy), ["leaf"], "semi", stored=True))
 

@@ -59,6 +59,19 @@ def test_long_lines_are_compared_token_by_token(spark, as_if_large):
     assert sorted(recurring_templates(docs).collect()) == sorted(expected)
 
 
+def test_a_long_passage_recurs_from_two_texts(spark, as_if_large):
+    passage, common, short = f"{prose(1, 50)} 1999", prose(2, 60), prose(3, 50)
+    dropped = [passage, passage.replace(" ", " \t"), *[common] * 5]
+    twice_in_one_text = f"{prose(4, 60)}\n{prose(4, 60)}"
+    readings = [f"readings {' '.join(map(str, range(n, n + 60)))}" for n in range(2)]
+    kept = [*[short] * 4, twice_in_one_text, *readings]
+    texts = [f"{prose(10 + n, 5)}\n{line}" for n, line in enumerate(dropped + kept)]
+    docs = docs_of(spark, texts * 2)
+    lost = [row.dropped_lines for row in sorted(drop_template_lines(docs).collect())]
+    assert lost == ([[1]] * len(dropped) + [[]] * len(kept)) * 2
+    assert sorted(recurring_templates(docs).collect()) == sorted([(passage, 2), (common, 5)])
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert rows_of(drop_template_lines(odd_docs).drop("dropped_lines")) == rows_of(odd_docs)
     assert drop_template_lines(no_docs).isEmpty()
