@@ -5,23 +5,27 @@ as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005), so a set's neighbour i
 agrees with it longest. Neighbours are the only candidates: at most one per set and band, however
 crowded a bucket is. Those whose MinHashes mostly differ are dropped, and the rest compared exactly.
 
-Sets of all sizes take this one route, and none is ever gathered into a list.
+Members and items travel as numbers, and an ordinary set as one list, so a pair costs one narrow
+row. Sets too large for a list are compared item by item.
 """
 
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.operators.joins import lookup
-from adweave.operators.ordering import neighbours
+from adweave.operators.ordering import neighbours, numbered
 from adweave.storage.scratch import materialize
 
 N_HASHES = 64
 BANDS = 40
 """With this many, a pair at a similarity of 0.5 shares a bucket in ten bands on average."""
 
+MAX_LISTED = 2000
+"""Two sets are compared as lists if together they have at most this many items."""
+
 _BUCKET_HASHES = 2
 _SORTING_HASHES = 4
 # A sketch holds the two lowest bits of every MinHash.
@@ -44,35 +48,45 @@ def similar_partner(
     sets = summarise(memberships, min_items)
     pairs = materialize(_plausible(candidates(sets, bands), sets, threshold))
 
-    # The items of one member go to the other, so no join is on an item alone.
-    items_a, items_b = (memberships.selectExpr(f"member AS {side}", "item") for side in "ab")
-    similar = (
-        lookup(items_a, pairs, ["a"], "inner", stored=True)
-        .join(items_b, ["b", "item"], "left_semi")
-        .groupBy("a", "b", "total")
-        .agg(F.expr("count(*) / (total - count(*)) AS similarity"))
-        .where(F.col("similarity") >= threshold)
+    compared = _compare_lists(pairs.where(F.col("total") <= MAX_LISTED), sets)
+    large = pairs.where(F.col("total") > MAX_LISTED)
+    if not large.isEmpty():
+        compared = compared.union(_compare_items(large, sets, memberships))
+    similar = compared.selectExpr("a", "b", "shared / (total - shared) AS similarity").where(
+        F.col("similarity") >= threshold
     )
     # A pair serves both of its members. Each takes the most similar, then the smallest partner.
     both_ways = "array((a AS member, b AS partner), (b AS member, a AS partner))"
-    return (
+    chosen = (
         similar.selectExpr(f"inline({both_ways})", "-similarity AS distance")
         .groupBy("member")
         .agg(F.expr("min(struct(distance, partner)) AS best"))
-        .selectExpr("member", "best.partner", "-best.distance AS similarity")
+        .selectExpr("member AS a", "best.partner AS b", "-best.distance AS similarity")
     )
+    named = _with_both(chosen, sets, "name")
+    return named.selectExpr("name_a AS member", "name_b AS partner", "similarity")
 
 
 def summarise(memberships: DataFrame, min_items: int) -> DataFrame:
-    """A stored table of each ``member`` with its number ``n`` of items and its ``min_hashes``."""
+    """A stored table of each member's ``name``, its number ``n`` of items and its ``min_hashes``.
+
+    ``member`` is a number that sorts as the name does. ``items`` lists the numbers of the items,
+    and is empty for a set of more than ``MAX_LISTED``.
+    """
+    codes = numbered(memberships.select("item").distinct(), "item", "code")
     min_hashes = ", ".join(f"min(hash({seed}, item))" for seed in range(N_HASHES))
-    return materialize(
-        memberships.select("member", F.xxhash64("item").alias("item"))
-        .repartition("member")
-        .groupBy("member")
-        .agg(F.count("*").alias("n"), F.expr(f"array({min_hashes}) AS min_hashes"))
+    sets = (
+        lookup(memberships, codes, ["item"], stored=True)
+        .selectExpr("member AS name", "xxhash64(item) AS item", "code")
+        .withColumn("n", F.count("*").over(Window.partitionBy("name")))
         .where(F.col("n") >= min_items)
+        .groupBy("name", "n")
+        .agg(
+            F.expr(f"array({min_hashes}) AS min_hashes"),
+            F.expr(f"sort_array(collect_list(IF(n <= {MAX_LISTED}, code, NULL))) AS items"),
+        )
     )
+    return numbered(sets, "name", "member")
 
 
 def candidates(sets: DataFrame, bands: int = BANDS) -> DataFrame:
@@ -85,7 +99,38 @@ def candidates(sets: DataFrame, bands: int = BANDS) -> DataFrame:
         return f"struct({bucket} AS block, {_packed(hashes[_BUCKET_HASHES:], 16)} AS finer)"
 
     filed = sets.selectExpr("member", f"inline(array({', '.join(map(band, range(bands)))}))")
-    return neighbours(filed, ["finer"], reach=1).select("a", "b").distinct()
+    # Dealt by one member, the distinct pairs are already in place for the join on it.
+    return neighbours(filed, ["finer"], reach=1).select("a", "b").repartition("a").distinct()
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of both sets. A set has at most two neighbours a band, so no key is hot."""
+    for side in "ab":
+        own = (f"{name} AS {name}_{side}" for name in columns)
+        pairs = pairs.join(sets.selectExpr(f"member AS {side}", *own).hint("merge"), side)
+    return pairs
+
+
+def _compare_lists(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to pairs of listed sets their number of ``shared`` items."""
+    shared = "bigint(size(array_intersect(items_a, items_b))) AS shared"
+    return _with_both(pairs, sets, "items").selectExpr("a", "b", "total", shared)
+
+
+def _compare_items(pairs: DataFrame, sets: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The pairs of sets of any size that have items in common, with their number, ``shared``."""
+    paired = pairs.selectExpr("explode(array(a, b)) AS member")
+    names = materialize(sets.select("name", "member").join(paired, "member", "left_semi"))
+    named = memberships.selectExpr("member AS name", "item")
+    items = materialize(lookup(named, names, ["name"], "inner", stored=True).drop("name"))
+    # The items of one member go to the other, so no join is on an item alone.
+    items_a, items_b = (items.selectExpr(f"member AS {side}", "item") for side in "ab")
+    return (
+        lookup(items_a, pairs, ["a"], "inner", stored=True)
+        .join(items_b, ["b", "item"], "left_semi")
+        .groupBy("a", "b", "total")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _packed(numbers: list[str], bits: int) -> str:
@@ -99,8 +144,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     hashes = [f"min_hashes[{place}]" for place in range(N_HASHES)]
     words = (_packed(hashes[word :: len(_SKETCH_WORDS)], 2) for word in _SKETCH_WORDS)
     sketches = materialize(sets.selectExpr("member", "n", f"array({', '.join(words)}) AS sketch"))
-    for side in "ab":
-        pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
+    pairs = _with_both(pairs, sketches, "n", "sketch")
 
     flips = (f"(sketch_a[{word}] ^ sketch_b[{word}])" for word in _SKETCH_WORDS)
     differing = " + ".join(f"bit_count(({x} | {x} >> 1) & {_EVEN_BITS}L)" for x in flips)

@@ -8,6 +8,7 @@ from hashlib import md5
 import pytest
 
 from adweave.jobs import profiles, stores
+from adweave.operators.similarity import similar_partner
 from adweave.plans.identity import person_changes
 from adweave.plans.profiles import as_single_parts
 from adweave.queries.profiles import person_profile_job
@@ -102,3 +103,11 @@ def test_a_late_event_reads_only_the_history_around_it(spark, tmp_path):
     expected = history.table.read().where("key = 5 AND seconds BETWEEN 39900 AND 40079")
     assert sorted(due) == sorted(set(expected.select("key", "seconds").collect()))
     assert 0 < work["read"] < 3_000_000 / 4
+
+
+def test_similar_sets_are_compared_without_a_row_per_pair_and_item(spark):
+    everything = spark.range(200).selectExpr("id AS member", "explode(sequence(1, 400)) AS item")
+    memberships = materialize(everything.where("pmod(hash(member, item), 5) > 0"))
+    with measured(spark) as work:
+        assert len(similar_partner(memberships, 0.5, 5).collect()) == 200
+    assert 0 < work["shuffled"] < 4 * memberships.count()

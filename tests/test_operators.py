@@ -17,7 +17,7 @@ from adweave.operators.overlap import overlapping_items
 from adweave.operators.proximity import EARTH_RADIUS, nearest_site
 from adweave.operators.similarity import similar_partner
 from adweave.storage.scratch import materialize
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def stored(spark, rows, schema: str):
@@ -179,6 +179,21 @@ def test_running_totals_and_neighbours_reach_across_tasks(spark, as_if_large):
     assert sorted(neighbours(rows, [], 2).collect()) == [(0, 0, 1), (0, 0, 2), (0, 1, 2), *close]
 
 
+@pytest.mark.parametrize(("n_rows", "reach"), [(20, 8), (100, 8), (100, 1)])
+def test_neighbours_reach_across_batches_and_short_ranges(spark, as_if_large, n_rows, reach):
+    rows = spark.range(n_rows).selectExpr("id AS member", "id DIV 45 AS block", "id DIV -45 AS x")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = sorted(neighbours(rows, [], reach, carry=["x"]).collect())
+    close = [(a, b) for a, b in combinations(range(n_rows), 2) if b - a <= reach]
+    assert found == [(a // 45, -(a // 45), a, b) for a, b in close if a // 45 == b // 45]
+
+
+def test_sets_too_large_for_a_list_are_compared_exactly(spark):
+    sets = dict(enumerate([range(1900), range(2100), range(-9, 0), range(-10, 0)]))
+    found = sorted(similar_partner(memberships(spark, sets), 0.5, 5).collect())
+    assert found == [(0, 1, 19 / 21), (1, 0, 19 / 21), (2, 3, 0.9), (3, 2, 0.9)]
+
+
 def test_the_nearest_site_is_that_of_brute_force(spark):
     draw = random.Random(4)
 
