@@ -8,6 +8,7 @@ from hashlib import md5
 import pytest
 
 from adweave.jobs import profiles, stores
+from adweave.models.links import probable_links
 from adweave.operators.similarity import similar_partner
 from adweave.plans.identity import person_changes
 from adweave.plans.profiles import as_single_parts
@@ -111,3 +112,13 @@ def test_similar_sets_are_compared_without_a_row_per_pair_and_item(spark):
     with measured(spark) as work:
         assert len(similar_partner(memberships, 0.5, 5).collect()) == 200
     assert 0 < work["shuffled"] < 4 * memberships.count()
+
+
+def test_a_crowd_at_one_address_is_compared_without_storing_half_joined_pairs(spark, tmp_path):
+    crowd = [log_row(imei=str(n), ip="gateway") for n in range(1000)]
+    log = spark.read.parquet(write_table("ad_log", crowd, tmp_path / "log.parquet"))
+    with measured(spark) as work:
+        probable_links(log, str(tmp_path))
+    n_pairs = spark.read.parquet(str(tmp_path / "pairs")).count()
+    assert n_pairs == 8 * 1000 - 36
+    assert 0 < work["written"] < 5 * n_pairs
