@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adweave.jobs import stores
+from adweave.operators.filters import KeyFilter
 from adweave.plans import erasure, identity, profiles
 from adweave.sources.dataset import read_identifiers, read_table
 from adweave.storage.outputs import finish_table
@@ -45,6 +46,7 @@ def erase_persons(
     new_log = stage("log", lambda: erasure.remaining_log(rows, combinations))
     new_cells = stage("profile_cells", lambda: erasure.cells_by_erasure(cells, erased, "left_anti"))
     written = identity.identifier_links(new_log).select("dst").union(new_cells.select("row_key"))
-    if not written.intersect(erased.select("identifier")).isEmpty():
+    gone = erased.select("identifier")
+    if not KeyFilter(gone).suspects(written.toDF("identifier")).intersect(gone).isEmpty():
         raise RuntimeError(f"{output} still holds an erased identifier")
     return stage("receipts", lambda: erasure.receipts(resolved, erased, combinations, cells))

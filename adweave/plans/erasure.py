@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.identifiers import ALL_IDENTIFIERS
+from adweave.operators.filters import KeyFilter
 from adweave.operators.joins import lookup
 from adweave.storage.scratch import materialize
 
@@ -29,19 +30,28 @@ def erased_identifiers(resolved: DataFrame, persons: DataFrame) -> DataFrame:
 
 def erased_combinations(log: DataFrame, erased: DataFrame) -> DataFrame:
     """The log's lists of ``identifiers`` that hold an erased one, with person and ``n_rows``."""
+    listed = log.selectExpr(f"{ALL_IDENTIFIERS} AS identifiers")
     carried = (
-        log.groupBy(F.expr(ALL_IDENTIFIERS).alias("identifiers"))
+        KeyFilter(erased.select("identifier"))
+        .suspects(listed.withColumn("identifier", F.explode_outer("identifiers")))
+        .groupBy("identifiers", "identifier")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("identifier", F.explode("identifiers"))
     )
     return lookup(carried, erased, ["identifier"], "inner").drop("identifier").distinct()
 
 
 def remaining_log(log: DataFrame, combinations: DataFrame) -> DataFrame:
-    """The log rows that have none of the stored ``combinations``, unchanged."""
+    """The log rows that have none of the stored ``combinations``, unchanged.
+
+    Log rows are wide, so only those that a filter cannot clear are shuffled for the exact test.
+    """
     keyed = log.withColumn("identifiers", F.expr(ALL_IDENTIFIERS))
     gone = combinations.select("identifiers")
-    return lookup(keyed, gone, ["identifiers"], "left_anti", stored=True).select(log.columns)
+    known = KeyFilter(gone)
+    suspects = known.suspects(keyed)
+    counts = suspects.selectExpr("identifiers", "1 AS n_rows")
+    staying = lookup(suspects, gone, ["identifiers"], "left_anti", key_counts=counts)
+    return known.cleared(keyed).unionByName(staying).select(log.columns)
 
 
 def cells_by_erasure(cells: DataFrame, erased: DataFrame, how: str) -> DataFrame:

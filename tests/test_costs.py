@@ -10,6 +10,7 @@ import pytest
 from adweave.jobs import profiles, stores
 from adweave.models.links import probable_links
 from adweave.operators.similarity import similar_partner
+from adweave.plans.erasure import erased_combinations, remaining_log
 from adweave.plans.identity import person_changes
 from adweave.plans.profiles import as_single_parts
 from adweave.queries.profiles import person_profile_job
@@ -122,3 +123,14 @@ def test_a_crowd_at_one_address_is_compared_without_storing_half_joined_pairs(sp
     n_pairs = spark.read.parquet(str(tmp_path / "pairs")).count()
     assert n_pairs == 8 * 1000 - 36
     assert 0 < work["written"] < 5 * n_pairs
+
+
+def test_an_erasure_shuffles_few_of_the_log_rows_that_stay(spark, tmp_path):
+    rows = [log_row(imei=str(n), mac=str(n)) for n in range(5000)]
+    log = spark.read.parquet(write_table("ad_log", rows, tmp_path / "log.parquet"))
+    erased = materialize(spark.range(20).selectExpr("'MC: ' || id identifier", "id person_id"))
+    with measured(spark) as work:
+        combinations = materialize(erased_combinations(log, erased))
+        staying = remaining_log(log, combinations).select("imei").collect()
+    assert sorted(int(row.imei) for row in staying) == list(range(20, 5000))
+    assert 0 < work["shuffled"] < 1000

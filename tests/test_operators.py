@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave.operators.components import connected_components
+from adweave.operators.filters import KeyFilter
 from adweave.operators.grouping import collect_in_parts, top_per_group, with_group_size
 from adweave.operators.joins import lookup
 from adweave.operators.nearest import nearest_event
@@ -194,6 +195,14 @@ def test_sets_too_large_for_a_list_are_compared_exactly(spark):
     assert found == [(0, 1, 19 / 21), (1, 0, 19 / 21), (2, 3, 0.9), (3, 2, 0.9)]
 
 
+@pytest.mark.parametrize(("max_words", "most_suspects"), [(1000, 1100), (20, 10_000)])
+def test_even_an_overfull_filter_clears_no_key_and_loses_no_row(spark, max_words, most_suspects):
+    known, rows = KeyFilter(spark.range(1000), max_words), spark.range(10_000)
+    suspects, cleared = known.suspects(rows).collect(), known.cleared(rows).collect()
+    assert sorted(suspects + cleared) == rows.collect()
+    assert min(cleared).id >= 1000 and len(suspects) < most_suspects
+
+
 def test_the_nearest_site_is_that_of_brute_force(spark):
     draw = random.Random(4)
 
