@@ -10,8 +10,8 @@ from adweave.functions.metrics import CLICK, SHOW
 from adweave.operators.joins import lookup
 from adweave.operators.overlap import overlapping_items
 from adweave.operators.similarity import similar_partner
-from adweave.plans.identity import with_person
-from adweave.plans.tagging import TagFamily, given_tags, sum_weights, tag_weights
+from adweave.plans.identity import user_row_counts, with_person
+from adweave.plans.tagging import TagFamily, given_tags, tag_weights
 from adweave.sources.ad_log import identified
 from adweave.storage.scratch import materialize
 
@@ -80,21 +80,45 @@ def tag_reach(log: DataFrame, families: Sequence[TagFamily], persons: DataFrame)
     """Per family and tag: the users and the persons who have it, and its weight over all of them.
 
     The commonest tags belong to most users, so persons are told apart before tags are grouped.
+    A log row meets its person before it becomes a dozen tags, and those carry numbers, not names.
     """
-    by_user = sum_weights(given_tags(log, families), ["user_id", "family"])
+    users = materialize(
+        user_row_counts(log)
+        .join(persons.withColumnRenamed("identifier", "user_id"), "user_id")
+        .withColumn("user_no", F.monotonically_increasing_id())
+    )
     return (
-        with_person(by_user, persons)
-        .groupBy("family", "tag", "person_id")
+        given_tags(log, families, _numbered_owners(users), users)
+        .groupBy("family", "tag", "person_id.person_no", "person_id.user_no")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("family", "tag", "person_no")
         .agg(F.count("*").alias("n_users"), F.sum("weight").alias("weight"))
         .groupBy("family", "tag")
         .agg(
             F.sum("n_users").alias("n_users"),
-            F.count("*").alias("n_persons"),
+            F.expr("sum(IF(person_no IS NULL, n_users, 1)) AS n_persons"),
             F.sum("weight").alias("weight"),
         )
     )
 
 
+def _numbered_owners(users: DataFrame) -> DataFrame:
+    """Each user's ``identifier``, with ``user_no`` and ``person_no`` in place of its ``person_id``.
+
+    A person with a single user needs no telling apart and gets no number, so the tags of all such
+    persons are summed where they lie.
+    """
+    several = (
+        users.groupBy("person_id")
+        .agg(F.min("user_no").alias("person_no"), F.count("*").alias("n_users"))
+        .where("n_users > 1")
+    )
+    owners = lookup(users, materialize(several), ["person_id"], stored=True)
+    return materialize(
+        owners.selectExpr("user_id AS identifier", "struct(user_no, person_no) AS person_id")
+    )
+
+
 def tag_affinity(user_tags: DataFrame, min_users: int = 3) -> DataFrame:
     """The pairs of tags that at least ``min_users`` users share, with their overlap and lift."""
     memberships = materialize(user_tags.selectExpr("user_id AS member", "tag AS item"))

@@ -10,9 +10,11 @@ import pytest
 from adweave.jobs import profiles, stores
 from adweave.models.links import probable_links
 from adweave.operators.similarity import similar_partner
+from adweave.plans.audiences import tag_reach
 from adweave.plans.erasure import erased_combinations, remaining_log
 from adweave.plans.identity import person_changes
 from adweave.plans.profiles import as_single_parts
+from adweave.plans.tagging import TagFamily, TagRule
 from adweave.queries.profiles import person_profile_job
 from adweave.storage.scratch import materialize
 from adweave.streaming.events import EventTable, stream_distinct_events
@@ -134,3 +136,15 @@ def test_an_erasure_shuffles_few_of_the_log_rows_that_stay(spark, tmp_path):
         staying = remaining_log(log, combinations).select("imei").collect()
     assert sorted(int(row.imei) for row in staying) == list(range(20, 5000))
     assert 0 < work["shuffled"] < 1000
+
+
+def test_the_reach_of_tags_shuffles_a_users_tags_once_and_stores_none(spark, tmp_path):
+    rows = [log_row(imei=str(n)) for n in range(300)]
+    log = spark.read.parquet(write_table("ad_log", rows, tmp_path / "log.parquet"))
+    users = spark.range(300).selectExpr("'IM: ' || id AS identifier", "greatest(id, 9) person_id")
+    family = TagFamily("many", [TagRule("sequence(1, 100)")])
+    persons = materialize(users)
+    with measured(spark) as work:
+        reach = tag_reach(log, [family], persons).collect()
+    assert sorted(reach) == sorted(("many", str(n), 300, 291, 300) for n in range(1, 101))
+    assert 0 < work["shuffled"] < 1.5 * 300 * 100 and work["written"] < 3 * 300
